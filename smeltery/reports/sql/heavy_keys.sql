@@ -1,0 +1,10 @@
+-- The keys that have at least a hundredth of the lines.
+WITH lines AS {cleansed_sales}
+SELECT dimension, key_value, count(*) AS approx_lines
+FROM (
+    SELECT unnest(['customer', 'product']) AS dimension, unnest([sls_cust_id::VARCHAR, sls_prd_key]) AS key_value
+    FROM lines
+)
+WHERE key_value IS NOT NULL
+GROUP BY dimension, key_value
+HAVING approx_lines * 100 >= (SELECT count(*) FROM lines)
