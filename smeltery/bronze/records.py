@@ -50,7 +50,7 @@ def check_records(records: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFr
     for feed in feeds:
         reason = reason.when(F.col("feed") == feed.name, _fault(feed))
     split = _split(records, max(len(feed.columns) for feed in feeds))
-    return computed_once(split, {"reason": reason}).select(*records.columns, "reason")
+    return computed_once(split.withColumn("reason", reason), "reason").select(*records.columns, "reason")
 
 
 def bad_records(records: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
@@ -64,5 +64,5 @@ def bronze_rows(records: DataFrame, feed: Feed) -> DataFrame:
     for position, field in enumerate(feed.schema):
         value = _value(position)
         columns[field.name] = value.substr(1, TEXT_LIMIT) if field.dataType == TEXT else integer(value, field.dataType)
-    good = computed_once(split, {"_fault": _fault(feed)}).where(F.col("_fault").isNull())
+    good = computed_once(split.withColumn("_fault", _fault(feed)), "_fault").where(F.isnull("_fault"))
     return good.select(*(value.alias(name) for name, value in columns.items()))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BEFORE_YEAR_ZERO = "-0001-12-01"
+
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, or null if the month has no such day."""
@@ -19,16 +21,20 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
-def states_compact_date(text: Column, number: Column) -> Column:
-    """Whether integer text is meant as ``yyyyMMdd``. Zero and other lengths stand for "no date"."""
-    return (number != 0) & (F.octet_length(text) == 8)
+def compact_date(text: Column, number: Column) -> Column:
+    """The date that integer text gives as ``yyyyMMdd``. Zero and other lengths stand for "no date".
+
+    A month or day beyond the last rolls over. ``spells_date`` tells whether the date was a real one.
+    """
+    months = (number / 10_000).cast("int") * 12 + (number / 100).cast("int") % 100
+    date = F.date_add(F.add_months(F.lit(_BEFORE_YEAR_ZERO).cast("date"), months), number % 100 - 1)
+    return F.when((number != 0) & (F.octet_length(text) == 8), date)
 
 
-def compact_date(text: Column, number: Column) -> Column:
-    """A real date written exactly ``yyyyMMdd``, given the text and the integer that it was read as."""
-    eight_digits = (number >= 10_000_000) | ((number >= 10_000) & text.rlike(r"\A\d{8}\z"))
-    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    return F.when((F.octet_length(text) == 8) & eight_digits, calendar_date(year, month, day))
+def spells_date(text: Column, number: Column, date: Column) -> Column:
+    """Whether eight characters of integer text are exactly the ``yyyyMMdd`` of a date from the year 1 on."""
+    eight_digits = (number >= 10_000_000) | text.rlike(r"(?!0000)\d{8}")
+    return (F.year(date) * 10_000 + F.month(date) * 100 + F.day(date) == number) & eight_digits
 
 
 def within(date: Column, earliest: dt.date, latest: dt.date) -> Column:

@@ -19,7 +19,7 @@ def integer(text: Column, kind: DataType | str = "int") -> Column:
     expression of a refresh, so the pattern only runs if the text is longer than the number's
     digits, and words and empty text never reach the cast, whose failures are slow.
     """
-    number = F.when((text >= "\t") & (text < ":"), text.try_cast(kind))
+    number = F.when((text != "") & (text < ":"), text.try_cast(kind))
     only_digits = number >= F.get(F.expr(_SMALLEST_BY_DIGITS), F.octet_length(text))
     # Written as a product, the cast is shared between the test and the result.
     return F.when(only_digits | text.rlike(_INTEGER_TEXT), 1) * number

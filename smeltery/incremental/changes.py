@@ -17,7 +17,7 @@ from smeltery.operators.joins import lookup_join
 from smeltery.operators.versions import first_per_key
 from smeltery.plans.silver import Cleansing
 from smeltery.session import together
-from smeltery.silver.reading import first_problem, read_values
+from smeltery.silver.reading import FIRST_PROBLEM, read_values
 from smeltery.silver.rules import CHANGE_ID, customer_values, raw_record, sales_values, stamped
 from smeltery.silver.tables import applied_changes_table, silver_table
 from smeltery.sources.feeds import CUSTOMERS, SALES, Feed
@@ -38,7 +38,7 @@ def _screened(feed: Feed, changes: DataFrame) -> DataFrame:
     reason = F.when(~F.col("op").isin(INSERT, UPDATE, DELETE), "unknown_op")
     for column in feed.key:
         reason = reason.when(F.isnull(column), "null_key")
-    return read_values(feed, changes).withColumn("reason", reason.when(F.col("op") != DELETE, first_problem(feed)))
+    return read_values(feed, changes).withColumn("reason", reason.when(F.col("op") != DELETE, F.col(FIRST_PROBLEM)))
 
 
 def usable_changes(feed: Feed, changes: DataFrame) -> DataFrame:

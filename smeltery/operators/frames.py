@@ -24,14 +24,14 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are both filtered on and kept.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Protect costly columns that are both filtered on and kept. They move to the end.
 
     The optimizer copies an expression into every filter that uses its column. Passing the values
     through a one-row generator stops that, and filters on other columns still reach the scan.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    listed = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:

@@ -136,7 +136,7 @@ def join_fanout(silver: Layer) -> DataFrame:
 def layer_totals(raw_sales: DataFrame, silver: Layer) -> DataFrame:
     """Sales rows and amounts from bronze to gold, with a stage for every difference, from one pass over the sales."""
     lines = read_values(SALES, raw_sales).select(
-        *sales_values(), *named(kept=readable(SALES), raw_amount=typed("sls_sales"), copies=F.lit(1))
+        *sales_values(), *named(kept=readable(), raw_amount=typed("sls_sales"), copies=F.lit(1))
     )
     for repeated in _repeated_dimension_keys(silver):
         copies = F.col("copies") * F.coalesce("dimension_rows", F.lit(1))

@@ -80,5 +80,5 @@ def amount_repairs(raw_sales: DataFrame) -> DataFrame:
         clean_sales=total(repaired_amount(*raw)),
         unreconciled_lines=F.count("*") - F.count_if(adds_up),
     )
-    lines = read_values(SALES, raw_sales).where(readable(SALES))
+    lines = read_values(SALES, raw_sales).where(readable())
     return lines.groupBy(*named(sales_case=amount_case(*raw), price_case=price_case(price))).agg(*figures)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import iso_date
-from smeltery.operators.frames import computed_once, named, union_all
+from smeltery.operators.frames import named, union_all
 from smeltery.plans.trial import trial_warehouse
 from smeltery.session import in_parallel
 from smeltery.silver.reading import CONVERTED, DATE_COLUMNS, PROBLEMS, loose_dates, rejected_rows, typed
@@ -80,6 +80,6 @@ def loosely_read_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = texts.groupBy(texts.columns).agg(F.count("*").alias("row_count"))
     read = loose_dates(REPORTING_TIME.date())(counted, "raw_value")
     outcome = F.when(F.isnull("parsed_date"), "unreadable").when(iso_date(F.col("raw_value")).isNull(), "loose")
-    return computed_once(read, {"parsed_date": F.col(typed("raw_value"))}).select(
+    return read.withColumnRenamed(typed("raw_value"), "parsed_date").select(
         *texts.columns, "parsed_date", outcome.otherwise("iso").alias("outcome"), "row_count"
     )

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import compact_date, iso_date, states_compact_date
+from smeltery.functions.dates import compact_date, iso_date, spells_date
 from smeltery.functions.loose_dates import date_parts, date_words, loose_date
 from smeltery.functions.numbers import integer
 from smeltery.operators.frames import computed_once, named
@@ -20,6 +20,9 @@ from smeltery.sources.feeds import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, Fee
 
 BAD_INTEGER, BAD_DATE = "bad_integer", "bad_date"
 
+# Why a row is rejected, or null.
+FIRST_PROBLEM = "_first_problem"
+
 # The column of a rejected row that lists its unreadable values.
 PROBLEMS = "dwh_problems"
 
@@ -54,7 +57,7 @@ def loose_dates(today: dt.date) -> DateReader:
     def read(rows: DataFrame, column: str) -> DataFrame:
         plain = F.col(typed(column))
         rows = iso_dates(rows, column).withColumn("_words", F.when(plain.isNull(), date_words(F.col(column))))
-        rows = computed_once(rows, {"_parts": F.when(plain.isNull(), date_parts(F.col("_words")))})
+        rows = computed_once(rows.withColumn("_parts", date_parts(F.col("_words"))), "_parts")
         date = F.coalesce(plain, loose_date(F.col("_words"), F.col("_parts"), today))
         return rows.withColumn(typed(column), date).drop("_words", "_parts")
 
@@ -62,43 +65,46 @@ def loose_dates(today: dt.date) -> DateReader:
 
 
 @cache
-def _sales_readings() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The integers of an order line, then what follows from them. Built once, since every sales job needs them."""
-    integers = {
-        typed(name): integer(F.col(name), "bigint" if name == "sls_cust_id" else "int") for name in _SALES_INTEGERS
-    }
-    results = {}
+def _sales_steps() -> tuple[dict[str, Column], ...]:
+    """Three sets of columns: an order line's integers, its dates, and whether those are real.
+
+    Every sales job needs them, so they are built once. The steps keep the expressions small. Each
+    integer is named twice in its step, which moves its code into a method of its own: in one
+    method, the generated code would be too long for the JVM to compile, and seven times slower.
+    """
+    integers, dates, verdicts = {}, {}, {}
     for name in _SALES_INTEGERS:
-        text, value = F.col(name), F.col(typed(name))
-        problem = F.when(text.isNotNull() & value.isNull(), BAD_INTEGER)
-        if name in _SALES_DATES:
-            date = compact_date(text, value)
-            problem = problem.when(states_compact_date(text, value) & date.isNull(), BAD_DATE)
-            value = date
-        results[typed(name)], results[_problem(name)] = value, problem
-    return integers, results
+        text, is_date = F.col(name), name in _SALES_DATES
+        number = integer(text, "bigint" if name == "sls_cust_id" else "int")
+        integers[f"_number_{name}" if is_date else typed(name)] = number
+        integers[_problem(name)] = F.when(number.isNull() & text.isNotNull(), BAD_INTEGER)
+        if is_date:
+            number, date = F.col(f"_number_{name}"), F.col(typed(name))
+            dates[typed(name)] = compact_date(text, number)
+            verdicts[_problem(name)] = F.when(date.isNull(), F.col(_problem(name))).when(
+                ~spells_date(text, number, date), BAD_DATE
+            )
+    return integers, dates, verdicts
 
 
 def read_values(feed: Feed, raw: DataFrame, dates: DateReader = iso_dates) -> DataFrame:
-    """Keep all rows and columns, and add the ``typed`` values and what ``readable`` needs."""
+    """Keep all rows and columns, and add ``FIRST_PROBLEM`` and, for rows that have none, the ``typed`` values."""
+    rows, columns = raw, CONVERTED.get(feed, ())
     if feed is SALES:
-        integers, results = _sales_readings()
-        return computed_once(raw.withColumns(integers), results)
-    if column := DATE_COLUMNS.get(feed):
-        date = F.col(typed(column))
-        problem = F.when(F.col(column).isNotNull() & date.isNull(), BAD_DATE)
-        return computed_once(dates(raw, column), {typed(column): date, _problem(column): problem})
-    return raw
-
-
-def first_problem(feed: Feed) -> Column:
-    """On the result of ``read_values``: why the row is rejected, or null."""
-    return F.coalesce(*map(_problem, CONVERTED.get(feed, ())), F.lit(None).cast("string"))
-
-
-def readable(feed: Feed) -> Column:
+        for step in _sales_steps():
+            rows = rows.withColumns(step)
+    elif column := DATE_COLUMNS.get(feed):
+        problem = F.when(F.isnotnull(column) & F.isnull(typed(column)), BAD_DATE)
+        rows = dates(raw, column).withColumn(_problem(column), problem)
+    else:
+        return raw.withColumn(FIRST_PROBLEM, F.lit(None).cast("string"))
+    rows = rows.withColumn(FIRST_PROBLEM, F.coalesce(*map(_problem, columns)))
+    return computed_once(rows, FIRST_PROBLEM, *map(typed, columns))
+
+
+def readable() -> Column:
     """On the result of ``read_values``: whether every value of the row could be read."""
-    return first_problem(feed).isNull()
+    return F.isnull(FIRST_PROBLEM)
 
 
 def rejected_rows(feed: Feed, raw: DataFrame, dates: DateReader = iso_dates) -> DataFrame:
@@ -107,4 +113,4 @@ def rejected_rows(feed: Feed, raw: DataFrame, dates: DateReader = iso_dates) ->
         F.struct(*named(column_name=F.lit(name), raw_value=name, reason=_problem(name))) for name in CONVERTED[feed]
     )
     problems = F.filter(F.array(*values), lambda value: value["reason"].isNotNull())
-    return read_values(feed, raw, dates).where(~readable(feed)).select(*raw.columns, problems.alias(PROBLEMS))
+    return read_values(feed, raw, dates).where(~readable()).select(*raw.columns, problems.alias(PROBLEMS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +53,12 @@ LABELLERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+@cache
 def _label(column: str) -> Column:
     return LABELLERS[column](F.col(column))
 
 
+@cache
 def customer_values() -> list[Column]:
     """The cleansed columns of one customer record, on the result of ``read_values``."""
     return named(
@@ -70,6 +72,7 @@ def customer_values() -> list[Column]:
     )
 
 
+@cache
 def sales_values() -> list[Column]:
     """The cleansed columns of one order line, on the result of ``read_values``."""
     amount, quantity, price = (F.col(typed(name)) for name in ("sls_sales", "sls_quantity", "sls_price"))
@@ -86,6 +89,7 @@ def sales_values() -> list[Column]:
     )
 
 
+@cache
 def raw_record(feed: Feed) -> Column:
     return F.struct(*feed.columns).alias(SOURCE)
 
@@ -149,7 +153,7 @@ def cleanse(feed: Feed, raw: DataFrame, load_time: dt.datetime, dates: DateReade
         LOCATIONS: _locations,
         CATEGORIES: _categories,
     }[feed]
-    return stamped(rule(read_values(feed, raw, dates).where(readable(feed))), load_time)
+    return stamped(rule(read_values(feed, raw, dates).where(readable())), load_time)
 
 
 def stamped(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
