@@ -10,59 +10,64 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.csv import field_value, raw_fields
+from smeltery.functions.csv import field_values
 from smeltery.functions.numbers import integer
-from smeltery.functions.text import exceeds
+from smeltery.functions.text import exceeds, look_up
 from smeltery.operators.frames import computed_once
 from smeltery.sources.feeds import FEEDS, TEXT, TEXT_LIMIT, Feed
 
 
-def _value(position: int) -> Column:
-    return F.col(f"_value_{position}")
-
-
-@cache
-def _values(width: int) -> dict[str, Column]:
-    return {f"_value_{position}": field_value(F.get("_fields", position)) for position in range(width)}
-
-
-def _split(records: DataFrame, width: int) -> DataFrame:
-    return records.withColumn("_fields", raw_fields(F.col("record_text"))).withColumns(_values(width))
-
-
 @cache
-def _fault(feed: Feed) -> Column:
-    """The first thing wrong with a record that is meant for ``feed``."""
-    fault = F.when(F.col("_fields").isNull(), "bad_syntax").when(F.size("_fields") != len(feed.columns), "field_count")
-    columns = [(_value(position), field.dataType) for position, field in enumerate(feed.schema)]
-    for value, kind in columns:
-        if kind != TEXT:
-            fault = fault.when(value.isNotNull() & integer(value, kind).isNull(), "bad_integer")
-    for value, kind in columns:
-        if kind == TEXT:
-            fault = fault.when(exceeds(value, TEXT_LIMIT), "too_long")
-    return fault
-
-
-def check_records(records: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def _fault(feeds: tuple[Feed, ...]) -> Column:
+    """The first thing wrong with a record, if it is meant for one of ``feeds``."""
+    integer_fields = [
+        (F.col("feed") == feed.name, position, field.dataType)
+        for feed in feeds
+        for position, field in enumerate(feed.schema)
+        if field.dataType != TEXT
+    ]
+    bad_integer = F.lit(False)
+    for in_feed, position, kind in integer_fields:
+        value = F.get("_fields", position)
+        bad_integer |= in_feed & value.isNotNull() & integer(value, kind).isNull()
+
+    def overlong_text(value: Column, index: Column) -> Column:
+        overlong = exceeds(value, TEXT_LIMIT)
+        for in_feed, position, _ in integer_fields:
+            overlong &= ~(in_feed & (index == position))
+        return overlong
+
+    too_long = (F.octet_length("record_text") > TEXT_LIMIT) & (F.size(F.filter("_fields", overlong_text)) > 0)
+    width = look_up(F.col("feed"), {feed.name: len(feed.columns) for feed in feeds})
+    return (
+        F.when(width.isNull(), "unknown_feed")
+        .when(F.isnull("_fields"), "bad_syntax")
+        .when(F.size("_fields") != width, "field_count")
+        .when(bad_integer, "bad_integer")
+        .when(too_long, "too_long")
+    )
+
+
+def _split_and_check(records: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:
+    split = records.withColumn("_fields", field_values(F.col("record_text")))
+    return computed_once(split.withColumn("reason", _fault(feeds)), "reason")
+
+
+def check_records(records: DataFrame) -> DataFrame:
     """Add ``reason``: why ``record_text`` is no row of the table that ``feed`` names, or null if it is one."""
-    reason = F.when(~F.col("feed").isin([feed.name for feed in feeds]), "unknown_feed")
-    for feed in feeds:
-        reason = reason.when(F.col("feed") == feed.name, _fault(feed))
-    split = _split(records, max(len(feed.columns) for feed in feeds))
-    return computed_once(split.withColumn("reason", reason), "reason").select(*records.columns, "reason")
+    return _split_and_check(records, FEEDS).drop("_fields")
 
 
-def bad_records(records: DataFrame, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
-    return check_records(records, feeds).where(F.col("reason").isNotNull())
+def bad_records(records: DataFrame) -> DataFrame:
+    return check_records(records).where(F.isnotnull("reason"))
 
 
 def bronze_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The good records for ``feed`` as rows of its table: integers typed, and padding beyond the limit cut."""
-    split = _split(records.where(F.col("feed") == feed.name), len(feed.columns))
-    columns = {}
+    good = _split_and_check(records.where(F.col("feed") == feed.name), (feed,)).where(F.isnull("reason"))
+    columns = []
     for position, field in enumerate(feed.schema):
-        value = _value(position)
-        columns[field.name] = value.substr(1, TEXT_LIMIT) if field.dataType == TEXT else integer(value, field.dataType)
-    good = computed_once(split.withColumn("_fault", _fault(feed)), "_fault").where(F.isnull("_fault"))
-    return good.select(*(value.alias(name) for name, value in columns.items()))
+        text = F.get("_fields", position)
+        value = text.substr(1, TEXT_LIMIT) if field.dataType == TEXT else integer(text, field.dataType)
+        columns.append(value.alias(field.name))
+    return good.select(*columns)

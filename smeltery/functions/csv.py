@@ -32,19 +32,15 @@ def starts_or_ends_long_record(line: Column) -> Column:
     return line.contains('"') & (line.rlike(_UNFINISHED_RECORD) | ends)
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields as they are written, quotes included. Null if the record breaks the syntax."""
+def field_values(record: Column) -> Column:
+    """A record's values in order. Null if the record breaks the syntax."""
     all_bare = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    none_empty = ~F.concat(F.lit(","), record, F.lit(",")).contains(",,")
     matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(all_bare, F.split(record, ",")).when(is_record(record), matched)
+    written = F.when(all_bare, F.split(record, ",")).when(is_record(record), matched)
+    return F.when(all_bare & none_empty, F.split(record, ",")).otherwise(F.transform(written, _value_of))
 
 
-def field_value(field: Column) -> Column:
-    """The value that one written field stands for."""
+def _value_of(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)
-
-
-def field_values(record: Column) -> Column:
-    """A record's values in order. Null if the record breaks the syntax."""
-    return F.transform(raw_fields(record), field_value)

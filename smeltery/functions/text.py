@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "n/a"
 
 
-def _label_of(code: Column, labels: Mapping[str, str]) -> Column:
-    table = F.create_map(*(F.lit(text) for pair in labels.items() for text in pair))
-    return F.try_element_at(table, code)
+def look_up(key: Column, table: Mapping[Any, Any]) -> Column:
+    """What a small, fixed table holds for the key, or null."""
+    return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), key)
 
 
 def trim_or_unknown(text: Column) -> Column:
@@ -29,12 +30,12 @@ def known(label: Column) -> Column:
 
 def decode(code: Column, labels: Mapping[str, str]) -> Column:
     """Label an upper-case code list, ignoring case and padding. Any other code is ``UNKNOWN``."""
-    return F.coalesce(_label_of(F.upper(F.trim(code)), labels), F.lit(UNKNOWN))
+    return F.coalesce(look_up(F.upper(F.trim(code)), labels), F.lit(UNKNOWN))
 
 
 def canonicalise(text: Column, spellings: Mapping[str, str]) -> Column:
     """Trim, then replace the listed spellings in their exact case. Other values pass through."""
-    return F.coalesce(_label_of(F.trim(text), spellings), trim_or_unknown(text))
+    return F.coalesce(look_up(F.trim(text), spellings), trim_or_unknown(text))
 
 
 def after(text: Column, characters: int) -> Column:

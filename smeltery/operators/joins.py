@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.text import look_up
+
 ROWS_PER_TASK = 1_000_000
 _SAMPLED_PER_TASK = 100
 _MOST_SALTED_KEYS = 1000
@@ -67,8 +69,5 @@ def _pieces_per_key(lookup: DataFrame, key: str, rows_per_task: int) -> Column:
     share = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     counts = lookup.select(key).sample(share, seed=0).groupBy(key).count()
     hot = counts.where(F.col("count") > share * rows_per_task).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    if not hot:
-        return F.lit(1)
-    entries = ((value, math.ceil(count / (share * rows_per_task))) for value, count in hot)
-    pieces = F.create_map(*(F.lit(item) for entry in entries for item in entry))
-    return F.coalesce(F.try_element_at(pieces, F.col(key)), F.lit(1))
+    pieces = {value: math.ceil(count / (share * rows_per_task)) for value, count in hot}
+    return F.coalesce(look_up(F.col(key), pieces), F.lit(1)) if pieces else F.lit(1)

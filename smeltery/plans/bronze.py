@@ -79,7 +79,7 @@ def _load_files(release: Release, feed: Feed, path: str, strict: bool) -> None:
         records = read_records(release.spark, others).withColumn("feed", F.lit(feed.name))
         rejected, _ = together(
             release.spark,
-            lambda: release.append(bronze_quarantine_table(feed), bad_records(records, (feed,))),
+            lambda: release.append(bronze_quarantine_table(feed), bad_records(records)),
             lambda: release.append(bronze_table(feed), bronze_rows(records, feed)),
         )
         if strict and (bad := rejected.first()):
