@@ -16,6 +16,8 @@ from smeltery.functions.text import exceeds, look_up
 from smeltery.operators.frames import computed_once
 from smeltery.sources.feeds import FEEDS, TEXT, TEXT_LIMIT, Feed
 
+MALFORMED = "malformed"
+
 
 @cache
 def _fault(feeds: tuple[Feed, ...]) -> Column:
@@ -62,12 +64,24 @@ def bad_records(records: DataFrame) -> DataFrame:
     return check_records(records).where(F.isnotnull("reason"))
 
 
-def bronze_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """The good records for ``feed`` as rows of its table: integers typed, and padding beyond the limit cut."""
-    good = _split_and_check(records.where(F.col("feed") == feed.name), (feed,)).where(F.isnull("reason"))
+def _row_values(feed: Feed) -> list[Column]:
+    """A good record's fields as the columns of its table: integers typed, and padding beyond the limit cut."""
     columns = []
     for position, field in enumerate(feed.schema):
         text = F.get("_fields", position)
         value = text.substr(1, TEXT_LIMIT) if field.dataType == TEXT else integer(text, field.dataType)
         columns.append(value.alias(field.name))
-    return good.select(*columns)
+    return columns
+
+
+def bronze_rows(records: DataFrame, feed: Feed) -> DataFrame:
+    """The good records for ``feed`` as rows of its table."""
+    checked = _split_and_check(records.where(F.col("feed") == feed.name), (feed,))
+    return checked.where(F.isnull("reason")).select(*_row_values(feed))
+
+
+def sift_records(records: DataFrame, feed: Feed) -> DataFrame:
+    """Every record of one feed, from one pass: as a row of its table, or else with its reason in ``MALFORMED``."""
+    checked = _split_and_check(records.withColumn("feed", F.lit(feed.name)), (feed,))
+    malformed = F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason"))
+    return checked.select(*_row_values(feed), malformed.alias(MALFORMED))

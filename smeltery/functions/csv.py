@@ -26,10 +26,14 @@ def without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def starts_or_ends_long_record(line: Column) -> Column:
-    """Whether a physical line can be the first or the last of a record that has quoted line breaks."""
-    ends = is_record(F.concat(F.lit('"'), without_return(line)))
-    return line.contains('"') & (line.rlike(_UNFINISHED_RECORD) | ends)
+def may_open_record(line: Column) -> Column:
+    """Whether a physical line can be the first of a record that has quoted line breaks."""
+    return line.rlike(_UNFINISHED_RECORD)
+
+
+def may_close_record(line: Column) -> Column:
+    """Whether it can be the last of such a record."""
+    return is_record(F.concat(F.lit('"'), without_return(line)))
 
 
 def field_values(record: Column) -> Column:

@@ -24,7 +24,8 @@ def segment_buyers(sales: DataFrame, today: dt.date, segments: int = 5) -> DataF
         return buyers.withColumn("segment", F.lit(0))
     axes = ((log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
     points = buyers.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.005, seed=1).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=0.005, seed=1).fit(points)
     return model.transform(points).drop("features")
 
 

@@ -11,16 +11,16 @@ from smeltery.operators.frames import named
 _NEGLIGIBLE_UNITS = 0.001
 
 
-def forecast_demand(sales: DataFrame, products: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Monthly units of the year after ``last_year`` for each ``product_number``, from the silver order lines.
+def forecast_demand(sales: DataFrame, products: DataFrame, for_year: int, years: int = 4) -> DataFrame:
+    """Monthly units in ``for_year`` for each ``product_number``, from the order lines of the ``years`` before.
 
     The model is a linear trend plus a constant for each calendar month, fitted by least squares.
     Over two or more whole years that has a closed form: the trend is the regression on the year
     within calendar months, and a forecast is the month's mean moved along it.
     """
-    years = last_year - first_year + 1
     if years < 2:
         raise ValueError("A trend needs at least two years of history.")
+    first_year, last_year = for_year - years, for_year - 1
     middle = (first_year + last_year) / 2
     spread = 12 * sum((year - middle) ** 2 for year in range(first_year, last_year + 1))
 
@@ -30,11 +30,12 @@ def forecast_demand(sales: DataFrame, products: DataFrame, first_year: int, last
         yearly_growth=F.sum((year - middle) * units) / spread,
         monthly_means=F.array(*(total(F.when(month == number, units)) / years for number in range(1, 13))),
     )
-    fits = sales.where(year.between(first_year, last_year)).groupBy(F.col("sls_prd_key").alias("product_number")).agg(*fit)
+    history = sales.where(year.between(first_year, last_year))
+    fits = history.groupBy(F.col("sls_prd_key").alias("product_number")).agg(*fit)
 
-    fitted = F.element_at("monthly_means", F.col("month")) + F.col("yearly_growth") * (last_year + 1 - middle)
+    fitted = F.element_at("monthly_means", F.col("month")) + F.col("yearly_growth") * (for_year - middle)
     forecast = named(
-        forecast_month=F.make_date(F.lit(last_year + 1), "month", F.lit(1)),
+        forecast_month=F.make_date(F.lit(for_year), "month", F.lit(1)),
         history_units=F.zeroifnull("history_units"),
         forecast_units=F.when(fitted >= _NEGLIGIBLE_UNITS, fitted).otherwise(0.0),
     )

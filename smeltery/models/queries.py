@@ -13,15 +13,15 @@ from smeltery.models.buyers import score_repeat_purchase, segment_buyers
 from smeltery.models.demand import forecast_demand
 from smeltery.models.product_lines import suggest_lines
 from smeltery.models.recommendations import recommend
-from smeltery.operators.frames import pin
 from smeltery.silver.rules import REPORTING_TIME, cleansed_layer
-from smeltery.sources.feeds import PRODUCTS, SALES
+from smeltery.sources.feeds import PRODUCTS, SALES, Layer
 
 # Orders from this day on are kept out of training, so that predictions can be held against them.
 HELD_BACK_FROM = dt.date(2024, 7, 1)
 
-# The first and last year from which demand is learned.
-DEMAND_HISTORY = (2021, 2024)
+
+def _current_products(silver: Layer) -> DataFrame:
+    return current_versions(silver(PRODUCTS)).select(F.col("prd_key").alias("product_number"))
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +37,14 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten current products for each buyer, learned from the orders before the held-back period."""
     silver = cleansed_layer(spark, data_dir)
-    current = pin(current_versions(silver(PRODUCTS)).select(F.col("prd_key").alias("sls_prd_key")).distinct())
     training = silver(SALES).where(F.col("sls_order_dt") < day_literal(HELD_BACK_FROM))
-    return recommend(training.join(current, "sls_prd_key", "left_semi"))
+    return recommend(training, _current_products(silver))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's monthly units for every current product."""
     silver = cleansed_layer(spark, data_dir)
-    current = current_versions(silver(PRODUCTS)).select(F.col("prd_key").alias("product_number"))
-    return forecast_demand(silver(SALES), current, *DEMAND_HISTORY)
+    return forecast_demand(silver(SALES), _current_products(silver), REPORTING_TIME.year)
 
 
 def product_line_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

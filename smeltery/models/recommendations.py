@@ -18,17 +18,18 @@ from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges
 _SMOOTHING = 100.0
 
 
-def recommend(sales: DataFrame, length: int = 10, refinements: int = 1) -> DataFrame:
-    """For each buyer in the silver order lines, the ``length`` best products that they haven't bought."""
+def recommend(sales: DataFrame, products: DataFrame, length: int = 10, refinements: int = 1) -> DataFrame:
+    """For each buyer in the silver order lines, the ``length`` best of the ``products`` that they haven't bought."""
     lines = sales.select(*named(customer_id="sls_cust_id", product_number="sls_prd_key", day="sls_order_dt")).dropna()
+    lines = lines.join(pin(products.select("product_number").distinct()), "product_number", "left_semi")
     bought = pin(lines.groupBy("customer_id", "product_number").agg(F.count_distinct("day").alias("times")))
     share = F.sum("times") / bought.agg(F.sum("times")).scalar()
     popularity = pin(bought.groupBy("product_number").agg(*named(all_buyers=F.count("*"), share=share)))
 
     # To begin with, a customer's taste is their most telling product: bought often, and neither common nor rare.
     telling = -F.col("times") * F.log("share") * F.log1p("all_buyers")
-    votes = bought.join(popularity, "product_number").select("customer_id", *named(taste="product_number", vote=telling))
-    tastes = _elect(votes)
+    vote = named(taste="product_number", vote=telling)
+    tastes = _elect(bought.join(popularity, "product_number").select("customer_id", *vote))
     for _ in range(refinements):
         signs = _product_tastes(_purchases_by_taste(bought, tastes, popularity))
         tastes = _elect(bought.join(signs, "product_number").withColumn("vote", F.col("times") * F.col("weight")))
@@ -47,7 +48,8 @@ def _elect(votes: DataFrame) -> DataFrame:
 
 def _purchases_by_taste(bought: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
     counts = named(times=F.sum("times"), buyers=F.count("*"))
-    return bought.join(tastes, "customer_id").groupBy("taste", "product_number").agg(*counts).join(popularity, "product_number")
+    purchases = bought.join(tastes, "customer_id").groupBy("taste", "product_number").agg(*counts)
+    return lookup_join(purchases, popularity, ["product_number"])
 
 
 def _product_tastes(purchases: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def _best_unbought(tastes: DataFrame, scores: DataFrame, bought: DataFrame, leng
     Someone who has bought n products can rule out no more than n, so n + ``length`` of each ranking are enough.
     """
     best_first = [F.desc("score"), F.asc("product_number")]
-    ranked = scan_groups(sort_into_ranges(scores, [*ascending("taste"), *best_first]), ["taste"], running={"rank": F.lit(1)})
+    ordered = sort_into_ranges(scores, [*ascending("taste"), *best_first])
+    ranked = scan_groups(ordered, ["taste"], running={"rank": F.lit(1)})
     rankings = tastes.select("customer_id", "products", F.explode(F.array("taste", F.lit(None))).alias("taste"))
     offers = lookup_join(count_up(rankings, F.col("products") + length, "rank"), pin(ranked), ["taste", "rank"])
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.session import scratch_folder
+from smeltery.session import scratch_path
 
 
 def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     size, so a join broadcasts it while it is under the session's threshold and shuffles it beyond.
     """
     spark = reader or rows.sparkSession
-    path = scratch_folder(spark).uri
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -39,9 +39,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select literals from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return one_row(spark).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
 def rows_of(*rows: Mapping[str, Column | str | int | None]) -> Column:

@@ -12,6 +12,7 @@ from smeltery.operators.joins import lookup_join
 from smeltery.operators.ordering import ascending
 
 _VERSIONS_PER_PAGE = 64
+_PIECES_PER_DAY = 1024
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -30,16 +31,16 @@ def close_versions(
     """Set ``end`` to the day before the next version's ``start``. Undated versions come last.
 
     A key may have any number of versions, but only as many start days as the calendar has. So
-    versions that are superseded on their own first day are settled first, separately for each
-    input partition, and only the others meet in the window over the key.
+    versions that are superseded on their own first day are settled first, in a fixed number of
+    pieces per day, and only the last of each piece goes on to the window over the key.
     """
-    same_day = Window.partitionBy(*keys, start, "_origin").orderBy(*tie_break)
-    marked = rows.withColumn("_origin", F.spark_partition_id()).withColumn(
-        "_settled_in", F.when(F.lead("_origin").over(same_day).isNotNull(), F.struct(start, "_origin"))
+    same_day = Window.partitionBy(*keys, start, "_piece").orderBy(*tie_break)
+    marked = rows.withColumn("_piece", F.spark_partition_id() % _PIECES_PER_DAY).withColumn(
+        "_settled_in", F.when(F.lead("_piece").over(same_day).isNotNull(), F.struct(start, "_piece"))
     )
     chain = Window.partitionBy(*keys, "_settled_in").orderBy(*ascending(start), *tie_break)
     next_start = F.when(F.col("_settled_in").isNotNull(), F.col(start)).otherwise(F.lead(start).over(chain))
-    return marked.withColumn(end, F.date_sub(next_start, 1)).drop("_origin", "_settled_in")
+    return marked.withColumn(end, F.date_sub(next_start, 1)).drop("_piece", "_settled_in")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, start: str) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
 from smeltery.gold.star import ORDER_MONTH
-from smeltery.operators.frames import named, rows_of, union_all
+from smeltery.operators.frames import named, one_row, union_all
 from smeltery.plans.bronze import bronze_quarantine_table, bronze_table
 from smeltery.plans.gold import FACT_SALES
 from smeltery.silver.rules import LOADED_AT
 from smeltery.silver.tables import silver_quarantine_table, silver_table
 from smeltery.sources.feeds import FEEDS, Feed
-from smeltery.sources.warehouse import Snapshot
+from smeltery.sources.warehouse import MissingTableError, Snapshot
 
 
 def _stacked(snapshot: Snapshot, **tables: str) -> DataFrame:
@@ -53,7 +53,8 @@ def silver_audit(snapshot: Snapshot) -> DataFrame:
     """Per table: how many bronze rows were rejected, dropped and kept, and the latest load time in silver."""
 
     def audit(feed: Feed) -> DataFrame:
-        rows = _stacked(snapshot, raw=bronze_table(feed), rejected=silver_quarantine_table(feed), kept=silver_table(feed))
+        quarantine = silver_quarantine_table(feed)
+        rows = _stacked(snapshot, raw=bronze_table(feed), rejected=quarantine, kept=silver_table(feed))
         figures = named(
             table_name=F.lit(feed.name),
             bronze_rows=_rows_in("raw"),
@@ -82,14 +83,14 @@ def gold_audit(snapshot: Snapshot) -> DataFrame:
 
 def inventory(snapshot: Snapshot) -> DataFrame:
     """Every published table with its rows, and the number and size of the files that hold them."""
+    if not snapshot.tables:
+        raise MissingTableError(f"nothing has been published in {snapshot.warehouse.root.uri}")
 
-    def measure(name: str) -> DataFrame:
-        layer, table = name.split(".")
-        file = F.col("_metadata") if snapshot.tables[name].paths else F.expr("struct('' file_path, 0L file_size)")
-        files = snapshot.read(name).groupBy(*named(path=file["file_path"], size=file["file_size"])).count()
-        sizes = named(row_count=total("count"), file_count=F.count("*"), size_bytes=total("size"))
-        return files.agg(*named(layer=F.lit(layer), table_name=F.lit(table)), *sizes)
+    def rows_and_files(name: str) -> DataFrame:
+        layer, table = map(F.lit, name.split("."))
+        # The last part counts for nothing, and keeps an empty table in the list.
+        parts = [snapshot.read(name).select(F.lit(1).alias("row")), snapshot.files(name), one_row(snapshot.spark)]
+        return union_all(parts, fill_missing=True).select(*named(layer=layer, table_name=table), "row", "size_bytes")
 
-    if not snapshot.tables:
-        raise LookupError(f"nothing has been published in {snapshot.warehouse.root.uri}")
-    return union_all(map(measure, sorted(snapshot.tables)))
+    figures = named(row_count=F.count("row"), file_count=F.count("size_bytes"), size_bytes=total("size_bytes"))
+    return union_all(map(rows_and_files, snapshot.tables)).groupBy("layer", "table_name").agg(*figures)

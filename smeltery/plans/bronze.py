@@ -19,7 +19,7 @@ from smeltery.bronze.deliveries import (
     records_of,
     with_originals,
 )
-from smeltery.bronze.records import bad_records, bronze_rows
+from smeltery.bronze.records import MALFORMED, bad_records, bronze_rows, sift_records
 from smeltery.operators.frames import pin
 from smeltery.session import in_parallel, together
 from smeltery.sources.csv_files import read_plain, read_records, sort_files
@@ -45,6 +45,11 @@ def bronze_quarantine_table(feed: Feed) -> str:
     return f"quarantine.bronze_{feed.name}"
 
 
+def csv_paths(folder: str) -> dict[str, str]:
+    """Where each table's CSV feed lies in a folder unless told otherwise."""
+    return {feed.name: f"{folder}/{feed.name}.csv" for feed in FEEDS}
+
+
 def prepare_bronze(release: Release, keep_rows: bool) -> None:
     """Make sure that the layers and the six raw tables exist. Unless ``keep_rows``, the tables start empty."""
     release.warehouse.create_layers()
@@ -64,7 +69,7 @@ def load_bronze(
     A path may be a file, a folder or a pattern. Malformed records go to a quarantine, or in a
     ``strict`` load raise ``MalformedRecordError``. Silver and gold are left as they are.
     """
-    paths = source if isinstance(source, Mapping) else {feed.name: f"{source}/{feed.name}.csv" for feed in FEEDS}
+    paths = source if isinstance(source, Mapping) else csv_paths(source)
     with warehouse.release() as release:
         prepare_bronze(release, keep_rows=append)
         in_parallel(release.spark, lambda feed: _load_files(release, feed, paths[feed.name], strict), FEEDS)
@@ -76,12 +81,9 @@ def _load_files(release: Release, feed: Feed, path: str, strict: bool) -> None:
     if plain:
         release.append(bronze_table(feed), read_plain(release.spark, plain, feed.schema))
     if others:
-        records = read_records(release.spark, others).withColumn("feed", F.lit(feed.name))
-        rejected, _ = together(
-            release.spark,
-            lambda: release.append(bronze_quarantine_table(feed), bad_records(records)),
-            lambda: release.append(bronze_table(feed), bronze_rows(records, feed)),
-        )
+        records = sift_records(read_records(release.spark, others), feed)
+        malformed = release.append_sifted(bronze_table(feed), records, aside=MALFORMED)
+        rejected = release.append(bronze_quarantine_table(feed), malformed)
         if strict and (bad := rejected.first()):
             raise MalformedRecordError(f"{feed.name}: {bad.reason} in line {bad.line_no} of {bad.source_file}")
 
@@ -143,4 +145,5 @@ def _mark_resent(release: Release, reports: DataFrame, landing: DataFrame) -> Da
         known = release.read(DELIVERED_FILES).select("fingerprint", F.lit(True).alias("known")).distinct()
         files = files.join(known, "fingerprint", "left").withColumn("resent", F.coalesce("known", "resent"))
     status = F.when(F.col("resent") & (F.col("status") == LOADED), RESENT).otherwise(F.col("status"))
-    return reports.drop("fingerprint").join(files, FILE_KEY, "left").withColumn("status", status).select(reports.columns)
+    fingerprinted = reports.drop("fingerprint").join(files, FILE_KEY, "left")
+    return fingerprinted.withColumn("status", status).select(reports.columns)

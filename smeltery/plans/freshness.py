@@ -1,23 +1,32 @@
-"""Whether a layer was built from what the layer below holds now."""
+"""What each layer was built from, and so whether it is behind the layer below and by which rows."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 
+from pyspark.sql import DataFrame
+
+from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.warehouse import Release, Snapshot
 
-_SOURCE_LAYER = {"silver": "bronze", "gold": "silver"}
+SOURCE_LAYER = {"silver": "bronze", "gold": "silver"}
+
+
+def _contents(snapshot: Snapshot, layer: str) -> dict[str, list[str]]:
+    """The paths of a layer's six tables, by the identity of each table."""
+    tables = (snapshot.tables.get(f"{layer}.{feed.name}") for feed in FEEDS)
+    return {table.identity: table.paths for table in tables if table}
 
 
 def signature(snapshot: Snapshot, *layers: str) -> str:
     """A digest that changes whenever a table of these layers does."""
-    paths = {table.identity: table.paths for name, table in snapshot.tables.items() if name.split(".")[0] in layers}
-    return hashlib.sha256(json.dumps(paths, sort_keys=True).encode()).hexdigest()[:32]
+    contents = [_contents(snapshot, layer) for layer in layers]
+    return hashlib.sha256(json.dumps(contents).encode()).hexdigest()[:32]
 
 
 def mark_fresh(release: Release, layer: str) -> None:
-    release.notes[f"{layer} built from"] = signature(release, _SOURCE_LAYER[layer])
+    release.notes[f"{layer} built from"] = _contents(release, SOURCE_LAYER[layer])
 
 
 def mark_stale(release: Release, layer: str) -> None:
@@ -25,4 +34,23 @@ def mark_stale(release: Release, layer: str) -> None:
 
 
 def is_fresh(snapshot: Snapshot, layer: str) -> bool:
-    return snapshot.notes.get(f"{layer} built from") == signature(snapshot, _SOURCE_LAYER[layer])
+    return snapshot.notes.get(f"{layer} built from") == _contents(snapshot, SOURCE_LAYER[layer])
+
+
+def backlog(snapshot: Snapshot, layer: str) -> dict[Feed, DataFrame] | None:
+    """The rows appended to the layer below since ``layer`` was built, for the feeds that have any.
+
+    ``None`` if that isn't the whole story: the layer was never built, or rows were replaced or removed.
+    """
+    built_from = snapshot.notes.get(f"{layer} built from", {})
+    appended = {}
+    for feed in FEEDS:
+        name = f"{SOURCE_LAYER[layer]}.{feed.name}"
+        table = snapshot.tables.get(name)
+        if table is None or table.identity not in built_from:
+            return None
+        seen = set(built_from[table.identity])
+        if not seen.issubset(table.paths):
+            return None
+        appended[feed] = snapshot.read(name, [path for path in table.paths if path not in seen])
+    return {feed: rows for feed, rows in appended.items() if not rows.isEmpty()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
 from smeltery.gold.star import ORDER_MONTH
-from smeltery.operators.frames import named, rows_of, union_all
+from smeltery.operators.frames import named, one_row, rows_of, union_all
 from smeltery.plans.audits import gold_audit, inventory, silver_audit
 from smeltery.plans.bronze import bronze_table, load_bronze_rows
 from smeltery.plans.build import refresh, scheduled_refresh
@@ -85,7 +85,7 @@ def view_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     load_silver(warehouse, AT_REPORTING_TIME)
     create_gold_views(warehouse)
     inspect("restored")
-    return spark.range(1).select(rows_of(*findings))
+    return one_row(spark).select(rows_of(*findings))
 
 
 def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +116,16 @@ def sales_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     for _ in range(2):
         scheduled_refresh(warehouse, read_feed(spark, data_dir, LANDING), AT_REPORTING_TIME)
+    return _star_totals(warehouse)
+
+
+def sales_after_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same totals when silver is already loaded and only the delivered rows are cleansed and merged in."""
+    warehouse = trial_warehouse(spark, data_dir, silver=FEEDS)
+    scheduled_refresh(warehouse, read_feed(spark, data_dir, LANDING), AT_REPORTING_TIME, incremental=True)
+    return _star_totals(warehouse)
+
+
+def _star_totals(warehouse: Warehouse) -> DataFrame:
     totals = named(line_count=F.count("*"), sales_amount=total("sales_amount"), quantity=total("quantity"))
     return stored_star(warehouse.snapshot()).joined().groupBy(ORDER_MONTH, "country", "category").agg(*totals)

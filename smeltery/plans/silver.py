@@ -14,9 +14,9 @@ from smeltery.plans.bronze import bronze_table
 from smeltery.plans.freshness import mark_fresh, mark_stale, signature
 from smeltery.session import in_parallel, together
 from smeltery.silver.reading import CONVERTED, PROBLEMS, DateReader, iso_dates, loose_dates, rejected_rows
-from smeltery.silver.rules import cleanse
+from smeltery.silver.rules import SOURCE, cleanse, sift_sales
 from smeltery.silver.tables import SILVER_SCHEMAS, applied_changes_table, silver_quarantine_table, silver_table
-from smeltery.sources.feeds import FEEDS, Feed
+from smeltery.sources.feeds import FEEDS, SALES, Feed
 from smeltery.sources.warehouse import Release, StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,14 +93,27 @@ def load_silver(
     log.info("silver: published %d tables with load time %s", len(feeds), cleansing.load_time)
 
 
-def quarantine_rejects(release: Release, feed: Feed, raw: DataFrame, cleansing: Cleansing) -> int:
-    """Set aside the rows of ``raw`` that have unreadable values and count them, or raise if ``strict``."""
-    if feed not in CONVERTED:
-        return 0
-    rejected = release.append(silver_quarantine_table(feed), rejected_rows(feed, raw, cleansing.dates))
-    if cleansing.strict and (row := rejected.first()):
-        raise UnreadableValueError(feed.name, *row[PROBLEMS][0])
-    return rejected.count()
+def append_cleansed(release: Release, feed: Feed, raw: DataFrame, cleansing: Cleansing) -> None:
+    """Append the cleansed rows of ``raw`` to a feed's silver table, and the unreadable ones to its quarantine."""
+    table = silver_table(feed)
+    if feed is SALES:
+        # Order lines are most of the data, so they are read only once.
+        unreadable = release.append_sifted(table, sift_sales(raw, cleansing.load_time), aside=SOURCE)
+        quarantine_rejects(release, feed, unreadable, cleansing)
+    else:
+        together(
+            release.spark,
+            lambda: quarantine_rejects(release, feed, raw, cleansing),
+            lambda: release.append(table, cleanse(feed, raw, cleansing.load_time, cleansing.dates)),
+        )
+
+
+def quarantine_rejects(release: Release, feed: Feed, raw: DataFrame, cleansing: Cleansing) -> None:
+    """Set aside the rows of ``raw`` that have unreadable values, or raise if ``strict``."""
+    if feed in CONVERTED:
+        rejected = release.append(silver_quarantine_table(feed), rejected_rows(feed, raw, cleansing.dates))
+        if cleansing.strict and (row := rejected.first()):
+            raise UnreadableValueError(feed.name, *row[PROBLEMS][0])
 
 
 def _start_table(release: Release, feed: Feed) -> None:
@@ -111,13 +124,11 @@ def _start_table(release: Release, feed: Feed) -> None:
 
 def _fill_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
     log.info("%s: cleansing %s", silver_table(feed), bronze_table(feed))
-    raw = release.read(bronze_table(feed))
-    rejected, written = together(
-        release.spark,
-        lambda: quarantine_rejects(release, feed, raw, cleansing),
-        lambda: release.append(silver_table(feed), cleanse(feed, raw, cleansing.load_time, cleansing.dates)).count(),
-    )
-    log.info("%s: %d rows written, %d rejected", silver_table(feed), written, rejected)
+    append_cleansed(release, feed, release.read(bronze_table(feed)), cleansing)
+    if log.isEnabledFor(logging.INFO):
+        written = release.read(silver_table(feed)).count()
+        rejected = release.read(silver_quarantine_table(feed)).count() if feed in CONVERTED else 0
+        log.info("%s: %d rows written, %d rejected", silver_table(feed), written, rejected)
 
 
 class _Progress:
@@ -130,7 +141,8 @@ class _Progress:
         self._receipts = [self._root.read_json(f"{self._folder}/{name}") for name in self._root.children(self._folder)]
 
     def load_time(self) -> dt.datetime | None:
-        return max((dt.datetime.fromisoformat(receipt["task"]["load_time"]) for receipt in self._receipts), default=None)
+        times = (dt.datetime.fromisoformat(receipt["task"]["load_time"]) for receipt in self._receipts)
+        return max(times, default=None)
 
     def record(self, feed: Feed, cleansing: Cleansing) -> None:
         names = {silver_table(feed), silver_quarantine_table(feed)}

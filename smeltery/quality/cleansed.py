@@ -130,7 +130,8 @@ def join_fanout(silver: Layer) -> DataFrame:
     )
     copies = F.col("dimension_rows") - 1
     extras = named(extra_rows=F.col("line_count") * copies, extra_sales=F.col("amount") * copies)
-    return repeated.join(sold, ["dimension", "natural_key"], "left").fillna(0).select(*repeated.columns, "line_count", *extras)
+    with_sales = repeated.join(sold, ["dimension", "natural_key"], "left").fillna(0)
+    return with_sales.select(*repeated.columns, "line_count", *extras)
 
 
 def layer_totals(raw_sales: DataFrame, silver: Layer) -> DataFrame:

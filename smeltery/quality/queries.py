@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.quality import cleansed, raw
+from smeltery.gold.star import build_star
+from smeltery.quality import cleansed, raw, star
 from smeltery.silver.rules import cleansed_layer
 from smeltery.sources.feeds import SALES, raw_layer, read_feed
 
@@ -57,3 +58,8 @@ def layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that are priced far from their product's median."""
     return cleansed.price_outliers(cleansed_layer(spark, data_dir)(SALES))
+
+
+def star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the surrogate keys of the fact and of both dimensions fit together."""
+    return star.star_keys(build_star(cleansed_layer(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import amount_case, price_case, repaired_amount, repaired_price, total
-from smeltery.operators.frames import named, rows_of, union_all
+from smeltery.operators.frames import named, one_row, rows_of, union_all
 from smeltery.silver.reading import read_values, readable, typed
 from smeltery.silver.rules import LABELLERS
 from smeltery.sources.feeds import FEEDS, SALES, Feed, Layer
@@ -23,7 +23,7 @@ def column_profile(bronze: Layer) -> DataFrame:
     cells = union_all(_cells(feed, bronze(feed), feed.columns) for feed in FEEDS).withColumn("rows", F.lit(1))
     # A cell that counts for nothing keeps the columns of an empty table in the profile.
     declared = ({"table_name": feed.name, "columns": F.lit(feed.columns)} for feed in FEEDS)
-    blanks = cells.sparkSession.range(1).select(rows_of(*declared))
+    blanks = one_row(cells.sparkSession).select(rows_of(*declared))
     blanks = blanks.select("table_name", F.explode("columns"), F.lit(None), F.lit(0))
     counts = cells.union(blanks).groupBy("table_name", "column_name", "raw_value").agg(F.sum("rows").alias("rows"))
 

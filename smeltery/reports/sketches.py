@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_of
 from smeltery.functions.numbers import total
-from smeltery.operators.frames import named, rows_of
+from smeltery.operators.frames import named
 from smeltery.reports.buyers import dated_purchases
 
 # 2**14 registers give a standard error of 0.8%, in 8 KB per month.
@@ -18,6 +19,9 @@ _SKETCH_BITS = 14
 # A percentile's rank is off by at most the number of orders divided by this.
 _RANK_ACCURACY = 5000
 
+# A count of frequent keys is off by at most 3.5 times the rows divided by the counters.
+_COUNTERS_PER_LEADER = 40
+
 
 def monthly_buyer_sketches(sales: DataFrame) -> DataFrame:
     """For each month, its lines and a HyperLogLog sketch of its buyers. Sketches of any months can be combined."""
@@ -47,18 +51,23 @@ def order_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = (25, 50
     )
 
 
-def heavy_keys(sales: DataFrame, percent: int = 1) -> DataFrame:
-    """The customers and products that have at least ``percent`` of the order lines.
+def heavy_keys(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """The customers and products that have at least ``share`` of the order lines, and maybe some just below.
 
-    A first pass keeps a fixed number of counters (Misra and Gries, 1982), which can't miss such a
-    key. A second counts those few candidates. Neither shuffles the many light keys.
+    One pass keeps a fixed number of counters (Misra and Gries, 1982), so the many light keys are
+    never shuffled. A count is off by less than a twentieth of that share.
     """
-    keys = sales.select(*named(customer="sls_cust_id", product="sls_prd_key"))
-    candidates = keys.freqItems(keys.columns, support=percent / 200).first()
-    marks = [{"dimension": "all", "key_value": ""}]
-    for name, values in zip(keys.columns, candidates):
-        candidate = F.col(name).isin([value for value in values if value is not None])
-        marks.append({"dimension": name, "key_value": F.when(candidate, F.col(name).cast("string"))})
-    counts = keys.select(rows_of(*marks)).dropna().groupBy("dimension", "key_value").agg(F.count("*").alias("approx_lines"))
-    heavy = F.expr(f"dimension != 'all' AND approx_lines * 100 >= {percent} * max(approx_lines) OVER ()")
-    return counts.withColumn("heavy", heavy).where("heavy").drop("heavy")
+    leaders = math.ceil(2 / share)
+    sketches = {
+        dimension: F.expr(f"approx_top_k({column}, {leaders}, {_COUNTERS_PER_LEADER * leaders})")
+        for dimension, column in {"customer": "sls_cust_id", "product": "sls_prd_key"}.items()
+    }
+    as_text = [F.col(name).cast("array<struct<key_value string, approx_lines bigint>>") for name in sketches]
+    return (
+        sales.agg(*named(lines=F.count("*"), **sketches))
+        .select("lines", *as_text)
+        .unpivot("lines", list(sketches), "dimension", "leaders")
+        .select("lines", "dimension", F.inline("leaders"))
+        .where(F.isnotnull("key_value") & (F.col("approx_lines") >= 0.95 * share * F.col("lines")))
+        .drop("lines")
+    )

@@ -96,7 +96,8 @@ def customer_cube(wide: DataFrame) -> DataFrame:
     )
     # The cube makes eight copies of its input, so lines are first summed per customer.
     per_customer = wide.groupBy(*axes, "customer_id").agg(*named(lines=F.count("*"), amount=F.sum("sales_amount")))
-    return per_customer.cube(*axes).agg(*figures).select("rolled_up", *axes, "line_count", "customer_count", "sales_amount")
+    cube = per_customer.cube(*axes).agg(*figures)
+    return cube.select("rolled_up", *axes, "line_count", "customer_count", "sales_amount")
 
 
 def top_products(wide: DataFrame, places: int = 10) -> DataFrame:
@@ -112,7 +113,8 @@ def top_products(wide: DataFrame, places: int = 10) -> DataFrame:
     leaders = sales.withColumn("sales_rank", rank).where(F.col("sales_rank") <= places)
     market_sales = sales.groupBy(*market).agg(F.sum("sales_amount").alias("market_sales"))
     share = F.try_divide("sales_amount", "market_sales").alias("sales_share")
-    return lookup_join(leaders, market_sales, market).select(*market, "sales_rank", "product_number", "sales_amount", share)
+    shown = [*market, "sales_rank", "product_number", "sales_amount"]
+    return lookup_join(leaders, market_sales, market).select(*shown, share)
 
 
 def shipping_times(wide: DataFrame) -> DataFrame:

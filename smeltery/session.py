@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,6 +39,8 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for the warehouse. Results are the same in any other session."""
@@ -59,9 +64,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_path(spark: SparkSession) -> str:
     """A new, uniquely named place inside the shared folder. Nothing exists there yet."""
-    return Folder(spark, f"{shared_folder(spark)}/smeltery-{uuid.uuid4().hex}")
+    return f"{_scratch_root.get() or shared_folder(spark)}/smeltery-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a folder of their own, which goes when the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as root:
+        outer = _scratch_root.set(root)
+        try:
+            yield
+        finally:
+            _scratch_root.reset(outer)
 
 
 def in_parallel(
@@ -69,10 +85,11 @@ def in_parallel(
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that small tables don't wait for large ones.
 
-    The jobs inherit the caller's job group. After a failure, work that hasn't begun is called off.
+    The jobs inherit the caller's job group and scratch scope. After a failure, work that hasn't
+    begun is called off.
     """
     with ThreadPoolExecutor(workers) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [job.result() for job in started]
         finally:

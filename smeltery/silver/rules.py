@@ -156,6 +156,12 @@ def cleanse(feed: Feed, raw: DataFrame, load_time: dt.datetime, dates: DateReade
     return stamped(rule(read_values(feed, raw, dates).where(readable())), load_time)
 
 
+def sift_sales(raw: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Every raw order line, from one pass: as a silver row, or if it is unreadable, unchanged in ``SOURCE``."""
+    unreadable = F.when(~readable(), F.struct(*SALES.columns)).alias(SOURCE)
+    return stamped(read_values(SALES, raw).select(*sales_values(), _unchanged(), unreadable), load_time)
+
+
 def stamped(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
     return rows.withColumn(LOADED_AT, time_literal(load_time))
 

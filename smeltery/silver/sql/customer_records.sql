@@ -7,7 +7,8 @@ SELECT *,
         cst_key,
         cst_firstname := coalesce(nullif(trim(cst_firstname, ' '), ''), 'n/a'),
         cst_lastname := coalesce(nullif(trim(cst_lastname, ' '), ''), 'n/a'),
-        cst_marital_status := coalesce(MAP {'S': 'Single', 'M': 'Married'}[upper(trim(cst_marital_status, ' '))], 'n/a'),
+        cst_marital_status :=
+            coalesce(MAP {'S': 'Single', 'M': 'Married'}[upper(trim(cst_marital_status, ' '))], 'n/a'),
         cst_gndr := coalesce(MAP {'F': 'Female', 'M': 'Male'}[upper(trim(cst_gndr, ' '))], 'n/a'),
         cst_create_date := created
     ) AS cleansed

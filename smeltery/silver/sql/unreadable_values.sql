@@ -2,8 +2,11 @@
 SELECT 'crm_sales_details' AS table_name, bad.column_name, sls_order_nm AS row_key, bad.raw_value, bad.reason
 FROM (SELECT sls_order_nm, unnest(problems) AS bad FROM {sales_records})
 UNION ALL
-SELECT 'crm_cust_info', 'cst_create_date', cst_key, cst_create_date, 'bad_date' FROM {customer_records} WHERE NOT readable
+SELECT 'crm_cust_info', 'cst_create_date', cst_key, cst_create_date, 'bad_date'
+FROM {customer_records} WHERE NOT readable
 UNION ALL
-SELECT 'crm_prd_info', 'prd_start_dt', prd_key, prd_start_dt, 'bad_date' FROM {product_records} WHERE NOT readable
+SELECT 'crm_prd_info', 'prd_start_dt', prd_key, prd_start_dt, 'bad_date'
+FROM {product_records} WHERE NOT readable
 UNION ALL
-SELECT 'erp_cust_az12', 'bdate', cid, bdate, 'bad_date' FROM {demographic_records} WHERE NOT readable
+SELECT 'erp_cust_az12', 'bdate', cid, bdate, 'bad_date'
+FROM {demographic_records} WHERE NOT readable

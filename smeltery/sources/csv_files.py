@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.csv import is_record, starts_or_ends_long_record, without_return
+from smeltery.functions.csv import is_record, may_close_record, may_open_record, without_return
 from smeltery.operators.frames import named, pin
 from smeltery.operators.ordering import PLACE, RANGE, scan_groups
 from smeltery.sources.feeds import BIGINT, INT, TEXT, TEXT_LIMIT
@@ -24,9 +24,10 @@ from smeltery.sources.feeds import BIGINT, INT, TEXT, TEXT_LIMIT
 # A quote that is still open after this many lines is a stray one. Each of those lines is then judged alone.
 LONGEST_RECORD_LINES = 10_000
 
-_CONTROL = r"\x00-\x08\x0a-\x1f"
+# Spark's reader takes a carriage return for a line end, and a leading NUL for a comment.
+_SPECIAL = r"\r\x00"
 _PLAIN_FIELD = {
-    TEXT: rf'(?:"(?:[^"{_CONTROL}]|""){{0,{TEXT_LIMIT}}}+"|[^,"{_CONTROL}]{{0,{TEXT_LIMIT}}}+)',
+    TEXT: rf'(?:"(?:[^"{_SPECIAL}]|""){{0,{TEXT_LIMIT}}}+"|[^,"{_SPECIAL}]{{0,{TEXT_LIMIT}}}+)',
     INT: r'(?:-?\d{1,9}|"-?\d{1,9}")?',
     BIGINT: r'(?:-?\d{1,18}|"-?\d{1,18}")?',
 }
@@ -60,7 +61,7 @@ def sort_files(spark: SparkSession, path: str, schema: StructType) -> tuple[list
     """The plain files under ``path`` and the others, from one scan. One row per file is collected."""
     line = without_return(F.col("line"))
     plain_row = rf"\A{','.join(_PLAIN_FIELD[field.dataType] for field in schema)}\r?\z"
-    plain_header = is_record(line) & line.rlike(r"\S") & ~line.rlike(f"[{_CONTROL}]")
+    plain_header = is_record(line) & line.rlike(r"\w") & ~line.rlike(f"[{_SPECIAL}]")
     lines = _read_lines(spark, [path]).withColumn("odd", ~F.col("line").rlike(plain_row))
     only_header_is_odd = (F.col(RANGE) == 0) & (F.max(F.when(F.col("odd"), F.col(PLACE))) == F.min(PLACE))
     plain_split = ~F.bool_or("odd") | (only_header_is_odd & F.bool_and(~F.col("odd") | plain_header))
@@ -101,19 +102,26 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number the lines of each file from 1. Only one row per split is shuffled."""
     so_far = Window.partitionBy("source_file").orderBy(RANGE)
     splits = lines.groupBy("source_file", RANGE).agg(*named(lines=F.count("*"), last_place=F.max(PLACE)))
-    shifts = pin(splits.select("source_file", RANGE, (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift")))
-    return lines.join(shifts, ["source_file", RANGE]).withColumn("line_no", F.col(PLACE) + F.col("shift")).drop("shift")
+    shift = (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift")
+    shifted = lines.join(pin(splits.select("source_file", RANGE, shift)), ["source_file", RANGE])
+    return shifted.withColumn("line_no", F.col(PLACE) + F.col("shift")).drop("shift")
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame:
-    """Pair up the lines that have an odd number of quotes: one opens a quoted line break, the next closes it."""
-    line = F.col("line")
-    unbalanced = starts_or_ends_long_record(line) & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    counted = scan_groups(
-        pin(lines.where(unbalanced).drop("line")),
+    """Pair up the lines that have an odd number of quotes: one opens a quoted line break, the next closes it.
+
+    Most of them can only do one or the other, and the pairing starts afresh at each such line. So a
+    stray quote doesn't turn the rest of its file inside out.
+    """
+    line, opens, closes = F.col("line"), F.col("opens"), F.col("closes")
+    unbalanced = lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
+    roles = {"opens": may_open_record(line), "closes": may_close_record(line)}
+    runs = scan_groups(
+        pin(unbalanced.withColumns(roles).drop("line")),
         ["source_file"],
-        running={"nth": F.lit(1)},
-        following={"last_line": F.col("line_no")},
+        running={"run": (~(opens & closes)).cast("int")},
+        following={"last_line": F.when(closes, F.col("line_no"))},
     )
-    opens = (F.col("nth") % 2 == 1) & (F.col("last_line") - F.col("line_no") < LONGEST_RECORD_LINES)
-    return counted.where(opens).select("source_file", F.col("line_no").alias("first_line"), "last_line")
+    counted = scan_groups(runs, ["source_file", "run"], running={"nth": opens.cast("int")})
+    paired = (F.col("nth") % 2 == 1) & (F.col("last_line") - F.col("line_no") < LONGEST_RECORD_LINES)
+    return counted.where(paired).select("source_file", F.col("line_no").alias("first_line"), "last_line")

@@ -55,7 +55,15 @@ CUSTOMERS = Feed(
 )
 PRODUCTS = Feed(
     "crm_prd_info",
-    schema_of(prd_id=BIGINT, prd_key=TEXT, prd_nm=TEXT, prd_cost=INT, prd_line=TEXT, prd_start_dt=TEXT, prd_end_dt=TEXT),
+    schema_of(
+        prd_id=BIGINT,
+        prd_key=TEXT,
+        prd_nm=TEXT,
+        prd_cost=INT,
+        prd_line=TEXT,
+        prd_start_dt=TEXT,
+        prd_end_dt=TEXT,
+    ),
     key=("prd_key", "prd_start_dt"),
 )
 SALES = Feed(

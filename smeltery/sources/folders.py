@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +26,16 @@ class Folder:
     def make(self, relative: str = "") -> None:
         self._files.mkdirs(self._path(relative))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new, random name, give its URI, and remove it at the end of the block."""
+        name = f"smeltery-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._files.delete(self._path(name), True)
+
     def children(self, relative: str = "") -> list[str]:
         """Sorted names inside a subfolder, without the hidden ones that Spark skips too."""
         path = self._path(relative)
@@ -42,8 +54,8 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, relative: str, content: Any) -> None:
-        """Make a new file appear with its whole content at once. An existing file is never replaced."""
+    def create_json(self, relative: str, content: Any) -> bool:
+        """Make a new file appear with its whole content at once. False if a file of that name is there first."""
         target = self._path(relative)
         draft = self._new_path(target.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
@@ -51,5 +63,7 @@ class Folder:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{relative}")
+        created = not self._files.exists(target) and self._files.rename(draft, target)
+        if not created and not self._files.exists(target):
+            raise OSError(f"can't create {self.uri}/{relative}")
+        return created

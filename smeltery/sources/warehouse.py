@@ -8,6 +8,7 @@ Stored files are never changed or deleted.
 
 from __future__ import annotations
 
+import logging
 import threading
 import uuid
 from bisect import bisect_left
@@ -17,26 +18,33 @@ from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.frames import empty
-from smeltery.session import scratch_folder
+from smeltery.session import scratch_path, scratch_scope
 from smeltery.sources.catalog import LAYERS, Catalog
 from smeltery.sources.feeds import Layer
 from smeltery.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The column in which ``Snapshot.read`` tells a row's file, in the form that ``superseding`` takes.
 FILE = "_file"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_publishing = threading.Lock()
 
 
 class ConflictError(RuntimeError):
     """Another job published the same table first. Running again starts from its result."""
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has published."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and its files or folders: relative to the table's folder, or full URIs."""
@@ -69,16 +77,16 @@ class Snapshot:
         return f"{self.warehouse.root.uri}/{name.replace('.', '/')}"
 
     def locations(self, name: str, paths: Iterable[str] | None = None) -> list[str]:
+        if name not in self.tables:
+            raise MissingTableError(f"{name} is no stored table of {self.warehouse.root.uri}")
         paths = self.tables[name].paths if paths is None else paths
         return [f"{self.folder_of(name)}/{path}" if path.startswith("load=") else path for path in paths]
 
     def read(self, name: str, paths: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
         """A table's rows, or only those stored in ``paths``."""
-        if name not in self.tables:
-            raise LookupError(f"{name} has not been published in {self.warehouse.root.uri}")
+        locations = self.locations(name, paths)
         schema = StructType.fromJson(self.tables[name].schema)
         columns = [*schema.fieldNames(), *([FILE] if with_file else [])]
-        locations = self.locations(name, paths)
         if not locations:
             return empty(self.spark, schema.add(FILE, "string")).select(*columns)
         reader = self.spark.read.schema(schema)
@@ -86,9 +94,15 @@ class Snapshot:
             reader = reader.option("basePath", self.folder_of(name))
         rows = reader.parquet(*locations)
         if with_file:
-            rows = rows.withColumn(FILE, F.expr("'load=' || substring_index(_metadata.file_path, '/load=', -1)"))
+            rows = rows.withColumn(FILE, _within_table("_metadata.file_path"))
         return rows.select(*columns)
 
+    def files(self, name: str) -> DataFrame:
+        """Each ``FILE`` of a table with its ``size_bytes``, from a listing. Adopted files have no such name."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        own = F.when(F.col("path").contains("/load="), _within_table("path"))
+        return reader.load(self.locations(name)).select(own.alias(FILE), F.col("length").alias("size_bytes"))
+
     def layer(self, layer: str) -> Layer:
         return lambda feed: self.read(f"{layer}.{feed.name}")
 
@@ -134,8 +148,7 @@ class Release(Snapshot):
     def append(self, name: str, rows: DataFrame, superseding: Collection[str] = ()) -> DataFrame:
         """Add rows by column name, and return them as stored. The ``superseding`` paths leave the table."""
         self.create_if_missing(name, rows.schema)
-        table = self.tables[name]
-        load = f"load=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        table, load = self.tables[name], self._new_load()
         rows = rows.to(StructType.fromJson(table.schema))
         if table.partition_by:
             # Rebalancing gives each partition few, large files, and splits one that is too big for a task.
@@ -144,6 +157,22 @@ class Release(Snapshot):
         self.tables[name] = replace(table, paths=[*self._without(name, set(superseding)), load])
         return self.read(name, [load])
 
+    def append_sifted(self, name: str, rows: DataFrame, aside: str) -> DataFrame:
+        """Add to an unpartitioned table the rows whose struct ``aside`` is null, and return its fields for the rest.
+
+        One pass writes both kinds, each to a subfolder of its own, so nothing is read or parsed twice.
+        """
+        table, load = self.tables[name], self._new_load()
+        folder, only_aside = f"{self.folder_of(name)}/{load}", rows.select(aside).schema
+        rows = rows.to(StructType.fromJson(table.schema).add(only_aside[aside]))
+        rows.withColumn("kept", F.isnull(aside)).write.parquet(folder, partitionBy="kept")
+        written = self._children(name, load)
+        if "kept=true" in written:
+            self.tables[name] = replace(table, paths=[*table.paths, f"{load}/kept=true"])
+        if "kept=false" in written:
+            return self.spark.read.schema(only_aside).parquet(f"{folder}/kept=false").select(f"{aside}.*")
+        return empty(self.spark, only_aside[aside].dataType)
+
     def replace_partitions(self, name: str, rows: DataFrame, values: Iterable[Any]) -> None:
         """Make ``rows`` the content of the partitions of the given dates or numbers. Other files stay as they are."""
         table = self.tables[name]
@@ -151,6 +180,12 @@ class Release(Snapshot):
         loads = {path.split("/")[0] for path in table.paths}
         self.append(name, rows, [f"{load}/{folder}" for load in loads for folder in folders])
 
+    def _new_load(self) -> str:
+        return f"load=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _children(self, name: str, path: str) -> list[str]:
+        return self.warehouse.root.children(f"{name.replace('.', '/')}/{path}")
+
     def _without(self, name: str, dropped: set[str]) -> Iterator[str]:
         """The table's paths less the dropped ones. A folder that loses a part is listed by what remains."""
         opened = {str(parent) for path in dropped for parent in PurePosixPath(path).parents}
@@ -158,8 +193,7 @@ class Release(Snapshot):
         while waiting:
             path = waiting.pop()
             if path in opened:
-                children = self.warehouse.root.children(f"{name.replace('.', '/')}/{path}")
-                waiting += [f"{path}/{child}" for child in reversed(children)]
+                waiting += [f"{path}/{child}" for child in reversed(self._children(name, path))]
             elif path not in dropped and str(PurePosixPath(path).parent) not in dropped:
                 yield path
 
@@ -175,7 +209,6 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.catalog = None if catalog_prefix is None else Catalog(spark, self.root.uri, catalog_prefix)
-        self._publishing = threading.Lock()
         if self.catalog:
             self.catalog.show(self.snapshot())
 
@@ -183,7 +216,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
         """A new, empty warehouse in the shared folder, for trial runs."""
         prefix = f"trial_{uuid.uuid4().hex[:8]}_" if in_catalog else None
-        return cls(spark, scratch_folder(spark).uri, prefix)
+        return cls(spark, scratch_path(spark), prefix)
 
     def create_layers(self) -> None:
         """Make the bronze, silver and gold folders where they are missing."""
@@ -210,29 +243,33 @@ class Warehouse:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Publish everything written in the block at its end, or nothing if it raises."""
+        """Publish everything written in the block at its end, or nothing if it raises. What it pins is removed."""
         base = self.snapshot()
         release = Release(self, base.version, dict(base.tables), dict(base.views), dict(base.notes))
-        yield release
-        with self._publishing:
-            self._publish(base, release)
-
-    def _publish(self, base: Snapshot, release: Release) -> None:
+        with scratch_scope(self.spark):
+            yield release
+        with _publishing:
+            while not self._publish(base, release):
+                log.info("another process published at the same moment; trying again")
+
+    def _publish(self, base: Snapshot, release: Release) -> bool:
+        """Write the next manifest, unless another process takes that version first."""
         latest = self.snapshot()
         tables = _carry_over(base.tables, release.tables, latest.tables)
         views = _carry_over(base.views, release.views, latest.views)
         notes = _carry_over(base.notes, release.notes, latest.notes)
         if (tables, views, notes) == (latest.tables, latest.views, latest.notes):
-            return
+            return True
         manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "views": views, "notes": notes}
+        published = False
         try:
             if self.catalog:
                 self.catalog.show(Snapshot(self, latest.version + 1, tables, views, notes))
-            self.root.create_json(_manifest_path(latest.version + 1), manifest)
-        except Exception:
-            if self.catalog:
+            published = self.root.create_json(_manifest_path(latest.version + 1), manifest)
+        finally:
+            if self.catalog and not published:
                 self.catalog.show(self.snapshot())
-            raise
+        return published
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one however long the history is."""
@@ -246,6 +283,11 @@ class Warehouse:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
 
+def _within_table(uri: str) -> Column:
+    """The path of a stored file from its table's folder on."""
+    return F.concat(F.lit("load="), F.substring_index(uri, "/load=", -1))
+
+
 def _manifest_path(version: int) -> str:
     return f"_manifests/{version:012d}.json"
 

@@ -14,27 +14,23 @@ from smeltery.plans.trial import AT_REPORTING_TIME, trial_warehouse
 from smeltery.session import together
 from smeltery.silver.rules import business_columns, cleansed_layer
 from smeltery.silver.tables import silver_table
-from smeltery.sources.feeds import (
-    CUSTOMER_CHANGES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    FEEDS,
-    LANDING,
-    LOCATIONS,
-    SALES,
-    SALES_CHANGES,
-    Feed,
-    stream_feed,
-)
-from smeltery.sources.warehouse import Warehouse
-from smeltery.streaming import ingest, signups, totals, windows
+from smeltery.sources.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, SALES, Feed
+from smeltery.sources.warehouse import Snapshot, Warehouse
+from smeltery.streaming.ingest import LIVE_CUSTOMERS
+from smeltery.streaming.jobs import start_stream
+from smeltery.streaming.signups import SIGNUP_ORDERS
+from smeltery.streaming.totals import MONTHLY_TOTALS, ORDER_STATES
+from smeltery.streaming.windows import CATEGORY_SALES, CHANGE_LAG
+
+
+def _caught_up(warehouse: Warehouse, stream: str, data_dir: str) -> Snapshot:
+    start_stream(warehouse, stream, data_dir, AT_REPORTING_TIME).awaitTermination()
+    return warehouse.snapshot()
 
 
 def ingested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing area into bronze, and measure per feed what was stored and what was quarantined."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.ingest_landing(warehouse, stream_feed(spark, data_dir, LANDING)).awaitTermination()
-    published = warehouse.snapshot()
+    published = _caught_up(Warehouse.scratch(spark), "landing", data_dir)
 
     def loaded(feed: Feed) -> DataFrame:
         nulls = sum(F.isnull(name).cast("int") for name in feed.columns)
@@ -49,10 +45,7 @@ def ingested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers, built up from a stream of their records."""
-    warehouse = Warehouse.scratch(spark)
-    records = stream_feed(spark, data_dir, CUSTOMERS)
-    ingest.maintain_silver(warehouse, CUSTOMERS, records, AT_REPORTING_TIME).awaitTermination()
-    return business_columns(warehouse.read(silver_table(CUSTOMERS)))
+    return business_columns(_caught_up(Warehouse.scratch(spark), "customers", data_dir).read(silver_table(CUSTOMERS)))
 
 
 def appended_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,51 +57,37 @@ def appended_facts(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: release.replace(DIM_CUSTOMERS, dim_customers(silver)),
             lambda: release.replace(DIM_PRODUCTS, dim_products(silver)),
         )
-    ingest.append_facts(warehouse, stream_feed(spark, data_dir, SALES), AT_REPORTING_TIME).awaitTermination()
-    return warehouse.read(FACT_SALES).drop(ORDER_MONTH)
+    return _caught_up(warehouse, "facts", data_dir).read(FACT_SALES).drop(ORDER_MONTH)
 
 
 def live_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed customers after their change log has been streamed into them, deletes included."""
     warehouse = trial_warehouse(spark, data_dir, silver=[CUSTOMERS, DEMOGRAPHICS, LOCATIONS])
-    ingest.maintain_customer_dimension(warehouse, stream_feed(spark, data_dir, CUSTOMER_CHANGES)).awaitTermination()
-    return warehouse.read(ingest.LIVE_CUSTOMERS)
+    return _caught_up(warehouse, "customer_dimension", data_dir).read(LIVE_CUSTOMERS)
 
 
 def live_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales totals, kept current while order lines are added, corrected and cancelled."""
-    warehouse = trial_warehouse(spark, data_dir, silver=[SALES])
-    changes = stream_feed(spark, data_dir, SALES_CHANGES)
-    totals.maintain_monthly_totals(warehouse, changes, AT_REPORTING_TIME).awaitTermination()
-    return warehouse.read(totals.MONTHLY_TOTALS)
+    return _caught_up(trial_warehouse(spark, data_dir, silver=[SALES]), "monthly_sales", data_dir).read(MONTHLY_TOTALS)
 
 
 def order_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order of the sales change log as open, partly shipped, shipped or cancelled."""
-    warehouse = Warehouse.scratch(spark)
-    totals.maintain_order_states(warehouse, stream_feed(spark, data_dir, SALES_CHANGES)).awaitTermination()
-    return warehouse.read(totals.ORDER_STATES)
+    return _caught_up(Warehouse.scratch(spark), "order_status", data_dir).read(ORDER_STATES)
 
 
 def category_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly booked sales per product category over sliding 24-hour windows."""
     warehouse = Warehouse.scratch(spark)
     warehouse.publish(DIM_PRODUCTS, dim_products(cleansed_layer(spark, data_dir)))
-    windows.maintain_category_sales(warehouse, stream_feed(spark, data_dir, SALES_CHANGES)).awaitTermination()
-    return warehouse.read(windows.CATEGORY_SALES)
+    return _caught_up(warehouse, "category_sales", data_dir).read(CATEGORY_SALES)
 
 
 def change_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, repeated deliveries and capture delay of both change logs, hour by hour."""
-    warehouse = Warehouse.scratch(spark)
-    logs = {log.name: stream_feed(spark, data_dir, log) for log in (CUSTOMER_CHANGES, SALES_CHANGES)}
-    windows.maintain_change_lag(warehouse, logs).awaitTermination()
-    return warehouse.read(windows.CHANGE_LAG)
+    return _caught_up(Warehouse.scratch(spark), "change_lag", data_dir).read(CHANGE_LAG)
 
 
 def signup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed around a customer's sign-up, from a join of the two change logs."""
-    warehouse = Warehouse.scratch(spark)
-    logs = (stream_feed(spark, data_dir, log) for log in (CUSTOMER_CHANGES, SALES_CHANGES))
-    signups.maintain_signup_orders(warehouse, *logs).awaitTermination()
-    return warehouse.read(signups.SIGNUP_ORDERS)
+    return _caught_up(Warehouse.scratch(spark), "signup_orders", data_dir).read(SIGNUP_ORDERS)
