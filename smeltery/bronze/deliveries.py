@@ -14,6 +14,9 @@ from smeltery.sources.feeds import Feed
 FILE_KEY = ["file_id", "feed"]
 LOADED, REJECTED, RESENT = "loaded", "rejected", "resent"
 
+# A file is worked on in ranges of 2**14 record numbers.
+_RANGE_BITS = 14
+
 
 def is_content() -> Column:
     """Record 1 is the header, whatever it says."""
@@ -53,7 +56,7 @@ def fingerprints(landing: DataFrame) -> DataFrame:
     """
     content = landing.where(is_content()).select(
         *FILE_KEY,
-        F.shiftright("record_no", 18).alias(RANGE),
+        F.shiftright("record_no", _RANGE_BITS).alias(RANGE),
         F.col("record_no").alias(PLACE),
         F.unhex(F.sha2("record_text", 256)).alias("digest"),
     )

@@ -1,7 +1,8 @@
 """Dates in the many spellings that SQL databases accept, for sources that don't keep to ``yyyy-MM-dd``.
 
 Where numbers alone leave the order open, the month comes first. A weekday, a time of day and a
-time zone are allowed and ignored. Years of one or two digits lie between 1970 and 2069.
+time zone are allowed and ignored. Years of one or two digits lie between 1970 and 2069. The two
+infinities become the first and the last day that has a four-digit year.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from smeltery.functions.dates import calendar_date, day_literal
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 DAYS_FROM_TODAY = {"yesterday": -1, "today": 0, "now": 0, "tomorrow": 1}
+NAMED_DAYS = {"-infinity": dt.date.min, "epoch": dt.date(1970, 1, 1), "infinity": dt.date.max}
 JULIAN_DAY_OF_EPOCH = 2_440_588
 
 _NAME = (
@@ -25,8 +27,9 @@ _WEEKDAY = r"\b(?:(?:sun|mon|fri)(?:day)?|tue(?:s|sday)?|wed(?:s|nesday)?|thu(?:
 _MINUTES = r":[0-5]?\d(?::(?:[0-5]?\d|60)(?:\.\d+)?)?"
 _CLOCK = rf"(?:(?:0?\d|1[0-2]){_MINUTES}\s*[ap]m|(?:[01]?\d|2[0-3]){_MINUTES}|24:00(?::00)?)"
 _PACKED_CLOCK = r"(?:[01]\d|2[0-3])[0-5]\d[0-5]\d(?:\.\d+)?"
-_ZONE = r"(?:\s*(?:[+-]\d\d?(?::?\d\d)?|[a-z]+/[a-z_/]+|zulu|z|utc|gmt|[ecmp][sd]t|[cew]es?t|bst|jst))?"
-_TIME = rf"(?:(?:(?<=\d)t|\s+(?:at\s+)?){_CLOCK}|(?<=\d)[t ]{_PACKED_CLOCK}){_ZONE}(?!\S)"
+_ZONE = r"(?:[+-]\d\d?(?::?\d\d)?|[a-z]+/[a-z_/]+|zulu|z|utc|gmt|[ecmp][sd]t|[cew]es?t|bst|jst)"
+_TIME = rf"(?:(?:(?<=\d)t|\s+|\A){_CLOCK}|(?<=\d)[t ]{_PACKED_CLOCK}){_ZONE}?(?!\S)"
+_IGNORED = rf"{_TIME}|(?<=\s){_ZONE}(?!\S)|{_WEEKDAY}|\b(?:ad|at|on)\b"
 _YEAR, _LONG_YEAR, _TWO = r"(\d{1,4})", r"(\d{3,4})", r"(\d\d?)"
 
 # Spellings of year, month and day once separators are single spaces, and how to put each in that order.
@@ -34,6 +37,7 @@ _SPELLINGS = (
     (f"{_LONG_YEAR} {_TWO} {_TWO}", "$1 $2 $3"),
     (f"{_TWO} {_TWO} {_YEAR}", "$3 $1 $2"),
     (r"(\d{2,4})(\d\d)(\d\d)", "$1 $2 $3"),
+    (f"y{_LONG_YEAR} ?m{_TWO} ?d{_TWO}", "$1 $2 $3"),
     (f"{_LONG_YEAR} ?{_NAME} ?{_TWO}", "$1 $2 $3"),
     (f"{_TWO} ?{_NAME} ?{_YEAR}", "$3 $2 $1"),
     (f"{_NAME} ?{_TWO} {_YEAR}", "$3 $1 $2"),
@@ -44,7 +48,7 @@ _SPELLINGS = (
 
 def date_words(text: Column) -> Column:
     """Reduce text to the lower-case words and numbers that name the day, one space apart."""
-    bare = F.regexp_replace(F.lower(text), rf"{_TIME}|{_WEEKDAY}|\bad\b", " ")
+    bare = F.regexp_replace(F.lower(text), _IGNORED, " ")
     return F.trim(F.regexp_replace(bare, r"[\s,]+|(?<=\w)[-/.][\s,]*(?=\w)", " "))
 
 
@@ -59,8 +63,7 @@ def date_parts(words: Column) -> Column:
 
 def loose_date(words: Column, parts: Column, today: dt.date) -> Column:
     """The date that ``date_words`` and their ``date_parts`` name, or null."""
-    named_days = {word: today + dt.timedelta(days) for word, days in DAYS_FROM_TODAY.items()}
-    named_days["epoch"] = dt.date(1970, 1, 1)
+    named_days = NAMED_DAYS | {word: today + dt.timedelta(days) for word, days in DAYS_FROM_TODAY.items()}
     by_name = (F.when(words == word, day_literal(day)) for word, day in named_days.items())
     return F.coalesce(_from_parts(parts), _from_day_of_year(words), _from_julian_day(words), *by_name)
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.incremental.merge import merge_rows
-from smeltery.operators.joins import lookup_join
+from smeltery.incremental.merge import find_rows, match_keys, merge_rows
+from smeltery.operators.frames import named
 from smeltery.operators.versions import first_per_key
 from smeltery.plans.silver import Cleansing
 from smeltery.session import together
@@ -61,6 +61,13 @@ def surviving(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") != DELETE)
 
 
+def changed_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """What the silver customers would be after their change log, with nothing stored."""
+    states = customers.select(*CUSTOMERS.columns, *named(change_id=CHANGE_ID, op=F.lit(INSERT)))
+    states = states.unionByName(usable_changes(CUSTOMERS, changes).select(*states.columns))
+    return surviving(first_per_key(states, CUSTOMERS.key, [F.desc_nulls_last("change_id")])).select(*CUSTOMERS.columns)
+
+
 def admit_changes(release: Release, table: str, feed: Feed, changes: DataFrame) -> Difference:
     """Record which of ``changes`` now decide their keys in ``table``, and quarantine the unusable ones.
 
@@ -70,19 +77,16 @@ def admit_changes(release: Release, table: str, feed: Feed, changes: DataFrame)
     register, quarantine = applied_changes_table(table), ignored_changes_table(table)
     release.create_if_missing(register, usable.schema)
     release.create_if_missing(quarantine, ignored.schema)
-    applied = release.read(register)
-
-    def applied_to_keys_of(rows: DataFrame) -> DataFrame:
-        return lookup_join(applied, rows.select(*feed.key).distinct(), feed.key, "left_semi")
+    applied = find_rows(release, register, feed.key, changes)
 
-    rivals = usable.withColumn("_new", F.lit(True)).union(applied_to_keys_of(usable).withColumn("_new", F.lit(False)))
+    rivals = usable.withColumn("_new", F.lit(True)).union(applied.withColumn("_new", F.lit(False)))
     winners = first_per_key(rivals, feed.key, [F.desc("change_id"), F.asc("_new")]).where("_new").drop("_new")
     admitted, _ = together(
         release.spark,
         lambda: release.append(register, winners),
         lambda: release.append(quarantine, ignored.join(release.read(quarantine), "change_id", "left_anti")),
     )
-    return Difference(first_per_key(applied_to_keys_of(admitted), feed.key, [F.desc("change_id")]), admitted)
+    return Difference(first_per_key(match_keys(applied, feed.key, admitted), feed.key, [F.desc("change_id")]), admitted)
 
 
 def apply_changes(release: Release, feed: Feed, changes: DataFrame, cleansing: Cleansing = Cleansing()) -> Difference:

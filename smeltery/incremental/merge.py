@@ -8,7 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup_join
-from smeltery.sources.warehouse import FILE, Release
+from smeltery.sources.warehouse import FILE, Release, Snapshot
+
+
+def find_rows(
+    snapshot: Snapshot, table: str, keys: Sequence[str], wanted: DataFrame, with_file: bool = False
+) -> DataFrame:
+    """The stored rows whose ``keys`` occur in ``wanted``. Null is a key value like any other.
+
+    The range of the first key reaches the scan, which skips the data outside it. Order numbers rise
+    over time and changes are mostly to recent orders, so that is nearly all of the sales.
+    """
+    stored = snapshot.read(table, with_file=with_file)
+    if not snapshot.locations(table):
+        return stored
+    first_key = F.col(keys[0])
+    # As text, the bounds come back unchanged whatever their type and the time zone.
+    bounds = wanted.agg(F.min(first_key).cast("string"), F.max(first_key).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(stored.select(first_key).schema[0].dataType) for bound in bounds)
+    return match_keys(stored.where(first_key.between(lowest, highest) | first_key.isNull()), keys, wanted)
 
 
 def merge_rows(
@@ -16,26 +34,20 @@ def merge_rows(
 ) -> DataFrame:
     """Replace the stored rows whose ``keys`` occur in ``touched`` with ``renew(those rows)``, and return them.
 
-    Null is a key value like any other, and a key may be a field such as ``dwh_source.prd_key``.
-    Finding the files reads only the key columns. Their names are collected, as any scan lists them.
+    A key may be a field such as ``dwh_source.prd_key``. Finding the files reads only the key
+    columns. Their names are collected, as any scan lists them.
     """
-
-    def having_keys(rows: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*keys).alias("_key")
-        return lookup_join(rows.select("*", key), touched.select(key).distinct(), ["_key"], how).drop("_key")
-
     files = []
-    if release.tables[table].paths:
-        holding = having_keys(release.read(table, with_file=True), "left_semi")
+    if release.locations(table):
+        holding = find_rows(release, table, keys, touched, with_file=True)
         files = [file for (file,) in holding.select(FILE).distinct().collect()]
     rewritten = release.read(table, files)
-    replaced = having_keys(rewritten, "left_semi")
-    renewed = renew(replaced).select(*rewritten.columns)
-    release.append(table, having_keys(rewritten, "left_anti").unionByName(renewed), superseding=files)
+    replaced, kept = (match_keys(rewritten, keys, touched, how) for how in ("left_semi", "left_anti"))
+    release.append(table, kept.unionByName(renew(replaced).select(*kept.columns)), superseding=files)
     return replaced
 
 
-def upsert(release: Release, table: str, keys: Sequence[str], rows: DataFrame) -> None:
-    """Store ``rows`` in place of the stored rows that have the same keys. The table is created if it is missing."""
-    release.create_if_missing(table, rows.schema)
-    merge_rows(release, table, keys, rows, lambda replaced: rows)
+def match_keys(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which a key may be hot on either side."""
+    key = F.struct(*keys).alias("_key")
+    return lookup_join(rows.select("*", key), wanted.select(key).distinct(), ["_key"], how).drop("_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.bronze.deliveries import delivered_rows
 from smeltery.functions.numbers import total
 from smeltery.gold.star import ORDER_MONTH, dim_customers, dim_products
-from smeltery.incremental.changes import apply_changes
+from smeltery.incremental.changes import apply_changes, changed_customers
 from smeltery.incremental.facts import in_months, refresh_fact_months
 from smeltery.incremental.history import UNCHANGED, compare_customers, customer_versions
 from smeltery.incremental.keys import KEY_REGISTER, register_customer_keys, remap_product_keys, with_inferred_customers
@@ -17,7 +17,7 @@ from smeltery.operators.frames import named, pin
 from smeltery.plans.gold import DIM_CUSTOMERS, FACT_SALES, load_gold
 from smeltery.plans.trial import AT_REPORTING_TIME, trial_warehouse
 from smeltery.session import in_parallel, together
-from smeltery.silver.rules import CHANGE_ID, business_columns, cleansed_layer
+from smeltery.silver.rules import CHANGE_ID, REPORTING_TIME, SOURCE, business_columns, cleanse, cleansed_layer
 from smeltery.silver.tables import silver_table
 from smeltery.sources.feeds import (
     CATEGORIES,
@@ -31,71 +31,81 @@ from smeltery.sources.feeds import (
     Feed,
     read_feed,
 )
-from smeltery.sources.warehouse import Snapshot, Warehouse
+from smeltery.sources.warehouse import Warehouse
 
 
-def _around_deliveries(spark: SparkSession, data_dir: str, feed: Feed, *others: Feed) -> tuple[Snapshot, Snapshot]:
-    """Silver before and after the landing area's accepted records for ``feed`` are merged in."""
+def _delivered(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return delivered_rows(read_feed(spark, data_dir, LANDING), feed)
+
+
+def _around_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """A stored silver table before and after the landing area's accepted records are merged in."""
     warehouse, records = together(
-        spark,
-        lambda: trial_warehouse(spark, data_dir, silver=[feed, *others]),
-        lambda: pin(delivered_rows(read_feed(spark, data_dir, LANDING), feed)),
+        spark, lambda: trial_warehouse(spark, data_dir, silver=[feed]), lambda: pin(_delivered(spark, data_dir, feed))
     )
-    before = warehouse.snapshot()
+    before = warehouse.read(silver_table(feed))
     with warehouse.release() as release:
         merge_records(release, feed, records, AT_REPORTING_TIME)
-    return before, warehouse.snapshot()
+    return before, warehouse.read(silver_table(feed))
 
 
-def _around_changes(spark: SparkSession, data_dir: str, feed: Feed, log: Feed) -> tuple[DataFrame, DataFrame]:
-    """A silver table before and after its change log is applied."""
+def _after_changes(spark: SparkSession, data_dir: str, feed: Feed, log: Feed) -> DataFrame:
+    """A stored silver table after its change log is merged in."""
     warehouse = trial_warehouse(spark, data_dir, silver=[feed])
-    before = warehouse.read(silver_table(feed))
     with warehouse.release() as release:
         apply_changes(release, feed, read_feed(spark, data_dir, log), AT_REPORTING_TIME)
-    return before, warehouse.read(silver_table(feed))
+    return business_columns(warehouse.read(silver_table(feed)).withColumnRenamed(CHANGE_ID, "last_change_id"))
+
+
+def _customers_around_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    before = pin(cleansed_layer(spark, data_dir)(CUSTOMERS).drop(SOURCE))
+    return before, changed_customers(before, read_feed(spark, data_dir, CUSTOMER_CHANGES))
 
 
 def upserted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers after newly delivered records are merged in, with the ``action`` taken on each."""
-    before, after = (state.read(silver_table(CUSTOMERS)) for state in _around_deliveries(spark, data_dir, CUSTOMERS))
-    return compare_customers(before, after).withColumnRenamed("change_type", "action").drop("changed_columns")
+    compared = compare_customers(*_around_deliveries(spark, data_dir, CUSTOMERS))
+    return compared.withColumnRenamed("change_type", "action").drop("changed_columns")
 
 
 def merged_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver products after newly delivered versions, back-dated or not, are merged in."""
     _, after = _around_deliveries(spark, data_dir, PRODUCTS)
-    return business_columns(after.read(silver_table(PRODUCTS)))
+    return business_columns(after)
 
 
 def product_key_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new surrogate keys of each product, after delivered versions have renumbered the dimension."""
-    states = _around_deliveries(spark, data_dir, PRODUCTS, CATEGORIES)
-    return remap_product_keys(*in_parallel(spark, lambda state: dim_products(state.layer("silver")), states))
+    before = cleansed_layer(spark, data_dir)
+
+    def after(feed: Feed) -> DataFrame:
+        if feed is not PRODUCTS:
+            return before(feed)
+        return cleanse(feed, read_feed(spark, data_dir, feed).union(_delivered(spark, data_dir, feed)), REPORTING_TIME)
+
+    return remap_product_keys(*in_parallel(spark, dim_products, [before, after]))
 
 
 def customers_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver customers after their change log, each with the change that last set it."""
-    _, after = _around_changes(spark, data_dir, CUSTOMERS, CUSTOMER_CHANGES)
-    return business_columns(after.withColumnRenamed(CHANGE_ID, "last_change_id"))
+    return _after_changes(spark, data_dir, CUSTOMERS, CUSTOMER_CHANGES)
 
 
 def sales_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver order lines after their change log, each with the change that last set it."""
-    _, after = _around_changes(spark, data_dir, SALES, SALES_CHANGES)
-    return business_columns(after.withColumnRenamed(CHANGE_ID, "last_change_id"))
+    return _after_changes(spark, data_dir, SALES, SALES_CHANGES)
 
 
 def customer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was added, removed or changed between the refreshes before and after the change log."""
-    compared = compare_customers(*_around_changes(spark, data_dir, CUSTOMERS, CUSTOMER_CHANGES))
+    compared = compare_customers(*_customers_around_changes(spark, data_dir))
     return compared.where(F.col("change_type") != UNCHANGED).select("cst_id", "change_type", "changed_columns")
 
 
 def customer_key_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of lasting customer keys, filled before the change log and extended after it."""
     warehouse = Warehouse.scratch(spark)
-    for customers in _around_changes(spark, data_dir, CUSTOMERS, CUSTOMER_CHANGES):
+    for customers in _customers_around_changes(spark, data_dir):
         with warehouse.release() as release:
             register_customer_keys(release, customers)
     return warehouse.read(KEY_REGISTER)

@@ -18,36 +18,48 @@ from smeltery.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Kept and rejected rows are then written side by side, without being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
-
 # On one machine, small files are worth splitting and listing folders needs no Spark job.
-LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
+_LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    "spark.sql.artifact.isolation.enabled": "false",
+}
+# On a cluster, a stream's state may be far larger than the executors' memory.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 _scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for the warehouse. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("smeltery").config(map=SETTINGS)
-    if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session tuned for the warehouse. The tuning yields to ``settings`` and to those of the cluster."""
+    builder = SparkSession.builder.appName("smeltery").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in (_DEFAULTS | (_LOCAL_DEFAULTS if _is_local(spark) else _CLUSTER_DEFAULTS)).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
     return context.getCheckpointDir()

@@ -29,7 +29,9 @@ class Catalog:
         self._shown_layers: dict[str, dict[str, StoredTable]] = {}
         self._shown_views: dict[str, str] = {}
         for schema in (*LAYERS, "dwh"):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION :folder", {"folder": f"{root}/{schema}"})
+            # Dropping a schema deletes its folder, so that must not be the one with the data.
+            location = {"folder": f"{root}/_schemas/{schema}"}
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION :folder", location)
 
     def name_of(self, name: str) -> str:
         """The catalog's name for ``<layer>.<table or view>``."""

@@ -132,10 +132,14 @@ def test_loose_dates_take_the_usual_spellings(spark):
             *("1999-01-08", " 1999-1-8 ", "1999/01/08", "1999.01.08", "19990108", "990108", "1999.008", "J2451187"),
             *("1/8/1999", "01-08-99", "January 8, 1999", "1999-Jan-08", "Jan-08-1999", "08-Jan-99", "8jan1999"),
             *("Friday, 8 January 1999", "1999-01-08 04:05:06", "1999-01-08T04:05:06.7+02:00", "Jan 8 1999 4:05 pm"),
+            *("Fri Jan 8 04:05:06 1999 PST", "1999-01-08 04:05 -08", "1999-01-08 Europe/Paris", "4:05 on 8 Jan 99 AD"),
+            *("Fri, 08 Jan 1999 04:05:06 +0100", "19990108T040506Z", "y1999m01d08"),
         ],
         dt.date(2069, 12, 31): ["12/31/69"],
         dt.date(1970, 1, 1): ["1/1/70", "epoch"],
         dt.date(2025, 1, 31): ["Yesterday"],
+        dt.date.min: ["-infinity"],
+        dt.date.max: ["Infinity"],
         None: [None, "", "unknown", "2023-02-30", "13/1/2020", "0000-01-01", "1999", "1999-01-08 25:00", "1999.367"],
     }
     expected = {text: date for date, texts in spellings.items() for text in texts}

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from smeltery.gold.queries import fact_sales
+from smeltery.incremental.merge import find_rows
 from smeltery.operators.frames import pin
 from smeltery.operators.joins import fanout_join
 from smeltery.plans.trial import trial_warehouse
@@ -59,6 +60,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, plan):
     assert "skew=true" in plan(joined)
 
 
+def test_a_merge_looks_only_within_the_range_of_its_keys(spark, warehouse, plan):
+    warehouse.publish("gold.a", spark.range(100))
+    found = find_rows(warehouse.snapshot(), "gold.a", ["id"], spark.range(90, 95))
+    assert "And(GreaterThanOrEqual(id,90),LessThanOrEqual(id,94))" in plan(found)
+
+
 def test_sql_on_a_layer_scans_one_table_and_pushes_filters(spark, small_dir, plan):
     table = trial_warehouse(spark, small_dir, in_catalog=True).catalog.name_of("bronze.crm_cust_info")
     explained = plan(spark.sql(f"SELECT cst_key FROM {table} WHERE cst_id = 7"))

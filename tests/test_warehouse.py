@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from smeltery import Warehouse
-from smeltery.incremental.merge import upsert
+from smeltery.incremental.merge import merge_rows
 from smeltery.operators.frames import pin
 from smeltery.plans.audits import inventory
 from smeltery.plans.upkeep import compact, obsolete_folders
@@ -82,8 +82,9 @@ def test_sifting_stores_some_rows_and_returns_the_others(spark, warehouse, kept)
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
     before = local_files(warehouse.publish("gold.a", spark.range(40, numPartitions=4).selectExpr("id", "'old' AS age")))
+    newer = spark.range(39, 41).selectExpr("id", "'new' AS age")
     with warehouse.release() as release:
-        upsert(release, "gold.a", ["id"], spark.range(39, 41).selectExpr("id", "'new' AS age"))
+        merge_rows(release, "gold.a", ["id"], newer, lambda replaced: newer)
     assert bag(warehouse.read("gold.a")) == bag((number, "old" if number < 39 else "new") for number in range(41))
     assert len(before & local_files(warehouse.read("gold.a"))) == 3
 
