@@ -20,7 +20,6 @@ from smeltery.session import in_parallel, together
 from smeltery.silver.rules import CHANGE_ID, REPORTING_TIME, SOURCE, business_columns, cleanse, cleansed_layer
 from smeltery.silver.tables import silver_table
 from smeltery.sources.feeds import (
-    CATEGORIES,
     CUSTOMER_CHANGES,
     CUSTOMERS,
     FEEDS,

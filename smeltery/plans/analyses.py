@@ -8,14 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from smeltery.gold.costing import cost_sales
-from smeltery.gold.star import Star
+from smeltery.gold.star import Star, build_star
 from smeltery.identity import matching
 from smeltery.models.buyers import score_repeat_purchase, segment_buyers
 from smeltery.models.demand import forecast_demand
 from smeltery.models.product_lines import suggest_lines
 from smeltery.models.recommendations import recommend
 from smeltery.plans import audits
-from smeltery.plans.gold import stored_star
+from smeltery.plans.gold import FACT_SALES, stored_star
 from smeltery.quality import cleansed, raw
 from smeltery.quality.star import star_keys
 from smeltery.reports import buyers, daily, products, sketches, star
@@ -37,7 +37,8 @@ class Inputs:
 
     @property
     def star(self) -> Star:
-        return stored_star(self.snapshot)
+        """The stored star. Where gold is views, or isn't built yet, it is computed from silver."""
+        return stored_star(self.snapshot) if FACT_SALES in self.snapshot.tables else build_star(self.silver)
 
 
 CHECKS: dict[str, Callable[[Inputs], DataFrame]] = {

@@ -51,12 +51,15 @@ def csv_paths(folder: str) -> dict[str, str]:
 
 
 def prepare_bronze(release: Release, keep_rows: bool) -> None:
-    """Make sure that the layers and the six raw tables exist. Unless ``keep_rows``, the tables start empty."""
+    """Make sure that the layers and the six raw tables exist.
+
+    Unless ``keep_rows``, the tables start empty, and delivered files count as new again.
+    """
     release.warehouse.create_layers()
+    if not keep_rows:
+        release.drop(DELIVERED_FILES, LANDING_QUARANTINE)
+        release.drop(*map(bronze_table, FEEDS), *map(bronze_quarantine_table, FEEDS))
     for feed in FEEDS:
-        if not keep_rows:
-            release.drop(bronze_table(feed))
-            release.drop(bronze_quarantine_table(feed))
         release.create_if_missing(bronze_table(feed), feed.schema)
 
 
@@ -98,6 +101,7 @@ def load_bronze_rows(warehouse: Warehouse, source: Layer, *, append: bool = Fals
 def adopt_bronze(warehouse: Warehouse, data_dir: str) -> None:
     """Let the Parquet tables ``<data_dir>/<table>.parquet`` be the bronze layer, without copying them."""
     with warehouse.release() as release:
+        prepare_bronze(release, keep_rows=False)
         for feed in FEEDS:
             release.adopt(bronze_table(feed), feed.schema, f"{data_dir}/{feed.name}.parquet")
 

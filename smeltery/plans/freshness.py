@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame
 
 from smeltery.sources.feeds import FEEDS, Feed
@@ -13,20 +10,14 @@ from smeltery.sources.warehouse import Release, Snapshot
 SOURCE_LAYER = {"silver": "bronze", "gold": "silver"}
 
 
-def _contents(snapshot: Snapshot, layer: str) -> dict[str, list[str]]:
+def contents(snapshot: Snapshot, layer: str) -> dict[str, list[str]]:
     """The paths of a layer's six tables, by the identity of each table."""
     tables = (snapshot.tables.get(f"{layer}.{feed.name}") for feed in FEEDS)
     return {table.identity: table.paths for table in tables if table}
 
 
-def signature(snapshot: Snapshot, *layers: str) -> str:
-    """A digest that changes whenever a table of these layers does."""
-    contents = [_contents(snapshot, layer) for layer in layers]
-    return hashlib.sha256(json.dumps(contents).encode()).hexdigest()[:32]
-
-
 def mark_fresh(release: Release, layer: str) -> None:
-    release.notes[f"{layer} built from"] = _contents(release, SOURCE_LAYER[layer])
+    release.notes[f"{layer} built from"] = contents(release, SOURCE_LAYER[layer])
 
 
 def mark_stale(release: Release, layer: str) -> None:
@@ -34,7 +25,7 @@ def mark_stale(release: Release, layer: str) -> None:
 
 
 def is_fresh(snapshot: Snapshot, layer: str) -> bool:
-    return snapshot.notes.get(f"{layer} built from") == _contents(snapshot, SOURCE_LAYER[layer])
+    return snapshot.notes.get(f"{layer} built from") == contents(snapshot, SOURCE_LAYER[layer])
 
 
 def backlog(snapshot: Snapshot, layer: str) -> dict[Feed, DataFrame] | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.freshness import mark_fresh, mark_stale, signature
+from smeltery.plans.freshness import contents, mark_fresh, mark_stale
 from smeltery.session import in_parallel, together
 from smeltery.silver.reading import CONVERTED, PROBLEMS, DateReader, iso_dates, loose_dates, rejected_rows
 from smeltery.silver.rules import SOURCE, cleanse, sift_sales
@@ -72,19 +73,20 @@ def load_silver(
     """Replace the silver tables by cleansing bronze. Readers see the old tables until all new ones are complete.
 
     ``workers`` tables are written at a time, and ``on_table`` hears of each that is finished. If a
-    run stops, the next one on the same bronze takes over its finished tables and its load time.
+    run stops, the next one with the same bronze and settings takes over its finished tables and
+    its load time.
     """
     with warehouse.release() as release:
-        progress = _Progress(release)
-        cleansing = cleansing.timed(progress.load_time())
+        progress = _Progress(release, cleansing)
+        cleansing = progress.cleansing
 
         def refresh(feed: Feed) -> None:
             _start_table(release, feed)
-            if progress.restore(feed, cleansing):
+            if progress.restore(feed):
                 log.info("%s: taken over from a run that stopped", silver_table(feed))
             else:
                 _fill_table(release, feed, cleansing)
-                progress.record(feed, cleansing)
+                progress.record(feed)
             on_table(silver_table(feed))
 
         in_parallel(release.spark, refresh, feeds, workers)
@@ -118,8 +120,7 @@ def quarantine_rejects(release: Release, feed: Feed, raw: DataFrame, cleansing:
 
 def _start_table(release: Release, feed: Feed) -> None:
     release.create(silver_table(feed), SILVER_SCHEMAS[feed])
-    release.drop(silver_quarantine_table(feed))
-    release.drop(applied_changes_table(silver_table(feed)))
+    release.drop(silver_quarantine_table(feed), applied_changes_table(silver_table(feed)))
 
 
 def _fill_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
@@ -134,29 +135,24 @@ def _fill_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
 class _Progress:
     """Receipts for tables that are written but not published. They lapse once bronze or silver changes."""
 
-    def __init__(self, release: Release):
-        self._release = release
-        self._root = release.warehouse.root
-        self._folder = f"_progress/{signature(release, 'bronze', 'silver')}"
-        self._receipts = [self._root.read_json(f"{self._folder}/{name}") for name in self._root.children(self._folder)]
-
-    def load_time(self) -> dt.datetime | None:
-        times = (dt.datetime.fromisoformat(receipt["task"]["load_time"]) for receipt in self._receipts)
-        return max(times, default=None)
-
-    def record(self, feed: Feed, cleansing: Cleansing) -> None:
+    def __init__(self, release: Release, cleansing: Cleansing):
+        self._release, self._root = release, release.warehouse.root
+        task = repr((contents(release, "bronze"), contents(release, "silver"), cleansing.strict, cleansing.loose_dates))
+        self._folder = f"_progress/{hashlib.sha256(task.encode()).hexdigest()[:32]}"
+        receipts = [self._root.read_json(f"{self._folder}/{name}") for name in self._root.children(self._folder)]
+        times = [dt.datetime.fromisoformat(receipt["load_time"]) for receipt in receipts]
+        self.cleansing = cleansing.timed(default=max(times, default=None))
+        usable = (receipt for receipt, time in zip(receipts, times) if time == self.cleansing.load_time)
+        self._finished = {receipt["feed"]: receipt["tables"] for receipt in usable}
+
+    def record(self, feed: Feed) -> None:
         names = {silver_table(feed), silver_quarantine_table(feed)}
         tables = {name: asdict(self._release.tables[name]) for name in names if name in self._release.tables}
-        receipt = {"task": self._task(feed, cleansing), "tables": tables}
+        receipt = {"feed": feed.name, "load_time": self.cleansing.load_time.isoformat(), "tables": tables}
         self._root.create_json(f"{self._folder}/{uuid.uuid4().hex}.json", receipt)
 
-    def restore(self, feed: Feed, cleansing: Cleansing) -> bool:
-        for receipt in self._receipts:
-            if receipt["task"] == self._task(feed, cleansing):
-                self._release.tables.update({name: StoredTable(**table) for name, table in receipt["tables"].items()})
-                return True
-        return False
-
-    @staticmethod
-    def _task(feed: Feed, cleansing: Cleansing) -> dict[str, object]:
-        return asdict(cleansing) | {"feed": feed.name, "load_time": cleansing.load_time.isoformat()}
+    def restore(self, feed: Feed) -> bool:
+        """Put a feed's tables into the release if an earlier run finished them."""
+        for name, table in self._finished.get(feed.name, {}).items():
+            self._release.tables[name] = StoredTable(**table)
+        return feed.name in self._finished

@@ -119,9 +119,10 @@ class Release(Snapshot):
         if name not in self.tables:
             self.create(name, schema, partition_by)
 
-    def drop(self, name: str) -> None:
-        """Take a table out of the warehouse if it is there. Earlier snapshots keep it."""
-        self.tables.pop(name, None)
+    def drop(self, *names: str) -> None:
+        """Take tables out of the warehouse if they are there. Earlier snapshots keep them."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def drop_views_on(self, layer: str) -> None:
         """Drop the views that read from a layer, directly or through other views."""

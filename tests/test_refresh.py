@@ -20,13 +20,13 @@ from smeltery import (
 )
 from smeltery.gold.star import ORDER_MONTH, Star
 from smeltery.operators.frames import union_all
-from smeltery.plans.bronze import DELIVERED_FILES, bronze_table, load_bronze_rows
+from smeltery.plans.bronze import DELIVERED_FILES, bronze_table, load_bronze_rows, load_deliveries
 from smeltery.plans.gold import DIM_CUSTOMERS, FACT_SALES
 from smeltery.plans.trial import AT_REPORTING_TIME
 from smeltery.quality.star import star_keys
 from smeltery.silver.rules import LOADED_AT
 from smeltery.silver.tables import silver_table
-from smeltery.sources.feeds import CUSTOMERS, FEEDS, LANDING, SALES
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, LANDING, LOCATIONS, SALES
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, assert_same, bag, plain_result, raw_frame, record, settings, write_tables
 
@@ -110,6 +110,14 @@ def test_scheduled_runs_take_each_file_once(spark, warehouse):
     assert set(first.tables[FACT_SALES].paths) < set(second.tables[FACT_SALES].paths)
 
 
+def test_a_rebuilt_bronze_takes_the_delivered_files_again(spark, warehouse, empty_dir):
+    landing = raw_frame(spark, LANDING, [(1, LOCATIONS.name, dt.datetime(2025, 1, 1), 2, "K1,DE")])
+    for _ in range(2):
+        adopt_bronze(warehouse, empty_dir)
+        load_deliveries(warehouse, landing)
+        assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag([("K1", "DE")])
+
+
 def test_the_key_check_finds_a_broken_star(spark):
     star = Star(
         spark.createDataFrame([(1,), (1,), (4,)], "customer_key long"),

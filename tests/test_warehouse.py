@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from smeltery import Warehouse
 from smeltery.incremental.merge import merge_rows
@@ -43,6 +44,18 @@ def test_a_failed_release_publishes_nothing(spark, warehouse):
     assert ids(warehouse.read("gold.a")) == [0, 1]
 
 
+def test_views_are_defined_all_or_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="atomic_")
+    with warehouse.release() as release:
+        release.define_view("gold.a", "SELECT 1 AS id")
+    with pytest.raises(AnalysisException), warehouse.release() as release:
+        release.define_view("gold.a", "SELECT 2 AS id")
+        release.define_view("gold.b", "SELECT id FROM {gold}.a")
+        release.define_view("gold.c", "SELECT id FROM {gold}.missing")
+    assert ids(spark.table("atomic_gold.a")) == [1]
+    assert not spark.catalog.tableExists("atomic_gold.b")
+
+
 def test_earlier_snapshots_stay_readable(spark, warehouse):
     for size in range(1, 6):
         warehouse.publish("gold.a", spark.range(size, numPartitions=1))
