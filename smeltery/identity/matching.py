@@ -37,7 +37,7 @@ def with_cluster_id(customers: DataFrame) -> DataFrame:
     traits = customers.select("customer_id", F.explode(F.array(number, F.when(_fully_named(), person))).alias("trait"))
     holders = named(first_holder=F.min("customer_id"), last_holder=F.max("customer_id"))
     shared = traits.dropna().groupBy("trait").agg(*holders).where("first_holder < last_holder")
-    links = lookup_join(traits.dropna(), shared, ["trait"]).select("customer_id", "first_holder")
+    links = lookup_join(traits.dropna(), shared, ["trait"], "inner").select("customer_id", "first_holder")
     clusters = connected_components(links).toDF("customer_id", "cluster_id")
     return customers.join(clusters, "customer_id", "left").withColumn("cluster_id", F.nvl("cluster_id", "customer_id"))
 

@@ -7,49 +7,65 @@ customer, would take quadratic work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import count_up, named, pin
+from smeltery.operators.frames import named, pin
 from smeltery.operators.joins import lookup_join
-from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges
+from smeltery.operators.ordering import scan_groups, sort_into_ranges, with_dense_key
 
 # General popularity counts as much in a taste as this many of its own purchases.
 _SMOOTHING = 100.0
 
+# Places of a ranking that one row deals with, however much of it a customer has bought.
+PAGE = 1024
 
-def recommend(sales: DataFrame, products: DataFrame, length: int = 10, refinements: int = 1) -> DataFrame:
-    """For each buyer in the silver order lines, the ``length`` best of the ``products`` that they haven't bought."""
-    lines = sales.select(*named(customer_id="sls_cust_id", product_number="sls_prd_key", day="sls_order_dt")).dropna()
-    lines = lines.join(pin(products.select("product_number").distinct()), "product_number", "left_semi")
-    bought = pin(lines.groupBy("customer_id", "product_number").agg(F.count_distinct("day").alias("times")))
-    share = F.sum("times") / bought.agg(F.sum("times")).scalar()
-    popularity = pin(bought.groupBy("product_number").agg(*named(all_buyers=F.count("*"), share=share)))
 
-    # To begin with, a customer's taste is their most telling product: bought often, and neither common nor rare.
+def recommend(
+    sales: DataFrame, products: DataFrame, length: int = 10, refinements: int = 1, page: int = PAGE
+) -> DataFrame:
+    """For each buyer in the silver order lines, the ``length`` best of the ``products`` that they haven't bought."""
+    lines = sales.select(*named(customer_id="sls_cust_id", product_number="sls_prd_key")).dropna()
+    purchases = pin(lines.groupBy(lines.columns).agg(F.count("*").alias("times")))
+    sold = purchases.groupBy("product_number").agg(*named(all_buyers=F.count("*"), all_times=F.sum("times")))
+    # From here on a product is its place among the best sellers, and a taste is named after a product.
+    order = [F.desc("all_times"), F.asc("product_number")]
+    catalogue = with_dense_key(sold.join(products, "product_number", "left_semi"), order, "product")
+    choice, volume = catalogue.agg(F.count("*"), F.sum("all_times")).first()
+    catalogue = catalogue.withColumn("share", F.col("all_times") / (volume or 1))
+    bought = purchases.join(catalogue, "product_number")
+    bought = pin(bought.select("customer_id", "product", "times", "share", "all_buyers"))
+
+    # Someone who has bought n products can rule out no more than n, so n + length places are enough.
+    depth = F.least(F.col("products") + length, F.lit(choice))
+    tastes = _learn_tastes(bought, refinements).withColumn("depth", depth)
+    return _best_unbought(tastes, _rankings(bought, tastes, catalogue, page), bought, length, page)
+
+
+def _learn_tastes(bought: DataFrame, refinements: int) -> DataFrame:
+    """Each customer's ``taste``, and the number of ``products`` that they have bought.
+
+    At first it is their most telling product: bought often, and neither common nor rare. In each
+    refinement, products are assigned to the tastes that favour them, and vote on their buyers' tastes.
+    """
     telling = -F.col("times") * F.log("share") * F.log1p("all_buyers")
-    vote = named(taste="product_number", vote=telling)
-    tastes = _elect(bought.join(popularity, "product_number").select("customer_id", *vote))
+    tastes = _elect(bought.select("customer_id", *named(taste="product", vote=telling, products=F.lit(1))))
+    tally = named(vote=F.sum(F.col("times") * F.col("weight")), products=F.count("*"))
     for _ in range(refinements):
-        signs = _product_tastes(_purchases_by_taste(bought, tastes, popularity))
-        tastes = _elect(bought.join(signs, "product_number").withColumn("vote", F.col("times") * F.col("weight")))
+        votes = bought.join(_product_tastes(_purchases_by_taste(bought, tastes)), "product", "left")
+        tastes = _elect(votes.groupBy("customer_id", "taste").agg(*tally))
+    return tastes
 
-    score = (F.zeroifnull("buyers") + _SMOOTHING * F.col("share")).alias("score")
-    scores = _purchases_by_taste(bought, tastes, popularity).unionByName(popularity, allowMissingColumns=True)
-    return _best_unbought(tastes, scores.select("taste", "product_number", score), bought, length)
 
-
-def _elect(votes: DataFrame) -> DataFrame:
-    """Each customer's ``taste`` with the most votes, and their number of ``products``, which cast one each."""
-    tallies = votes.groupBy("customer_id", "taste").agg(*named(vote=F.sum("vote"), products=F.count("*")))
+def _elect(tallies: DataFrame) -> DataFrame:
+    # Rounded to single precision, votes that differ only by the order of adding them up are ties.
     winner = F.max(F.struct(F.col("vote").cast("float"), "taste"))["taste"]
     return pin(tallies.groupBy("customer_id").agg(*named(taste=winner, products=F.sum("products"))))
 
 
-def _purchases_by_taste(bought: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
-    counts = named(times=F.sum("times"), buyers=F.count("*"))
-    purchases = bought.join(tastes, "customer_id").groupBy("taste", "product_number").agg(*counts)
-    return lookup_join(purchases, popularity, ["product_number"])
+def _purchases_by_taste(bought: DataFrame, tastes: DataFrame) -> DataFrame:
+    counts = named(times=F.sum("times"), buyers=F.count("*"), share=F.max("share"))
+    return bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(*counts)
 
 
 def _product_tastes(purchases: DataFrame) -> DataFrame:
@@ -57,25 +73,54 @@ def _product_tastes(purchases: DataFrame) -> DataFrame:
     sizes = purchases.groupBy("taste").agg(F.sum("times").alias("size"))
     expected = F.col("size") * F.col("share")
     claim = F.struct(F.col("times") - expected, "taste", F.log(F.col("times") / expected).alias("weight"))
-    strongest = lookup_join(purchases, sizes, ["taste"]).groupBy("product_number").agg(F.max(claim).alias("claim"))
-    return pin(strongest.select("product_number", "claim.taste", "claim.weight"))
+    strongest = lookup_join(purchases, sizes, ["taste"]).groupBy("product").agg(F.max(claim).alias("claim"))
+    return pin(strongest.select("product", "claim.taste", "claim.weight"))
+
+
+def _rankings(bought: DataFrame, tastes: DataFrame, catalogue: DataFrame, page: int) -> DataFrame:
+    """Each taste's products by ``rank``, as deep as any of its customers needs. Best sellers fill it up."""
+    depths = tastes.groupBy("taste").agg(F.max("depth").alias("depth"))
+    best_sellers = _pages(depths, page).repartition("taste", "page").select("taste", F.explode(_places(page)), F.lit(0))
+    candidates = _purchases_by_taste(bought, tastes).select("taste", "product", "buyers").union(best_sellers)
+    scores = (
+        lookup_join(candidates.groupBy("taste", "product").agg(F.sum("buyers").alias("buyers")), depths, ["taste"])
+        .join(catalogue, "product", "left")
+        .withColumn("score", F.col("buyers") + _SMOOTHING * F.col("share"))
+        .select("taste", "product", "product_number", "score", "depth")
+    )
+    ordered = sort_into_ranges(scores, [F.asc("taste"), F.desc("score"), F.asc("product")])
+    ranked = scan_groups(ordered, ["taste"], running={"rank": F.lit(1)}).where(F.col("rank") <= F.col("depth"))
+    return pin(ranked.select("taste", "rank", "product", "product_number", "score"))
+
+
+def _best_unbought(tastes: DataFrame, rankings: DataFrame, bought: DataFrame, length: int, page: int) -> DataFrame:
+    """For each customer, the first ``length`` places of their taste's ranking that they haven't bought."""
+    taken = (
+        bought.join(tastes, "customer_id")
+        .join(rankings, ["taste", "product"])
+        .where(F.col("rank") <= F.col("depth"))
+        .groupBy("customer_id", F.floor((F.col("rank") - 1) / page).alias("page"))
+        .agg(F.collect_list("rank").alias("taken"))
+    )
+    free = F.slice(F.array_except(_places(page), F.coalesce("taken", F.array())), 1, length)
+    listed_before = F.sum(F.size("free")).over(Window.partitionBy("customer_id").orderBy("page")) - F.size("free")
+    offers = (
+        _pages(tastes, page)
+        .join(taken, ["customer_id", "page"], "left")
+        .withColumn("free", free)
+        .withColumn("listed_before", listed_before)
+        .select("*", F.posexplode("free").alias("index", "rank"))
+        .withColumn("list_position", (F.col("listed_before") + F.col("index") + 1).cast("int"))
+        .where(F.col("list_position") <= length)
+    )
+    shown = ["customer_id", "list_position", "product_number", "score"]
+    return offers.join(rankings, ["taste", "rank"], "left").select(*shown)
 
 
-def _best_unbought(tastes: DataFrame, scores: DataFrame, bought: DataFrame, length: int) -> DataFrame:
-    """The exact leaders for each customer, from the ranking of their taste and the general one (the null taste).
+def _pages(rows: DataFrame, page: int) -> DataFrame:
+    """Each row once for every ``page`` of the places from 1 to its ``depth``."""
+    return rows.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / page))))
 
-    Someone who has bought n products can rule out no more than n, so n + ``length`` of each ranking are enough.
-    """
-    best_first = [F.desc("score"), F.asc("product_number")]
-    ordered = sort_into_ranges(scores, [*ascending("taste"), *best_first])
-    ranked = scan_groups(ordered, ["taste"], running={"rank": F.lit(1)})
-    rankings = tastes.select("customer_id", "products", F.explode(F.array("taste", F.lit(None))).alias("taste"))
-    offers = lookup_join(count_up(rankings, F.col("products") + length, "rank"), pin(ranked), ["taste", "rank"])
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(*best_first))
-    return (
-        offers.groupBy("customer_id", "product_number")
-        .agg(F.max("score").alias("score"))
-        .join(bought, ["customer_id", "product_number"], "left_anti")
-        .select("customer_id", position.alias("list_position"), "product_number", "score")
-        .where(F.col("list_position") <= length)
-    )
+
+def _places(page: int) -> Column:
+    return F.sequence(F.col("page") * page + 1, F.least((F.col("page") + 1) * page, "depth"))

@@ -57,10 +57,3 @@ def rows_of(*rows: Mapping[str, Column | str | int | None]) -> Column:
 def named(**columns: Column | str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, each under its keyword. Text is a column name."""
     return [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
-
-
-def count_up(rows: DataFrame, last: Column, name: str, block: int = 4096) -> DataFrame:
-    """Repeat each row with ``name`` from 1 to ``last``, at least 1. A long count is shared between tasks."""
-    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(block))))
-    numbers = F.sequence("_first", F.least(last, F.col("_first") + block - 1))
-    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop("_first")

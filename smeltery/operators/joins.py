@@ -32,7 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a lookup that has one row or a few per key.
 

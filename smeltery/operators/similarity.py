@@ -2,8 +2,9 @@
 
 A text is cut into segments. Two edits harm two segments at most, so a near text shares everything
 outside some pair of them: the start, the end, and the part between, which one edit may have moved
-by a character. Texts meet only if such a remainder is equal. This extends the partition filter of
-Li et al., "Pass-Join" (2011), to longer remainders, so that a common first name isn't enough.
+by a character. Texts meet only if such a remainder is equal. With three segments, this is the
+filter of Li et al., "Pass-Join" (2011). Crowded blocks get five, whose remainders are more numerous
+but longer, so that a common first name isn't enough for a meeting.
 """
 
 from __future__ import annotations
@@ -14,52 +15,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.frames import named
+from smeltery.operators.joins import lookup_join
 
 MAX_EDITS = 2
-_SEGMENTS = 5
+CROWDED_FROM = 1000
+_FEW_SEGMENTS, _MANY_SEGMENTS = 3, 5
 
-# How a text may relate to one that is no longer: the two harmed segments of that one, how many
-# characters it is shorter, and how far the part between the segments has moved.
-_ALIGNMENTS = [
-    (first, second, shorter, moved)
-    for first, second in combinations(range(_SEGMENTS), 2)
-    for shorter in range(MAX_EDITS + 1)
-    for moved in ((0,) if second == first + 1 else range(shorter - 1, 2))
-]
 
-
-def near_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
+def near_pairs(texts: DataFrame, block: str, text: str, crowded_from: int = CROWDED_FROM) -> DataFrame:
     """``block``, ``text_a``, ``text_b`` and ``distance`` of each two near texts in a block, in one order only.
 
-    ``texts`` has no repeats and is read twice. A text is also paired with itself. Edits count code points.
+    ``texts`` has no repeats and is read several times. A text is also paired with itself. Edits count code points.
     """
-    unchanged = [alignment for alignment in _ALIGNMENTS if alignment[2:] == (0, 0)]
-    shorter = _remainders(texts, block, text, unchanged).withColumnRenamed(text, "_shorter")
-    longer = _remainders(texts, block, text, _ALIGNMENTS).withColumnRenamed(text, "_longer")
+    crowds = texts.groupBy(block).agg((F.count("*") >= crowded_from).alias("_crowded"))
+    measured = lookup_join(texts, crowds, [block]).withColumn("_length", F.length(text))
+    shorter = _remainders(measured, block, text, edited=False).withColumnRenamed(text, "_shorter")
+    longer = _remainders(measured, block, text, edited=True).withColumnRenamed(text, "_longer")
     pair = named(
         text_a=F.least("_shorter", "_longer"),
         text_b=F.greatest("_shorter", "_longer"),
         distance=F.levenshtein("_shorter", "_longer", MAX_EDITS),
     )
     # The size of the input says little about its many remainders, so no side may be broadcast on its account.
-    met = shorter.hint("merge").join(longer, [block, "_remainder"]).where(F.col("_shorter") != F.col("_longer"))
+    met = shorter.hint("merge").join(longer, ["_remainder", block]).where(F.col("_shorter") != F.col("_longer"))
     near = met.select(block, *pair).where(F.col("distance") > 0).distinct()
     return near.union(texts.select(block, text, text, F.lit(0)))
 
 
-def _remainders(texts: DataFrame, block: str, text: str, alignments: list[tuple[int, int, int, int]]) -> DataFrame:
-    listed = F.inline(F.expr(f"array({', '.join(f'struct{alignment}' for alignment in alignments)})"))
+def _alignments(segments: int, edited: bool) -> Column:
+    """The ways in which a text may relate to one that is no longer, or unless ``edited``, to itself.
+
+    Each has the number of that one's segments, the two that are harmed, how many characters it is
+    shorter, and how far the part between the two has moved.
+    """
+    ways = (
+        (segments, first, second, shorter, moved)
+        for first, second in combinations(range(segments), 2)
+        for shorter in range(MAX_EDITS + 1)
+        for moved in ((0,) if second == first + 1 else range(shorter - 1, 2))
+        if edited or shorter == moved == 0
+    )
+    return F.expr(f"array({', '.join(f'struct{way}' for way in ways)})")
+
+
+def _remainders(texts: DataFrame, block: str, text: str, edited: bool) -> DataFrame:
+    ways = F.when(F.col("_crowded"), _alignments(_MANY_SEGMENTS, edited)).otherwise(_alignments(_FEW_SEGMENTS, edited))
     first, second, whole = F.col("_first"), F.col("_second"), F.col(text)
     length = F.col("_length") - F.col("_shorter")
 
     def cut(segment: Column) -> Column:
-        return (length * segment / _SEGMENTS).cast("int")
+        return (length * segment / F.col("_segments")).cast("int")
 
     start = F.left(whole, cut(first))
     between = whole.substr(cut(first + 1) + F.col("_moved") + 1, cut(second) - cut(first + 1))
     end = F.right(whole, length - cut(second + 1))
-    return (
-        texts.withColumn("_length", F.length(text))
-        .select("*", listed.alias("_first", "_second", "_shorter", "_moved"))
-        .select(block, text, F.xxhash64(length, first, second, start, between, end).alias("_remainder"))
-    )
+    aligned = texts.select("*", F.inline(ways).alias("_segments", "_first", "_second", "_shorter", "_moved"))
+    remainder = F.xxhash64(block, length, first, second, start, between, end)
+    return aligned.select(block, text, remainder.alias("_remainder"))

@@ -11,7 +11,7 @@ from smeltery.operators.frames import named, pin
 from smeltery.operators.joins import lookup_join
 from smeltery.operators.ordering import ascending
 
-_VERSIONS_PER_PAGE = 64
+_PAGE_BITS = 6
 _PIECES_PER_DAY = 1024
 
 
@@ -53,14 +53,18 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, start:
     by_start = Window.partitionBy(key).orderBy(start)
     pages = (
         versions.dropna(subset=[key, start])
-        .withColumn("_page", F.floor((F.row_number().over(by_start) - 1) / _VERSIONS_PER_PAGE))
+        .withColumn("_page", F.floor((F.row_number().over(by_start) - 1) / 2**_PAGE_BITS))
         .groupBy(key, "_page")
         .agg(*named(_versions=F.collect_list(F.struct(F.col(start).alias("_start"), *values)), _from=F.min(start)))
         .withColumn("_until", F.lead("_from").over(Window.partitionBy(key).orderBy("_page")))
         .select(key, "_from", "_until", F.sort_array("_versions").alias("_versions"))
     )
     covers = (F.col(day) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    begun = F.filter("_versions", lambda version: version["_start"] <= F.col(day))
-    joined = lookup_join(rows, pin(pages), [key], "left", covers)
-    chosen = joined.withColumn("_version", F.try_element_at(begun, F.lit(-1)))
+    joined = lookup_join(rows, pin(pages), [key], where=covers).withColumn("_found", F.lit(0))
+    # A binary search within the page, written out because a lambda would run outside the compiled code.
+    for power in reversed(range(_PAGE_BITS)):
+        further = F.col("_found") + 2**power
+        has_begun = F.get("_versions", further)["_start"] <= F.col(day)
+        joined = joined.withColumn("_found", F.when(has_begun, further).otherwise(F.col("_found")))
+    chosen = joined.withColumn("_version", F.get("_versions", "_found"))
     return chosen.select(*rows.columns, *(f"_version.{name}" for name in values))

@@ -98,24 +98,31 @@ def load_silver(
 def append_cleansed(release: Release, feed: Feed, raw: DataFrame, cleansing: Cleansing) -> None:
     """Append the cleansed rows of ``raw`` to a feed's silver table, and the unreadable ones to its quarantine."""
     table = silver_table(feed)
-    if feed is SALES:
+
+    def append() -> None:
+        release.append(table, cleanse(feed, raw, cleansing.load_time, cleansing.dates))
+
+    if cleansing.strict:
+        # The search ends at the first bad row, so a refresh that must fail does so before it writes.
+        quarantine_rejects(release, feed, raw, cleansing)
+        append()
+    elif feed is SALES:
         # Order lines are most of the data, so they are read only once.
         unreadable = release.append_sifted(table, sift_sales(raw, cleansing.load_time), aside=SOURCE)
         quarantine_rejects(release, feed, unreadable, cleansing)
     else:
-        together(
-            release.spark,
-            lambda: quarantine_rejects(release, feed, raw, cleansing),
-            lambda: release.append(table, cleanse(feed, raw, cleansing.load_time, cleansing.dates)),
-        )
+        together(release.spark, append, lambda: quarantine_rejects(release, feed, raw, cleansing))
 
 
 def quarantine_rejects(release: Release, feed: Feed, raw: DataFrame, cleansing: Cleansing) -> None:
-    """Set aside the rows of ``raw`` that have unreadable values, or raise if ``strict``."""
-    if feed in CONVERTED:
-        rejected = release.append(silver_quarantine_table(feed), rejected_rows(feed, raw, cleansing.dates))
-        if cleansing.strict and (row := rejected.first()):
-            raise UnreadableValueError(feed.name, *row[PROBLEMS][0])
+    """Set aside the rows of ``raw`` that have unreadable values. If ``strict``, raise at the first instead."""
+    if feed not in CONVERTED:
+        return
+    rejected = rejected_rows(feed, raw, cleansing.dates)
+    if not cleansing.strict:
+        release.append(silver_quarantine_table(feed), rejected)
+    elif row := rejected.first():
+        raise UnreadableValueError(feed.name, *row[PROBLEMS][0])
 
 
 def _start_table(release: Release, feed: Feed) -> None:
@@ -127,8 +134,8 @@ def _fill_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
     log.info("%s: cleansing %s", silver_table(feed), bronze_table(feed))
     append_cleansed(release, feed, release.read(bronze_table(feed)), cleansing)
     if log.isEnabledFor(logging.INFO):
-        written = release.read(silver_table(feed)).count()
-        rejected = release.read(silver_quarantine_table(feed)).count() if feed in CONVERTED else 0
+        tables = silver_table(feed), silver_quarantine_table(feed)
+        written, rejected = (release.read(name).count() if name in release.tables else 0 for name in tables)
         log.info("%s: %d rows written, %d rejected", silver_table(feed), written, rejected)
 
 

@@ -177,4 +177,5 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     medians = pin(upper_half.groupBy("product_number").agg(F.min("price").alias("median_price")))
     price, median = F.col("price"), F.col("median_price")
     far = (price > median * factor) | (price * factor < median)
-    return lines.join(medians, "product_number").where(far).select(*lines.columns, "median_price")
+    outliers = lines.join(medians, "product_number").where(far).sortWithinPartitions("product_number")
+    return outliers.select(*lines.columns, "median_price")

@@ -113,4 +113,5 @@ def rejected_rows(feed: Feed, raw: DataFrame, dates: DateReader = iso_dates) ->
         F.struct(*named(column_name=F.lit(name), raw_value=name, reason=_problem(name))) for name in CONVERTED[feed]
     )
     problems = F.filter(F.array(*values), lambda value: value["reason"].isNotNull())
-    return read_values(feed, raw, dates).where(~readable()).select(*raw.columns, problems.alias(PROBLEMS))
+    rejected = read_values(feed, raw, dates).where(~readable()).sortWithinPartitions(*feed.key)
+    return rejected.select(*raw.columns, problems.alias(PROBLEMS))

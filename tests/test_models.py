@@ -16,6 +16,7 @@ from smeltery.models import queries
 from smeltery.models.buyers import score_repeat_purchase
 from smeltery.models.product_lines import suggest_lines
 from smeltery.models.queries import HELD_BACK_FROM
+from smeltery.models.recommendations import recommend
 from smeltery.session import in_parallel
 from smeltery.silver.rules import cleansed_layer
 from smeltery.sources.feeds import PRODUCTS, SALES
@@ -96,6 +97,12 @@ def test_lists_are_short_only_where_few_products_remain(spark, awkward_dir):
     recommendation_hits(spark, awkward_dir)
 
 
+def test_lists_run_on_across_pages_of_a_ranking(spark, small_dir):
+    sales, products = cleansed_layer(spark, small_dir)(SALES), dim_products(spark, small_dir)
+    whole, paged = in_parallel(spark, lambda page: bag(recommend(sales, products, page=page)), [1000, 4])
+    assert paged == whole
+
+
 def test_suggested_lines_beat_the_commonest_line(spark, medium_dir):
     products = queries.product_line_suggestions(spark, medium_dir).toPandas()
     labelled = products[products.product_line != "n/a"]

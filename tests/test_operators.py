@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.baskets import frequent_pairs, frequent_sets
 from smeltery.operators.components import connected_components
-from smeltery.operators.frames import count_up, pin
+from smeltery.operators.frames import pin
 from smeltery.operators.joins import fanout_join, lookup_join
 from smeltery.operators.ordering import RANGE, ascending, scan_groups, sort_into_ranges, with_dense_key
 from smeltery.operators.similarity import near_pairs
@@ -146,7 +146,8 @@ def edit_distance(first: str, second: str) -> int:
     return above[-1]
 
 
-def test_near_pairs_misses_none_within_two_edits(stored, random):
+@pytest.mark.parametrize("crowded_from", [1, 1000])
+def test_near_pairs_misses_none_within_two_edits(stored, random, crowded_from):
     def misspelt(text: str) -> str:
         for _ in range(random.randrange(3)):
             place = random.randrange(len(text) + 1)
@@ -160,7 +161,7 @@ def test_near_pairs_misses_none_within_two_edits(stored, random):
         for (block, first), (other, second) in combinations_with_replacement(texts, 2)
         if block == other and (distance := edit_distance(first, second)) <= 2
     ]
-    assert bag(near_pairs(stored(texts, "block int, text string"), "block", "text")) == bag(expected)
+    assert bag(near_pairs(stored(texts, "block int, text string"), "block", "text", crowded_from)) == bag(expected)
 
 
 @pytest.fixture
@@ -186,8 +187,3 @@ def test_frequent_sets_are_exact(stored, baskets):
     expected = [(chosen, support) for chosen, support in supports.items() if support >= 4]
     assert max(len(chosen) for chosen, _ in expected) >= 4
     assert bag(frequent_sets(contents_of(stored, baskets), 4, block_items=5)) == bag(expected)
-
-
-def test_count_up_crosses_blocks(stored):
-    counted = count_up(stored([(1,), (4,), (9,)], "last int"), F.col("last"), "number", block=4)
-    assert bag(counted) == bag((last, number + 1) for last in (1, 4, 9) for number in range(last))
