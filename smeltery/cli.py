@@ -32,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = build_session(options.master, {"spark.log.level": "ERROR"} | settings)
     in_catalog = options.catalog or options.run in (_sql, _create_views)
     try:
         with scratch_scope(spark):
@@ -147,6 +148,7 @@ def _obsolete(warehouse: Warehouse, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--catalog", action="store_true", help="keep the session's catalog in step with the warehouse")
     parser.add_argument("--prefix", default="", help="put before the schema names in the catalog")
     parser.add_argument("--rows", type=int, default=50, help="rows of a result to show")

@@ -82,10 +82,11 @@ class Catalog:
     def _register_files(self, snapshot: Snapshot, name: str, schema: StructType) -> list[str]:
         """Declare external tables over a table's files: one for its own folder, and one per adopted place."""
         folder = snapshot.folder_of(name)
-        locations = snapshot.locations(name)
-        own = [location.removeprefix(f"{folder}/") for location in locations if location.startswith(f"{folder}/")]
-        patterns = [location for location in locations if not location.startswith(f"{folder}/")]
-        patterns += [f"{folder}/{{{','.join(own)}}}"] if own else []
+        patterns = snapshot.locations(name)
+        own = [location.removeprefix(f"{folder}/") for location in patterns if location.startswith(f"{folder}/")]
+        if len(own) > 1:
+            adopted = [location for location in patterns if not location.startswith(f"{folder}/")]
+            patterns = [*adopted, f"{folder}/{{{','.join(own)}}}"]
         options = {"basePath": folder} if snapshot.tables[name].partition_by else {}
         tables = [f"{self._internal}.{_slot(name)}_{uuid.uuid4().hex[:8]}" for _ in patterns]
         for table, pattern in zip(tables, patterns):
