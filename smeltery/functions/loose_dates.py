@@ -61,23 +61,26 @@ def date_parts(words: Column) -> Column:
     return F.split(F.coalesce(*reordered), " ")
 
 
-def loose_date(words: Column, parts: Column, today: dt.date) -> Column:
-    """The date that ``date_words`` and their ``date_parts`` name, or null."""
-    named_days = NAMED_DAYS | {word: today + dt.timedelta(days) for word, days in DAYS_FROM_TODAY.items()}
-    by_name = (F.when(words == word, day_literal(day)) for word, day in named_days.items())
-    return F.coalesce(_from_parts(parts), _from_day_of_year(words), _from_julian_day(words), *by_name)
-
-
-def _from_parts(parts: Column) -> Column:
-    written = parts[0].cast("int")
+def date_numbers(parts: Column) -> Column:
+    """``[year, month, day]`` as numbers from ``date_parts``."""
+    year_text, month_text, day_text, era = (F.get(parts, place) for place in range(4))
+    written = year_text.cast("int")
     year = (
-        F.when(parts[3] == "bc", F.when(written > 0, 1 - written))
-        .when(F.length(parts[0]) <= 2, 1970 + (written + 30) % 100)
+        F.when(era == "bc", F.when(written > 0, 1 - written))
+        .when(F.length(year_text) <= 2, 1970 + (written + 30) % 100)
         .when(written > 0, written)
     )
-    month_name = F.array_position(F.lit(list(MONTHS)), F.substring(parts[1], 1, 3))
-    month = F.when(month_name > 0, month_name.cast("int")).otherwise(parts[1].try_cast("int"))
-    return calendar_date(year, month, parts[2].cast("int"))
+    month_name = F.array_position(F.lit(list(MONTHS)), F.substring(month_text, 1, 3))
+    month = F.when(month_name > 0, month_name.cast("int")).otherwise(month_text.cast("int"))
+    return F.when(parts.isNotNull(), F.array(year, month, day_text.cast("int")))
+
+
+def loose_date(words: Column, numbers: Column, today: dt.date) -> Column:
+    """The date that ``date_words`` and their ``date_numbers`` name, or null."""
+    named_days = NAMED_DAYS | {word: today + dt.timedelta(days) for word, days in DAYS_FROM_TODAY.items()}
+    by_name = (F.when(words == word, day_literal(day)) for word, day in named_days.items())
+    by_numbers = calendar_date(*(F.get(numbers, place) for place in range(3)))
+    return F.coalesce(by_numbers, _from_day_of_year(words), _from_julian_day(words), *by_name)
 
 
 def _from_day_of_year(words: Column) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.frames import named
 from smeltery.operators.joins import lookup_join
 from smeltery.sources.warehouse import FILE, Release, Snapshot
 
@@ -49,5 +50,6 @@ def merge_rows(
 
 def match_keys(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which a key may be hot on either side."""
-    key = F.struct(*keys).alias("_key")
-    return lookup_join(rows.select("*", key), wanted.select(key).distinct(), ["_key"], how).drop("_key")
+    parts = {f"_key_{place}": F.col(key) for place, key in enumerate(keys)}
+    distinct = wanted.select(*named(**parts)).distinct()
+    return lookup_join(rows.withColumns(parts), distinct, list(parts), how).drop(*parts)

@@ -3,7 +3,7 @@
 Nothing here forces a broadcast. Spark broadcasts a side whose size is under the session's
 threshold and shuffles it otherwise. In a shuffled join, adaptive execution splits the left side's
 oversized partitions, but only if both sides are shuffled for that join alone and nothing after it
-relies on the partitioning. Joining on a key made for the occasion guarantees both.
+relies on the partitioning. Null-safe and salted keys are partitioned unlike plain ones, which sees to both.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ _SAMPLED_PER_TASK = 100
 _MOST_SALTED_KEYS = 1000
 
 
-def _join_key(*parts: Column) -> Column:
-    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistics put the rows under the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -38,10 +34,10 @@ def lookup_join(
 
     Null is a key value like any other. ``where`` is a further condition on a matching pair.
     """
-    key = _join_key(*map(F.col, keys))
-    keyed = lookup.withColumn("_lookup_key", key).drop(*keys)
-    matches = key == F.col("_lookup_key")
-    return rows.join(keyed, matches if where is None else matches & where, how).drop("_lookup_key")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), matches if where is None else [*matches, where], how)
+    return joined.drop(*renamed.values())
 
 
 def fanout_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -54,20 +50,22 @@ def fanout_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int
     if fits_broadcast(lookup):
         return rows.join(lookup, key, "left")
 
-    pieces = _pieces_per_key(lookup, key, rows_per_task)
-    scatter = F.abs(F.hash(F.spark_partition_id(), "*").cast("bigint"))
-    salted = lookup.withColumn("_lookup_key", _join_key(F.col(key), scatter % pieces)).drop(key)
-    salts = F.when(F.col(key).isNull(), F.array(scatter)).otherwise(F.sequence(F.lit(0), pieces - 1))
-    visits = rows.withColumn("_salts", salts).withColumn("_salt", F.explode("_salts")).drop("_salts")
-    joined = visits.join(salted, _join_key(F.col(key), F.col("_salt")) == F.col("_lookup_key"), "left")
+    hot = _pieces_of_hot_keys(lookup, key, rows_per_task)
+    pieces = F.coalesce(look_up(F.col(key), hot), F.lit(1)) if hot else F.lit(1)
+    # Unlike a random number, the input partition is the same again when a task is retried.
+    scatter = F.spark_partition_id()
+    salted = lookup.withColumn("_lookup_salt", F.pmod(scatter, pieces)).withColumnRenamed(key, "_lookup_key")
+    visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)) if hot else F.lit(0))
+    visits = visits.withColumn("_salt", F.when(F.isnull(key), scatter).otherwise(F.col("_salt")))
+    matches = [F.col(key) == F.col("_lookup_key"), F.col("_salt") == F.col("_lookup_salt")]
     # A salted key is known to have matches, so a visit to an empty piece is no unmatched row.
-    return joined.where(F.col("_lookup_key").isNotNull() | (pieces == 1)).drop("_salt", "_lookup_key")
+    joined = visits.join(salted, matches, "left").where(F.isnotnull("_lookup_key") | (pieces == 1))
+    return joined.drop("_salt", "_lookup_key", "_lookup_salt")
 
 
-def _pieces_per_key(lookup: DataFrame, key: str, rows_per_task: int) -> Column:
-    """Into how many pieces to cut each key, estimated from a sample. The join is exact for any answer."""
+def _pieces_of_hot_keys(lookup: DataFrame, key: str, rows_per_task: int) -> dict[object, int]:
+    """Into how many pieces to cut the largest keys, estimated from a sample. The join is exact for any answer."""
     share = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     counts = lookup.select(key).sample(share, seed=0).groupBy(key).count()
     hot = counts.where(F.col("count") > share * rows_per_task).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    pieces = {value: math.ceil(count / (share * rows_per_task)) for value, count in hot}
-    return F.coalesce(look_up(F.col(key), pieces), F.lit(1)) if pieces else F.lit(1)
+    return {value: math.ceil(count / (share * rows_per_task)) for value, count in hot}

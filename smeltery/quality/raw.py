@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import amount_case, price_case, repaired_amount, repaired_price, total
-from smeltery.operators.frames import named, one_row, rows_of, union_all
+from smeltery.operators.frames import named, union_all
 from smeltery.silver.reading import read_values, readable, typed
 from smeltery.silver.rules import LABELLERS
 from smeltery.sources.feeds import FEEDS, SALES, Feed, Layer
@@ -20,12 +20,17 @@ def _cells(feed: Feed, raw: DataFrame, columns: list[str]) -> DataFrame:
 
 def column_profile(bronze: Layer) -> DataFrame:
     """Nulls, blanks, padding, distinct values, length and the commonest value of every raw column."""
-    cells = union_all(_cells(feed, bronze(feed), feed.columns) for feed in FEEDS).withColumn("rows", F.lit(1))
-    # A cell that counts for nothing keeps the columns of an empty table in the profile.
-    declared = ({"table_name": feed.name, "columns": F.lit(feed.columns)} for feed in FEEDS)
-    blanks = one_row(cells.sparkSession).select(rows_of(*declared))
-    blanks = blanks.select("table_name", F.explode("columns"), F.lit(None), F.lit(0))
-    counts = cells.union(blanks).groupBy("table_name", "column_name", "raw_value").agg(F.sum("rows").alias("rows"))
+    # Every value is grouped with its column, which is cheaper by number than by name.
+    columns = [(feed.name, name) for feed in FEEDS for name in feed.columns]
+
+    def cells(feed: Feed) -> DataFrame:
+        pairs = ", ".join(f"{columns.index((feed.name, name))}, string({name})" for name in feed.columns)
+        return bronze(feed).selectExpr(f"stack({len(feed.columns)}, {pairs}) AS (column, raw_value)", "1 AS rows")
+
+    values = union_all(map(cells, FEEDS))
+    # A value that counts for nothing keeps the columns of an empty table in the profile.
+    blanks = values.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    counts = values.union(blanks).groupBy("column", "raw_value").agg(F.sum("rows").alias("rows"))
 
     value, rows = F.col("raw_value"), F.col("rows")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rarity"), value)))
@@ -39,7 +44,9 @@ def column_profile(bronze: Layer) -> DataFrame:
         top_value=commonest["raw_value"],
         top_count=F.zeroifnull(-commonest["rarity"]),
     )
-    return counts.groupBy("table_name", "column_name").agg(*figures)
+    table_name, column_name = (F.lit(list(names))[F.col("column")] for names in zip(*columns))
+    profile = counts.groupBy("column").agg(*figures)
+    return profile.select(*named(table_name=table_name, column_name=column_name), "*").drop("column")
 
 
 def duplicate_keys(bronze: Layer) -> DataFrame:

@@ -29,6 +29,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Where every partition of a dimension turns out to be this small, the sales are joined without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Kept and rejected rows are then written side by side, without being sorted apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
 }

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import compact_date, iso_date, spells_date
-from smeltery.functions.loose_dates import date_parts, date_words, loose_date
+from smeltery.functions.loose_dates import date_numbers, date_parts, date_words, loose_date
 from smeltery.functions.numbers import integer
 from smeltery.operators.frames import computed_once, named
 from smeltery.sources.feeds import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, Feed
@@ -58,8 +58,9 @@ def loose_dates(today: dt.date) -> DateReader:
         plain = F.col(typed(column))
         rows = iso_dates(rows, column).withColumn("_words", F.when(plain.isNull(), date_words(F.col(column))))
         rows = computed_once(rows.withColumn("_parts", date_parts(F.col("_words"))), "_parts")
-        date = F.coalesce(plain, loose_date(F.col("_words"), F.col("_parts"), today))
-        return rows.withColumn(typed(column), date).drop("_words", "_parts")
+        rows = rows.withColumn("_numbers", date_numbers(F.col("_parts")))
+        date = F.coalesce(plain, loose_date(F.col("_words"), F.col("_numbers"), today))
+        return rows.withColumn(typed(column), date).drop("_words", "_parts", "_numbers")
 
     return read
 

@@ -11,7 +11,8 @@ from smeltery.incremental.merge import find_rows
 from smeltery.operators.frames import pin
 from smeltery.operators.joins import fanout_join
 from smeltery.plans.trial import trial_warehouse
-from smeltery.silver.rules import REPORTING_TIME, cleansed_layer, sift_sales
+from smeltery.silver.reading import DATE_COLUMNS, loose_dates
+from smeltery.silver.rules import REPORTING_TIME, cleanse, cleansed_layer, sift_sales
 from smeltery.sources.feeds import CUSTOMERS, SALES, read_feed
 from tests.support import AS_IF_LARGE, settings
 
@@ -35,6 +36,14 @@ def test_order_lines_are_cleansed_in_one_compiled_pass(spark, small_dir, plan):
     assert not re.search("Exchange|Python", plan(lines))
 
 
+@pytest.mark.parametrize("feed", DATE_COLUMNS, ids=lambda feed: feed.name)
+def test_loose_dates_are_read_in_compiled_code(spark, small_dir, plan, feed):
+    rows = cleanse(feed, read_feed(spark, small_dir, feed), REPORTING_TIME, loose_dates(REPORTING_TIME.date()))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen"))
+    assert max(map(int, method_sizes)) < HUGE_METHOD_BYTES
+
+
 def test_losing_customer_records_are_dropped_before_the_shuffle(spark, small_dir, plan):
     explained = plan(cleansed_layer(spark, small_dir)(CUSTOMERS))
     assert re.search(r"row_number\(\), 1, Partial", explained)
