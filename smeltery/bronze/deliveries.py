@@ -50,21 +50,30 @@ def delivered_rows(landing: DataFrame, feed: Feed) -> DataFrame:
 def fingerprints(landing: DataFrame) -> DataFrame:
     """A ``fingerprint`` of each file that has content: equal for the same feed and records in the same order.
 
-    Each record is hashed with its position, and the four 60-bit parts of the SHA-256 digests are
-    summed. Sums can be formed in any order, so no task needs a whole file. Positions are counted,
-    because record numbers may have gaps.
+    A record's number normally gives its position, and then no record is shuffled. Only in files
+    whose numbers have gaps are the positions counted.
     """
-    content = landing.where(is_content()).select(
-        *FILE_KEY,
-        F.shiftright("record_no", _RANGE_BITS).alias(RANGE),
-        F.col("record_no").alias(PLACE),
-        F.unhex(F.sha2("record_text", 256)).alias("digest"),
-    )
-    placed = scan_groups(content, FILE_KEY, running={"position": F.lit(1)})
-    hashed = placed.withColumn("hash", F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256))
+    content = landing.where(is_content())
+    files = pin(_sum_hashes(content.withColumn("position", F.col("record_no") - 1)))
+    with_gaps = content.join(files.where("NOT gapless"), FILE_KEY, "left_semi")
+    ranged = with_gaps.withColumns({RANGE: F.shiftright("record_no", _RANGE_BITS), PLACE: F.col("record_no")})
+    recounted = _sum_hashes(scan_groups(ranged, FILE_KEY, running={"position": F.lit(1)}))
+    return files.where("gapless").union(recounted).drop("gapless")
+
+
+def _sum_hashes(records: DataFrame) -> DataFrame:
+    """Hash each record with its ``position``, and sum four 60-bit parts of the SHA-256 digests per file.
+
+    Sums can be formed in any order, so no task needs a whole file.
+    """
+    hashed = records.withColumn("hash", F.sha2(F.concat_ws(",", "position", "record_text"), 256))
     sums = (F.sum(F.conv(F.substring("hash", start, 15), 16, 10).cast("decimal(28)")) for start in (1, 16, 31, 46))
-    fingerprint = F.sha2(F.concat_ws(",", "feed", *(part.cast("string") for part in sums)), 256)
-    return hashed.groupBy(*FILE_KEY).agg(*named(records=F.count("*"), fingerprint=fingerprint))
+    figures = named(
+        records=F.count("*"),
+        fingerprint=F.sha2(F.concat_ws(",", "feed", *(part.cast("string") for part in sums)), 256),
+        gapless=(F.min("position") == 1) & (F.max("position") == F.count("*")),
+    )
+    return hashed.groupBy(*FILE_KEY).agg(*figures)
 
 
 def with_originals(files: DataFrame) -> DataFrame:
