@@ -102,11 +102,12 @@ def _apply_changes(warehouse: Warehouse, options: Namespace) -> None:
     """Merge a change log into silver. Sales changes also reach the months of an up-to-date stored fact."""
     feed, change_log = (SALES, SALES_CHANGES) if options.log == "sales" else (CUSTOMERS, CUSTOMER_CHANGES)
     changes = read_feed(warehouse.spark, options.data_dir, change_log)
+    cleansing = Cleansing(options.load_time, loose_dates=options.loose_dates)
     with warehouse.release() as release:
         if feed is SALES and is_fresh(release, "gold"):
-            refresh_fact_months(release, changes)
+            refresh_fact_months(release, changes, cleansing)
         else:
-            apply_changes(release, feed, changes)
+            apply_changes(release, feed, changes, cleansing)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -129,6 +130,11 @@ def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def _show(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Show rows of any stored table, such as a quarantine, as it is now or was in an earlier snapshot."""
+    return warehouse.snapshot(options.version).read(options.table)
+
+
 def _tables(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """List the published tables with their rows and sizes."""
     return inventory(warehouse.snapshot()).orderBy("layer", "table_name")
@@ -180,7 +186,7 @@ def _parser() -> ArgumentParser:
     refreshing = command(_refresh, strict, cleansing)
     refreshing.add_argument("--deliveries", metavar="DATA_DIR", help="first load the new files of this landing area")
     refreshing.add_argument("--incremental", action="store_true", help="process only new rows where that is possible")
-    command(_apply_changes, parquet).add_argument("log", choices=["customers", "sales"])
+    command(_apply_changes, parquet, cleansing).add_argument("log", choices=["customers", "sales"])
     streaming = command(_stream, parquet, strict, cleansing)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="such as '30 seconds'; without it, the stream ends once it has caught up")
@@ -189,6 +195,9 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("name", choices=REPORTS)
     reporting.add_argument("--today", type=dt.date.fromisoformat, help="the day that ages and recency refer to")
     command(_sql).add_argument("statement")
+    showing = command(_show)
+    showing.add_argument("table", help="such as quarantine.silver_crm_sales_details")
+    showing.add_argument("--version", type=int, help="the number of a manifest")
     command(_tables)
     command(_compact).add_argument("table", help="such as gold.fact_sales")
     command(_obsolete).add_argument("--keep", type=int, default=10, help="snapshots that must stay readable")

@@ -95,9 +95,9 @@ def select_list(columns: dict[str, str]) -> list[str]:
 
 def conform_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers with what the ERP knows of them. The CRM's gender wins unless it is unknown."""
-    for erp in (demographics.select("cid", "bdate", "gen"), locations.select("cid", "cntry")):
-        customers = fanout_join(customers, erp.withColumnRenamed("cid", "cst_key"), "cst_key")
-    return customers.selectExpr(*select_list(CUSTOMER_COLUMNS))
+    number = F.col("cid").alias("cst_key")
+    erp = ("cst_key", demographics.select(number, "bdate", "gen")), ("cst_key", locations.select(number, "cntry"))
+    return fanout_join(customers, *erp).selectExpr(*select_list(CUSTOMER_COLUMNS))
 
 
 def current_versions(products: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def customer_rows(silver: Layer) -> DataFrame:
 def product_rows(silver: Layer) -> DataFrame:
     """The product dimension before numbering: current versions with their categories."""
     categories = silver(CATEGORIES).select(F.col("id").alias("cat_id"), "cat", "subcat", "maintenance")
-    products = fanout_join(current_versions(silver(PRODUCTS)), categories, "cat_id")
+    products = fanout_join(current_versions(silver(PRODUCTS)), ("cat_id", categories))
     return products.selectExpr(*select_list(PRODUCT_COLUMNS))
 
 
@@ -135,9 +135,11 @@ def link_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     A line meets the current product version whatever its date, and stays if it finds no match.
     The dimensions may come with or without surrogate keys.
     """
-    lines = sales.select(*SALES.columns)
-    lines = fanout_join(lines, customers.withColumn("sls_cust_id", F.col("customer_id")), "sls_cust_id")
-    lines = fanout_join(lines, products.withColumn("sls_prd_key", F.col("product_number")), "sls_prd_key")
+    lines = fanout_join(
+        sales.select(*SALES.columns),
+        ("sls_cust_id", customers.withColumn("sls_cust_id", F.col("customer_id"))),
+        ("sls_prd_key", products.withColumn("sls_prd_key", F.col("product_number"))),
+    )
     measures = {name: source for name, source in FACT_COLUMNS.items() if source in SALES.columns}
     return lines.select(*named(**measures), *customers.columns, *products.columns)
 

@@ -17,7 +17,7 @@ from smeltery.operators.frames import named
 from smeltery.operators.versions import first_per_key
 from smeltery.plans.silver import Cleansing
 from smeltery.session import together
-from smeltery.silver.reading import FIRST_PROBLEM, read_values
+from smeltery.silver.reading import FIRST_PROBLEM, DateReader, iso_dates, read_values
 from smeltery.silver.rules import CHANGE_ID, customer_values, raw_record, sales_values, stamped
 from smeltery.silver.tables import applied_changes_table, silver_table
 from smeltery.sources.feeds import CUSTOMERS, SALES, Feed
@@ -33,23 +33,24 @@ class Difference(NamedTuple):
     added: DataFrame
 
 
-def _screened(feed: Feed, changes: DataFrame) -> DataFrame:
+def _screened(feed: Feed, changes: DataFrame, dates: DateReader) -> DataFrame:
     """Add ``reason``: why a change can't be applied. A delete needs nothing but its key."""
     reason = F.when(~F.col("op").isin(INSERT, UPDATE, DELETE), "unknown_op")
     for column in feed.key:
         reason = reason.when(F.isnull(column), "null_key")
-    return read_values(feed, changes).withColumn("reason", reason.when(F.col("op") != DELETE, F.col(FIRST_PROBLEM)))
+    reason = reason.when(F.col("op") != DELETE, F.col(FIRST_PROBLEM))
+    return read_values(feed, changes, dates).withColumn("reason", reason)
 
 
-def usable_changes(feed: Feed, changes: DataFrame) -> DataFrame:
+def usable_changes(feed: Feed, changes: DataFrame, dates: DateReader = iso_dates) -> DataFrame:
     """The changes to customers or sales that can be applied, with their values cleansed. Repeats stay."""
     values = sales_values() if feed is SALES else [*customer_values(), raw_record(CUSTOMERS)]
-    return _screened(feed, changes).where(F.isnull("reason")).select("change_id", "op", "changed_at", *values)
+    return _screened(feed, changes, dates).where(F.isnull("reason")).select("change_id", "op", "changed_at", *values)
 
 
-def ignored_changes(feed: Feed, changes: DataFrame) -> DataFrame:
+def ignored_changes(feed: Feed, changes: DataFrame, dates: DateReader = iso_dates) -> DataFrame:
     """The other changes, once each, as they were delivered and with the ``reason``."""
-    return _screened(feed, changes).where(F.isnotnull("reason")).select(*changes.columns, "reason").distinct()
+    return _screened(feed, changes, dates).where(F.isnotnull("reason")).select(*changes.columns, "reason").distinct()
 
 
 def ignored_changes_table(table: str) -> str:
@@ -68,12 +69,14 @@ def changed_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return surviving(first_per_key(states, CUSTOMERS.key, [F.desc_nulls_last("change_id")])).select(*CUSTOMERS.columns)
 
 
-def admit_changes(release: Release, table: str, feed: Feed, changes: DataFrame) -> Difference:
+def admit_changes(
+    release: Release, table: str, feed: Feed, changes: DataFrame, dates: DateReader = iso_dates
+) -> Difference:
     """Record which of ``changes`` now decide their keys in ``table``, and quarantine the unusable ones.
 
     Returns them as ``added``, and the changes that decided those keys until now as ``removed``.
     """
-    usable, ignored = usable_changes(feed, changes), ignored_changes(feed, changes)
+    usable, ignored = usable_changes(feed, changes, dates), ignored_changes(feed, changes, dates)
     register, quarantine = applied_changes_table(table), ignored_changes_table(table)
     release.create_if_missing(register, usable.schema)
     release.create_if_missing(quarantine, ignored.schema)
@@ -93,9 +96,10 @@ def apply_changes(release: Release, feed: Feed, changes: DataFrame, cleansing: C
     """Merge a change log into the silver customers or sales.
 
     A deciding change removes every stored row of its key, and unless it is a delete adds one.
+    Unusable changes are quarantined even if ``cleansing`` is strict, since a log can't be corrected.
     """
-    table = silver_table(feed)
-    deciding = admit_changes(release, table, feed, changes).added
-    added = stamped(surviving(deciding).withColumnRenamed("change_id", CHANGE_ID), cleansing.timed().load_time)
+    table, cleansing = silver_table(feed), cleansing.timed()
+    deciding = admit_changes(release, table, feed, changes, cleansing.dates).added
+    added = stamped(surviving(deciding).withColumnRenamed("change_id", CHANGE_ID), cleansing.load_time)
     removed = merge_rows(release, table, feed.key, deciding, lambda stored: added)
     return Difference(removed, added.select(*removed.columns))

@@ -21,12 +21,6 @@ _SAMPLED_PER_TASK = 100
 _MOST_SALTED_KEYS = 1000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put the rows under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
@@ -40,16 +34,32 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
-def fanout_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Left join in which a key may be hot on either side. Null keys match nothing.
+def fanout_join(rows: DataFrame, *lookups: tuple[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Left join each ``(key, lookup)`` in turn. A key may be hot on either side, and null keys match nothing."""
+    joined = rows
+    for key, lookup in lookups:
+        lookup = lookup.where(F.isnotnull(key))
+        if _fits_broadcast(lookup):
+            joined = joined.join(lookup, key, "left")
+            continue
+        if _fits_broadcast(rows):
+            # A whole dimension isn't worth shuffling for the sake of a small batch.
+            lookup = lookup.join(rows.select(key).distinct(), key, "left_semi")
+        joined = _salted_join(joined, lookup, key, rows_per_task)
+    return joined
 
-    Adaptive execution can't split the right side of a left join. So when the lookup is too large
-    to broadcast, its hot keys are salted into pieces, and rows with such a key visit every piece.
-    """
-    lookup = lookup.where(F.col(key).isNotNull())
-    if fits_broadcast(lookup):
-        return rows.join(lookup, key, "left")
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size statistics put the rows under the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Cut the lookup's hot keys into pieces, and let rows with such a key visit every piece.
+
+    Adaptive execution can't do this, because it doesn't split the right side of a left join.
+    """
     hot = _pieces_of_hot_keys(lookup, key, rows_per_task)
     pieces = F.coalesce(look_up(F.col(key), hot), F.lit(1)) if hot else F.lit(1)
     # Unlike a random number, the input partition is the same again when a task is retried.

@@ -60,6 +60,7 @@ CHECKS: dict[str, Callable[[Inputs], DataFrame]] = {
 }
 
 REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
+    "sales_wide": lambda data: data.star.joined(),
     "customers": lambda data: star.customer_report(data.star, data.today),
     "products": lambda data: star.product_report(data.star),
     "sales_monthly": lambda data: star.monthly_sales_report(data.star),

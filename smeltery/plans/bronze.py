@@ -99,7 +99,10 @@ def load_bronze_rows(warehouse: Warehouse, source: Layer, *, append: bool = Fals
 
 
 def adopt_bronze(warehouse: Warehouse, data_dir: str) -> None:
-    """Let the Parquet tables ``<data_dir>/<table>.parquet`` be the bronze layer, without copying them."""
+    """Let the Parquet tables ``<data_dir>/<table>.parquet`` be the bronze layer, without copying them.
+
+    If their files change, adopt them again, so that ``refresh`` knows that silver is behind.
+    """
     with warehouse.release() as release:
         prepare_bronze(release, keep_rows=False)
         for feed in FEEDS:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from smeltery import adopt_bronze, load_silver, refresh
+from smeltery import Cleansing, adopt_bronze, create_silver_tables, load_silver, refresh
 from smeltery.incremental.changes import apply_changes, ignored_changes_table
 from smeltery.incremental.facts import refresh_fact_months
 from smeltery.incremental.keys import register_customer_keys
@@ -40,6 +40,14 @@ def test_late_and_repeated_changes_have_no_effect(spark, warehouse, awkward_dir,
     assert {"unknown_op", "null_key", "bad_date"} <= {reason for _, reason in ignored}
 
 
+def test_changes_may_have_loose_dates(spark, warehouse):
+    create_silver_tables(warehouse)
+    signup = record(CUSTOMER_CHANGES, change_id=1, op="I", cst_id=1, cst_create_date="Jan 5, 2025")
+    with warehouse.release() as release:
+        apply_changes(release, CUSTOMERS, raw_frame(spark, CUSTOMER_CHANGES, [signup]), Cleansing(loose_dates=True))
+    assert bag(warehouse.read(silver_table(CUSTOMERS)).select("cst_create_date")) == bag([(dt.date(2025, 1, 5),)])
+
+
 def test_merging_customer_records_again_changes_nothing(spark, warehouse, awkward_dir):
     records = raw_frame(spark, CUSTOMERS, awkward_tables()[CUSTOMERS])
     for _ in range(2):

@@ -24,6 +24,7 @@ def test_from_csv_files_to_sql_results(spark, tmp_path, capsys, caplog):
     run("build", str(tmp_path), "--crm-sales-details", str(tmp_path / "orders.csv"))
     assert "1233" in run("sql", "SELECT sum(sales_amount) FROM cli_gold.fact_sales")
     assert f"silver_{SALES.name}" in run("tables")
+    assert "guest" in run("show", f"quarantine.silver_{SALES.name}")
 
     assert main([str(tmp_path / "warehouse"), "load-silver", "--strict"]) == 1
     assert "crm_sales_details.sls_cust_id: bad_integer 'guest'" in caplog.messages

@@ -86,8 +86,8 @@ def test_fanout_join_is_a_left_join_however_it_salts(stored, random, rows_per_ta
         for key, ours in left
         for theirs in [value for other, value in right if other == key and key is not None] or [None]
     ]
-    joined = fanout_join(stored(left, "key int, ours int"), stored(right, "key int, theirs int"), "key", rows_per_task)
-    assert bag(joined) == bag(expected)
+    rows, lookup = stored(left, "key int, ours int"), stored(right, "key int, theirs int")
+    assert bag(fanout_join(rows, ("key", lookup), rows_per_task=rows_per_task)) == bag(expected)
 
 
 def test_lookup_join_takes_null_for_a_key(stored):

@@ -14,7 +14,7 @@ from smeltery.plans.trial import trial_warehouse
 from smeltery.silver.reading import DATE_COLUMNS, loose_dates
 from smeltery.silver.rules import REPORTING_TIME, cleanse, cleansed_layer, sift_sales
 from smeltery.sources.feeds import CUSTOMERS, SALES, read_feed
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, bag, settings
 
 # The JVM only ever interprets a method with more bytecode than this.
 HUGE_METHOD_BYTES = 8000
@@ -64,11 +64,20 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, plan):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
     }
     with settings(spark, AS_IF_LARGE | small_tasks):
-        joined = fanout_join(rows, lookup, "key")
+        joined = fanout_join(rows, ("key", lookup))
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan(joined)
 
 
+def test_a_small_batch_narrows_a_large_dimension_before_the_shuffle(spark, plan):
+    batch = pin(spark.createDataFrame([(5,), (5,), (-1,), (None,)], "key long").coalesce(1))
+    dimension = pin(spark.range(50_000).selectExpr("id AS key", "id * 2 AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        joined = fanout_join(batch, ("key", dimension))
+        assert "BroadcastHashJoin LeftSemi" in plan(joined)
+        assert bag(joined) == bag([(5, 10), (5, 10), (-1, None), (None, None)])
+
+
 def test_a_merge_looks_only_within_the_range_of_its_keys(spark, warehouse, plan):
     warehouse.publish("gold.a", spark.range(100))
     found = find_rows(warehouse.snapshot(), "gold.a", ["id"], spark.range(90, 95))
