@@ -42,7 +42,8 @@ _MARKUP_CHARS = 32
 
 _TAGGED_TURN = re.compile(r"<\|role\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
+_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 _DIGESTS = {
     "conv_id": "long",
     "n_turns": "long",
@@ -101,8 +102,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat(), part
         def escaped(row: int) -> list[tuple[str, str]]:
             return list(zip(map(chat.escape, roles[row].as_py()), map(chat.escape, texts[row].as_py())))
 
-        rendered = (template.render(escaped(row), earlier[row].as_py(), total[row].as_py()) for row in range(len(roles)))
-        return pa.array(list(rendered), _RENDERED)
+        places = enumerate(zip(earlier.to_pylist(), total.to_pylist()))
+        return pa.array([template.render(escaped(row), *place) for row, place in places], _RENDERED)
 
     parts = _parts(messages, part_chars).withColumn("shown", render("listed.role", "listed.text", "earlier", "total"))
     return parts.select("conv_id", "part", "whole", "shown.*")

@@ -72,15 +72,15 @@ FAMILIES = {
         ("MPL-2.0",),
         ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     ),
-    "cc-by": Family(("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 License"), ("CC-BY-4.0",)),
+    "cc-by": Family(("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0"), ("CC-BY-4.0",)),
     "cc-by-sa": Family(
-        ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 License"), ("CC-BY-SA-4.0",)
+        ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0"), ("CC-BY-SA-4.0",)
     ),
     "cc-by-nd": Family(
-        ("CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 License"), ("CC-BY-ND-4.0",)
+        ("CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0"), ("CC-BY-ND-4.0",)
     ),
     "cc-by-nc": Family(
-        ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial 4.0 License"),
+        ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial 4.0"),
         ("CC-BY-NC-4.0",),
     ),
     "public-domain": Family(

@@ -29,7 +29,9 @@ SHARED_ADDRESSES = ("0.", "127.", "255.", "1.1.1.1", "8.8.8.8", "8.8.4.4")
 
 # Leading digits of the large card networks, and international calling codes.
 CARD_PREFIXES = tuple("22 23 24 25 26 27 34 35 36 37 4 51 52 53 54 55 6011 62 64 65".split())
-CALLING_CODES = tuple("1 7 20 27 30 31 32 33 34 351 353 39 41 43 44 45 46 47 48 49 52 54 55 57 61 81 82 86 90 91".split())
+CALLING_CODES = tuple(
+    "1 7 20 27 30 31 32 33 34 351 353 39 41 43 44 45 46 47 48 49 52 54 55 57 61 81 82 86 90 91".split()
+)
 
 # The length of an international bank account number, by country.
 IBAN_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "DE": 22, "ES": 24, "FR": 27, "GB": 22, "IE": 22, "IT": 27, "NL": 18}

@@ -70,10 +70,10 @@ def fit_minimum_covariance(members: DataFrame, dimensions: int, least_spread: fl
     def concentrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shells = (np.array(group.values.field("moments").flatten()) for group in batch["shells"])
-            fits = [_from_nearest_half(sums.reshape(-1, len(products) + 1), dimensions, least_spread) for sums in shells]
+            fits = [_nearest_half(sums.reshape(-1, len(products) + 1), dimensions, least_spread) for sums in shells]
             centre, whitening, volume = map(list, zip(*fits))
-            gain = batch["volume"].to_numpy() - volume
-            yield pa.record_batch(dict(group=batch["group"], centre=centre, whitening=whitening, volume=volume, gain=gain))
+            fitted = {"group": batch["group"], "centre": centre, "whitening": whitening, "volume": volume}
+            yield pa.record_batch(fitted | {"gain": batch["volume"].to_numpy() - volume})
 
     schema = "group long, centre array<double>, whitening array<double>, volume double, gain double"
     for _ in range(_MOST_STEPS):
@@ -86,7 +86,7 @@ def fit_minimum_covariance(members: DataFrame, dimensions: int, least_spread: fl
     return estimates.select("group", "centre", "whitening")
 
 
-def _from_nearest_half(shells: np.ndarray, dimensions: int, least_spread: float) -> tuple[np.ndarray, np.ndarray, float]:
+def _nearest_half(shells: np.ndarray, dimensions: int, least_spread: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Centre, whitening and log-determinant, from the count, sums and sums of products of each shell, inmost first."""
     counts, upper = shells[:, 0], np.triu_indices(dimensions)
     half = min(counts.sum(), (counts.sum() + dimensions + 1) // 2)

@@ -117,7 +117,8 @@ def match_fingerprints(docs: DataFrame, threshold: float = 0.8, spots: Spots = S
     classes = _labelled(sets, connected_components(links.union(_matching(remaining, sets, threshold))))
 
     classed = lookup_join(signed, classes.select("digest", "component"), ["digest"])
-    return classed.select("doc_id", *named(n_signatures=F.size("signatures"), class_id=F.coalesce("component", "doc_id")))
+    results = named(n_signatures=F.size("signatures"), class_id=F.coalesce("component", "doc_id"))
+    return classed.select("doc_id", *results)
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -144,8 +145,9 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _pairs_across(entries: DataFrame, threshold: float) -> DataFrame:
     """Pairs that could still match, of an entry outside its bucket's largest class and one of any other class."""
     entries = pin(entries)
-    facts = named(largest=F.max_by("component", "count"), blocks=F.ceil(F.sum("count") / BLOCK_SIZE), classes=F.count("*"))
-    buckets = entries.groupBy("bucket", "component").count().groupBy("bucket").agg(*facts)
+    facts = named(largest=F.max_by("component", "count"), blocks=F.ceil(F.sum("count") / BLOCK_SIZE))
+    sizes = entries.groupBy("bucket", "component").count()
+    buckets = sizes.groupBy("bucket").agg(*facts, F.count("*").alias("classes"))
     mixed = entries.join(pin(buckets.where("classes > 1")), "bucket")
     members = mixed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("member")
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
