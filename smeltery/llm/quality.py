@@ -34,14 +34,15 @@ COUNTS = (
     "n_letterless_words",
 )
 
-# Pairs of counts whose ratio describes a text.
+# Pairs of counts whose ratio describes a text, and the least number of words that are counted together. Repetition
+# comes in runs, so its shares scatter more than those of single words.
 _SHARES = (
-    ("n_symbols", "word_chars"),
-    ("n_marks", "word_chars"),
-    ("n_upper_words", "n_words"),
-    ("n_letterless_words", "n_words"),
-    ("n_repeat_words", "n_words"),
-    ("dup_line_bytes", "line_bytes"),
+    ("n_symbols", "word_chars", 1),
+    ("n_marks", "word_chars", 1),
+    ("n_upper_words", "n_words", 1),
+    ("n_letterless_words", "n_words", 1),
+    ("n_repeat_words", "n_words", 3),
+    ("dup_line_bytes", "line_bytes", 3),
 )
 _DIMENSIONS = len(_SHARES) + 1
 _WHOLE_CORPUS = 0
@@ -102,7 +103,7 @@ def _base_failed(rules: QualityRules) -> Column:
 def _vector() -> Column:
     """The logarithm of the mean word length, and the shares under the arcsine, which evens out their variance."""
     counts = F.col("counts")
-    shares = (F.asin(F.sqrt(counts[part] / (counts[whole] + 1))) for part, whole in _SHARES)
+    shares = (F.asin(F.sqrt(counts[part] / (counts[whole] + 1))) / run**0.5 for part, whole, run in _SHARES)
     return F.array(F.log((counts["word_chars"] + 1) / (counts["n_words"] + 1)), *shares)
 
 
