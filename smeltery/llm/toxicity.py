@@ -41,7 +41,7 @@ _SIGNIFICANT = 15.1
 
 @dataclass(frozen=True)
 class Chain:
-    """One model per category, over the counts of ``terms``, the length of the text and the earlier probabilities."""
+    """One model per category, over the counts of ``terms`` and the earlier probabilities."""
 
     terms: Sequence[str]
     links: Mapping[str, Logistic]
@@ -90,7 +90,7 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 5, mo
     known = F.array(*(F.coalesce(name, F.lit(-1)) for name in categories))
     table = examples.select(F.xxhash64("text"), known, cells).toDF("key", "labels", "cells").toArrow().sort_by("key")
     columns, values = (field.to_numpy() for field in pc.list_flatten(table["cells"]).combine_chunks().flatten())
-    features = Sparse(pc.list_parent_indices(table["cells"]).to_numpy(), columns, values, (len(table), len(terms) + 1))
+    features = Sparse(pc.list_parent_indices(table["cells"]).to_numpy(), columns, values, (len(table), len(terms)))
     all_labels = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
     fold_of, links = table["key"].to_numpy() % folds, {}
 
@@ -114,12 +114,12 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> Sparse:
-    """Each term's damped count plus its damped rate per hundred words, and last the damped number of all words."""
+    """Each term's damped count plus its damped rate per hundred words, so that texts of any length can score."""
     words = Words.terms_of(texts)
     places = words.places_in(pa.array(terms, pa.string()))
     counts = Sparse.counting(words.owners[places >= 0], places[places >= 0], (len(texts), len(terms)))
     rates = 100 * counts.values / np.maximum(words.counts[counts.rows], 20)
-    return counts.with_values(np.log1p(counts.values) + np.log1p(rates)).beside(np.log1p(words.counts / 100)[:, None])
+    return counts.with_values(np.log1p(counts.values) + np.log1p(rates))
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
