@@ -8,7 +8,9 @@ A prediction counts as confirmed if the paragraph also holds most of one of that
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -51,6 +53,8 @@ class Notices:
         self._terms = words.vocabulary.unique().to_pylist()
         self._ngrams = np.unique(np.concatenate([codes for _, codes in self._coded_ngrams(words)]))
         self._pairs = {name: list(_word_pairs(pa.array(family.notices()))) for name, family in FAMILIES.items()}
+        families_with = Counter(pair for notices in self._pairs.values() for pair in set().union(*notices))
+        self._weights = {pair: 1 / count for pair, count in families_with.items()}
 
     def _coded_ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the text and a code of every run of that many known words."""
@@ -74,8 +78,15 @@ class Notices:
         return counts.with_values(np.ones(len(counts.values)))
 
     def likeness(self, pairs: set[tuple[str, str]], family: str) -> float:
-        """The largest share of the word pairs of one of the family's notices that are among the given ones."""
-        return max(len(notice & pairs) / len(notice) for notice in self._pairs[family])
+        """The largest share of the word pairs of one of the family's notices that are among the given ones.
+
+        A pair weighs less the more families use it, so the name of a licence counts and not the phrase around it.
+        """
+
+        def weight(some: set[tuple[str, str]]) -> float:
+            return math.fsum(map(self._weights.get, some))
+
+        return max((weight(shared) / weight(one) for one in self._pairs[family] if (shared := one & pairs)), default=0)
 
 
 @dataclass(frozen=True)
