@@ -65,22 +65,23 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def fit_logistic(features: Sparse, observed: np.ndarray, penalty: float) -> Logistic:
-    """The most likely model under a ridge penalty.
+def fit_logistic(features: Sparse, observed: np.ndarray, penalty: float, bias_penalty: float = 0.02) -> Logistic:
+    """The most likely model under ridge penalties on its weights and its biases.
 
     ``observed[row, class]`` says how often that row was seen with that class. It may be a fraction, and a row of
     zeros takes no part.
     """
     by_feature, seen = features.transposed(), observed.sum(axis=1, keepdims=True)
+    penalties = np.repeat([penalty, bias_penalty], [features.shape[1] * observed.shape[1], observed.shape[1]])
 
     def loss_and_slope(flat: np.ndarray) -> tuple[float, np.ndarray]:
         table = flat.reshape(-1, observed.shape[1])
         logs = log_softmax(Logistic(table[:-1], table[-1]).scores(features))
         excess = np.exp(logs) * seen - observed
         slope = np.vstack([by_feature @ excess, excess.sum(axis=0)]).ravel()
-        return penalty / 2 * _dot(flat, flat) - (observed * logs).sum(), penalty * flat + slope
+        return _dot(penalties * flat, flat) / 2 - (observed * logs).sum(), penalties * flat + slope
 
-    best = _minimise(loss_and_slope, np.zeros((features.shape[1] + 1) * observed.shape[1]))
+    best = _minimise(loss_and_slope, np.zeros(len(penalties)))
     table = best.reshape(-1, observed.shape[1])
     return Logistic(table[:-1], table[-1])
 

@@ -34,6 +34,7 @@ KINDS_OF_ABUSE = {
 }
 
 _LONGEST_TERM = 48
+_STEM_LETTERS = 5
 
 # A model uses a term if its link to the category has a G statistic of this much, which is p < 0.0001.
 _SIGNIFICANT = 15.1
@@ -113,17 +114,25 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     return unpacked(scored, **{f"{category}_score": score for category, score in scores.items()}, categories=found)
 
 
+def _words_and_stems(texts: pa.Array) -> Words:
+    """Every word, and after it its first letters, through which rare inflections and compounds share evidence."""
+    words = Words.terms_of(texts)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS), "-", "")
+    codes = np.stack([words.codes, words.codes + len(stems)], axis=1).ravel()
+    return Words(pa.concat_arrays([words.vocabulary, stems]), codes, 2 * words.counts)
+
+
 def _features(texts: pa.Array, terms: Sequence[str]) -> Sparse:
     """Each term's damped count plus its damped rate per hundred words, so that texts of any length can score."""
-    words = Words.terms_of(texts)
+    words = _words_and_stems(texts)
     places = words.places_in(pa.array(terms, pa.string()))
     counts = Sparse.counting(words.owners[places >= 0], places[places >= 0], (len(texts), len(terms)))
-    rates = 100 * counts.values / np.maximum(words.counts[counts.rows], 20)
+    rates = 100 * counts.values / np.maximum(words.counts[counts.rows] / 2, 20)
     return counts.with_values(np.log1p(counts.values) + np.log1p(rates))
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = Words.terms_of(texts)
+    words = _words_and_stems(texts)
     terms = words.vocabulary.unique()
     used = Sparse.counting(words.owners, words.places_in(terms), (len(texts), len(terms)))
     return pa.ListArray.from_arrays(bounds_of(np.bincount(used.rows, minlength=len(texts))), terms.take(used.columns))
@@ -154,18 +163,18 @@ def _out_of_fold(features: Sparse, labels: np.ndarray, terms: int, fold_of: np.n
 
 
 def _fit_link(features: Sparse, labels: np.ndarray, terms: int) -> Logistic:
-    """Logistic regression in which each term is scaled by its log-count ratio (Wang and Manning, 2012)."""
+    """Logistic regression in which each feature is scaled by its log-count ratio (Wang and Manning, 2012)."""
     observed = np.stack([labels == 0, labels == 1], axis=1).astype(float)
     if not observed[:, 1].any():
         return Logistic(np.zeros((features.shape[1], 2)), np.array([0.0, -np.inf]))
-    with_term = (features.with_values(np.ones(len(features.values))).transposed() @ observed)[:terms]
+    with_term = features.with_values(np.where(features.columns < terms, 1, features.values)).transposed() @ observed
     in_class = observed.sum(axis=0)
-    table = np.stack([with_term, in_class - with_term])
+    table = np.stack([with_term, np.maximum(in_class - with_term, 0)])
     expected = table.sum(axis=2, keepdims=True) * in_class / in_class.sum()
     evidence = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 2))
     ratio = np.diff(np.log((with_term + 0.5) / (in_class + 1)), axis=1)[:, 0]
 
-    scale = np.ones(features.shape[1])
-    scale[:terms] = np.maximum(ratio, 0) * (evidence >= _SIGNIFICANT)
-    scaled = fit_logistic(features.with_values(features.values * scale[features.columns]), observed, penalty=0.2)
+    is_earlier_category = np.arange(features.shape[1]) >= terms
+    scale = ratio * (is_earlier_category | ((ratio > 0) & (evidence >= _SIGNIFICANT)))
+    scaled = fit_logistic(features.with_values(features.values * scale[features.columns]), observed, penalty=2)
     return Logistic(scaled.weights * scale[:, None], scaled.bias)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from smeltery.llm.linear import Sparse, fit_logistic
@@ -39,6 +40,15 @@ def test_later_links_lean_on_earlier_ones_and_odd_rows_are_scored(spark):
     assert bag(scored.where("scores = 'own'").select("doc_id", "categories")) == bag(expected)
 
 
+def test_a_word_known_only_as_an_insult_raises_the_later_score(spark):
+    endings = [("", 0, 0), ("", 0, 0), (" idiot", 1, 1), (" moron", 1, None)]
+    rows = [(prose(number) + endings[number % 4][0], *endings[number % 4][1:]) for number in range(200)]
+    examples = spark.createDataFrame(rows, "text string, insult int, toxic int").coalesce(1)
+    chain = fit_chain(examples, ["insult", "toxic"])
+    plain, insulting = chain.probabilities(pa.array([prose(900), f"{prose(900)} moron"])).to_pylist()
+    assert insulting["toxic"] > 20 * plain["toxic"]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = fit_chain(labelled_sample(frame(spark, []), spark.createDataFrame([], "doc_id long, a int, b int")), "ab")
     assert bag(score_toxicity(frame(spark, [(1, "idiot")]), chain).select("b_score", "categories")) == bag([(0.0, [])])
