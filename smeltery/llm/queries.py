@@ -65,7 +65,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether it is kept."""
-    return judge_quality(read_table(spark, data_dir))
+    verdicts = judge_quality(read_table(spark, data_dir))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
