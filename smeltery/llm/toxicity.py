@@ -174,7 +174,7 @@ def _fit_link(features: Sparse, labels: np.ndarray, terms: int) -> Logistic:
     evidence = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 2))
     ratio = np.diff(np.log((with_term + 0.5) / (in_class + 1)), axis=1)[:, 0]
 
-    is_earlier_category = np.arange(features.shape[1]) >= terms
-    scale = ratio * (is_earlier_category | ((ratio > 0) & (evidence >= _SIGNIFICANT)))
+    # A word speaks twice, once through its stem, so an earlier category does too.
+    scale = ratio * np.where(np.arange(features.shape[1]) < terms, (ratio > 0) & (evidence >= _SIGNIFICANT), 2)
     scaled = fit_logistic(features.with_values(features.values * scale[features.columns]), observed, penalty=2)
     return Logistic(scaled.weights * scale[:, None], scaled.bias)

@@ -25,7 +25,7 @@ def test_held_out_documents_are_classified(spark, samples):
 
 
 def test_later_links_lean_on_earlier_ones_and_odd_rows_are_scored(spark):
-    endings = {0: ("", 0, 0, 0), 1: ("", 0, None, 0), 2: (" you IDIOT!", 1, 0, 1), 3: (" or I kill,you", 0, 1, 1)}
+    endings = [("", 0, 0, 0), ("", 0, None, 0), (" IDIOT!", 1, 0, 1), (",kill,", 0, 1, 1)]
     docs = frame(spark, [(number, prose(number, 20 + number) + endings[number % 4][0]) for number in range(200)])
     rows = [*((number, *endings[number % 4][1:]) for number in range(210)), (None, 1, 1, 1)]
     labels = spark.createDataFrame(rows, "doc_id long, insult int, threat int, toxic int")
