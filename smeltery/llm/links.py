@@ -20,10 +20,10 @@ def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
 
     Each task turns its share of the links into stars. If there was more than one share, the stars are then joined.
     """
-    tasks = math.ceil(links.count() / links_per_task) or 1
-    shares = links.toDF("node", "other").repartitionByRange(tasks, "other", "node")
+    tasks = math.ceil(links.count() / links_per_task)
+    shares = links.repartitionByRange(tasks, *reversed(links.columns)) if tasks > 1 else links.coalesce(1)
     stars = pin(shares.mapInArrow(_contract, "node long, component long"))
-    return stars if tasks == 1 else connected_components(stars)
+    return connected_components(stars) if tasks > 1 else stars
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

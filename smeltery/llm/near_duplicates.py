@@ -6,9 +6,9 @@ bucket are never listed, so the cost of a large group of copies follows its size
 
 1. Equal sets are collapsed into one representative.
 2. A table key can only be shared if both its halves are, so half-keys that occur once are dropped first.
-3. Each text is compared with one leader, the most typical text that it meets in any table. That joins most groups.
+3. The most typical text of a bucket leads it. Each text tries its most frequent leader, which joins most groups.
 4. Buckets that still hold several components are searched in blocks, leaving out pairs inside the largest component.
-   Each text first tries its nearest few partners. If it had more, a second pass tries all that still matter.
+   Each text first tries its nearest partner in each block. If it had more, a second pass tries the rest.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from smeltery.llm.minhash import SIGNATURE_TYPE, Banding
 from smeltery.llm.rows import ROW, broadcast_if_small, packed, unpacked
 from smeltery.llm.words import over_texts
 from smeltery.operators.frames import named, pin
+from smeltery.operators.joins import lookup_join
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 1024
 
-_NEAREST_PARTNERS = 8
+_PAIRS_PER_BATCH = 100_000
 
 
 def find_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -76,15 +77,16 @@ def _components(sets: DataFrame, texts: DataFrame, banding: Banding) -> DataFram
     suspects = pin(_with_shared_halves(sets))
     led = pin(_leaders(_table_entries(suspects)))
     met = broadcast_if_small(led.select("node"))
-    suspects = suspects.join(met, "node", "left_semi")
     texts = pin(texts.withColumnRenamed("doc_id", "node").join(met, "node", "left_semi"))
 
-    links = _confirmed(led.where("node != other"), texts, banding)
+    links = _confirmed(led, texts, banding)
     components = components_of(links)
-    for most in (_NEAREST_PARTNERS, None):
-        if (unsettled := pin(_unsettled(suspects, components))).isEmpty():
+    if (unsettled := pin(_unsettled(_labelled(suspects, components)))).isEmpty():
+        return components
+    for most in (1, None):
+        candidates = pin(_possible_pairs(_tiles(_labelled(unsettled, components), sets), banding, most))
+        if candidates.isEmpty():
             break
-        candidates = pin(_possible_pairs(_tiles(unsettled, sets), banding, most))
         links = links.union(_confirmed(candidates, texts, banding))
         components = components_of(links)
         if candidates.where("more").isEmpty():
@@ -92,10 +94,15 @@ def _components(sets: DataFrame, texts: DataFrame, banding: Banding) -> DataFram
     return components
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Join rows to an aggregate by its first column. A hot key is split between tasks."""
+    return lookup_join(rows, summary, summary.columns[:1], "inner")
+
+
 def _with_shared_halves(sets: DataFrame) -> DataFrame:
     """The sets that share half-keys of both collections with others. The more widely, the more ``typical`` they are."""
     halves = sets.select("node", F.explode("halves").alias("half"))
-    shared = halves.join(pin(halves.groupBy("half").count().where("count > 1")), "half")
+    shared = _with_summary(halves, halves.groupBy("half").count().where("count > 1"))
     firsts, seconds = (F.collect_list(F.when(F.col("half").bitwiseAND(1) == side, F.col("half"))) for side in (0, 1))
     tie_break = F.xxhash64("node") / 2.0**64
     suspects = shared.groupBy("node").agg(*named(firsts=firsts, seconds=seconds, typical=F.sum("count") + tie_break))
@@ -108,11 +115,10 @@ def _table_entries(suspects: DataFrame) -> DataFrame:
 
 
 def _leaders(entries: DataFrame) -> DataFrame:
-    """For each ``node`` that shares a table key, the most typical ``other`` in its buckets, which may be itself."""
-    leading = named(size=F.count("*"), other=F.max_by("node", "typical"), rank=F.max("typical"))
-    buckets = entries.groupBy("key").agg(*leading)
-    met = entries.select("key", "node").join(pin(buckets.where("size > 1").drop("size")), "key")
-    return met.groupBy("node").agg(F.max_by("other", "rank").alias("other"))
+    """For each ``node`` that shares a table key, the ``other`` that leads most of its buckets. Null if it leads all."""
+    buckets = entries.groupBy("key").agg(*named(size=F.count("*"), other=F.max_by("node", "typical")))
+    met = _with_summary(entries.select("key", "node"), buckets.where("size > 1"))
+    return met.groupBy("node").agg(F.mode(F.nullif("other", "node"), deterministic=True).alias("other"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
@@ -122,12 +128,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFram
     return pin(judged.where("linked").drop("linked"))
 
 
-def _unsettled(suspects: DataFrame, components: DataFrame) -> DataFrame:
+def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(broadcast_if_small(components), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _unsettled(suspects: DataFrame) -> DataFrame:
     """The members of buckets that span components. Tables with the same ``first`` half are searched together."""
-    labelled = suspects.join(broadcast_if_small(components), "node", "left")
-    entries = _table_entries(labelled.withColumn("component", F.coalesce("component", "node")))
+    entries = _table_entries(suspects)
     spanning = entries.groupBy("key").agg((F.min("component") < F.max("component")).alias("spans")).where("spans")
-    return entries.join(pin(spanning), "key", "left_semi").select("first", "node", "component").distinct()
+    return _with_summary(entries, spanning).select("first", "node").distinct()
 
 
 def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,7 +152,8 @@ def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
         F.ceil(F.max("count") / BLOCK_SIZE).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK_SIZE).alias("stray_blocks"),
     )
-    members = unsettled.join(sets.select("node", "n_shingles", "parity"), "node").join(pin(buckets), "first")
+    described = unsettled.join(sets.select("node", "n_shingles", "parity"), "node")
+    members = _with_summary(described, buckets.where("stray_blocks > 0"))
     stray, strays, mains = F.col("component") != F.col("largest"), F.col("stray_blocks"), F.col("main_blocks")
     block = F.when(stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), mains))
     met = F.explode(F.sequence(F.lit(0).cast("long"), strays + F.when(stray, mains).otherwise(0) - 1))
@@ -165,7 +176,7 @@ def _possible_pairs(tiles: DataFrame, banding: Banding, most: int | None) -> Dat
                 for one, partners in banding.possible_partners(sizes, parities, components, blocks):
                     tried = nodes[partners[:most]].tolist()
                     found += [(int(nodes[one]), other, len(tried) < len(partners)) for other in tried]
-                if len(found) >= BLOCK_SIZE**2:
+                if len(found) >= _PAIRS_PER_BATCH:
                     yield _as_pairs(found)
                     found = []
             yield _as_pairs(found)
