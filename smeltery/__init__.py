@@ -4,8 +4,9 @@ from smeltery.plans.analyses import publish_report, run_check
 from smeltery.plans.bronze import MalformedRecordError, adopt_bronze, load_bronze
 from smeltery.plans.build import build_warehouse, refresh, scheduled_refresh
 from smeltery.plans.gold import create_gold_views, load_gold
-from smeltery.plans.silver import Cleansing, UnreadableValueError, create_silver_tables, load_silver
+from smeltery.plans.silver import UnreadableValueError, create_silver_tables, load_silver
 from smeltery.session import build_session
+from smeltery.silver.settings import Cleansing
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.jobs import start_stream
 

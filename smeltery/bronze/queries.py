@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.bronze.deliveries import fingerprints, is_content, with_originals
 from smeltery.bronze.records import bad_records
 from smeltery.functions.csv import field_values
-from smeltery.plans.bronze import DELIVERED_FILES, LANDING_QUARANTINE, load_deliveries
+from smeltery.plans.bronze import DELIVERED_FILES, LANDING_QUARANTINE
+from smeltery.plans.deliveries import load_deliveries
 from smeltery.sources.feeds import LANDING, read_feed
 from smeltery.sources.warehouse import Warehouse
 

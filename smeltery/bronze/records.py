@@ -74,10 +74,10 @@ def _row_values(feed: Feed) -> list[Column]:
     return columns
 
 
-def bronze_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """The good records for ``feed`` as rows of its table."""
+def bronze_rows(records: DataFrame, feed: Feed, *further: Column) -> DataFrame:
+    """The good records for ``feed`` as rows of its table, followed by any ``further`` columns."""
     checked = _split_and_check(records.where(F.col("feed") == feed.name), (feed,))
-    return checked.where(F.isnull("reason")).select(*_row_values(feed))
+    return checked.where(F.isnull("reason")).select(*_row_values(feed), *further)
 
 
 def sift_records(records: DataFrame, feed: Feed) -> DataFrame:

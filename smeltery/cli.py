@@ -13,13 +13,14 @@ from smeltery.incremental.changes import apply_changes
 from smeltery.incremental.facts import refresh_fact_months
 from smeltery.plans.analyses import CHECKS, REPORTS, publish_report, run_check
 from smeltery.plans.audits import inventory
-from smeltery.plans.bronze import MalformedRecordError, adopt_bronze, csv_paths, load_bronze
+from smeltery.plans.bronze import MalformedRecordError, MissingFeedError, adopt_bronze, find_feed, load_bronze
 from smeltery.plans.build import build_warehouse, refresh, scheduled_refresh
 from smeltery.plans.freshness import is_fresh
 from smeltery.plans.gold import create_gold_views, load_gold
-from smeltery.plans.silver import Cleansing, UnreadableValueError, create_silver_tables, load_silver
+from smeltery.plans.silver import UnreadableValueError, create_silver_tables, load_silver
 from smeltery.plans.upkeep import compact, obsolete_folders
 from smeltery.session import build_session, scratch_scope
+from smeltery.silver.settings import Cleansing
 from smeltery.sources.feeds import CUSTOMER_CHANGES, CUSTOMERS, FEEDS, LANDING, SALES, SALES_CHANGES, read_feed
 from smeltery.sources.warehouse import ConflictError, MissingTableError, Warehouse
 from smeltery.streaming.jobs import STREAMS, start_stream
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = options.run(Warehouse(spark, options.root, options.prefix if in_catalog else None), options)
             if result is not None:
                 result.show(options.rows, truncate=False)
-    except (MalformedRecordError, UnreadableValueError, MissingTableError, ConflictError) as error:
+    except (MalformedRecordError, MissingFeedError, UnreadableValueError, MissingTableError, ConflictError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -50,18 +51,19 @@ def _cleansing(options: Namespace) -> Cleansing:
     return Cleansing(options.load_time, options.strict, options.loose_dates)
 
 
-def _csv_files(options: Namespace) -> dict[str, str]:
-    return {name: getattr(options, name) or path for name, path in csv_paths(options.csv_dir).items()}
+def _csv_files(warehouse: Warehouse, options: Namespace) -> dict[str, str]:
+    given = vars(options)
+    return {feed.name: given[feed.name] or find_feed(warehouse.spark, options.csv_dir, feed) for feed in FEEDS}
 
 
 def _build(warehouse: Warehouse, options: Namespace) -> None:
     """Build bronze, silver and gold from the six CSV feeds."""
-    build_warehouse(warehouse, _csv_files(options), _cleansing(options))
+    build_warehouse(warehouse, _csv_files(warehouse, options), _cleansing(options))
 
 
 def _load_bronze(warehouse: Warehouse, options: Namespace) -> None:
     """Load the six CSV feeds into the raw tables."""
-    load_bronze(warehouse, _csv_files(options), append=options.append, strict=options.strict)
+    load_bronze(warehouse, _csv_files(warehouse, options), append=options.append, strict=options.strict)
 
 
 def _adopt_bronze(warehouse: Warehouse, options: Namespace) -> None:
@@ -99,7 +101,7 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _apply_changes(warehouse: Warehouse, options: Namespace) -> None:
-    """Merge a change log into silver. Sales changes also reach the months of an up-to-date stored fact."""
+    """Keep a change log in bronze and merge it into silver. Sales changes also reach an up-to-date stored fact."""
     feed, change_log = (SALES, SALES_CHANGES) if options.log == "sales" else (CUSTOMERS, CUSTOMER_CHANGES)
     changes = read_feed(warehouse.spark, options.data_dir, change_log)
     cleansing = Cleansing(options.load_time, loose_dates=options.loose_dates)
@@ -168,7 +170,7 @@ def _parser() -> ArgumentParser:
         return own
 
     csv, parquet, strict, cleansing = (ArgumentParser(add_help=False) for _ in range(4))
-    csv.add_argument("csv_dir", help="holds <table>.csv for each feed")
+    csv.add_argument("csv_dir", help="holds source_crm and source_erp, or <table>.csv for each feed")
     for feed in FEEDS:
         csv.add_argument(f"--{feed.name.replace('_', '-')}", metavar="PATH", help="where this feed lies instead")
     parquet.add_argument("data_dir", help="holds <table>.parquet for each input")
@@ -185,7 +187,7 @@ def _parser() -> ArgumentParser:
     command(_create_views)
     refreshing = command(_refresh, strict, cleansing)
     refreshing.add_argument("--deliveries", metavar="DATA_DIR", help="first load the new files of this landing area")
-    refreshing.add_argument("--incremental", action="store_true", help="process only new rows where that is possible")
+    refreshing.add_argument("--incremental", action="store_true", help="process only new rows, and keep surrogate keys")
     command(_apply_changes, parquet, cleansing).add_argument("log", choices=["customers", "sales"])
     streaming = command(_stream, parquet, strict, cleansing)
     streaming.add_argument("name", choices=STREAMS)

@@ -31,6 +31,11 @@ def may_open_record(line: Column) -> Column:
     return line.rlike(_UNFINISHED_RECORD)
 
 
+def may_continue_record(line: Column) -> Column:
+    """Whether it can lie between the first and the last of such a record."""
+    return may_open_record(F.concat(F.lit('"'), line))
+
+
 def may_close_record(line: Column) -> Column:
     """Whether it can be the last of such a record."""
     return is_record(F.concat(F.lit('"'), without_return(line)))

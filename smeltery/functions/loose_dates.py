@@ -18,6 +18,19 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 DAYS_FROM_TODAY = {"yesterday": -1, "today": 0, "now": 0, "tomorrow": 1}
 NAMED_DAYS = {"-infinity": dt.date.min, "epoch": dt.date(1970, 1, 1), "infinity": dt.date.max}
 JULIAN_DAY_OF_EPOCH = 2_440_588
+LAST_YEAR = 5_874_897
+
+# The customary abbreviations of time zones, in alphabetical order.
+ZONE_ABBREVIATIONS = """
+    acdt acsst acst act acwst adt aedt aesst aest aft akdt akst almst almt amst amt anast anat arst art ast awsst awst
+    azost azot azst azt bdst bdt bnt bort bot bra brst brt bst btt cadt cast cct cdt cest cet cetdst chadt chast chut
+    ckt clst clt cot cst cxt davt ddut easst east eat edt eest eet eetdst egst egt est fet fjst fjt fkst fkt fnst fnt
+    galt gamt gest get gft gilt gmt gyt hkt hst ict idt iot irkst irkt irt ist jayt jst kdt kgst kgt kost krast krat
+    kst lhdt lhst ligt lint lkt magst magt mart mawt mdt mest mesz met metdst mez mht mmt mpt msd msk mst must mut mvt
+    myt ndt nft novst novt npt nst nut nzdt nzst nzt omsst omst pdt pet petst pett pgt pht pkst pkt pmdt pmst pont pst
+    pwt pyst pyt ret sadt sast sct sgt taht tft tjt tkt tmt tot trut tvt uct ulast ulat ut utc uyst uyt uzst uzt vet
+    vlast vlat volt vut wadt wakt wast wat wdt west wet wetdst wft wgst wgt xjt yakst yakt yapt yekst yekt z zulu
+""".split()
 
 _NAME = (
     "(jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
@@ -27,16 +40,18 @@ _WEEKDAY = r"\b(?:(?:sun|mon|fri)(?:day)?|tue(?:s|sday)?|wed(?:s|nesday)?|thu(?:
 _MINUTES = r":[0-5]?\d(?::(?:[0-5]?\d|60)(?:\.\d+)?)?"
 _CLOCK = rf"(?:(?:0?\d|1[0-2]){_MINUTES}\s*[ap]m|(?:[01]?\d|2[0-3]){_MINUTES}|24:00(?::00)?)"
 _PACKED_CLOCK = r"(?:[01]\d|2[0-3])[0-5]\d[0-5]\d(?:\.\d+)?"
-_ZONE = r"(?:[+-]\d\d?(?::?\d\d)?|[a-z]+/[a-z_/]+|zulu|z|utc|gmt|[ecmp][sd]t|[cew]es?t|bst|jst)"
+_OFFSET = r"(?:1[0-5]|0?\d)(?::[0-5]?\d(?::[0-5]?\d)?|[0-5]\d)?"
+_ABBREVIATION = f"(?:{'|'.join(ZONE_ABBREVIATIONS)})"
+_ZONE = rf"(?:[+-] ?{_OFFSET}|[a-z]+/[a-z][\w/+-]*|(?=[a-z]){_ABBREVIATION}(?:[+-]?{_OFFSET}(?:[a-z]{{3,5}})?)?)"
 _TIME = rf"(?:(?:(?<=\d)t|\s+|\A){_CLOCK}|(?<=\d)[t ]{_PACKED_CLOCK}){_ZONE}?(?!\S)"
-_IGNORED = rf"{_TIME}|(?<=\s){_ZONE}(?!\S)|{_WEEKDAY}|\b(?:ad|at|on)\b"
-_YEAR, _LONG_YEAR, _TWO = r"(\d{1,4})", r"(\d{3,4})", r"(\d\d?)"
+_IGNORED = rf"{_TIME}|(?<=\s){_ZONE}(?!\S)|{_WEEKDAY}|\b(?:ad|allballs|at|dst|on)\b"
+_YEAR, _LONG_YEAR, _TWO = r"(\d{1,7})", r"(\d{3,7})", r"(\d\d?)"
 
 # Spellings of year, month and day once separators are single spaces, and how to put each in that order.
 _SPELLINGS = (
     (f"{_LONG_YEAR} {_TWO} {_TWO}", "$1 $2 $3"),
     (f"{_TWO} {_TWO} {_YEAR}", "$3 $1 $2"),
-    (r"(\d{2,4})(\d\d)(\d\d)", "$1 $2 $3"),
+    (r"(\d{2,7})(\d\d)(\d\d)", "$1 $2 $3"),
     (f"y{_LONG_YEAR} ?m{_TWO} ?d{_TWO}", "$1 $2 $3"),
     (f"{_LONG_YEAR} ?{_NAME} ?{_TWO}", "$1 $2 $3"),
     (f"{_TWO} ?{_NAME} ?{_YEAR}", "$3 $2 $1"),
@@ -66,9 +81,9 @@ def date_numbers(parts: Column) -> Column:
     year_text, month_text, day_text, era = (F.get(parts, place) for place in range(4))
     written = year_text.cast("int")
     year = (
-        F.when(era == "bc", F.when(written > 0, 1 - written))
+        F.when(era == "bc", F.when(written.between(1, 4713), 1 - written))
         .when(F.length(year_text) <= 2, 1970 + (written + 30) % 100)
-        .when(written > 0, written)
+        .when(written.between(1, LAST_YEAR), written)
     )
     month_name = F.array_position(F.lit(list(MONTHS)), F.substring(month_text, 1, 3))
     month = F.when(month_name > 0, month_name.cast("int")).otherwise(month_text.cast("int"))

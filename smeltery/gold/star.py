@@ -7,6 +7,7 @@ report where that happens.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from smeltery.operators.frames import named
 from smeltery.operators.joins import fanout_join
 from smeltery.operators.ordering import ascending, with_dense_key
 from smeltery.session import together
-from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Layer
+from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
 
 # The published column names of the star, each with the SQL that gives it from the silver columns.
 CUSTOMER_COLUMNS = {
@@ -85,8 +86,39 @@ class Star(NamedTuple):
 
     def joined(self) -> DataFrame:
         """Every fact with the dimension rows that its surrogate keys point to."""
-        with_customers = self.fact_sales.join(self.dim_customers, "customer_key", "left")
-        return with_customers.join(self.dim_products, "product_key", "left")
+        rows = self.fact_sales
+        for key, dimension in (("customer_key", self.dim_customers), ("product_key", self.dim_products)):
+            # No surrogate key is negative, so lines without one match nothing and still don't meet in one task.
+            link = F.coalesce(key, -1 - F.spark_partition_id())
+            rows = rows.withColumn("_link", link).join(dimension.withColumnRenamed(key, "_link"), "_link", "left")
+        return rows.drop("_link")
+
+
+DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES = STAR_TABLES = tuple(f"gold.{name}" for name in Star._fields)
+
+
+class Dimension(NamedTuple):
+    """How a dimension's ``rows`` come from silver ``feeds``, are numbered, and are found by an order line."""
+
+    name: str
+    feeds: tuple[Feed, ...]
+    rows: Callable[[Layer], DataFrame]
+    order: tuple[str, ...]
+    key: str
+    natural_key: str
+    sales_column: str
+
+    @property
+    def table(self) -> str:
+        return f"gold.dim_{self.name}"
+
+    @property
+    def retired_table(self) -> str:
+        """Where the keys of vanished rows are kept, so that no other row gets them."""
+        return f"control.retired_{self.name}"
+
+    def numbered(self, silver: Layer) -> DataFrame:
+        return with_dense_key(self.rows(silver), ascending(*self.order), self.key)
 
 
 def select_list(columns: dict[str, str]) -> list[str]:
@@ -116,12 +148,34 @@ def product_rows(silver: Layer) -> DataFrame:
     return products.selectExpr(*select_list(PRODUCT_COLUMNS))
 
 
+CUSTOMER_DIMENSION, PRODUCT_DIMENSION = DIMENSIONS = (
+    Dimension(
+        "customers",
+        (CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+        customer_rows,
+        CUSTOMER_ORDER,
+        key="customer_key",
+        natural_key="customer_id",
+        sales_column="sls_cust_id",
+    ),
+    Dimension(
+        "products",
+        (PRODUCTS, CATEGORIES),
+        product_rows,
+        PRODUCT_ORDER,
+        key="product_key",
+        natural_key="product_number",
+        sales_column="sls_prd_key",
+    ),
+)
+
+
 def dim_customers(silver: Layer) -> DataFrame:
-    return with_dense_key(customer_rows(silver), ascending(*CUSTOMER_ORDER), "customer_key")
+    return CUSTOMER_DIMENSION.numbered(silver)
 
 
 def dim_products(silver: Layer) -> DataFrame:
-    return with_dense_key(product_rows(silver), ascending(*PRODUCT_ORDER), "product_key")
+    return PRODUCT_DIMENSION.numbered(silver)
 
 
 def dimensions(spark: SparkSession, silver: Layer) -> list[DataFrame]:

@@ -1,78 +1,48 @@
-"""The star as SQL views, which always show the silver refresh that is published at that moment."""
+"""The star as SQL views, which always show the silver refresh that is published at that moment.
+
+Numbering a dimension takes a sort of all its rows and care for flooded keys, which no reader should pay for on every
+query. So while the views exist, each release that changes a dimension's silver tables also stores its numbered rows
+among them, and the two are published in one step. The fact, which is nearly all of the data, is never stored.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from smeltery.gold.star import DIMENSIONS, FACT_COLUMNS, FACT_SALES, Dimension, select_list
+from smeltery.session import in_parallel
+from smeltery.silver.tables import silver_table
+from smeltery.sources.feeds import SALES
+from smeltery.sources.warehouse import Release
+
+
+def numbered_table(dimension: Dimension) -> str:
+    return f"silver.numbered_{dimension.name}"
 
-from smeltery.gold.star import (
-    CUSTOMER_COLUMNS,
-    CUSTOMER_ORDER,
-    FACT_COLUMNS,
-    PRODUCT_COLUMNS,
-    PRODUCT_ORDER,
-    select_list,
-)
 
+def define_star_views(release: Release) -> None:
+    joins = []
+    for dimension in DIMENSIONS:
+        release.define_view(dimension.table, f"SELECT * FROM {{silver}}.numbered_{dimension.name}")
+        joins.append(f"LEFT JOIN {{gold}}.dim_{dimension.name} ON {dimension.sales_column} = {dimension.natural_key}")
+    columns = ", ".join(select_list(FACT_COLUMNS))
+    release.define_view(FACT_SALES, f"SELECT {columns} FROM {{silver}}.{SALES.name} {' '.join(joins)}")
 
-def _lookups(columns: dict[str, str], table: str, *links: tuple[str, str, str]) -> str:
-    """Select from ``table`` and the tables that it refers to. A link is (own column, other table, its column)."""
-    joins = (
-        f"LEFT JOIN {other} AS link{index} ON base.{own} = link{index}.{theirs}"
-        for index, (own, other, theirs) in enumerate(links)
-    )
-    return f"SELECT {', '.join(select_list(columns))} FROM {table} AS base {' '.join(joins)}"
 
+def number_dimensions(release: Release) -> None:
+    """Store the numbered rows of the dimensions whose silver tables have changed."""
 
-def numbered(query: str, order: Sequence[str], key: str, ranges: int) -> str:
-    """SQL that numbers a query's rows from 1, ascending with nulls last, in ``ranges`` parallel pieces.
+    def number(dimension: Dimension) -> None:
+        table, note = numbered_table(dimension), f"{numbered_table(dimension)} built from"
+        sources = [release.stored(silver_table(feed)).digest() for feed in dimension.feeds]
+        if table not in release.tables or release.notes.get(note) != sources:
+            release.replace(table, dimension.numbered(release.layer("silver")))
+            release.notes[note] = sources
 
-    A view can't store anything, so the cuts must be the same on every evaluation: they are the
-    sort values with the smallest hashes. A binary search finds each row's range, and the ranges'
-    sizes give the number with which each begins. Rows equal in ``order`` share a range.
-    """
-    sort_value = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in order)
-    steps = ", ".join(str(2**power) for power in reversed(range(ranges.bit_length())))
-    return f"""
-        WITH sortable AS (SELECT *, struct({sort_value}) AS sort_value FROM ({query})),
-        cuts AS (SELECT sort_value FROM sortable ORDER BY xxhash64(sort_value), sort_value LIMIT {ranges - 1}),
-        ranged AS (
-            SELECT * EXCEPT (cut_values), aggregate(
-                array({steps}), 0,
-                (found, step) -> if(try_element_at(cut_values, found + step) <= sort_value, found + step, found)
-            ) AS range_no
-            FROM (SELECT *, (SELECT sort_array(collect_list(sort_value)) FROM cuts) AS cut_values FROM sortable)
-        ),
-        starts AS (
-            SELECT range_no, sum(count(*)) OVER (ORDER BY range_no) - count(*) AS rows_before
-            FROM ranged GROUP BY range_no
-        )
-        SELECT rows_before + place AS {key}, * EXCEPT (sort_value, range_no, rows_before, place)
-        FROM (SELECT *, row_number() OVER (PARTITION BY range_no ORDER BY sort_value) AS place FROM ranged)
-        LEFT JOIN starts USING (range_no)
-    """
+    in_parallel(release.spark, number, DIMENSIONS)
 
 
-def star_views(ranges: int) -> dict[str, str]:
-    """The three views in the order in which to define them, from the column lists of the stored star."""
-    customers = _lookups(
-        CUSTOMER_COLUMNS,
-        "{silver}.crm_cust_info",
-        ("cst_key", "{silver}.erp_cust_az12", "cid"),
-        ("cst_key", "{silver}.erp_loc_a101", "cid"),
-    )
-    products = _lookups(
-        PRODUCT_COLUMNS,
-        "(SELECT * FROM {silver}.crm_prd_info WHERE prd_end_dt IS NULL)",
-        ("cat_id", "{silver}.erp_px_cat_g1v2", "id"),
-    )
-    facts = _lookups(
-        FACT_COLUMNS,
-        "{silver}.crm_sales_details",
-        ("sls_cust_id", "{gold}.dim_customers", "customer_id"),
-        ("sls_prd_key", "{gold}.dim_products", "product_number"),
-    )
-    return {
-        "gold.dim_customers": numbered(customers, CUSTOMER_ORDER, "customer_key", ranges),
-        "gold.dim_products": numbered(products, PRODUCT_ORDER, "product_key", ranges),
-        "gold.fact_sales": facts,
-    }
+def keep_views_current(release: Release) -> None:
+    """The last step of every release that changes silver."""
+    if FACT_SALES in release.views:
+        number_dimensions(release)
+    else:
+        release.drop(*map(numbered_table, DIMENSIONS))

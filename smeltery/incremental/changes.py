@@ -2,25 +2,32 @@
 
 Changes arrive at least once and in any order. For each key, the one with the highest ``change_id``
 decides. Every table that changes are applied to remembers them, deletes included, so a repeated
-or overtaken change has no effect however late it comes.
+or overtaken change has no effect however late it comes. The logs themselves are kept in bronze,
+and every refresh of silver replays them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.incremental.merge import find_rows, match_keys, merge_rows
-from smeltery.operators.frames import named
+from smeltery.functions.dates import month_of
+from smeltery.gold.views import keep_views_current
+from smeltery.incremental.merge import amend_rows, find_rows, match_keys, merge_rows
+from smeltery.operators.frames import named, union_all
 from smeltery.operators.versions import first_per_key
-from smeltery.plans.silver import Cleansing
+from smeltery.plans.bronze import bronze_table
+from smeltery.plans.freshness import backlog, mark_fresh, set_stale_months, stale_months
 from smeltery.session import together
 from smeltery.silver.reading import FIRST_PROBLEM, DateReader, iso_dates, read_values
 from smeltery.silver.rules import CHANGE_ID, customer_values, raw_record, sales_values, stamped
+from smeltery.silver.settings import Cleansing
 from smeltery.silver.tables import applied_changes_table, silver_table
-from smeltery.sources.feeds import CUSTOMERS, SALES, Feed
+from smeltery.sources.feeds import CHANGE_LOGS, CUSTOMERS, SALES, Feed
 from smeltery.sources.warehouse import Release
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -93,13 +100,44 @@ def admit_changes(
 
 
 def apply_changes(release: Release, feed: Feed, changes: DataFrame, cleansing: Cleansing = Cleansing()) -> Difference:
-    """Merge a change log into the silver customers or sales.
+    """Keep a change log in bronze, and merge it into the silver customers or sales.
+
+    The months of a stored fact that this makes stale are noted, so that a refresh can rebuild just those.
+    """
+    log = CHANGE_LOGS[feed]
+    release.create_if_missing(bronze_table(log), log.schema)
+
+    def keep() -> None:
+        known = find_rows(release, bronze_table(log), log.key, changes)
+        release.append(bronze_table(log), match_keys(changes, log.key, known, "left_anti"))
+
+    not_in_fact = backlog(release, "gold", feed) if feed is SALES else None
+    _, difference = together(release.spark, keep, lambda: merge_changes(release, feed, changes, cleansing.timed()))
+    if not_in_fact is not None:
+        months = order_months([*difference, release.read(silver_table(feed), not_in_fact)])
+        set_stale_months(release, stale_months(release) | months)
+        mark_fresh(release, "gold", [feed])
+    return difference
+
+
+def merge_changes(release: Release, feed: Feed, changes: DataFrame, cleansing: Cleansing) -> Difference:
+    """Merge changes that bronze holds into silver.
 
     A deciding change removes every stored row of its key, and unless it is a delete adds one.
     Unusable changes are quarantined even if ``cleansing`` is strict, since a log can't be corrected.
     """
-    table, cleansing = silver_table(feed), cleansing.timed()
+    table = silver_table(feed)
+    release.last_steps.add(keep_views_current)
     deciding = admit_changes(release, table, feed, changes, cleansing.dates).added
     added = stamped(surviving(deciding).withColumnRenamed("change_id", CHANGE_ID), cleansing.load_time)
-    removed = merge_rows(release, table, feed.key, deciding, lambda stored: added)
+    if feed is CUSTOMERS:
+        removed = amend_rows(release, table, "cst_id", deciding, lambda stored: added)
+    else:
+        removed = merge_rows(release, table, feed.key, deciding, lambda stored: added)
     return Difference(removed, added.select(*removed.columns))
+
+
+def order_months(sales: Iterable[DataFrame]) -> set[dt.date | None]:
+    """The months in which the given order lines lie. ``None`` stands for undated ones."""
+    months = [lines.select(month_of("sls_order_dt").alias("month")) for lines in sales]
+    return {month for (month,) in union_all(months).distinct().collect()} if months else set()

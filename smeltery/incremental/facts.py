@@ -1,29 +1,57 @@
-"""Carry sales changes through to the stored fact, one month at a time."""
+"""Carry changes in silver through to the stored fact, one month at a time."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day_literal, month_of
-from smeltery.gold.star import fact_sales, with_order_month
-from smeltery.incremental.changes import apply_changes
-from smeltery.plans.freshness import is_fresh, mark_fresh
-from smeltery.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from smeltery.plans.silver import Cleansing
+from smeltery.gold.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, ORDER_MONTH, fact_sales, with_order_month
+from smeltery.incremental.changes import apply_changes, order_months
+from smeltery.plans.freshness import backlog, mark_fresh, set_stale_months, stale_months
+from smeltery.silver.settings import Cleansing
 from smeltery.silver.tables import silver_table
 from smeltery.sources.feeds import SALES
 from smeltery.sources.warehouse import Release
 
 
-def in_months(date: Column, months: list[dt.date | None]) -> Column:
+def in_months(date: Column, months: Collection[dt.date | None]) -> Column:
     """Whether a date lies in one of the months, each given by its first day. ``None`` stands for undated rows."""
     dated = [day_literal(month) for month in sorted(filter(None, months))]
     # The range says nothing new, but it reaches the scan and lets it skip files.
     chosen = date.between(dated[0], F.last_day(dated[-1])) & month_of(date).isin(dated) if dated else F.lit(False)
-    return chosen | date.isNull() if None in months else chosen
+    return chosen | date.isNull() if None in months else chosen & date.isNotNull()
+
+
+def top_up_facts(release: Release, relinked: Iterable[DataFrame] = ()) -> list[dt.date | None]:
+    """Bring the stored fact in line with the silver sales and the stored dimensions. Returns the months rebuilt.
+
+    Those are the months in which a line was changed, or has one of the ``relinked`` keys: each frame has one column,
+    named as in the sales. New lines of other months are appended, and all other files stay. If the sales were
+    reloaded as a whole, so is the fact.
+    """
+
+    def facts(lines: DataFrame) -> DataFrame:
+        return with_order_month(fact_sales(lines, release.read(DIM_CUSTOMERS), release.read(DIM_PRODUCTS)))
+
+    sales, appended = silver_table(SALES), backlog(release, "gold", SALES)
+    if appended is None:
+        release.replace(FACT_SALES, facts(release.read(sales)), partition_by=ORDER_MONTH)
+        months = set()
+    else:
+        earlier = release.read(sales, set(release.tables[sales].paths) - set(appended))
+        affected = (earlier.join(keys, keys.columns, "left_semi") for keys in relinked)
+        months = stale_months(release) | order_months(affected)
+        if months or appended:
+            rebuilt = in_months(F.col("sls_order_dt"), months)
+            lines = release.read(sales).where(rebuilt).union(release.read(sales, appended).where(~rebuilt))
+            release.replace_partitions(FACT_SALES, facts(lines), months)
+    mark_fresh(release, "gold", [SALES])
+    set_stale_months(release, [])
+    return list(months)
 
 
 def refresh_fact_months(
@@ -33,12 +61,5 @@ def refresh_fact_months(
 
     Returns those months. An emptied month is cleared, and the files of all other months stay.
     """
-    was_fresh = is_fresh(release, "gold")
-    removed, added = apply_changes(release, SALES, changes, cleansing)
-    months = [month for (month,) in removed.union(added).select(month_of("sls_order_dt")).distinct().collect()]
-    sales = release.read(silver_table(SALES)).where(in_months(F.col("sls_order_dt"), months))
-    facts = fact_sales(sales, release.read(DIM_CUSTOMERS), release.read(DIM_PRODUCTS))
-    release.replace_partitions(FACT_SALES, with_order_month(facts), months)
-    if was_fresh:
-        mark_fresh(release, "gold")
-    return months
+    apply_changes(release, SALES, changes, cleansing)
+    return top_up_facts(release)

@@ -1,4 +1,4 @@
-"""Surrogate keys across refreshes. The dimensions are renumbered each time, which stored extracts can't follow."""
+"""Surrogate keys across refreshes. A full load renumbers the dimensions, which stored extracts can't follow."""
 
 from __future__ import annotations
 
@@ -6,14 +6,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import UNKNOWN
-from smeltery.operators.frames import named
-from smeltery.operators.ordering import ascending, with_dense_key
+from smeltery.gold.star import Dimension
+from smeltery.operators.frames import named, pin
+from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges, with_dense_key
+from smeltery.session import together
 from smeltery.sources.feeds import BIGINT, TEXT, schema_of
 from smeltery.sources.warehouse import Release
 
 KEY_REGISTER = "control.customer_keys"
 
 
+def refresh_keeping_keys(release: Release, dimension: Dimension) -> DataFrame:
+    """Refresh a stored dimension. Returns the natural keys that gained or lost a row, named as in the sales.
+
+    A row is known by its natural key and its place among the rows that share it. Known rows keep their surrogate keys
+    whatever their values, also if they come back after an absence. New rows are numbered on from the highest key.
+    """
+    key, natural = dimension.key, dimension.natural_key
+    stored, rows = release.read(dimension.table).select(natural, key), dimension.rows(release.layer("silver"))
+    release.create_if_missing(dimension.retired_table, stored.schema)
+    retired = release.read(dimension.retired_table)
+    known = stored.withColumn("_stored", F.lit(True)).union(retired.withColumn("_stored", F.lit(False)))
+
+    def identified(side: DataFrame, order: tuple[str, ...]) -> DataFrame:
+        counted = scan_groups(sort_into_ranges(side, ascending(natural, *order)), [natural], running={"_nth": F.lit(1)})
+        return counted.withColumn("_identity", F.struct(natural, "_nth"))
+
+    known, rows_now, (highest,) = together(
+        release.spark,
+        lambda: identified(known, (key,)).select("_identity", key, "_stored"),
+        lambda: identified(rows, dimension.order),
+        known.agg(F.max(key)).first,
+    )
+    matched = pin(rows_now.join(known, "_identity", "full"))
+    present = matched.where(F.isnotnull("_nth")).select(key, *rows.columns, "_nth")
+    new = with_dense_key(present.where(F.isnull(key)).drop(key), ascending(*dimension.order, "_nth"), key, highest or 0)
+    gone = matched.where(F.isnull("_nth")).select(f"_identity.{natural}", key)
+    together(
+        release.spark,
+        lambda: release.replace(dimension.table, present.where(F.isnotnull(key)).union(new).drop("_nth")),
+        lambda: release.replace(dimension.retired_table, gone),
+    )
+    moved = matched.where(F.isnotnull("_nth") != F.coalesce("_stored", F.lit(False)))
+    return pin(moved.select(F.col(f"_identity.{natural}").alias(dimension.sales_column)).distinct())
+
+
 def _number_after(rows: DataFrame, numbered: DataFrame) -> DataFrame:
     """Give ``rows`` the customer keys that follow the highest in ``numbered``, by customer id."""
     (highest,) = numbered.agg(F.max("customer_key")).first()

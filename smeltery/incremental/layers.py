@@ -4,42 +4,53 @@ from __future__ import annotations
 
 import logging
 
-from smeltery.gold.star import fact_sales, with_order_month
+from pyspark.sql import DataFrame
+
+from smeltery.gold.star import DIMENSIONS, STAR_TABLES
+from smeltery.incremental.facts import top_up_facts
+from smeltery.incremental.keys import refresh_keeping_keys
 from smeltery.incremental.records import merge_records
+from smeltery.plans.bronze import bronze_table, prepare_bronze
 from smeltery.plans.freshness import backlog, mark_fresh
-from smeltery.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
-from smeltery.plans.silver import Cleansing
+from smeltery.plans.silver import rebuild_table
 from smeltery.session import in_parallel
-from smeltery.sources.feeds import SALES
-from smeltery.sources.warehouse import Warehouse
+from smeltery.silver.settings import Cleansing
+from smeltery.sources.feeds import Feed
+from smeltery.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
 
 
-def top_up_silver(warehouse: Warehouse, cleansing: Cleansing = Cleansing()) -> None:
-    """If bronze has only grown since silver was built, merge the new rows in. Otherwise do nothing.
+def take_in(release: Release, feed: Feed, records: DataFrame, cleansing: Cleansing = Cleansing()) -> None:
+    """Add raw records to bronze, where every later refresh finds them, and bring their silver table up to date."""
+    prepare_bronze(release, keep_rows=True)
+    release.append(bronze_table(feed), records)
+    top_up_silver(release, feed, cleansing.timed())
+
+
+def top_up_silver(release: Release, feed: Feed, cleansing: Cleansing) -> None:
+    """If a feed's bronze table has only grown since silver was built, merge the new rows in. Otherwise rebuild it.
 
-    The tables end up as after a full refresh, except that untouched rows keep their load time.
+    The table ends up as after a full refresh, except that untouched rows keep their load time.
     """
-    cleansing = cleansing.timed()
-    with warehouse.release() as release:
-        if (new := backlog(release, "silver")) is not None:
-            log.info("silver: merging new rows into %d tables", len(new))
-            in_parallel(release.spark, lambda feed: merge_records(release, feed, new[feed], cleansing), new)
-            mark_fresh(release, "silver")
+    appended = backlog(release, "silver", feed)
+    if appended is None:
+        rebuild_table(release, feed, cleansing)
+    elif appended and not (records := release.read(bronze_table(feed), appended)).isEmpty():
+        log.info("silver: merging the new rows of %s", bronze_table(feed))
+        merge_records(release, feed, records, cleansing)
+    mark_fresh(release, "silver", [feed])
 
 
-def top_up_gold(warehouse: Warehouse) -> None:
-    """If silver has only gained order lines since gold was stored, append their facts. Otherwise do nothing.
+def top_up_gold(release: Release) -> None:
+    """Bring a stored star up to date, keeping its surrogate keys. Without one, do nothing.
 
-    Any change to a customer or product may renumber its dimension, and with it the whole fact.
+    A dimension is refreshed only if its silver tables changed. Stored facts then stay valid, except in the months
+    where a line gains or loses a dimension row.
     """
-    with warehouse.release() as release:
-        new = backlog(release, "gold")
-        if new is None or new.keys() - {SALES}:
-            return
-        if new:
-            log.info("gold: appending new order lines to %s", FACT_SALES)
-            facts = fact_sales(new[SALES], release.read(DIM_CUSTOMERS), release.read(DIM_PRODUCTS))
-            release.append(FACT_SALES, with_order_month(facts))
-        mark_fresh(release, "gold")
+    if not set(STAR_TABLES) <= release.tables.keys():
+        return
+    behind = [one for one in DIMENSIONS if any(backlog(release, "gold", feed) != [] for feed in one.feeds)]
+    months = top_up_facts(release, in_parallel(release.spark, lambda one: refresh_keeping_keys(release, one), behind))
+    log.info("gold: refreshed %d dimensions and rebuilt %d single months", len(behind), len(months))
+    mark_fresh(release, "gold")

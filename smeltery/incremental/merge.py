@@ -1,4 +1,4 @@
-"""Change some keys of a stored table by rewriting only the files that hold them."""
+"""Change some keys of a stored table without rewriting the rest of it."""
 
 from __future__ import annotations
 
@@ -7,27 +7,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import named
+from smeltery.operators.frames import estimated_bytes, named, union_all
 from smeltery.operators.joins import lookup_join
+from smeltery.sources.catalog import REMOVED
 from smeltery.sources.warehouse import FILE, Release, Snapshot
 
+# A table's recent rows are folded into it once they pass either limit.
+RECENT_SHARE, RECENT_BYTES = 0.2, 1 << 30
+
 
 def find_rows(
-    snapshot: Snapshot, table: str, keys: Sequence[str], wanted: DataFrame, with_file: bool = False
+    snapshot: Snapshot, table: str, keys: Sequence[str], wanted: DataFrame, hidden: bool = False
 ) -> DataFrame:
     """The stored rows whose ``keys`` occur in ``wanted``. Null is a key value like any other.
 
     The range of the first key reaches the scan, which skips the data outside it. Order numbers rise
     over time and changes are mostly to recent orders, so that is nearly all of the sales.
     """
-    stored = snapshot.read(table, with_file=with_file)
+    stored = snapshot.read(table, hidden=hidden)
     if not snapshot.locations(table):
         return stored
     first_key = F.col(keys[0])
     # As text, the bounds come back unchanged whatever their type and the time zone.
-    bounds = wanted.agg(F.min(first_key).cast("string"), F.max(first_key).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(stored.select(first_key).schema[0].dataType) for bound in bounds)
-    return match_keys(stored.where(first_key.between(lowest, highest) | first_key.isNull()), keys, wanted)
+    summary = F.min(first_key).cast("string"), F.max(first_key).cast("string"), F.bool_or(first_key.isNull())
+    *bounds, with_null = wanted.agg(*summary).first()
+    in_range = first_key.between(*(F.lit(bound).cast(stored.select(first_key).schema[0].dataType) for bound in bounds))
+    return match_keys(stored.where(in_range | first_key.isNull() if with_null else in_range), keys, wanted)
 
 
 def merge_rows(
@@ -35,21 +40,52 @@ def merge_rows(
 ) -> DataFrame:
     """Replace the stored rows whose ``keys`` occur in ``touched`` with ``renew(those rows)``, and return them.
 
-    A key may be a field such as ``dwh_source.prd_key``. Finding the files reads only the key
-    columns. Their names are collected, as any scan lists them.
+    The files that hold them are rewritten, which suits keys whose changes lie close together. A key may be a field
+    such as ``dwh_source.prd_key``. Finding the files reads only the key columns.
     """
-    files = []
-    if release.locations(table):
-        holding = find_rows(release, table, keys, touched, with_file=True)
-        files = [file for (file,) in holding.select(FILE).distinct().collect()]
+    files = _files_of(find_rows(release, table, keys, touched, hidden=True)) if release.locations(table) else []
     rewritten = release.read(table, files)
     replaced, kept = (match_keys(rewritten, keys, touched, how) for how in ("left_semi", "left_anti"))
     release.append(table, kept.unionByName(renew(replaced).select(*kept.columns)), superseding=files)
     return replaced
 
 
+def amend_rows(
+    release: Release, table: str, key: str, touched: DataFrame, renew: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like ``merge_rows``, for a key that is never null and whose changes are scattered over all files.
+
+    The new rows join the table's recent ones, which overrule its files on every read. The files are only rewritten
+    when the recent rows have grown large, so a small batch costs about its own size.
+    """
+    replaced = find_rows(release, table, [key], touched)
+    renewed = renew(replaced).select(*replaced.columns)
+    if not (paths := release.tables[table].paths):
+        release.append(table, renewed)
+        return replaced
+    gone = touched.select(key, F.lit(True).alias(REMOVED)).dropna().distinct()
+    earlier = match_keys(release.recent(table), [key], touched, "left_anti")
+    release.set_recent(table, key, union_all([earlier, renewed.withColumn(REMOVED, F.lit(False)), gone], True))
+    limit = min(RECENT_BYTES, RECENT_SHARE * estimated_bytes(release.read(table, paths)))
+    if estimated_bytes(release.recent(table)) > limit:
+        release.fold_recent(table)
+    return replaced
+
+
+def withdraw_rows(release: Release, table: str, keys: Sequence[str], unwanted: DataFrame) -> None:
+    """Take out the stored rows that are given, as read with their hidden columns, and are told apart by ``keys``."""
+    if files := _files_of(unwanted):
+        staying = match_keys(release.read(table, files, hidden=True), keys, unwanted, "left_anti")
+        release.append(table, staying, superseding=files)
+
+
 def match_keys(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """A semi or anti join in which a key may be hot on either side."""
     parts = {f"_key_{place}": F.col(key) for place, key in enumerate(keys)}
     distinct = wanted.select(*named(**parts)).distinct()
     return lookup_join(rows.withColumns(parts), distinct, list(parts), how).drop(*parts)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    """The names are collected, as any scan of these files lists them."""
+    return [file for (file,) in rows.select(FILE).distinct().collect()]

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from smeltery.bronze.deliveries import delivered_rows
 from smeltery.functions.numbers import total
-from smeltery.gold.star import ORDER_MONTH, dim_customers, dim_products
+from smeltery.gold.star import DIM_CUSTOMERS, FACT_SALES, ORDER_MONTH, dim_customers, dim_products
 from smeltery.incremental.changes import apply_changes, changed_customers
 from smeltery.incremental.facts import in_months, refresh_fact_months
 from smeltery.incremental.history import UNCHANGED, compare_customers, customer_versions
 from smeltery.incremental.keys import KEY_REGISTER, register_customer_keys, remap_product_keys, with_inferred_customers
-from smeltery.incremental.records import merge_records
+from smeltery.incremental.layers import take_in
 from smeltery.operators.frames import named, pin
-from smeltery.plans.gold import DIM_CUSTOMERS, FACT_SALES, load_gold
+from smeltery.plans.gold import load_gold
 from smeltery.plans.trial import AT_REPORTING_TIME, trial_warehouse
 from smeltery.session import in_parallel, together
 from smeltery.silver.rules import CHANGE_ID, REPORTING_TIME, SOURCE, business_columns, cleanse, cleansed_layer
@@ -44,7 +44,7 @@ def _around_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[
     )
     before = warehouse.read(silver_table(feed))
     with warehouse.release() as release:
-        merge_records(release, feed, records, AT_REPORTING_TIME)
+        take_in(release, feed, records, AT_REPORTING_TIME)
     return before, warehouse.read(silver_table(feed))
 
 

@@ -1,43 +1,48 @@
-"""Merge newly delivered raw records into silver, with the result that a full refresh would have."""
+"""Merge new raw records into silver, with the result that a full refresh would have."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.incremental.merge import merge_rows
-from smeltery.plans.silver import Cleansing, quarantine_rejects
+from smeltery.gold.views import keep_views_current
+from smeltery.incremental.merge import amend_rows, find_rows, match_keys, merge_rows
+from smeltery.plans.silver import append_cleansed, quarantine_rejects
 from smeltery.session import together
 from smeltery.silver.rules import SOURCE, cleanse
-from smeltery.silver.tables import SILVER_SCHEMAS, silver_table
+from smeltery.silver.settings import Cleansing
+from smeltery.silver.tables import SILVER_SCHEMAS, applied_changes_table, silver_table
 from smeltery.sources.feeds import CUSTOMERS, PRODUCTS, Feed
 from smeltery.sources.warehouse import Release
 
-# The raw column within which cleansing compares records. The other feeds are cleansed row by row.
-_COMPARED_WITHIN = {CUSTOMERS: "cst_id", PRODUCTS: "prd_key"}
-
 
 def merge_records(release: Release, feed: Feed, records: DataFrame, cleansing: Cleansing = Cleansing()) -> None:
-    """Merge raw ``records`` into a feed's silver table, which is created if it is missing.
+    """Merge raw ``records`` that bronze holds into a feed's silver table, which is created if it is missing.
 
     The raw records behind the stored rows of the same customers or products are cleansed again
     together with the new ones. So the latest customer record wins whenever it arrives, and a
-    back-dated product version corrects its neighbours' end dates. Other keys aren't touched.
+    back-dated product version corrects its neighbours' end dates. Other keys aren't touched, and
+    neither are those that a captured change has decided.
     """
     cleansing = cleansing.timed()
-    table = silver_table(feed)
+    table, register = silver_table(feed), applied_changes_table(silver_table(feed))
     release.create_if_missing(table, SILVER_SCHEMAS[feed])
-
-    def cleansed(raw: DataFrame) -> DataFrame:
-        return cleanse(feed, raw, cleansing.load_time, cleansing.dates)
+    release.last_steps.add(keep_views_current)
+    if register in release.tables:
+        decided = find_rows(release, register, feed.key, records)
+        quarantine_rejects(release, feed, match_keys(records, feed.key, decided), cleansing)
+        records = match_keys(records, feed.key, decided, "left_anti")
+    if feed not in (CUSTOMERS, PRODUCTS):
+        append_cleansed(release, feed, records, cleansing)
+        return
 
     def renew(stored: DataFrame) -> DataFrame:
-        return cleansed(stored.select(f"{SOURCE}.*").unionByName(records))
+        return cleanse(feed, stored.select(f"{SOURCE}.*").unionByName(records), cleansing.load_time, cleansing.dates)
 
     def merge() -> None:
-        if key := _COMPARED_WITHIN.get(feed):
-            merge_rows(release, table, [f"{SOURCE}.{key}"], records.select(F.struct(key).alias(SOURCE)), renew)
+        if feed is CUSTOMERS:
+            amend_rows(release, table, "cst_id", records, renew)
         else:
-            release.append(table, cleansed(records))
+            merge_rows(release, table, [f"{SOURCE}.prd_key"], records.select(F.struct("prd_key").alias(SOURCE)), renew)
 
     together(release.spark, lambda: quarantine_rejects(release, feed, records, cleansing), merge)

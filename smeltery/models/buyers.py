@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from smeltery.functions.dates import day_literal
 from smeltery.operators.frames import named, pin
 from smeltery.reports.buyers import buyer_profiles, dated_purchases
 
+log = logging.getLogger(__name__)
+
 
 def segment_buyers(sales: DataFrame, today: dt.date, segments: int = 5) -> DataFrame:
     """The ``buyer_profiles`` with a ``segment``: k-means on the standardised logarithms of their three figures."""
@@ -33,7 +36,8 @@ def score_repeat_purchase(sales: DataFrame, cutoff: dt.date, months: int = 6) ->
     """For each buyer known before ``cutoff``, the chance of an order in the next ``months``, and whether one came.
 
     A logistic regression learns from the same question asked ``months`` earlier. Its answers end at
-    the cut-off, so no later order influences a score.
+    the cut-off, so no later order influences a score. If the answers were all alike there is nothing
+    to learn, and every buyer gets their smoothed rate.
     """
     now = day_literal(cutoff)
     days = dated_purchases(sales).select(F.col("sls_cust_id").alias("customer_id"), "sls_order_dt").distinct()
@@ -45,12 +49,13 @@ def score_repeat_purchase(sales: DataFrame, cutoff: dt.date, months: int = 6) ->
         return known.withColumn("features", array_to_vector(F.transform("habits", F.log1p)))
 
     training = examples("earlier").withColumn("label", F.col("ordered_again").cast("double"))
-    if training.select("label").distinct().count() == 2:
+    seen, again = training.agg(F.count("*"), F.count_if("ordered_again")).first()
+    if 0 < again < seen:
         model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-5).fit(training)
         scored = model.transform(examples("now")).withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
-        # Without both outcomes there is nothing to learn: even odds, falling with the days since the last order.
-        scored = examples("now").withColumn("score", 1 / (2 + F.datediff(now, "last_order_date") / (30 * months)))
+        log.warning("%d of %d earlier buyers ordered again, so no model can be fitted", again, seen)
+        scored = examples("now").withColumn("score", F.lit((again + 1) / (seen + 2)))
     return scored.select("customer_id", "last_order_date", "ordered_again", "score")
 
 

@@ -24,6 +24,11 @@ def pin(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For stored rows it goes by their compressed files, and no job is run."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Protect costly columns that are both filtered on and kept. They move to the end.
 

@@ -1,24 +1,27 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under the session's
-threshold and shuffles it otherwise. In a shuffled join, adaptive execution splits the left side's
-oversized partitions, but only if both sides are shuffled for that join alone and nothing after it
-relies on the partitioning. Null-safe and salted keys are partitioned unlike plain ones, which sees to both.
+Nothing here forces a broadcast. Spark broadcasts a side whose size is under the session's threshold and shuffles it
+otherwise. That size is one of compressed files, so ``fanout_join`` also counts the rows, and shuffles a side that only
+looks small. In a shuffled join, adaptive execution splits the left side's oversized partitions, but only if both are
+shuffled for that join alone and nothing after it relies on the partitioning. Null-safe and salted keys are
+partitioned unlike plain ones, which sees to both.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import look_up
+from smeltery.operators.frames import estimated_bytes, pin
+from smeltery.session import in_parallel
 
 ROWS_PER_TASK = 1_000_000
 _SAMPLED_PER_TASK = 100
-_MOST_SALTED_KEYS = 1000
+
+# The least that a row takes in a broadcast table.
+_BROADCAST_ROW_BYTES = 32
 
 
 def lookup_join(
@@ -36,10 +39,10 @@ def lookup_join(
 
 def fanout_join(rows: DataFrame, *lookups: tuple[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Left join each ``(key, lookup)`` in turn. A key may be hot on either side, and null keys match nothing."""
+    keyed = [(key, lookup.where(F.isnotnull(key))) for key, lookup in lookups]
     joined = rows
-    for key, lookup in lookups:
-        lookup = lookup.where(F.isnotnull(key))
-        if _fits_broadcast(lookup):
+    for (key, lookup), fits in zip(keyed, in_parallel(rows.sparkSession, _fits_broadcast, (one for _, one in lookups))):
+        if fits:
             joined = joined.join(lookup, key, "left")
             continue
         if _fits_broadcast(rows):
@@ -49,10 +52,14 @@ def fanout_join(rows: DataFrame, *lookups: tuple[str, DataFrame], rows_per_task:
     return joined
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put the rows under the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows are under the session's broadcast threshold, both by Spark's estimate and by their number."""
+    threshold = _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= threshold and rows.count() * _BROADCAST_ROW_BYTES <= threshold
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
@@ -60,22 +67,27 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: in
 
     Adaptive execution can't do this, because it doesn't split the right side of a left join.
     """
-    hot = _pieces_of_hot_keys(lookup, key, rows_per_task)
-    pieces = F.coalesce(look_up(F.col(key), hot), F.lit(1)) if hot else F.lit(1)
-    # Unlike a random number, the input partition is the same again when a task is retried.
-    scatter = F.spark_partition_id()
-    salted = lookup.withColumn("_lookup_salt", F.pmod(scatter, pieces)).withColumnRenamed(key, "_lookup_key")
-    visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)) if hot else F.lit(0))
-    visits = visits.withColumn("_salt", F.when(F.isnull(key), scatter).otherwise(F.col("_salt")))
+    hot = pin(_pieces_of_hot_keys(lookup, key, rows_per_task))
+    if hot.isEmpty():
+        rows, lookup = (side.withColumn("_pieces", F.lit(1)) for side in (rows, lookup))
+    else:
+        # Once the lookup is stored, a row's place in its files is the same again when a task is retried.
+        rows, lookup = (side.join(hot, key, "left").fillna({"_pieces": 1}) for side in (rows, pin(lookup)))
+    pieces = F.col("_pieces")
+    salted = lookup.withColumn("_lookup_salt", F.pmod(F.hash(F.monotonically_increasing_id()), pieces))
+    salted = salted.withColumnRenamed(key, "_lookup_key").drop("_pieces")
+    if estimated_bytes(salted) <= _broadcast_threshold(salted):
+        salted = salted.hint("merge")
+    visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    visits = visits.withColumn("_salt", F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.col("_salt")))
     matches = [F.col(key) == F.col("_lookup_key"), F.col("_salt") == F.col("_lookup_salt")]
     # A salted key is known to have matches, so a visit to an empty piece is no unmatched row.
     joined = visits.join(salted, matches, "left").where(F.isnotnull("_lookup_key") | (pieces == 1))
-    return joined.drop("_salt", "_lookup_key", "_lookup_salt")
+    return joined.drop("_pieces", "_salt", "_lookup_key", "_lookup_salt")
 
 
-def _pieces_of_hot_keys(lookup: DataFrame, key: str, rows_per_task: int) -> dict[object, int]:
-    """Into how many pieces to cut the largest keys, estimated from a sample. The join is exact for any answer."""
+def _pieces_of_hot_keys(lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Into how many ``_pieces`` to cut each large key, estimated from a sample. The join is exact for any answer."""
     share = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    counts = lookup.select(key).sample(share, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > share * rows_per_task).orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
-    return {value: math.ceil(count / (share * rows_per_task)) for value, count in hot}
+    pieces = F.ceil(F.count("*") / (share * rows_per_task)).cast("int").alias("_pieces")
+    return lookup.select(key).sample(share, seed=0).groupBy(key).agg(pieces).where("_pieces > 1")

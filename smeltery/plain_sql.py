@@ -2,7 +2,8 @@
 
 The statements lie in the ``sql`` folder of each package, under the name of their query function.
 They take the obvious route and ignore scale, which makes them readable definitions and an
-independent test of the Spark code. ``{name}`` in a statement stands for the statement of that name.
+independent test of the Spark code. ``{name}`` in a statement stands for the statement of that name,
+and ``{*name}`` for its bare text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def statements() -> dict[str, str]:
 
 
 def expand(statement: str) -> str:
-    """Write out the statements that ``statement`` names, as subqueries."""
+    """Write out the statements that ``statement`` names."""
+    statement = re.sub(r"\{\*([a-z_]+)\}", lambda mention: f"\n{plain_sql(mention[1])}", statement)
     return re.sub(r"\{([a-z_]+)\}", lambda mention: f"(\n{plain_sql(mention[1])}\n)", statement)
 
 

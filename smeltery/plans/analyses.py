@@ -8,14 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from smeltery.gold.costing import cost_sales
-from smeltery.gold.star import Star, build_star
+from smeltery.gold.star import FACT_SALES, Star, build_star
 from smeltery.identity import matching
 from smeltery.models.buyers import score_repeat_purchase, segment_buyers
 from smeltery.models.demand import forecast_demand
 from smeltery.models.product_lines import suggest_lines
 from smeltery.models.recommendations import recommend
 from smeltery.plans import audits
-from smeltery.plans.gold import FACT_SALES, stored_star
+from smeltery.plans.gold import stored_star
 from smeltery.quality import cleansed, raw
 from smeltery.quality.star import star_keys
 from smeltery.reports import buyers, daily, products, sketches, star
@@ -43,6 +43,8 @@ class Inputs:
 
 CHECKS: dict[str, Callable[[Inputs], DataFrame]] = {
     "bronze_audit": lambda data: audits.bronze_audit(data.snapshot),
+    "source_audit": lambda data: audits.source_audit(data.snapshot),
+    "delivery_audit": lambda data: audits.delivery_audit(data.snapshot),
     "column_profile": lambda data: raw.column_profile(data.bronze),
     "duplicate_keys": lambda data: raw.duplicate_keys(data.bronze),
     "code_mappings": lambda data: raw.code_mappings(data.bronze),
@@ -52,7 +54,7 @@ CHECKS: dict[str, Callable[[Inputs], DataFrame]] = {
     "orphan_keys": lambda data: cleansed.orphan_keys(data.silver),
     "customer_sources": lambda data: cleansed.customer_sources(data.silver),
     "join_fanout": lambda data: cleansed.join_fanout(data.silver),
-    "layer_totals": lambda data: cleansed.layer_totals(data.bronze(SALES), data.silver),
+    "layer_totals": lambda data: cleansed.layer_totals(data.bronze(SALES), data.sales, data.star.fact_sales),
     "price_outliers": lambda data: cleansed.price_outliers(data.sales),
     "heavy_keys": lambda data: sketches.heavy_keys(data.sales),
     "gold_audit": lambda data: audits.gold_audit(data.snapshot),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.bronze.deliveries import FILE_KEY
 from smeltery.functions.numbers import total
-from smeltery.gold.star import ORDER_MONTH
+from smeltery.gold.star import DIMENSIONS, FACT_SALES, ORDER_MONTH
 from smeltery.operators.frames import named, one_row, union_all
-from smeltery.plans.bronze import bronze_quarantine_table, bronze_table
-from smeltery.plans.gold import FACT_SALES
+from smeltery.plans.bronze import DELIVERED_FILES, bronze_quarantine_table, bronze_table
 from smeltery.silver.rules import LOADED_AT
 from smeltery.silver.tables import silver_quarantine_table, silver_table
-from smeltery.sources.feeds import FEEDS, Feed
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, SOURCE_PATHS, Feed
 from smeltery.sources.warehouse import MissingTableError, Snapshot
 
 
@@ -49,36 +49,74 @@ def bronze_audit(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def row_figures(rows: DataFrame) -> DataFrame:
+    """For each raw row: 1 as ``loaded_rows``, its ``null_values``, and its ``total_chars`` with integers in decimal."""
+    nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
+    characters = F.length(F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns)))
+    return rows.select(*named(loaded_rows=F.lit(1), null_values=nulls, total_chars=characters))
+
+
+def source_audit(snapshot: Snapshot) -> DataFrame:
+    """Per export of a source system: the rows that were loaded and set aside, and the nulls and characters stored."""
+
+    def audit(feed: Feed) -> DataFrame:
+        rows = row_figures(snapshot.read(bronze_table(feed))).withColumn("rejected_rows", F.lit(0))
+        if bronze_quarantine_table(feed) in snapshot.tables:
+            rejected = snapshot.read(bronze_quarantine_table(feed)).select(F.lit(1).alias("rejected_rows"))
+            rows = rows.unionByName(rejected, allowMissingColumns=True)
+        labels = {"source_path": SOURCE_PATHS[feed], "source_system": feed.name.split("_")[0], "table_name": feed.name}
+        sums = (total(name).alias(name) for name in ("loaded_rows", "rejected_rows", "null_values", "total_chars"))
+        return rows.agg(*(F.lit(label).alias(name) for name, label in labels.items()), *sums)
+
+    return union_all(map(audit, FEEDS))
+
+
+def delivery_audit(snapshot: Snapshot) -> DataFrame:
+    """Per delivered file: its status and records as last seen, and how many of its rows bronze holds."""
+    rows = (
+        snapshot.read(bronze_table(feed), hidden=True).select(*named(file_id="_file_id", feed=F.lit(feed.name)))
+        for feed in FEEDS
+    )
+    stored = union_all(rows).dropna().groupBy(*FILE_KEY).agg(F.count("*").alias("stored_rows"))
+    files = snapshot.read(DELIVERED_FILES).select(*FILE_KEY, "status", "records")
+    return files.join(stored, FILE_KEY, "left").fillna({"stored_rows": 0})
+
+
 def silver_audit(snapshot: Snapshot) -> DataFrame:
-    """Per table: how many bronze rows were rejected, dropped and kept, and the latest load time in silver."""
+    """Per table: how many bronze rows were rejected, dropped and kept, and the latest load time in silver.
+
+    No figure is a remainder. They add up after a refresh, and differ by what was lost or what captured changes did.
+    """
 
     def audit(feed: Feed) -> DataFrame:
         quarantine = silver_quarantine_table(feed)
         rows = _stacked(snapshot, raw=bronze_table(feed), rejected=quarantine, kept=silver_table(feed))
-        figures = named(
-            table_name=F.lit(feed.name),
-            bronze_rows=_rows_in("raw"),
-            rejected_rows=_rows_in("rejected"),
-            dropped_rows=_rows_in("raw") - _rows_in("rejected") - _rows_in("kept"),
-            silver_rows=_rows_in("kept"),
-        )
-        return rows.agg(*figures, F.max(f"kept.{LOADED_AT}").alias(LOADED_AT))
+        counts = named(bronze_rows=_rows_in("raw"), rejected_rows=_rows_in("rejected"), silver_rows=_rows_in("kept"))
+        by, dropped = [], F.lit(0)
+        if feed is CUSTOMERS:
+            # Of a customer's readable records all but one are dropped, and so are all without an id.
+            by = [F.coalesce(*(f"{part}.cst_id" for part in rows.columns[1:])).alias("cst_id")]
+            readable = F.col("bronze_rows") - F.col("rejected_rows")
+            dropped = F.greatest(readable - F.isnotnull("cst_id").cast("int"), F.lit(0))
+        counted = rows.groupBy(*by).agg(*counts, F.max(f"kept.{LOADED_AT}").alias(LOADED_AT))
+        sums = (total(name).alias(name) for name in ("bronze_rows", "rejected_rows", "dropped_rows", "silver_rows"))
+        label, load_time = F.lit(feed.name).alias("table_name"), F.max(LOADED_AT).alias(LOADED_AT)
+        return counted.withColumn("dropped_rows", dropped).agg(label, *sums, load_time)
 
     return union_all(map(audit, FEEDS))
 
 
 def gold_audit(snapshot: Snapshot) -> DataFrame:
-    """Per stored month of the fact: its totals, the dimension rows that it refers to, and lines that have none."""
-    figures = named(
-        line_count=F.count("*"),
-        sales_amount=total("sales_amount"),
-        quantity=total("quantity"),
-        customers=F.count_distinct("customer_key"),
-        products=F.count_distinct("product_key"),
-        lines_without_customer=F.count_if(F.isnull("customer_key")),
-        lines_without_product=F.count_if(F.isnull("product_key")),
-    )
-    return snapshot.read(FACT_SALES).groupBy(ORDER_MONTH).agg(*figures)
+    """Per month of the fact: its totals, the stored dimension rows that it refers to, and lines without a key."""
+    facts = snapshot.read(FACT_SALES)
+    unlinked = {f"lines_without_{name}": F.isnull(f"{name}_key").cast("int") for name in ("customer", "product")}
+    parts = [facts.select(ORDER_MONTH, "sales_amount", "quantity", *named(line_count=F.lit(1), **unlinked))]
+    for dimension in DIMENSIONS:
+        used = facts.select(ORDER_MONTH, dimension.key).distinct()
+        found = used.join(snapshot.read(dimension.table), dimension.key, "left_semi")
+        parts.append(found.select(ORDER_MONTH, F.lit(1).alias(dimension.name)))
+    figures = ("line_count", "sales_amount", "quantity", *(dimension.name for dimension in DIMENSIONS), *unlinked)
+    return union_all(parts, fill_missing=True).groupBy(ORDER_MONTH).agg(*(total(name).alias(name) for name in figures))
 
 
 def inventory(snapshot: Snapshot) -> DataFrame:

@@ -1,36 +1,36 @@
-"""Jobs that fill the bronze layer: from CSV files, from DataFrames and from the landing area."""
+"""Jobs that fill the bronze layer from whole extracts: CSV files, DataFrames or Parquet tables."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from smeltery.bronze.deliveries import (
-    FILE_KEY,
-    LOADED,
-    REJECTED,
-    RESENT,
-    file_reports,
-    fingerprints,
-    records_of,
-    with_originals,
-)
-from smeltery.bronze.records import MALFORMED, bad_records, bronze_rows, sift_records
+from smeltery.bronze.records import MALFORMED, sift_records
+from smeltery.incremental.merge import withdraw_rows
 from smeltery.operators.frames import pin
-from smeltery.session import in_parallel, together
-from smeltery.sources.csv_files import read_plain, read_records, sort_files
-from smeltery.sources.feeds import FEEDS, Feed, Layer
-from smeltery.sources.warehouse import Release, Warehouse
+from smeltery.operators.ordering import PLACE
+from smeltery.session import in_parallel
+from smeltery.sources.csv_files import DOUBTFUL, LINE_ORIGIN, settle_lines, sift_lines
+from smeltery.sources.feeds import BIGINT, FEEDS, SOURCE_PATHS, Feed, Layer, schema_of
+from smeltery.sources.folders import Folder
+from smeltery.sources.warehouse import FILE, Release, Warehouse
 
 log = logging.getLogger(__name__)
 
 DELIVERED_FILES = "control.delivered_files"
 LANDING_QUARANTINE = "quarantine.landing_records"
 
+# The hidden columns that name the landing record behind a delivered row.
+RECORD_ORIGIN = schema_of(_file_id=BIGINT, _record_no=BIGINT)
+
+
+class MissingFeedError(FileNotFoundError):
+    """A folder of CSV feeds lacks one of them."""
+
 
 class MalformedRecordError(ValueError):
     """A strict load met a CSV record that is no row of its table."""
@@ -45,22 +45,30 @@ def bronze_quarantine_table(feed: Feed) -> str:
     return f"quarantine.bronze_{feed.name}"
 
 
-def csv_paths(folder: str) -> dict[str, str]:
-    """Where each table's CSV feed lies in a folder unless told otherwise."""
-    return {feed.name: f"{folder}/{feed.name}.csv" for feed in FEEDS}
+def bronze_schema(feed: Feed) -> StructType:
+    return StructType([*feed.schema, *RECORD_ORIGIN, *LINE_ORIGIN])
+
+
+def find_feed(spark: SparkSession, root: str, feed: Feed) -> str:
+    """Where a table's CSV feed lies under a folder: as its source system exports it, or as ``<table>.csv``."""
+    folder, places = Folder(spark, root), (SOURCE_PATHS[feed], f"{feed.name}.csv")
+    if place := next(filter(folder.exists, places), None):
+        return f"{root}/{place}"
+    raise MissingFeedError(f"{feed.name}: found neither {root}/{places[0]} nor {root}/{places[1]}")
 
 
 def prepare_bronze(release: Release, keep_rows: bool) -> None:
     """Make sure that the layers and the six raw tables exist.
 
-    Unless ``keep_rows``, the tables start empty, and delivered files count as new again.
+    Unless ``keep_rows``, the tables start empty, and delivered files count as new again. The change
+    logs always stay, because their streams won't bring them a second time.
     """
     release.warehouse.create_layers()
     if not keep_rows:
         release.drop(DELIVERED_FILES, LANDING_QUARANTINE)
         release.drop(*map(bronze_table, FEEDS), *map(bronze_quarantine_table, FEEDS))
     for feed in FEEDS:
-        release.create_if_missing(bronze_table(feed), feed.schema)
+        release.create_if_missing(bronze_table(feed), bronze_schema(feed))
 
 
 def load_bronze(
@@ -68,27 +76,34 @@ def load_bronze(
 ) -> None:
     """Rebuild the six raw tables from CSV files with headers, or ``append`` to them. All load, or none.
 
-    ``source`` is a folder that holds ``<table>.csv`` for each table, or gives a path by table name.
+    ``source`` is a folder in which ``find_feed`` finds each table, or gives a path by table name.
     A path may be a file, a folder or a pattern. Malformed records go to a quarantine, or in a
     ``strict`` load raise ``MalformedRecordError``. Silver and gold are left as they are.
     """
-    paths = source if isinstance(source, Mapping) else csv_paths(source)
+    if not isinstance(source, Mapping):
+        source = {feed.name: find_feed(warehouse.spark, source, feed) for feed in FEEDS}
     with warehouse.release() as release:
         prepare_bronze(release, keep_rows=append)
-        in_parallel(release.spark, lambda feed: _load_files(release, feed, paths[feed.name], strict), FEEDS)
+        in_parallel(release.spark, lambda feed: _load_files(release, feed, source[feed.name], strict), FEEDS)
 
 
 def _load_files(release: Release, feed: Feed, path: str, strict: bool) -> None:
-    plain, others = sort_files(release.spark, path, feed.schema)
-    log.info("%s: loading %d files, %d of them record by record", bronze_table(feed), len(plain + others), len(others))
-    if plain:
-        release.append(bronze_table(feed), read_plain(release.spark, plain, feed.schema))
-    if others:
-        records = sift_records(read_records(release.spark, others), feed)
-        malformed = release.append_sifted(bronze_table(feed), records, aside=MALFORMED)
-        rejected = release.append(bronze_quarantine_table(feed), malformed)
-        if strict and (bad := rejected.first()):
-            raise MalformedRecordError(f"{feed.name}: {bad.reason} in line {bad.line_no} of {bad.source_file}")
+    table = bronze_table(feed)
+    log.info("%s: loading %s", table, path)
+    earlier = len(release.tables[table].paths)
+    doubtful = release.append_sifted(table, sift_lines(release.spark, path, feed.schema), aside=DOUBTFUL)
+    rows = release.read(table, release.tables[table].paths[earlier:], hidden=True)
+    settled = settle_lines(rows, doubtful, feed.columns)
+    if settled.false_rows is not None:
+        withdraw_rows(release, table, [PLACE], pin(rows.select(FILE, PLACE).join(settled.false_rows, PLACE, "semi")))
+    if settled.records is None:
+        return
+    malformed = release.append_sifted(table, sift_records(settled.records, feed), aside=MALFORMED)
+    if settled.oversized is not None:
+        malformed = malformed.union(settled.oversized.withColumn("reason", F.lit("too_long")))
+    rejected = release.append(bronze_quarantine_table(feed), malformed)
+    if strict and (bad := rejected.first()):
+        raise MalformedRecordError(f"{feed.name}: {bad.reason} in line {bad.line_no} of {bad.source_file}")
 
 
 def load_bronze_rows(warehouse: Warehouse, source: Layer, *, append: bool = False) -> None:
@@ -106,51 +121,4 @@ def adopt_bronze(warehouse: Warehouse, data_dir: str) -> None:
     with warehouse.release() as release:
         prepare_bronze(release, keep_rows=False)
         for feed in FEEDS:
-            release.adopt(bronze_table(feed), feed.schema, f"{data_dir}/{feed.name}.parquet")
-
-
-def load_deliveries(warehouse: Warehouse, landing: DataFrame, *, skip_resent: bool = False) -> None:
-    """Append the landing area's new files to bronze, each as a whole or not at all.
-
-    Every file gets a line in ``DELIVERED_FILES``, in the same release as its rows, and is never
-    looked at again. The bad records of rejected files go to ``LANDING_QUARANTINE``. With
-    ``skip_resent``, a file isn't loaded if an earlier one of such a run had the same content.
-    """
-    with warehouse.release() as release:
-        prepare_bronze(release, keep_rows=True)
-        if DELIVERED_FILES in release.tables:
-            new_files = pin(landing.select(*FILE_KEY).distinct().join(release.read(DELIVERED_FILES), FILE_KEY, "anti"))
-            (first_new,) = new_files.agg(F.min("file_id")).first()
-            if first_new is None:
-                log.info("no new files have been delivered")
-                return
-            landing = landing.where(F.col("file_id") >= first_new).join(new_files, FILE_KEY, "left_semi")
-
-        reports = file_reports(landing).withColumn("fingerprint", F.lit(None).cast("string"))
-        if skip_resent:
-            reports = _mark_resent(release, reports, landing)
-        loaded_rows = F.when(F.col("status") == LOADED, F.col("records")).otherwise(0)
-        reports = release.append(DELIVERED_FILES, reports.withColumn("loaded_rows", loaded_rows))
-
-        accepted = records_of(landing, reports, LOADED)
-        store_records(release, accepted, bad_records(records_of(landing, reports, REJECTED)))
-
-
-def store_records(release: Release, records: DataFrame, bad: DataFrame) -> None:
-    """Append the good ``records`` to their feeds' tables and the ``bad`` ones to the quarantine, side by side."""
-
-    def append(feed: Feed) -> None:
-        release.append(bronze_table(feed), bronze_rows(records, feed))
-
-    together(release.spark, partial(release.append, LANDING_QUARANTINE, bad), *(partial(append, f) for f in FEEDS))
-
-
-def _mark_resent(release: Release, reports: DataFrame, landing: DataFrame) -> DataFrame:
-    """Fill in fingerprints, and give copies of a file of this run or an earlier one the status ``RESENT``."""
-    files = with_originals(fingerprints(landing)).select(*FILE_KEY, "fingerprint", "resent")
-    if DELIVERED_FILES in release.tables:
-        known = release.read(DELIVERED_FILES).select("fingerprint", F.lit(True).alias("known")).distinct()
-        files = files.join(known, "fingerprint", "left").withColumn("resent", F.coalesce("known", "resent"))
-    status = F.when(F.col("resent") & (F.col("status") == LOADED), RESENT).otherwise(F.col("status"))
-    fingerprinted = reports.drop("fingerprint").join(files, FILE_KEY, "left")
-    return fingerprinted.withColumn("status", status).select(reports.columns)
+            release.adopt(bronze_table(feed), bronze_schema(feed), f"{data_dir}/{feed.name}.parquet")

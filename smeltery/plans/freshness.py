@@ -2,46 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Iterable
 
 from smeltery.sources.feeds import FEEDS, Feed
 from smeltery.sources.warehouse import Release, Snapshot
 
 SOURCE_LAYER = {"silver": "bronze", "gold": "silver"}
 
+_STALE_MONTHS = "fact months to rebuild"
 
-def contents(snapshot: Snapshot, layer: str) -> dict[str, list[str]]:
-    """The paths of a layer's six tables, by the identity of each table."""
-    tables = (snapshot.tables.get(f"{layer}.{feed.name}") for feed in FEEDS)
-    return {table.identity: table.paths for table in tables if table}
 
+def _note(layer: str, feed: Feed) -> str:
+    return f"{layer} built from {feed.name}"
 
-def mark_fresh(release: Release, layer: str) -> None:
-    release.notes[f"{layer} built from"] = contents(release, SOURCE_LAYER[layer])
+
+def _source(layer: str, feed: Feed) -> str:
+    return f"{SOURCE_LAYER[layer]}.{feed.name}"
+
+
+def mark_fresh(release: Release, layer: str, feeds: Iterable[Feed] = FEEDS) -> None:
+    for feed in feeds:
+        table = release.tables[_source(layer, feed)]
+        release.notes[_note(layer, feed)] = {"paths": len(table.paths), "digest": table.digest()}
 
 
 def mark_stale(release: Release, layer: str) -> None:
-    release.notes.pop(f"{layer} built from", None)
+    for feed in FEEDS:
+        release.notes.pop(_note(layer, feed), None)
+
+
+def backlog(snapshot: Snapshot, layer: str, feed: Feed) -> list[str] | None:
+    """The paths appended to a feed's table in the layer below since ``layer`` last took it in.
+
+    ``None`` if that isn't the whole story: the layer was never built from it, or rows were replaced or removed.
+    """
+    seen, table = snapshot.notes.get(_note(layer, feed)), snapshot.tables.get(_source(layer, feed))
+    if seen is None or table is None or table.digest(seen["paths"]) != seen["digest"]:
+        return None
+    return table.paths[seen["paths"] :]
 
 
 def is_fresh(snapshot: Snapshot, layer: str) -> bool:
-    return snapshot.notes.get(f"{layer} built from") == contents(snapshot, SOURCE_LAYER[layer])
+    months_to_rebuild = layer == "gold" and stale_months(snapshot)
+    return not months_to_rebuild and all(backlog(snapshot, layer, feed) == [] for feed in FEEDS)
 
 
-def backlog(snapshot: Snapshot, layer: str) -> dict[Feed, DataFrame] | None:
-    """The rows appended to the layer below since ``layer`` was built, for the feeds that have any.
+def stale_months(snapshot: Snapshot) -> set[dt.date | None]:
+    """The months of the stored fact whose order lines have been changed since. ``None`` stands for undated lines."""
+    return {month and dt.date.fromisoformat(month) for month in snapshot.notes.get(_STALE_MONTHS, [])}
 
-    ``None`` if that isn't the whole story: the layer was never built, or rows were replaced or removed.
-    """
-    built_from = snapshot.notes.get(f"{layer} built from", {})
-    appended = {}
-    for feed in FEEDS:
-        name = f"{SOURCE_LAYER[layer]}.{feed.name}"
-        table = snapshot.tables.get(name)
-        if table is None or table.identity not in built_from:
-            return None
-        seen = set(built_from[table.identity])
-        if not seen.issubset(table.paths):
-            return None
-        appended[feed] = snapshot.read(name, [path for path in table.paths if path not in seen])
-    return {feed: rows for feed, rows in appended.items() if not rows.isEmpty()}
+
+def set_stale_months(release: Release, months: Iterable[dt.date | None]) -> None:
+    release.notes.pop(_STALE_MONTHS, None)
+    if listed := sorted((month and month.isoformat() for month in months), key=str):
+        release.notes[_STALE_MONTHS] = listed

@@ -7,20 +7,23 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.bronze.deliveries import FILE_KEY
 from smeltery.functions.numbers import total
-from smeltery.gold.star import ORDER_MONTH
-from smeltery.operators.frames import named, one_row, rows_of, union_all
-from smeltery.plans.audits import gold_audit, inventory, silver_audit
-from smeltery.plans.bronze import bronze_table, load_bronze_rows
+from smeltery.gold.star import CUSTOMER_COLUMNS, FACT_COLUMNS, ORDER_MONTH, STAR_TABLES
+from smeltery.operators.frames import named, one_row, pin, rows_of, union_all
+from smeltery.plans.audits import delivery_audit, gold_audit, inventory, silver_audit
+from smeltery.plans.bronze import bronze_schema, bronze_table, load_bronze_rows
 from smeltery.plans.build import refresh, scheduled_refresh
-from smeltery.plans.gold import STAR_TABLES, create_gold_views, load_gold, stored_star
+from smeltery.plans.deliveries import load_deliveries
+from smeltery.plans.gold import create_gold_views, load_gold, stored_star
 from smeltery.plans.silver import create_silver_tables, load_silver
 from smeltery.plans.trial import AT_REPORTING_TIME, trial_warehouse
 from smeltery.session import in_parallel
 from smeltery.silver.rules import REPORTING_TIME, cleanse
 from smeltery.silver.tables import silver_table
-from smeltery.sources.feeds import FEEDS, LANDING, raw_layer, read_feed
+from smeltery.sources.feeds import FEEDS, LANDING, SALES, raw_layer, read_feed
 from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.jobs import start_stream
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +123,55 @@ def sales_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_after_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals when silver is already loaded and only the delivered rows are cleansed and merged in."""
-    warehouse = trial_warehouse(spark, data_dir, silver=FEEDS)
+    """The same totals when the star is already stored and only the delivered rows are carried through to it."""
+    return _star_totals(_topped_up(spark, data_dir))
+
+
+def facts_with_lasting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after such a top-up, in which customers and products keep their surrogate keys."""
+    star = stored_star(_topped_up(spark, data_dir).snapshot())
+    return star.joined().select(*FACT_COLUMNS, "customer_id", "product_number", "product_id")
+
+
+def star_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed one warehouse from streams, change logs and delivered files, then rebuild it from bronze alone.
+
+    Gives every fact with its customer and product number, and every customer who has no fact.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    with warehouse.release() as release:
+        release.create(bronze_table(SALES), bronze_schema(SALES))
+    refresh(warehouse, AT_REPORTING_TIME)
+    for stream in ("customer_changes", "sales_changes", "facts"):
+        start_stream(warehouse, stream, data_dir, AT_REPORTING_TIME).awaitTermination()
+    scheduled_refresh(warehouse, read_feed(spark, data_dir, LANDING), AT_REPORTING_TIME)
+    load_silver(warehouse, AT_REPORTING_TIME)
+    load_gold(warehouse)
+
+    star = stored_star(warehouse.snapshot())
+    measures = (name for name in FACT_COLUMNS if not name.endswith("_key"))
+    idle = star.dim_customers.join(star.fact_sales.select("customer_key").distinct(), "customer_key", "left_anti")
+    sold = star.joined().select(*measures, "product_number", *CUSTOMER_COLUMNS)
+    return sold.unionByName(idle.drop("customer_key"), allowMissingColumns=True)
+
+
+def piecemeal_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing area three times as its files arrive: with their first record, their first half, and whole."""
+    warehouse, landing = Warehouse.scratch(spark), read_feed(spark, data_dir, LANDING)
+    ends = pin(landing.groupBy(*FILE_KEY).agg(F.max("record_no").alias("last_record")))
+    halves = landing.join(ends, FILE_KEY).where("record_no <= greatest(2, (last_record + 1) div 2)")
+    audits = []
+    for number, arrived in enumerate([landing.where("record_no <= 2"), halves.select(*landing.columns), landing], 1):
+        load_deliveries(warehouse, arrived, skip_resent=True)
+        audits.append(delivery_audit(warehouse.snapshot()).select(F.lit(number).alias("run_no"), "*"))
+    return union_all(audits)
+
+
+def _topped_up(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir)
+    refresh(warehouse, AT_REPORTING_TIME)
     scheduled_refresh(warehouse, read_feed(spark, data_dir, LANDING), AT_REPORTING_TIME, incremental=True)
-    return _star_totals(warehouse)
+    return warehouse
 
 
 def _star_totals(warehouse: Warehouse) -> DataFrame:

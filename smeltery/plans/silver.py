@@ -7,17 +7,20 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from smeltery.gold.views import keep_views_current
+from smeltery.incremental.changes import ignored_changes_table, merge_changes
 from smeltery.plans.bronze import bronze_table
-from smeltery.plans.freshness import contents, mark_fresh, mark_stale
+from smeltery.plans.freshness import mark_fresh, mark_stale
 from smeltery.session import in_parallel, together
-from smeltery.silver.reading import CONVERTED, PROBLEMS, DateReader, iso_dates, loose_dates, rejected_rows
+from smeltery.silver.reading import CONVERTED, PROBLEMS, rejected_rows
 from smeltery.silver.rules import SOURCE, cleanse, sift_sales
+from smeltery.silver.settings import Cleansing
 from smeltery.silver.tables import SILVER_SCHEMAS, applied_changes_table, silver_quarantine_table, silver_table
-from smeltery.sources.feeds import FEEDS, SALES, Feed
+from smeltery.sources.feeds import CHANGE_LOGS, FEEDS, SALES, Feed
 from smeltery.sources.warehouse import Release, StoredTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,28 +34,6 @@ class UnreadableValueError(ValueError):
         self.table, self.column, self.value, self.reason = table, column, value, reason
 
 
-@dataclass(frozen=True)
-class Cleansing:
-    """How to cleanse.
-
-    ``load_time`` stamps the rows and tells which birth dates lie in the future. It is the present
-    time in UTC if not given. When ``strict``, an unreadable value fails the job and isn't
-    quarantined. ``loose_dates`` accepts spellings beyond ``yyyy-MM-dd``.
-    """
-
-    load_time: dt.datetime | None = None
-    strict: bool = False
-    loose_dates: bool = False
-
-    def timed(self, default: dt.datetime | None = None) -> Cleansing:
-        """These settings with the load time decided."""
-        return replace(self, load_time=self.load_time or default or dt.datetime.now(dt.UTC).replace(tzinfo=None))
-
-    @property
-    def dates(self) -> DateReader:
-        return loose_dates(self.load_time.date()) if self.loose_dates else iso_dates
-
-
 def create_silver_tables(warehouse: Warehouse) -> None:
     """Drop and recreate the six silver tables, empty. Views that depend on them are dropped too."""
     with warehouse.release() as release:
@@ -72,6 +53,7 @@ def load_silver(
 ) -> None:
     """Replace the silver tables by cleansing bronze. Readers see the old tables until all new ones are complete.
 
+    Captured changes that bronze holds are applied again, so a refresh neither loses one nor revives a deleted row.
     ``workers`` tables are written at a time, and ``on_table`` hears of each that is finished. If a
     run stops, the next one with the same bronze and settings takes over its finished tables and
     its load time.
@@ -85,13 +67,12 @@ def load_silver(
             if progress.restore(feed):
                 log.info("%s: taken over from a run that stopped", silver_table(feed))
             else:
-                _fill_table(release, feed, cleansing)
+                rebuild_table(release, feed, cleansing)
                 progress.record(feed)
             on_table(silver_table(feed))
 
         in_parallel(release.spark, refresh, feeds, workers)
-        if set(feeds) == set(FEEDS):
-            mark_fresh(release, "silver")
+        mark_fresh(release, "silver", feeds)
     log.info("silver: published %d tables with load time %s", len(feeds), cleansing.load_time)
 
 
@@ -125,14 +106,25 @@ def quarantine_rejects(release: Release, feed: Feed, raw: DataFrame, cleansing:
         raise UnreadableValueError(feed.name, *row[PROBLEMS][0])
 
 
+def _companions(feed: Feed) -> list[str]:
+    """The tables that are built together with a feed's silver table."""
+    table = silver_table(feed)
+    return [silver_quarantine_table(feed), applied_changes_table(table), ignored_changes_table(table)]
+
+
 def _start_table(release: Release, feed: Feed) -> None:
     release.create(silver_table(feed), SILVER_SCHEMAS[feed])
-    release.drop(silver_quarantine_table(feed), applied_changes_table(silver_table(feed)))
+    release.drop(*_companions(feed))
+    release.last_steps.add(keep_views_current)
 
 
-def _fill_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
+def rebuild_table(release: Release, feed: Feed, cleansing: Cleansing) -> None:
+    """Replace one silver table by what its raw rows and its change log in bronze give."""
     log.info("%s: cleansing %s", silver_table(feed), bronze_table(feed))
+    _start_table(release, feed)
     append_cleansed(release, feed, release.read(bronze_table(feed)), cleansing)
+    if feed in CHANGE_LOGS and (changes := bronze_table(CHANGE_LOGS[feed])) in release.tables:
+        merge_changes(release, feed, release.read(changes), cleansing)
     if log.isEnabledFor(logging.INFO):
         tables = silver_table(feed), silver_quarantine_table(feed)
         written, rejected = (release.read(name).count() if name in release.tables else 0 for name in tables)
@@ -144,7 +136,8 @@ class _Progress:
 
     def __init__(self, release: Release, cleansing: Cleansing):
         self._release, self._root = release, release.warehouse.root
-        task = repr((contents(release, "bronze"), contents(release, "silver"), cleansing.strict, cleansing.loose_dates))
+        layers = sorted(one.digest() for name, one in release.tables.items() if name.startswith(("bronze.", "silver.")))
+        task = repr((layers, cleansing.strict, cleansing.loose_dates))
         self._folder = f"_progress/{hashlib.sha256(task.encode()).hexdigest()[:32]}"
         receipts = [self._root.read_json(f"{self._folder}/{name}") for name in self._root.children(self._folder)]
         times = [dt.datetime.fromisoformat(receipt["load_time"]) for receipt in receipts]
@@ -153,7 +146,7 @@ class _Progress:
         self._finished = {receipt["feed"]: receipt["tables"] for receipt in usable}
 
     def record(self, feed: Feed) -> None:
-        names = {silver_table(feed), silver_quarantine_table(feed)}
+        names = {silver_table(feed), *_companions(feed)}
         tables = {name: asdict(self._release.tables[name]) for name in names if name in self._release.tables}
         receipt = {"feed": feed.name, "load_time": self.cleansing.load_time.isoformat(), "tables": tables}
         self._root.create_json(f"{self._folder}/{uuid.uuid4().hex}.json", receipt)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from smeltery.plans.bronze import adopt_bronze
-from smeltery.plans.silver import Cleansing, load_silver
+from smeltery.plans.silver import load_silver
 from smeltery.silver.rules import REPORTING_TIME
+from smeltery.silver.settings import Cleansing
 from smeltery.sources.feeds import Feed
 from smeltery.sources.warehouse import Warehouse
 

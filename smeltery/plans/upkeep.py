@@ -7,7 +7,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from smeltery.plans.freshness import SOURCE_LAYER, is_fresh, mark_fresh
+from smeltery.plans.freshness import SOURCE_LAYER, backlog, mark_fresh
+from smeltery.sources.feeds import FEEDS
 from smeltery.sources.warehouse import FILE, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,13 +24,13 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int = FILE_BYTES) -> No
         if len(sizes) < 2:
             return
         log.info("%s: combining %d small files", name, len(sizes))
-        fresh = [layer for layer in SOURCE_LAYER if is_fresh(release, layer)]
-        rows = release.read(name, sizes)
+        fresh = {layer: [feed for feed in FEEDS if backlog(release, layer, feed) == []] for layer in SOURCE_LAYER}
+        rows = release.read(name, sizes, hidden=True)
         if not release.tables[name].partition_by:
             rows = rows.coalesce(math.ceil(sum(sizes.values()) / file_bytes))
         release.append(name, rows, superseding=sizes)
-        for layer in fresh:
-            mark_fresh(release, layer)
+        for layer, feeds in fresh.items():
+            mark_fresh(release, layer, feeds)
 
 
 def obsolete_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
@@ -52,6 +53,6 @@ def _load_folders(snapshot: Snapshot) -> set[str]:
     return {
         f"{snapshot.folder_of(name)}/{path.split('/')[0]}"
         for name, table in snapshot.tables.items()
-        for path in table.paths
+        for path in [*table.paths, table.recent or ""]
         if path.startswith("load=")
     }

@@ -134,30 +134,29 @@ def join_fanout(silver: Layer) -> DataFrame:
     return with_sales.select(*repeated.columns, "line_count", *extras)
 
 
-def layer_totals(raw_sales: DataFrame, silver: Layer) -> DataFrame:
-    """Sales rows and amounts from bronze to gold, with a stage for every difference, from one pass over the sales."""
-    lines = read_values(SALES, raw_sales).select(
-        *sales_values(), *named(kept=readable(), raw_amount=typed("sls_sales"), copies=F.lit(1))
-    )
-    for repeated in _repeated_dimension_keys(silver):
-        copies = F.col("copies") * F.coalesce("dimension_rows", F.lit(1))
-        lines = lines.join(repeated, repeated.columns[0], "left").withColumn("copies", copies).drop("dimension_rows")
+def layer_totals(raw_sales: DataFrame, sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sales rows and amounts from bronze to gold, with a stage for every difference.
 
+    Each layer is measured on its own table. So if bronze, the rejections and the repairs don't add up to silver,
+    something else has changed it.
+    """
+    lines = read_values(SALES, raw_sales).select(*sales_values(), *named(kept=readable(), raw=typed("sls_sales")))
     kept, rejected = F.col("kept").cast("bigint"), (~F.col("kept")).cast("bigint")
-    raw, cleansed, copies = F.zeroifnull("raw_amount"), F.zeroifnull("sls_sales"), F.col("copies")
-    stages = {
-        "bronze": (F.lit(1), raw),
-        "rejected": (-rejected, -rejected * raw),
-        "repairs": (F.lit(0), kept * (cleansed - raw)),
-        "silver": (kept, kept * cleansed),
-        "fanout": (kept * (copies - 1), kept * (copies - 1) * cleansed),
-        "gold": (kept * copies, kept * copies * cleansed),
-    }
-    totals = (
-        F.struct(*named(stage=F.lit(stage), line_count=total(rows), sales_amount=total(amount)))
-        for stage, (rows, amount) in stages.items()
-    )
-    return lines.agg(F.array(*totals).alias("stages")).select(F.inline("stages"))
+    raw, cleansed = F.zeroifnull("raw"), F.zeroifnull("sls_sales")
+
+    def measured(rows: DataFrame, **stages: tuple[Column | int, Column]) -> DataFrame:
+        totals = (
+            F.struct(*named(stage=F.lit(stage), line_count=total(F.lit(count)), sales_amount=total(amount)))
+            for stage, (count, amount) in stages.items()
+        )
+        return rows.agg(F.array(*totals).alias("stages")).select(F.inline("stages"))
+
+    layers = [
+        measured(lines, bronze=(1, raw), rejected=(-rejected, -rejected * raw), repairs=(0, kept * (cleansed - raw))),
+        measured(sales, silver=(1, cleansed), fanout=(-1, -cleansed)),
+        measured(facts, fanout=(1, F.col("sales_amount")), gold=(1, F.col("sales_amount"))),
+    ]
+    return union_all(layers).groupBy("stage").agg(*(total(name).alias(name) for name in ("line_count", "sales_amount")))
 
 
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:

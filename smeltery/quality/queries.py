@@ -52,7 +52,8 @@ def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows and amounts reconciled from bronze through silver to gold."""
-    return cleansed.layer_totals(read_feed(spark, data_dir, SALES), cleansed_layer(spark, data_dir))
+    silver = cleansed_layer(spark, data_dir)
+    return cleansed.layer_totals(read_feed(spark, data_dir, SALES), silver(SALES), build_star(silver).fact_sales)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

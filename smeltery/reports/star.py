@@ -18,16 +18,29 @@ def _totals() -> list[Column]:
     return named(quantity=total("quantity"), sales_amount=total("sales_amount"))
 
 
+def _per_order(lines: DataFrame, *group: str | Column) -> DataFrame:
+    """One row per order in each group, with its ``lines`` and totals, for aggregations that copy their input."""
+    return lines.groupBy(*group, "order_number").agg(*_totals(), F.count("*").alias("lines"))
+
+
+def _distinct_per(lines: DataFrame, key: str, counted: str, name: str) -> DataFrame:
+    """A second distinct count in the same aggregation would make Spark triple its input."""
+    return lines.groupBy(key).agg(F.count_distinct(counted).alias(name))
+
+
 def customer_report(star: Star, today: dt.date) -> DataFrame:
     """Orders, spend and recency for every row of the customer dimension, buyer or not."""
-    counts = named(order_count=F.count_distinct("order_number"), product_count=F.count_distinct("product_key"))
+    counts = named(order_count=F.count_distinct("order_number"))
     dates = named(first_order_date=F.min("order_date"), last_order_date=F.max("order_date"))
     buying = star.fact_sales.groupBy("customer_key").agg(*counts, *_totals(), *dates)
     age = age_on(F.col("birth_date"), today).alias("age")
+    figures = ["order_count", "product_count", "quantity", "sales_amount"]
     return (
         star.dim_customers.select("customer_key", "customer_id", "country", age)
         .join(buying, "customer_key", "left")
-        .fillna(0, ["order_count", "product_count", "quantity", "sales_amount"])
+        .join(_distinct_per(star.fact_sales, "customer_key", "product_key", "product_count"), "customer_key", "left")
+        .select("customer_key", "customer_id", "country", "age", *figures, "first_order_date", "last_order_date")
+        .fillna(0, figures)
         .withColumn("recency_days", F.datediff(day_literal(today), "last_order_date"))
         .withColumn("avg_order_value", F.try_divide("sales_amount", "order_count"))
     )
@@ -35,7 +48,7 @@ def customer_report(star: Star, today: dt.date) -> DataFrame:
 
 def product_report(star: Star) -> DataFrame:
     """Reach, sales and margin at current cost for every row of the product dimension, sold or not."""
-    counts = named(order_count=F.count_distinct("order_number"), customer_count=F.count_distinct("customer_key"))
+    counts = named(order_count=F.count_distinct("order_number"))
     # The cost is the same for all lines of a product, so it is applied to their sums.
     complete = F.isnotnull("sales_amount") & F.isnotnull("quantity")
     for_margin = named(
@@ -47,6 +60,7 @@ def product_report(star: Star) -> DataFrame:
     figures = ["order_count", "customer_count", "quantity", "sales_amount", "margin"]
     return (
         star.dim_products.join(selling, "product_key", "left")
+        .join(_distinct_per(star.fact_sales, "product_key", "customer_key", "customer_count"), "product_key", "left")
         .withColumn("margin", F.col("costed_amount") - F.col("costed_units") * F.col("cost"))
         .withColumn("avg_price", F.try_divide("sales_amount", "quantity"))
         .select("product_key", "product_number", "category", "cost", *figures, "avg_price", "last_order_date")
@@ -57,14 +71,15 @@ def product_report(star: Star) -> DataFrame:
 def monthly_sales_report(star: Star) -> DataFrame:
     """Sales per month with a running total and growth over the year before. The windows see one row per month."""
     counts = named(
-        line_count=F.count("*"),
+        line_count=F.sum("lines"),
         order_count=F.count_distinct("order_number"),
         customer_count=F.count_distinct("customer_key"),
     )
+    month = month_of("order_date").alias("order_month")
     by_month = Window.orderBy(F.year("order_month") * 12 + F.month("order_month"))
     return (
-        star.fact_sales.dropna(subset="order_date")
-        .groupBy(month_of("order_date").alias("order_month"))
+        _per_order(star.fact_sales.dropna(subset="order_date"), month, "customer_key")
+        .groupBy("order_month")
         .agg(*counts, *_totals())
         .withColumn("running_sales", F.sum("sales_amount").over(by_month))
         .withColumn("prior_year_sales", F.sum("sales_amount").over(by_month.rangeBetween(-12, -12)))
@@ -75,10 +90,10 @@ def monthly_sales_report(star: Star) -> DataFrame:
 def category_rollup(wide: DataFrame) -> DataFrame:
     """Sales by year, category and subcategory (``depth`` 3) and each subtotal up to the grand total (0)."""
     levels = ["order_year", "category", "sub_category"]
-    counts = named(line_count=F.count("*"), order_count=F.count_distinct("order_number"))
+    counts = named(line_count=F.sum("lines"), order_count=F.count_distinct("order_number"))
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     return (
-        wide.withColumn("order_year", F.year("order_date"))
+        _per_order(wide.withColumn("order_year", F.year("order_date")), *levels)
         .rollup(*levels)
         .agg(depth, *counts, *_totals())
         .select("depth", *levels, "line_count", "order_count", "quantity", "sales_amount")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import iso_date
 from smeltery.operators.frames import named, union_all
+from smeltery.operators.joins import lookup_join
 from smeltery.plans.trial import trial_warehouse
 from smeltery.session import in_parallel
 from smeltery.silver.reading import CONVERTED, DATE_COLUMNS, PROBLEMS, loose_dates, rejected_rows, typed
@@ -54,15 +55,29 @@ def cleansed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows that would fail a strict refresh, and list each bad value for its source to fix."""
+    """Quarantine the rows that would fail a strict refresh, and list each bad value for its source to fix.
+
+    ``unused_record`` marks the less urgent ones: customer records without an id, or with a rival that looks later.
+    """
     with Warehouse.scratch(spark).release() as release:
 
         def listed(feed: Feed) -> DataFrame:
-            rows = release.replace(silver_quarantine_table(feed), rejected_rows(feed, read_feed(spark, data_dir, feed)))
-            return rows.select(*named(table_name=F.lit(feed.name), row_key=_ROW_KEYS[feed]), F.inline(PROBLEMS))
+            raw = read_feed(spark, data_dir, feed)
+            rows = release.replace(silver_quarantine_table(feed), rejected_rows(feed, raw))
+            rows = _mark_unused(rows, raw) if feed is CUSTOMERS else rows.withColumn("unused_record", F.lit(False))
+            labels = named(table_name=F.lit(feed.name), row_key=_ROW_KEYS[feed])
+            return rows.select(*labels, F.inline(PROBLEMS), "unused_record")
 
         values = union_all(in_parallel(spark, listed, CONVERTED))
-    return values.select("table_name", "column_name", "row_key", "raw_value", "reason")
+    return values.select("table_name", "column_name", "row_key", "raw_value", "reason", "unused_record")
+
+
+def _mark_unused(rejected: DataFrame, customers: DataFrame) -> DataFrame:
+    """An unreadable date can only be compared as text. An undated record beats all others."""
+    date = F.col("cst_create_date")
+    rivals = customers.groupBy("cst_id").agg(*named(latest=F.max(date), undated=F.bool_or(date.isNull())))
+    unused = F.isnull("cst_id") | F.col("undated") | (F.col("latest") > date)
+    return lookup_join(rejected, rivals, ["cst_id"], "inner").withColumn("unused_record", unused)
 
 
 def loosely_read_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,37 @@
 """Show a warehouse in Spark's catalog, so that SQL can say ``silver.crm_cust_info`` or ``gold.fact_sales``.
 
-A catalog can only change one object at a time. So the tables of a layer are views on one switch
-view, which is the union of the layer's current files, and a release replaces only that. SQL readers
-thus move from one refresh to the next in a single step. The optimizer removes the other tables'
-branches, and filters and column pruning reach the scan as usual.
+A catalog can only change one object at a time. So a release first *stages* the tables and views of a layer under
+private names, which also proves that the views are valid. The public names are views on one switch view, the union of
+what was staged, and only that is replaced once the release is published. SQL readers thus move from one refresh to the
+next in a single step. The optimizer removes the other branches, and filters and column pruning reach the scan as usual.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 if TYPE_CHECKING:
     from smeltery.sources.warehouse import Snapshot, StoredTable
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Marks those of a table's recent rows that only say that their key's stored rows are gone.
+REMOVED = "_removed"
+
+
+class StagedLayer(NamedTuple):
+    """A layer that is ready under private names: the SQL of its switch view, and that of each public name."""
+
+    layer: str
+    version: int
+    members: dict[str, StoredTable | str]
+    switch: str
+    public: dict[str, str]
+
 
 class Catalog:
     """The catalog entries of one warehouse. Those that readers needn't know lie in ``<prefix>dwh``."""
@@ -26,8 +39,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str, prefix: str):
         self.spark, self.prefix = spark, prefix
         self._internal = f"{prefix}dwh"
-        self._shown_layers: dict[str, dict[str, StoredTable]] = {}
-        self._shown_views: dict[str, str] = {}
+        self._shown: dict[str, StagedLayer] = {}
         for schema in (*LAYERS, "dwh"):
             # Dropping a schema deletes its folder, so that must not be the one with the data.
             location = {"folder": f"{root}/_schemas/{schema}"}
@@ -38,60 +50,95 @@ class Catalog:
         return f"{self.prefix}{name}"
 
     def show(self, snapshot: Snapshot) -> None:
-        """Bring the catalog in line with a snapshot. Only catalog entries change, never files."""
-        views = {}
+        """Bring the catalog in line with a published snapshot. This also completes a switch that was cut short."""
         for layer in LAYERS:
-            tables = {name: table for name, table in snapshot.tables.items() if name.startswith(f"{layer}.")}
-            if tables and tables != self._shown_layers.get(layer):
-                self._switch(snapshot, layer, list(tables))
-                self._shown_layers[layer] = tables
-            for name, table in tables.items():
-                columns = ", ".join(f"{_slot(name)}.{column['name']}" for column in table.schema["fields"])
-                views[name] = f"SELECT {columns} FROM {self._internal}.{layer} WHERE dwh_table = '{name}'"
-        schemas = {layer: self.name_of(layer) for layer in LAYERS}
-        views |= {name: query.format(**schemas) for name, query in snapshot.views.items()}
-
-        for name in self._shown_views.keys() - views.keys():
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(name)}")
-            del self._shown_views[name]
-        for name, query in views.items():
-            if query != self._shown_views.get(name):
-                self._define_view(self.name_of(name), query)
-                self._shown_views[name] = query
+            if staged := self.stage(snapshot, layer):
+                self.switch(staged)
+
+    def stage(self, snapshot: Snapshot, layer: str) -> StagedLayer | None:
+        """Declare a layer under private names, unless it is shown already. Readers notice nothing."""
+        everything = snapshot.tables | snapshot.views
+        members = {name: member for name, member in everything.items() if name.startswith(f"{layer}.")}
+        if layer in self._shown and members == self._shown[layer].members:
+            return None
+        schemas, sources = {}, {}
+        for name, member in members.items():
+            private = f"{self._internal}.{layer}_{snapshot.version}_{uuid.uuid4().hex[:12]}"
+            if isinstance(member, str):
+                self.spark.sql(f"CREATE VIEW {private}_view AS {self._resolved(member, sources)}")
+                schemas[name], sources[name] = self.spark.table(f"{private}_view").schema, f"{private}_view"
+            else:
+                schemas[name], sources[name] = member.columns(), f"({self._declare(snapshot, name, private)})"
 
-    def _switch(self, snapshot: Snapshot, layer: str, names: list[str]) -> None:
-        """Point a layer's switch view at the snapshot's files. Each table is one struct column of it."""
-        retired = self.spark.sql(f"SHOW TABLES IN {self._internal} LIKE '{layer}_*'").collect()
-        schemas = {name: StructType.fromJson(snapshot.tables[name].schema) for name in names}
         nulls = {name: f"CAST(NULL AS {schema.simpleString()})" for name, schema in schemas.items()}
+        branches, public = [], {}
+        for name, schema in schemas.items():
+            slots = nulls | {name: f"struct({', '.join(schema.fieldNames())})"}
+            listed = ", ".join(f"{value} AS {_slot(table)}" for table, value in slots.items())
+            branches.append(f"SELECT '{name}' AS dwh_table, {listed} FROM {sources[name]}")
+            columns = ", ".join(f"{_slot(name)}.{column}" for column in schema.fieldNames())
+            public[name] = f"SELECT {columns} FROM {self._internal}.{layer} WHERE dwh_table = '{name}'"
+        return StagedLayer(layer, snapshot.version, members, " UNION ALL ".join(branches), public)
+
+    def switch(self, staged: StagedLayer) -> None:
+        """Let the public names show a staged layer. Only catalog entries change, never files."""
+        switch = f"{self._internal}.{staged.layer}"
+        if self.spark.catalog.tableExists(switch):
+            for (slot,) in self.spark.sql(f"SHOW COLUMNS IN {switch}").collect()[1:]:
+                if (name := slot.replace("_", ".", 1)) not in staged.public:
+                    self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(name)}")
+        if staged.members:
+            self._define_view(switch, staged.switch)
+        else:
+            self.spark.sql(f"DROP VIEW IF EXISTS {switch}")
+        earlier = self._shown.pop(staged.layer, None)
+        for name, query in staged.public.items():
+            if earlier is None or query != earlier.public.get(name):
+                self._define_view(self.name_of(name), query)
+        self._shown[staged.layer] = staged
+        self._retire(staged)
 
-        def branch(name: str, slots: dict[str, str], rest: str) -> str:
-            columns = ", ".join(f"{value} AS {_slot(table)}" for table, value in slots.items())
-            return f"SELECT '{name}' AS dwh_table, {columns} {rest}"
+    def _resolved(self, query: str, staged: dict[str, str]) -> str:
+        """A view's query on what was staged with it, and otherwise on the public names."""
 
-        branches = [branch("", nulls, "WHERE false")]
-        for name, schema in schemas.items():
-            row = f"struct({', '.join(schema.fieldNames())})"
-            for files in self._register_files(snapshot, name, schema):
-                branches.append(branch(name, nulls | {name: row}, f"FROM {files}"))
-        self._define_view(f"{self._internal}.{layer}", " UNION ALL ".join(branches))
-        for table in retired:
-            if not table.isTemporary:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._internal}.{table.tableName}")
-
-    def _register_files(self, snapshot: Snapshot, name: str, schema: StructType) -> list[str]:
-        """Declare external tables over a table's files: one for its own folder, and one per adopted place."""
-        folder = snapshot.folder_of(name)
-        patterns = snapshot.locations(name)
+        def source(mention: re.Match) -> str:
+            name = f"{mention[1]}.{mention[2]}"
+            return staged.get(name, self.name_of(name))
+
+        return re.sub(r"\{(\w+)\}\.(\w+)", source, query)
+
+    def _declare(self, snapshot: Snapshot, name: str, private: str) -> str:
+        """Declare external tables over a table's files, and give the query for its rows."""
+        table, folder = snapshot.tables[name], snapshot.folder_of(name)
+        schema, patterns = table.columns(), snapshot.locations(name)
         own = [location.removeprefix(f"{folder}/") for location in patterns if location.startswith(f"{folder}/")]
         if len(own) > 1:
             adopted = [location for location in patterns if not location.startswith(f"{folder}/")]
             patterns = [*adopted, f"{folder}/{{{','.join(own)}}}"]
-        options = {"basePath": folder} if snapshot.tables[name].partition_by else {}
-        tables = [f"{self._internal}.{_slot(name)}_{uuid.uuid4().hex[:8]}" for _ in patterns]
-        for table, pattern in zip(tables, patterns):
-            self.spark.catalog.createTable(table, pattern, "parquet", schema, **options)
-        return tables
+
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        columns, queries, overruled = ", ".join(schema.fieldNames()), [f"SELECT {nulls} WHERE false"], ""
+        if table.recent:
+            with_marker = table.columns().add(REMOVED, "boolean")
+            self.spark.catalog.createTable(f"{private}_recent", f"{folder}/{table.recent}", "parquet", with_marker)
+            queries.append(f"SELECT {columns} FROM {private}_recent WHERE NOT {REMOVED}")
+            overruled = f"LEFT ANTI JOIN {private}_recent USING ({table.recent_key})"
+        options = {"basePath": folder} if table.partition_by else {}
+        for index, pattern in enumerate(patterns):
+            self.spark.catalog.createTable(f"{private}_{index}", pattern, "parquet", schema, **options)
+            queries.append(f"SELECT {columns} FROM {private}_{index} {overruled}")
+        return " UNION ALL ".join(queries)
+
+    def _retire(self, staged: StagedLayer) -> None:
+        """Drop what was staged before the previous release. Queries that began under that one can still finish."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self._internal} LIKE '{staged.layer}_*'").collect()
+        names = (re.fullmatch(rf"{staged.layer}_(\d+)_\w+", row.tableName) for row in listed if not row.isTemporary)
+        versions = {name[0]: int(name[1]) for name in names if name}
+        previous = max((version for version in versions.values() if version < staged.version), default=0)
+        for name, version in versions.items():
+            if version < previous:
+                kind = "VIEW" if name.endswith("_view") else "TABLE"
+                self.spark.sql(f"DROP {kind} IF EXISTS {self._internal}.{name}")
 
     def _define_view(self, name: str, query: str) -> None:
         # Unlike CREATE OR REPLACE, altering leaves no moment at which the view is missing.

@@ -1,37 +1,58 @@
-"""Read and write CSV files without losing a character, and without reading any file in a single task.
+"""Read and write CSV files without losing a character, and without reading any file twice or in a single task.
 
-Spark's reader either splits a file or allows quoted line breaks, never both, and it skips blank
-lines. So files are sorted into two kinds. In a *plain* file every line is a valid row, and
-Spark's reader loads it. Any other file is read line by line, and the few lines that belong
-together are joined into records, which can then be checked one by one.
+Spark's reader either splits a file or allows quoted line breaks, never both, and it skips blank lines. So files are
+read as lines. One pass, ``sift_lines``, turns every line that is plainly a valid row into that row, and sets the few
+*doubtful* ones aside. ``settle_lines`` then works on those alone: it drops the headers and joins the lines that belong
+together. Only where a quoted value runs across lines that looked like rows are the rows of its splits read back.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.functions.csv import is_record, may_close_record, may_open_record, without_return
-from smeltery.operators.frames import named, pin
+from smeltery.functions.csv import may_close_record, may_continue_record, may_open_record, without_return
+from smeltery.operators.frames import named, pin, rows_of
 from smeltery.operators.ordering import PLACE, RANGE, scan_groups
-from smeltery.sources.feeds import BIGINT, INT, TEXT, TEXT_LIMIT
+from smeltery.sources.feeds import BIGINT, INT, TEXT, TEXT_LIMIT, schema_of
 
-# A quote that is still open after this many lines is a stray one. Each of those lines is then judged alone.
-LONGEST_RECORD_LINES = 10_000
+DOUBTFUL = "doubtful"
 
-# Spark's reader takes a carriage return for a line end, and a leading NUL for a comment.
+# Where a row's line lay. ``RANGE`` is the split of the file. With its ending, a line without quotes can be written out
+# again from the row. A line with quotes has none, and can't be the inside of a longer record.
+LINE_ORIGIN = schema_of(_source_file=TEXT, **{RANGE: BIGINT, PLACE: BIGINT}, _line_ending=TEXT)
+
+# Spark's parser takes a carriage return for a line end, and a leading NUL for a comment.
 _SPECIAL = r"\r\x00"
 _PLAIN_FIELD = {
     TEXT: rf'(?:"(?:[^"{_SPECIAL}]|""){{0,{TEXT_LIMIT}}}+"|[^,"{_SPECIAL}]{{0,{TEXT_LIMIT}}}+)',
-    INT: r'(?:-?\d{1,9}|"-?\d{1,9}")?',
-    BIGINT: r'(?:-?\d{1,18}|"-?\d{1,18}")?',
+    INT: r'(?:0|-?[1-9]\d{0,8}|"-?\d{1,9}")?',
+    BIGINT: r'(?:0|-?[1-9]\d{0,17}|"-?\d{1,18}")?',
 }
 
+# A record with more than this besides white space and zeros can't fit any table, so it is rejected without being put
+# together in one task. Its first line stands for it.
+_HOPELESS_BYTES = 16 << 20
+
+_SPLIT = ["source_file", RANGE]
+_SPAN = ["source_file", "first_line"]
+
+
+class Settled(NamedTuple):
+    """What became of the doubtful lines. Each part is None if there is nothing of its kind.
+
+    ``records`` and the ``oversized`` ones have ``source_file``, the ``line_no`` at which they start, and
+    ``record_text``. ``false_rows`` has the ``PLACE`` of rows that turned out to be a header or part of a record.
+    """
+
+    records: DataFrame | None = None
+    oversized: DataFrame | None = None
+    false_rows: DataFrame | None = None
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with headers into a new folder. Null is a bare empty field, empty text a quoted one."""
@@ -47,67 +68,85 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Physical lines. ``RANGE`` is the split of the file that a line lies in."""
-    return spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias(RANGE),
-        F.monotonically_increasing_id().alias(PLACE),
-        F.col("value").alias("line"),
-    )
-
-
-def sort_files(spark: SparkSession, path: str, schema: StructType) -> tuple[list[str], list[str]]:
-    """The plain files under ``path`` and the others, from one scan. One row per file is collected."""
-    line = without_return(F.col("line"))
-    plain_row = rf"\A{','.join(_PLAIN_FIELD[field.dataType] for field in schema)}\r?\z"
-    plain_header = is_record(line) & line.rlike(r"\w") & ~line.rlike(f"[{_SPECIAL}]")
-    lines = _read_lines(spark, [path]).withColumn("odd", ~F.col("line").rlike(plain_row))
-    only_header_is_odd = (F.col(RANGE) == 0) & (F.max(F.when(F.col("odd"), F.col(PLACE))) == F.min(PLACE))
-    plain_split = ~F.bool_or("odd") | (only_header_is_odd & F.bool_and(~F.col("odd") | plain_header))
-    splits = lines.groupBy("source_file", RANGE).agg(plain_split.alias("plain"))
-    files: dict[bool, list[str]] = {True: [], False: []}
-    for uri, plain in splits.groupBy("source_file").agg(F.bool_and("plain")).collect():
-        files[plain].append(re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)))
-    return files[True], files[False]
+def sift_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every line under ``path``: as a row with its ``LINE_ORIGIN``, or else in the struct ``DOUBTFUL``.
 
+    Columns bind by position. A line that has no digit, or starts with the first column's name, may be a header.
+    """
+    place = {RANGE: F.col("_metadata.file_block_start"), PLACE: F.monotonically_increasing_id()}
+    lines = spark.read.text(path, lineSep="\n").select(*named(source_file="_metadata.file_path", **place, line="value"))
+    line, quoted = F.col("line"), F.col("line").contains('"')
+    fields = ",".join(_PLAIN_FIELD[field.dataType] for field in schema)
+    is_row = line.rlike(rf'\A(?=\D*+\d)(?!"?(?i:{schema[0].name})\b){fields}\r?\z')
+    judged = lines.withColumn("plain", is_row & ~(quoted & may_continue_record(line)))
 
-def read_plain(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
-    """Rows of plain files. Columns bind by position, whatever the header says."""
     # No value within one line is a line feed, so with that as the null marker "" stays empty text.
-    return spark.read.csv(list(files), schema, header=True, escape='"', nullValue="\n", mode="FAILFAST")
-
-
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Every record after the header: ``source_file``, the ``line_no`` at which it starts, and ``record_text``."""
-    lines = _with_line_numbers(pin(_read_lines(spark, files)))
-    spans = _quoted_spans(lines).withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    long_records = pin(
-        lines.join(pin(spans), ["source_file", "line_no"])
-        .groupBy("source_file", "first_line", "last_line")
-        .agg(without_return(F.array_join(in_order, "\n")).alias("record_text"))
-        .where(is_record(F.col("record_text")))
-    )
-    joined_lines = long_records.select("source_file", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-    return (
-        lines.join(joined_lines, ["source_file", "line_no"], "left_anti")
-        .select("source_file", "line_no", without_return(F.col("line")).alias("record_text"))
-        .union(long_records.select("source_file", "first_line", "record_text"))
-        .where(F.col("line_no") > 1)
+    options = {"escape": '"', "nullValue": "\n", "mode": "FAILFAST"}
+    parsed = judged.withColumn("row", F.from_csv(F.when(F.col("plain"), without_return(line)), schema.toDDL(), options))
+    ending = F.when(~quoted, F.when(line.endswith("\r"), "\r").otherwise(""))
+    doubtful = F.when(~F.col("plain"), F.struct(*lines.columns)).alias(DOUBTFUL)
+    return parsed.select("row.*", *named(_source_file="source_file", _line_ending=ending), RANGE, PLACE, doubtful)
+
+
+def settle_lines(rows: DataFrame, doubtful: DataFrame, columns: Sequence[str]) -> Settled:
+    """Make records of the ``doubtful`` lines, given the stored ``rows`` that ``sift_lines`` made of the others."""
+    text = F.concat_ws(",", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns))
+    taken = rows.select(*named(source_file="_source_file", line=F.concat(text, "_line_ending")), RANGE, PLACE)
+    taken, doubtful = taken.withColumn("taken", F.lit(True)), doubtful.withColumn("taken", F.lit(False))
+    splits = pin(_survey(doubtful.unionByName(taken)))
+    found = splits.agg(*(F.sum(name).alias(name) for name in ("doubts", "odd_lines", "taken_headers"))).first()
+    if not found.doubts and not found.taken_headers:
+        return Settled()
+
+    lines, in_records, oversized, false_rows = _numbered(doubtful, splits), None, None, None
+    if found.taken_headers:
+        false_rows = splits.where("taken_headers > 0").select((1 - F.col("shift")).alias(PLACE))
+    if found.odd_lines > 1:
+        pairs = pin(_quote_pairs(lines))
+        placed, spans = _spans(lines, pairs)
+        if not (with_gaps := spans.where("lines <= last_line - first_line").alias("span")).isEmpty():
+            overlap = F.expr("split.source_file = span.source_file AND first_line < to_line AND last_line > from_line")
+            reread = _numbered(taken, pin(splits.alias("split").join(with_gaps, overlap, "left_semi")))
+            placed, spans = _spans(lines.unionByName(reread), pairs)
+            inside = placed.where("taken").join(spans, _SPAN, "left_semi").select(PLACE)
+            false_rows = inside if false_rows is None else false_rows.union(inside)
+        lines, in_records = placed.join(spans, _SPAN, "left_anti"), placed.join(spans.where("first_line > 1"), _SPAN)
+
+    as_records = ["source_file", "line_no", without_return(F.col("line")).alias("record_text")]
+    records = lines.where("line_no > 1 AND NOT taken").select(*as_records)
+    if in_records is not None:
+        hopeless = F.col("solid_bytes") > _HOPELESS_BYTES
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+        joined = in_records.where(~hopeless).groupBy(*_SPAN).agg(without_return(F.array_join(in_order, "\n")))
+        records = records.union(joined)
+        oversized = in_records.where(hopeless).where("line_no = first_line").select(*as_records)
+    return Settled(records, oversized, false_rows)
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """Per split: what is left to settle, its line numbers, and the ``shift`` from places to those."""
+    line, taken, starts_file = F.col("line"), F.col("taken"), F.col(RANGE) == 0
+    odd = F.when(~taken, F.regexp_count(line, F.lit('"')) % 2)
+    first_is_taken = F.min_by(taken, PLACE)
+    figures = named(
+        lines=F.count("*"),
+        last_place=F.max(PLACE),
+        doubts=F.count_if(~taken) - (starts_file & ~first_is_taken).cast("int"),
+        odd_lines=F.count_if(F.col("odd") == 1),
+        taken_headers=(starts_file & first_is_taken).cast("int"),
     )
+    so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy(RANGE))
+    numbers = {"shift": so_far - F.col("last_place"), "from_line": so_far - F.col("lines") + 1, "to_line": so_far}
+    return lines.withColumn("odd", odd).drop("line").groupBy(*_SPLIT).agg(*figures).withColumns(numbers)
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1. Only one row per split is shuffled."""
-    so_far = Window.partitionBy("source_file").orderBy(RANGE)
-    splits = lines.groupBy("source_file", RANGE).agg(*named(lines=F.count("*"), last_place=F.max(PLACE)))
-    shift = (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift")
-    shifted = lines.join(pin(splits.select("source_file", RANGE, shift)), ["source_file", RANGE])
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of the given splits, numbered from 1 in each file."""
+    shifted = lines.join(splits.select(*_SPLIT, "shift"), _SPLIT)
     return shifted.withColumn("line_no", F.col(PLACE) + F.col("shift")).drop("shift")
 
 
-def _quoted_spans(lines: DataFrame) -> DataFrame:
+def _quote_pairs(lines: DataFrame) -> DataFrame:
     """Pair up the lines that have an odd number of quotes: one opens a quoted line break, the next closes it.
 
     Most of them can only do one or the other, and the pairing starts afresh at each such line. So a
@@ -123,5 +162,24 @@ def _quoted_spans(lines: DataFrame) -> DataFrame:
         following={"last_line": F.when(closes, F.col("line_no"))},
     )
     counted = scan_groups(runs, ["source_file", "run"], running={"nth": opens.cast("int")})
-    paired = (F.col("nth") % 2 == 1) & (F.col("last_line") - F.col("line_no") < LONGEST_RECORD_LINES)
-    return counted.where(paired).select("source_file", F.col("line_no").alias("first_line"), "last_line")
+    paired = counted.where("nth % 2 = 1 AND last_line IS NOT NULL")
+    return paired.select("source_file", F.col("line_no").alias("first_line"), "last_line")
+
+
+def _spans(lines: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with the ``first_line`` of the pair that they lie in, and those spans that no line of theirs breaks.
+
+    That number is added where a pair opens and taken off where it closes, so a running sum carries it any distance.
+    """
+    first, step = F.col("first_line"), F.zeroifnull("step")
+    opening, closing = {"line_no": first, "step": first}, {"line_no": F.col("last_line"), "step": -first}
+    ends = pairs.select("source_file", rows_of(opening, closing))
+    carried = scan_groups(lines.join(ends, ["source_file", "line_no"], "left"), ["source_file"], running={"open": step})
+    placed = pin(carried.withColumn("first_line", F.when(step < 0, -step).when(F.col("open") > 0, F.col("open"))))
+    figures = named(
+        lines=F.count("*"),
+        last_line=F.max("line_no"),
+        unbroken=F.bool_and((step != 0) | F.coalesce(may_continue_record(F.col("line")), F.lit(False))),
+        solid_bytes=F.sum(F.octet_length(F.regexp_replace("line", r"[\s0]+", ""))),
+    )
+    return placed, pin(placed.where(first.isNotNull()).groupBy(*_SPAN).agg(*figures).where("unbroken"))

@@ -87,6 +87,16 @@ CATEGORIES = Feed("erp_px_cat_g1v2", schema_of(id=TEXT, cat=TEXT, subcat=TEXT, m
 
 FEEDS = (CUSTOMERS, PRODUCTS, SALES, DEMOGRAPHICS, LOCATIONS, CATEGORIES)
 
+# The folders and file names under which the two systems export their tables.
+SOURCE_PATHS = {
+    CUSTOMERS: "source_crm/cust_info.csv",
+    PRODUCTS: "source_crm/prd_info.csv",
+    SALES: "source_crm/sales_details.csv",
+    DEMOGRAPHICS: "source_erp/CUST_AZ12.csv",
+    LOCATIONS: "source_erp/LOC_A101.csv",
+    CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
+}
+
 
 def _change_log(name: str, feed: Feed) -> Feed:
     """A log of inserts, updates and deletes, delivered at least once and in any order."""
@@ -96,6 +106,7 @@ def _change_log(name: str, feed: Feed) -> Feed:
 
 CUSTOMER_CHANGES = _change_log("crm_cust_changes", CUSTOMERS)
 SALES_CHANGES = _change_log("crm_sales_changes", SALES)
+CHANGE_LOGS = {CUSTOMERS: CUSTOMER_CHANGES, SALES: SALES_CHANGES}
 
 LANDING = Feed(
     "landing_records",

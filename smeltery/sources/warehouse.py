@@ -8,11 +8,12 @@ Stored files are never changed or deleted.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
@@ -24,13 +25,13 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.frames import empty
 from smeltery.session import scratch_path, scratch_scope
-from smeltery.sources.catalog import LAYERS, Catalog
+from smeltery.sources.catalog import LAYERS, REMOVED, Catalog
 from smeltery.sources.feeds import Layer
 from smeltery.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# The column in which ``Snapshot.read`` tells a row's file, in the form that ``superseding`` takes.
+# The hidden column that tells a row's file, in the form that ``superseding`` takes.
 FILE = "_file"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,13 +48,26 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's columns and its files or folders: relative to the table's folder, or full URIs."""
+    """A table's columns and its files or folders: relative to the table's folder, or full URIs.
+
+    Columns whose names start with an underscore are hidden: they say where a row came from, and only jobs read them.
+    """
 
     schema: dict[str, Any]
     paths: list[str] = field(default_factory=list)
     partition_by: str | None = None
     # Tells a table from an earlier one of the same name that was dropped.
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # A small folder of newer rows, which overrule all rows in ``paths`` that have their value of ``recent_key``.
+    recent: str | None = None
+    recent_key: str | None = None
+
+    def columns(self, hidden: bool = False) -> StructType:
+        return StructType([one for one in StructType.fromJson(self.schema) if hidden or not one.name.startswith("_")])
+
+    def digest(self, paths: int | None = None) -> str:
+        """Stands for the table's content, or for that of its first so many paths."""
+        return hashlib.sha256(repr((self.identity, self.paths[:paths], self.recent)).encode()).hexdigest()[:32]
 
 
 @dataclass
@@ -76,27 +90,42 @@ class Snapshot:
     def folder_of(self, name: str) -> str:
         return f"{self.warehouse.root.uri}/{name.replace('.', '/')}"
 
-    def locations(self, name: str, paths: Iterable[str] | None = None) -> list[str]:
+    def stored(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise MissingTableError(f"{name} is no stored table of {self.warehouse.root.uri}")
-        paths = self.tables[name].paths if paths is None else paths
+        return self.tables[name]
+
+    def locations(self, name: str, paths: Iterable[str] | None = None) -> list[str]:
+        paths = self.stored(name).paths if paths is None else paths
         return [f"{self.folder_of(name)}/{path}" if path.startswith("load=") else path for path in paths]
 
-    def read(self, name: str, paths: Iterable[str] | None = None, with_file: bool = False) -> DataFrame:
-        """A table's rows, or only those stored in ``paths``."""
-        locations = self.locations(name, paths)
-        schema = StructType.fromJson(self.tables[name].schema)
-        columns = [*schema.fieldNames(), *([FILE] if with_file else [])]
+    def read(self, name: str, paths: Iterable[str] | None = None, hidden: bool = False) -> DataFrame:
+        """A table's rows, or only those stored in ``paths``. If asked, with its ``hidden`` columns and ``FILE``."""
+        table, locations = self.stored(name), self.locations(name, paths)
+        schema = table.columns(hidden)
+        columns = [*schema.fieldNames(), *([FILE] if hidden else [])]
         if not locations:
             return empty(self.spark, schema.add(FILE, "string")).select(*columns)
         reader = self.spark.read.schema(schema)
-        if self.tables[name].partition_by:
+        if table.partition_by:
             reader = reader.option("basePath", self.folder_of(name))
         rows = reader.parquet(*locations)
-        if with_file:
+        if hidden:
             rows = rows.withColumn(FILE, _within_table("_metadata.file_path"))
+        if table.recent and paths is None:
+            recent = self.recent(name)
+            rows = rows.join(recent.select(table.recent_key), table.recent_key, "left_anti")
+            rows = rows.unionByName(recent.where(~F.col(REMOVED)), allowMissingColumns=True)
         return rows.select(*columns)
 
+    def recent(self, name: str) -> DataFrame:
+        """A table's recent rows, those marked ``REMOVED`` included."""
+        table = self.stored(name)
+        schema = table.columns().add(REMOVED, "boolean")
+        if table.recent is None:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*self.locations(name, [table.recent]))
+
     def files(self, name: str) -> DataFrame:
         """Each ``FILE`` of a table with its ``size_bytes``, from a listing. Adopted files have no such name."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -107,8 +136,14 @@ class Snapshot:
         return lambda feed: self.read(f"{layer}.{feed.name}")
 
 
+@dataclass
 class Release(Snapshot):
-    """The next snapshot while it is being written. It reads its own writes, and nobody else does."""
+    """The next snapshot while it is being written. It reads its own writes, and nobody else does.
+
+    ``last_steps`` run once each when everything else is written, and what they write is published with it.
+    """
+
+    last_steps: set[Callable[[Release], None]] = field(default_factory=set)
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Start an empty table, in place of any table or view of that name."""
@@ -150,7 +185,7 @@ class Release(Snapshot):
         """Add rows by column name, and return them as stored. The ``superseding`` paths leave the table."""
         self.create_if_missing(name, rows.schema)
         table, load = self.tables[name], self._new_load()
-        rows = rows.to(StructType.fromJson(table.schema))
+        rows = rows.to(_written_columns(table, rows))
         if table.partition_by:
             # Rebalancing gives each partition few, large files, and splits one that is too big for a task.
             rows = rows.hint("rebalance", table.partition_by)
@@ -165,7 +200,7 @@ class Release(Snapshot):
         """
         table, load = self.tables[name], self._new_load()
         folder, only_aside = f"{self.folder_of(name)}/{load}", rows.select(aside).schema
-        rows = rows.to(StructType.fromJson(table.schema).add(only_aside[aside]))
+        rows = rows.to(_written_columns(table, rows).add(only_aside[aside]))
         rows.withColumn("kept", F.isnull(aside)).write.parquet(folder, partitionBy="kept")
         written = self._children(name, load)
         if "kept=true" in written:
@@ -181,6 +216,19 @@ class Release(Snapshot):
         loads = {path.split("/")[0] for path in table.paths}
         self.append(name, rows, [f"{load}/{folder}" for load in loads for folder in folders])
 
+    def set_recent(self, name: str, key: str, rows: DataFrame) -> None:
+        """Make ``rows``, which have the column ``REMOVED``, the recent rows of a table that has files."""
+        table, load = self.tables[name], self._new_load()
+        rows = rows.to(table.columns().add(REMOVED, "boolean")).hint("rebalance")
+        rows.write.parquet(f"{self.folder_of(name)}/{load}")
+        self.tables[name] = replace(table, recent=load, recent_key=key)
+
+    def fold_recent(self, name: str) -> None:
+        """Rewrite a table's files with its recent rows worked in."""
+        rows = self.read(name)
+        self.tables[name] = replace(self.tables[name], paths=[], recent=None, recent_key=None)
+        self.append(name, rows)
+
     def _new_load(self) -> str:
         return f"load=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
@@ -249,12 +297,14 @@ class Warehouse:
         release = Release(self, base.version, dict(base.tables), dict(base.views), dict(base.notes))
         with scratch_scope(self.spark):
             yield release
+            for step in release.last_steps:
+                step(release)
         with _publishing:
             while not self._publish(base, release):
                 log.info("another process published at the same moment; trying again")
 
     def _publish(self, base: Snapshot, release: Release) -> bool:
-        """Write the next manifest, unless another process takes that version first."""
+        """Write the next manifest, unless another process takes that version first. Only then may SQL see it."""
         latest = self.snapshot()
         tables = _carry_over(base.tables, release.tables, latest.tables)
         views = _carry_over(base.views, release.views, latest.views)
@@ -262,15 +312,13 @@ class Warehouse:
         if (tables, views, notes) == (latest.tables, latest.views, latest.notes):
             return True
         manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "views": views, "notes": notes}
-        published = False
-        try:
-            if self.catalog:
-                self.catalog.show(Snapshot(self, latest.version + 1, tables, views, notes))
-            published = self.root.create_json(_manifest_path(latest.version + 1), manifest)
-        finally:
-            if self.catalog and not published:
-                self.catalog.show(self.snapshot())
-        return published
+        snapshot = Snapshot(self, latest.version + 1, tables, views, notes)
+        staged = [self.catalog.stage(snapshot, layer) for layer in LAYERS] if self.catalog else []
+        if not self.root.create_json(_manifest_path(snapshot.version), manifest):
+            return False
+        for layer in filter(None, staged):
+            self.catalog.switch(layer)
+        return True
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one however long the history is."""
@@ -284,6 +332,12 @@ class Warehouse:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
 
+def _written_columns(table: StoredTable, rows: DataFrame) -> StructType:
+    """The table's columns, without the hidden ones that the rows don't bring. Those read as null."""
+    names = {*table.columns().fieldNames(), *rows.columns}
+    return StructType([column for column in table.columns(hidden=True) if column.name in names])
+
+
 def _within_table(uri: str) -> Column:
     """The path of a stored file from its table's folder on."""
     return F.concat(F.lit("load="), F.substring_index(uri, "/load=", -1))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.numbers import total
-from smeltery.gold.star import ORDER_MONTH, dim_customers, dim_products
-from smeltery.operators.frames import named, union_all
+from smeltery.gold.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, ORDER_MONTH, dim_customers, dim_products
+from smeltery.operators.frames import union_all
+from smeltery.plans.audits import row_figures
 from smeltery.plans.bronze import LANDING_QUARANTINE, bronze_table
-from smeltery.plans.gold import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES
 from smeltery.plans.trial import AT_REPORTING_TIME, trial_warehouse
 from smeltery.session import together
 from smeltery.silver.rules import business_columns, cleansed_layer
@@ -33,10 +33,7 @@ def ingested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     published = _caught_up(Warehouse.scratch(spark), "landing", data_dir)
 
     def loaded(feed: Feed) -> DataFrame:
-        nulls = sum(F.isnull(name).cast("int") for name in feed.columns)
-        characters = F.length(F.concat_ws("", *(F.col(name).cast("string") for name in feed.columns)))
-        figures = named(feed=F.lit(feed.name), loaded_rows=F.lit(1), null_values=nulls, total_chars=characters)
-        return published.read(bronze_table(feed)).select(*figures)
+        return row_figures(published.read(bronze_table(feed))).withColumn("feed", F.lit(feed.name))
 
     quarantined = published.read(LANDING_QUARANTINE).select("feed", F.lit(1).alias("quarantined_rows"))
     sums = (total(name).alias(name) for name in ("loaded_rows", "quarantined_rows", "null_values", "total_chars"))

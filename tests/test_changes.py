@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 
 from smeltery import Cleansing, adopt_bronze, create_silver_tables, load_silver, refresh
+from smeltery.gold.star import FACT_SALES
 from smeltery.incremental.changes import apply_changes, ignored_changes_table
 from smeltery.incremental.facts import refresh_fact_months
 from smeltery.incremental.keys import register_customer_keys
 from smeltery.incremental.records import merge_records
-from smeltery.plans.gold import FACT_SALES
 from smeltery.plans.trial import AT_REPORTING_TIME
 from smeltery.silver.rules import CHANGE_ID, SOURCE, business_columns
 from smeltery.silver.tables import silver_table

@@ -7,15 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from smeltery import MalformedRecordError, load_bronze
-from smeltery.plans.bronze import bronze_quarantine_table, bronze_table
-from smeltery.sources.csv_files import sort_files, write_csv
-from smeltery.sources.feeds import FEEDS, LOCATIONS, PRODUCTS, Feed
+from smeltery import MalformedRecordError, build_warehouse, load_bronze
+from smeltery.plans.audits import bronze_audit, source_audit
+from smeltery.plans.bronze import MissingFeedError, bronze_quarantine_table, bronze_table
+from smeltery.sources.csv_files import DOUBTFUL, sift_lines, write_csv
+from smeltery.sources.feeds import FEEDS, LOCATIONS, PRODUCTS, SOURCE_PATHS, Feed
 from tests.awkward import csv_record
 from tests.support import bag, raw_frame, settings
 
 IN_A_LINE = [None, "", " ", " a ", "\t", "#", "\\", "\\N", "null", '"', '""', 'a"b', ",", '","', "\U0001f6b2", "\x01"]
-ACROSS_LINES = ["\n", "\r", "\r\n", "a\n\nb", 'a"\n"b', "a\nlooks,valid\nb", ",\n,", "\x00"]
+ACROSS_LINES = ["\n", "\r", "\r\n", "a\n\nb", 'a"\n"b', "a\nlooks,valid\nb", ",\n,", "\x00", "a\nK1,\r\nK2,US\nb"]
 
 
 @pytest.fixture
@@ -34,15 +35,56 @@ def csv_files(tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("values", [IN_A_LINE, IN_A_LINE + ACROSS_LINES], ids=["plain", "line breaks"])
 def test_every_value_survives_a_file_that_is_read_in_pieces(spark, warehouse, csv_files, values, line_end):
-    rows = [*product(values, repeat=2), ("CID", "CNTRY"), ("CID", "CNTRY")]
+    rows = [*product([*values, "K1"], repeat=2), ("CID", "CNTRY"), ("CID", "CNTRY")]
     paths = csv_files({LOCATIONS: line_end.join(["CID,CNTRY", *map(csv_record, rows)])})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        plain, _ = sort_files(spark, paths[LOCATIONS.name], LOCATIONS.schema)
         load_bronze(warehouse, paths, strict=True)
-    assert bool(plain) == (values is IN_A_LINE)
     assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag(rows)
 
 
+def test_only_odd_lines_are_looked_at_again(spark, csv_files):
+    rows = [*product(["K1"], IN_A_LINE), *product(IN_A_LINE, ["K1"])]
+    path = csv_files({LOCATIONS: "\n".join(["CID,CNTRY", *map(csv_record, rows), "K1,one,too many"])})[LOCATIONS.name]
+    doubtful = sift_lines(spark, path, LOCATIONS.schema).select(f"{DOUBTFUL}.line").dropna()
+    could_be_inside_a_value = [csv_record(row) for row in rows if {"", '"', '""', ",", '","'} & set(row)]
+    assert bag(doubtful) == bag((line,) for line in ["CID,CNTRY", "K1,one,too many", *could_be_inside_a_value])
+
+
+@pytest.mark.parametrize("most_bytes", [2**24, 1000], ids=["kept whole", "too large to keep"])
+def test_a_value_of_any_number_of_lines_is_one_record(spark, warehouse, csv_files, monkeypatch, most_bytes):
+    monkeypatch.setattr("smeltery.sources.csv_files._HOPELESS_BYTES", most_bytes)
+    long_record = csv_record(("K2", "x\n" + "K9,US\n" * 50_000 + "y"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        load_bronze(warehouse, csv_files({LOCATIONS: "\n".join(["header", "K1,DE", long_record, "K3,US"])}))
+    assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag([("K1", "DE"), ("K3", "US")])
+    rejected = warehouse.read(bronze_quarantine_table(LOCATIONS)).select("line_no", "record_text", "reason")
+    assert bag(rejected) == bag([(3, long_record if most_bytes > len(long_record) else 'K2,"x', "too_long")])
+
+
+@pytest.mark.parametrize("header", ["column1,column2", '"two\nK1,lines\n",x'])
+def test_a_header_that_looks_like_a_row_is_skipped(warehouse, csv_files, header):
+    for _ in range(2):
+        load_bronze(warehouse, csv_files({LOCATIONS: f"{header}\nK1,DE\ncolumn1,column2\n"}), append=True, strict=True)
+    assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag([("K1", "DE"), ("column1", "column2")] * 2)
+
+
+def test_feeds_are_found_in_the_source_folders_and_audited(warehouse, tmp_path):
+    for feed, path in SOURCE_PATHS.items():
+        with pytest.raises(MissingFeedError, match=path):
+            load_bronze(warehouse, str(tmp_path))
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text('header\r\nK1,""\r\nK22,\r\nbad' if feed is LOCATIONS else "header")
+    build_warehouse(warehouse, str(tmp_path))
+
+    locations = f"table_name = '{LOCATIONS.name}'"
+    assert bag(source_audit(warehouse.snapshot()).where(locations)) == bag(
+        [("source_erp/LOC_A101.csv", "erp", LOCATIONS.name, 2, 1, 1, 5)]
+    )
+    assert bag(bronze_audit(warehouse.snapshot()).where(locations).drop("table_name")) == bag(
+        [("cid", 2, 1, 0, 0, 5), ("cntry", 2, 1, 1, 1, 0)]
+    )
+
+
 def test_exported_files_load_back_unchanged(spark, warehouse, csv_files, tmp_path):
     rows = list(product(IN_A_LINE + ACROSS_LINES, repeat=2))
     write_csv(raw_frame(spark, LOCATIONS, rows), str(tmp_path / "export"))

@@ -133,7 +133,9 @@ def test_loose_dates_take_the_usual_spellings(spark):
             *("1/8/1999", "01-08-99", "January 8, 1999", "1999-Jan-08", "Jan-08-1999", "08-Jan-99", "8jan1999"),
             *("Friday, 8 January 1999", "1999-01-08 04:05:06", "1999-01-08T04:05:06.7+02:00", "Jan 8 1999 4:05 pm"),
             *("Fri Jan 8 04:05:06 1999 PST", "1999-01-08 04:05 -08", "1999-01-08 Europe/Paris", "4:05 on 8 Jan 99 AD"),
-            *("Fri, 08 Jan 1999 04:05:06 +0100", "19990108T040506Z", "y1999m01d08"),
+            *("Fri, 08 Jan 1999 04:05:06 +0100", "19990108T040506Z", "y1999m01d08", "1999-01-08 allballs"),
+            *(f"1999-01-08 04:05:06{zone}" for zone in (" AEST", " MSK", "+05:30:15", " America/Port-au-Prince")),
+            *("1999-01-08 04:05 PST8PDT", "1999-01-08 04:05 UTC+3", "1999-01-08 04:05 CET DST"),
         ],
         dt.date(2069, 12, 31): ["12/31/69"],
         dt.date(1970, 1, 1): ["1/1/70", "epoch"],
@@ -145,3 +147,10 @@ def test_loose_dates_take_the_usual_spellings(spark):
     expected = {text: date for date, texts in spellings.items() for text in texts}
     rows = spark.createDataFrame([(text,) for text in expected], "text string")
     assert dict(loose_dates(dt.date(2025, 2, 1))(rows, "text").select("text", typed("text")).collect()) == expected
+
+
+def test_loose_dates_take_long_years_and_refuse_unknown_zones(spark):
+    expected = {"12345-01-08": 12345, "Jan 8, 5874897": 5874897, "5874898-01-08": None, "1999-01-08 04:05 XYZ": None}
+    rows = spark.createDataFrame([(text,) for text in expected], "text string")
+    read = loose_dates(dt.date(2025, 2, 1))(rows, "text")
+    assert dict(read.select("text", F.year(typed("text"))).collect()) == expected

@@ -5,15 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from smeltery import create_gold_views
 from smeltery.gold.queries import fact_sales
 from smeltery.incremental.merge import find_rows
-from smeltery.operators.frames import pin
+from smeltery.operators.frames import pin, union_all
 from smeltery.operators.joins import fanout_join
 from smeltery.plans.trial import trial_warehouse
 from smeltery.silver.reading import DATE_COLUMNS, loose_dates
 from smeltery.silver.rules import REPORTING_TIME, cleanse, cleansed_layer, sift_sales
-from smeltery.sources.feeds import CUSTOMERS, SALES, read_feed
+from smeltery.sources.feeds import CUSTOMERS, FEEDS, SALES, read_feed
 from tests.support import AS_IF_LARGE, bag, settings
 
 # The JVM only ever interprets a method with more bytecode than this.
@@ -69,6 +71,28 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, plan):
     assert "skew=true" in plan(joined)
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, plan):
+    flooded = union_all([pin(spark.range(2_000_000).selectExpr("7L AS key", "1 AS value"))] * 15)
+    rows = pin(spark.range(10).selectExpr("id AS key"))
+    assert re.search(r"SortMergeJoin \[key#\d+L, _salt", plan(fanout_join(rows, ("key", flooded)), "simple"))
+
+
+@pytest.mark.parametrize(("keys", "rows_per_task"), [(1, 6000), (1200, 5)], ids=["one hot key", "over a thousand"])
+def test_hot_keys_of_a_lookup_are_split_even_if_stored_together(spark, keys, rows_per_task):
+    lookup = pin(spark.range(60_000, numPartitions=1).selectExpr(f"id % {keys} AS key"))
+    with settings(spark, AS_IF_LARGE):
+        joined = fanout_join(spark.range(keys).toDF("key"), ("key", lookup), rows_per_task=rows_per_task)
+        tasks = bag(joined.select("key", F.spark_partition_id()))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 60_000 / keys
+
+
+def test_the_fact_view_scans_three_tables_and_sorts_none(spark, small_dir, plan):
+    warehouse = trial_warehouse(spark, small_dir, silver=FEEDS, in_catalog=True)
+    create_gold_views(warehouse)
+    explained = plan(spark.table(warehouse.catalog.name_of("gold.fact_sales")))
+    assert explained.count("ReadSchema") == 3 and not re.search("Window|SinglePartition", explained)
+
+
 def test_a_small_batch_narrows_a_large_dimension_before_the_shuffle(spark, plan):
     batch = pin(spark.createDataFrame([(5,), (5,), (-1,), (None,)], "key long").coalesce(1))
     dimension = pin(spark.range(50_000).selectExpr("id AS key", "id * 2 AS value"))
@@ -81,7 +105,7 @@ def test_a_small_batch_narrows_a_large_dimension_before_the_shuffle(spark, plan)
 def test_a_merge_looks_only_within_the_range_of_its_keys(spark, warehouse, plan):
     warehouse.publish("gold.a", spark.range(100))
     found = find_rows(warehouse.snapshot(), "gold.a", ["id"], spark.range(90, 95))
-    assert "And(GreaterThanOrEqual(id,90),LessThanOrEqual(id,94))" in plan(found)
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,94)" in plan(found)
 
 
 def test_sql_on_a_layer_scans_one_table_and_pushes_filters(spark, small_dir, plan):

@@ -16,12 +16,15 @@ from smeltery import (
     load_gold,
     load_silver,
     refresh,
+    run_check,
     scheduled_refresh,
 )
-from smeltery.gold.star import ORDER_MONTH, Star
+from smeltery.gold.star import DIM_CUSTOMERS, FACT_SALES, ORDER_MONTH, Star
 from smeltery.operators.frames import union_all
-from smeltery.plans.bronze import DELIVERED_FILES, bronze_table, load_bronze_rows, load_deliveries
-from smeltery.plans.gold import DIM_CUSTOMERS, FACT_SALES
+from smeltery.plans.audits import delivery_audit, gold_audit, silver_audit
+from smeltery.plans.bronze import DELIVERED_FILES, LANDING_QUARANTINE, bronze_table, load_bronze_rows
+from smeltery.plans.deliveries import load_deliveries
+from smeltery.plans.gold import stored_star
 from smeltery.plans.trial import AT_REPORTING_TIME
 from smeltery.quality.star import star_keys
 from smeltery.silver.rules import LOADED_AT
@@ -82,8 +85,13 @@ def test_incremental_refreshes_end_where_a_full_one_does(spark, warehouse, awkwa
         rows = {feed: raw_frame(spark, feed, tables[feed][half::2]) for feed in FEEDS}
         load_bronze_rows(warehouse, rows.get, append=True)
         refresh(warehouse, AT_REPORTING_TIME, incremental=True)
-    for name in Star._fields:
-        assert_same(warehouse.read(f"gold.{name}").drop(ORDER_MONTH), plain_result(name, awkward_dir))
+
+    # Surrogate keys last through an incremental refresh, so rows are compared by what their keys point to.
+    star = stored_star(warehouse.snapshot())
+    for name, rows in (star._asdict() | {"sales_wide": star.joined()}).items():
+        expected = plain_result(name, awkward_dir)
+        values = [column for column in expected.column_names if not column.endswith("_key")]
+        assert_same(rows.select(values), expected.select(values))
 
 
 def test_scheduled_runs_take_each_file_once(spark, warehouse):
@@ -118,6 +126,42 @@ def test_a_rebuilt_bronze_takes_the_delivered_files_again(spark, warehouse, empt
         assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag([("K1", "DE")])
 
 
+def test_files_are_completed_or_withdrawn_as_their_records_arrive(spark, warehouse):
+    def run(*files: str) -> tuple[list[str], list[str]]:
+        """Each letter is a record, and a comma a malformed one. Gives the files' statuses and the stored ids."""
+        records = [
+            (file_id, LOCATIONS.name, dt.datetime(2025, 1, 1), record_no, f"{letter},DE")
+            for file_id, letters in enumerate(files)
+            for record_no, letter in enumerate(letters, start=2)
+        ]
+        load_deliveries(warehouse, raw_frame(spark, LANDING, records), skip_resent=True)
+        statuses = [file.status for file in sorted(delivery_audit(warehouse.snapshot()).collect())]
+        return statuses, sorted(row.cid for row in warehouse.read(bronze_table(LOCATIONS)).collect())
+
+    assert run("a", "a", "ab", "x") == (["loaded", "resent", "loaded", "loaded"], list("aabx"))
+    assert run("ab", "a", "ab", "x,") == (["loaded", "loaded", "resent", "rejected"], list("aab"))
+    assert run("abc", "a", "ab", "x,,") == (["loaded", "loaded", "loaded", "rejected"], list("aaabbc"))
+    assert bag(warehouse.read(LANDING_QUARANTINE).select("file_id", "record_no")) == bag([(3, 3), (3, 4)])
+
+
+def test_audits_notice_rows_that_have_gone_from_a_stored_table(warehouse, tmp_path):
+    customers = [record(CUSTOMERS, cst_id=number) for number in (1, 1, 2, None)]
+    lines = [record(SALES, sls_cust_id=str(number), sls_sales=str(10 * number)) for number in (1, 2, 3)]
+    adopt_bronze(warehouse, write_tables(tmp_path, {CUSTOMERS: customers, SALES: lines}))
+    refresh(warehouse)
+    with warehouse.release() as release:
+        release.replace(DIM_CUSTOMERS, release.read(DIM_CUSTOMERS).where("customer_id != 1"))
+        release.replace(FACT_SALES, release.read(FACT_SALES).where("sales_amount != 30"))
+        release.replace(silver_table(SALES), release.read(silver_table(SALES)).where("sls_sales = 10"))
+        release.replace(silver_table(CUSTOMERS), release.read(silver_table(CUSTOMERS)).where("cst_id != 2"))
+
+    assert bag(gold_audit(warehouse.snapshot()).select("line_count", "customers")) == bag([(2, 1)])
+    stages = run_check(warehouse, "layer_totals").where("stage IN ('bronze', 'silver', 'gold')")
+    assert bag(stages) == bag([("bronze", 3, 60), ("silver", 1, 10), ("gold", 2, 30)])
+    accounted = silver_audit(warehouse.snapshot()).where(f"table_name = '{CUSTOMERS.name}'")
+    assert bag(accounted.select("bronze_rows", "rejected_rows", "dropped_rows", "silver_rows")) == bag([(4, 0, 2, 1)])
+
+
 def test_the_key_check_finds_a_broken_star(spark):
     star = Star(
         spark.createDataFrame([(1,), (1,), (4,)], "customer_key long"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from smeltery import Warehouse
-from smeltery.incremental.merge import merge_rows
+from smeltery.incremental.merge import amend_rows, merge_rows
 from smeltery.operators.frames import pin
 from smeltery.plans.audits import inventory
 from smeltery.plans.upkeep import compact, obsolete_folders
@@ -56,6 +57,43 @@ def test_views_are_defined_all_or_nothing(spark, tmp_path):
     assert not spark.catalog.tableExists("atomic_gold.b")
 
 
+def test_sql_sees_nothing_of_a_release_whose_manifest_fails(spark, tmp_path):
+    warehouse, seen = Warehouse(spark, str(tmp_path), catalog_prefix="failing_"), []
+    warehouse.publish("silver.a", spark.range(1))
+
+    def look_and_fail(*arguments) -> bool:
+        seen.append(ids(spark.table("failing_silver.a")))
+        raise OSError("failed on purpose")
+
+    with patch.object(warehouse.root, "create_json", look_and_fail), pytest.raises(OSError, match="on purpose"):
+        warehouse.publish("silver.a", spark.range(2))
+    assert seen == [[0]] and ids(spark.table("failing_silver.a")) == [0]
+
+
+def test_reopening_completes_a_switch_that_was_cut_short(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="stopped_")
+    warehouse.publish("silver.a", spark.range(1))
+    with warehouse.release() as release:
+        release.define_view("gold.a", "SELECT id FROM {silver}.a")
+    with patch.object(warehouse.catalog, "switch", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        with warehouse.release() as release:
+            release.replace("silver.a", spark.range(2))
+            release.drop_views_on("silver")
+    assert ids(spark.table("stopped_gold.a")) == [0]
+
+    Warehouse(spark, str(tmp_path), catalog_prefix="stopped_")
+    assert ids(spark.table("stopped_silver.a")) == [0, 1]
+    assert not spark.catalog.tableExists("stopped_gold.a")
+
+
+def test_backing_tables_outlive_their_release_by_one(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="retiring_")
+    for size in (1, 2, 3):
+        warehouse.publish("gold.a", spark.range(size))
+    backing = spark.sql("SHOW TABLES IN retiring_dwh LIKE 'gold_*'").collect()
+    assert sorted(table.tableName.split("_")[1] for table in backing) == ["2", "3"]
+
+
 def test_earlier_snapshots_stay_readable(spark, warehouse):
     for size in range(1, 6):
         warehouse.publish("gold.a", spark.range(size, numPartitions=1))
@@ -102,6 +140,25 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
     assert len(before & local_files(warehouse.read("gold.a"))) == 3
 
 
+def test_scattered_changes_leave_the_files_alone_until_there_are_many(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="amended_")
+    files = local_files(warehouse.publish("gold.a", spark.range(32_000, numPartitions=64).selectExpr("id", "0 AS age")))
+    expected = dict.fromkeys(range(32_000), 0)
+
+    def amend(step: int, age: int) -> set[Path]:
+        """Touch every ``step``-th row: those with ids below 1,000 go, and the others get the age."""
+        touched = spark.range(0, 32_000, step).selectExpr("id", f"{age} AS age")
+        with warehouse.release() as release:
+            amend_rows(release, "gold.a", "id", touched, lambda replaced: touched.where("id >= 1000"))
+        expected.update({number: age if number >= 1000 else None for number in range(0, 32_000, step)})
+        rows = bag((number, age) for number, age in expected.items() if age is not None)
+        assert bag(warehouse.read("gold.a")) == bag(spark.table("amended_gold.a")) == rows
+        return local_files(warehouse.read("gold.a"))
+
+    assert len(files) == 64 and files < amend(64, 1) and files < amend(96, 2)
+    assert not files & amend(2, 3)
+
+
 def test_partitions_are_replaced_or_cleared_singly(spark, tmp_path):
     january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     warehouse = Warehouse(spark, str(tmp_path), catalog_prefix="partitions_")
