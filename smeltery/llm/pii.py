@@ -157,7 +157,7 @@ def _candidates(texts: pa.Array) -> Iterator[Candidate]:
 
 
 def _matches(text: str, kinds: list[int]) -> list[tuple[int, int, int, bool]]:
-    """Kind, start, end and whether it is proven, for the proven matches and those that touch no proven one."""
+    """Kind, start, end and whether it is proven, for the proven matches and those not inside a proven one."""
     matches = [
         (kind, *match.span(), KINDS[kind].proof is not None and KINDS[kind].proof(match[0]))
         for kind in kinds
@@ -165,7 +165,7 @@ def _matches(text: str, kinds: list[int]) -> list[tuple[int, int, int, bool]]:
     ]
     settled = sorted((start, end) for _, start, end, proven in matches if proven)
     reach = list(accumulate((end for _, end in settled), max, initial=0))
-    return [match for match in matches if match[3] or reach[bisect_left(settled, (match[2], 0))] <= match[1]]
+    return [match for match in matches if match[3] or reach[bisect_left(settled, (match[1] + 1, 0))] < match[2]]
 
 
 def _traits(text: str, start: int, end: int) -> tuple[int, int, int, int]:

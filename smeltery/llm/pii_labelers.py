@@ -104,6 +104,10 @@ def _is_card(span: str, shortest: int = 16) -> bool:
     return shortest <= len(digits) <= 19 and sum(value // 10 + value % 10 for value in weighted) % 10 == 0
 
 
+def _network_vote(span: str) -> int:
+    return _vote(_digits(span).startswith(CARD_PREFIXES))
+
+
 def _is_phone(span: str) -> bool:
     return 8 <= len(_digits(span)) <= 15
 
@@ -128,6 +132,8 @@ def _name_vote(span: str) -> int:
     return (given in GIVEN_NAMES) + (family in SURNAMES) - 1
 
 
+_SIXTEEN_DIGITS = "(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+_CARD_CUES = _listed("card visa mastercard amex credit debit karte kreditkarte carte tarjeta")
 _PHONE_CUES = _listed("phone tel telephone mobile cell call fax telefon handy téléphone teléfono móvil")
 
 # The look-behinds keep a failed search from starting again at each character of a long run. They change no match.
@@ -155,8 +161,8 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9]){12}",
         regex.compile(r"[0-9](?:[ -]?[0-9]){12,}+"),
         lambda span: _vote(_is_card(span, shortest=13)),
-        lambda span: _vote(_digits(span).startswith(CARD_PREFIXES)),
-        _listed("card visa mastercard amex credit debit karte kreditkarte carte tarjeta"),
+        _network_vote,
+        _CARD_CUES,
         proof=_is_card,
     ),
     Kind(
@@ -168,10 +174,19 @@ KINDS = (
         _PHONE_CUES,
         proof=_is_phone,
     ),
+    # A card number next to other digits, such as its expiry date, with which the pattern above would run it together.
+    Kind(
+        "card_number",
+        r"[0-9](?:[ -]?[0-9]){16}",
+        regex.compile(rf"(?<=[0-9][ -]){_SIXTEEN_DIGITS}(?![0-9])|(?<![0-9]){_SIXTEEN_DIGITS}(?=[ -][0-9])"),
+        lambda span: _vote(_is_card(span)),
+        _network_vote,
+        _CARD_CUES,
+    ),
     Kind(
         "local_phone",
         r"[0-9]{3}[ .-][0-9]{4}",
-        regex.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9]|\w)"),
+        regex.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![.-]?\w)"),
         lambda span: int(span.startswith("(") or (len(span) == 12 and span[3] == span[7] != " ")),
         lambda span: 0,
         _PHONE_CUES,
