@@ -16,6 +16,7 @@ from smeltery.llm.packing import pack_documents
 from smeltery.llm.pii import find_personal_data
 from smeltery.llm.quality import judge_quality
 from smeltery.llm.sharding import shard_documents
+from smeltery.llm.spotsigs import match_fingerprints
 from smeltery.llm.toxicity import KINDS_OF_ABUSE, fit_chain, labelled_sample, score_toxicity, with_kinds_of_abuse
 from smeltery.operators.frames import named
 
@@ -89,6 +90,11 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "ids")
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 80% of their spot signatures."""
+    return match_fingerprints(read_table(spark, data_dir))
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence, with the paragraphs that state one."""
     scanned = scan_licences(read_table(spark, data_dir))

@@ -77,15 +77,18 @@ def fingerprint(signatures: Column | str) -> Column:
     return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
 
 
-def likeness(first: Column, second: Column, at_least: float = 0.0) -> Column:
-    """The Jaccard similarity of two sets of signatures. Two empty sets are alike.
+def likeness(first: Column, second: Column) -> Column:
+    """The Jaccard similarity of two sets of signatures. Two empty sets are alike."""
+    lengths = F.size(first) + F.size(second)
+    jaccard = _let(F.size(F.array_intersect(first, second)), lambda shared: shared / (lengths - shared))
+    return F.when(lengths == 0, 1.0).otherwise(jaccard)
 
-    Sets whose lengths alone put them below ``at_least`` aren't compared and give 0.
-    """
-    sizes = F.size(first), F.size(second)
-    jaccard = _let(F.size(F.array_intersect(first, second)), lambda shared: shared / (sizes[0] + sizes[1] - shared))
-    comparable = F.least(*sizes) / F.greatest(*sizes) >= at_least
-    return F.when(F.greatest(*sizes) == 0, 1.0).when(comparable, jaccard).otherwise(0.0)
+
+def matches(first: Column, second: Column, threshold: float) -> Column:
+    """Whether the likeness reaches the threshold. Sets whose lengths rule that out aren't compared."""
+    lengths = F.size(first), F.size(second)
+    too_different = F.try_divide(F.least(*lengths), F.greatest(*lengths)) < threshold
+    return F.when(too_different, False).otherwise(likeness(first, second) >= threshold)
 
 
 def length_class(length: Column, threshold: float) -> Column:
@@ -126,13 +129,13 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
 
     Similar sets must share a signature that leaves enough of both, so the common ones at the end aren't indexed.
     """
-    uses = sets.select("digest", "node", F.explode("signatures").alias("signature"))
-    counted = lookup_join(uses, uses.groupBy("signature").count(), ["signature"])
-    ranked = counted.groupBy("digest", "node").agg(F.sort_array(F.collect_list(F.struct("count", "signature"))))
-    ranked = ranked.toDF("digest", "node", "ranked")
-    spread = ranked.select("node", F.size("ranked").alias("length"), F.posexplode("ranked").alias("place", "use"))
-    useful = spread.withColumn("left", F.col("length") - F.col("place")).where("use.count > 1")
-    useful = useful.where(F.col("left") / F.col("length") >= threshold)
+    whose = named(node="node", set_key=F.hash("digest"), length=F.size("signatures"))
+    uses = sets.select(*whose, F.explode("signatures").alias("signature"))
+    shared = lookup_join(uses, uses.groupBy("signature").count().where("count > 1"), ["signature"], "inner")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False).alias("ranked")
+    ranked = shared.groupBy("node", "set_key", "length").agg(commonest_first)
+    spread = ranked.select("node", "length", F.posexplode("ranked").alias("place", "use"))
+    useful = spread.withColumn("left", F.col("place") + 1).where(F.col("left") / F.col("length") >= threshold)
     own = length_class(F.col("length"), threshold)
     visits = useful.withColumn("class", F.explode(F.array(own, own + 1)))
     return visits.select(F.xxhash64("use.signature", "class").alias("bucket"), "node", "length", "left")
@@ -163,5 +166,4 @@ def _pairs_across(entries: DataFrame, threshold: float) -> DataFrame:
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     own = sets.select("node", "signatures").hint("merge")
     both = pairs.where("node != other").join(own.toDF("other", "theirs"), "other").join(own, "node")
-    alike = likeness(F.col("signatures"), F.col("theirs"), threshold) >= threshold
-    return pin(both.where(alike).select("node", "other"))
+    return pin(both.where(matches(F.col("signatures"), F.col("theirs"), threshold)).select("node", "other"))
