@@ -38,7 +38,7 @@ _UNIT = 1 << 16
 
 # A task pays for each word once, so small input splits are combined up to this size.
 _TASK_BYTES = 128 << 20
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,8 @@ from tokenizers import Tokenizer
 
 from smeltery.llm.words import Words, bounds_of
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 32 << 20
 
-_LONGEST_REMEMBERED = 64
 _CALL_SIZE = 2048
 _MARKS = ".,;:!?#$%&*"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
@@ -36,7 +35,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size(), end_id) < 2**16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
         self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(list(_PROBE_PARTS)))]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -52,21 +51,25 @@ class Encoder:
         stems = pc.if_else(plain, pc.utf8_lower(letters), entries)
         marked = pc.and_(plain, pc.not_equal(letters, entries))
         marks = pc.replace_substring_regex(pc.if_else(marked, entries, None), f"^[^{_MARKS}]+", "").fill_null("")
-        ids = pc.binary_join_element_wise(self._recall(stems), self._recall(marks), b"")
+        recalled = self._recall(pa.concat_arrays([stems, marks]).cast(pa.string()))
+        ids = pc.binary_join_element_wise(recalled[: len(stems)], recalled[len(stems) :], b"")
         return pc.binary_join(pa.LargeListArray.from_arrays(bounds_of(words.counts), ids.take(words.codes)), b"")
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._remembered.get, distinct))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, fresh in zip(new, self._encode(distinct[new].tolist())):
-            ids[place] = fresh
-            if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[distinct[place]] = fresh
-        return pa.array(ids, pa.binary()).take(encoded.indices)
+        wanted = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new.to_pylist()), pa.binary())])
+        return self._ids.take(places[encoded.indices])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         calls = (texts[start : start + _CALL_SIZE] for start in range(0, len(texts), _CALL_SIZE))

@@ -29,7 +29,7 @@ def definition(name: str = Packing().tokenizer) -> str:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr("smeltery.llm.tokens.REMEMBERED_WORDS", 50)
+    monkeypatch.setattr("smeltery.llm.tokens.REMEMBERED_BYTES", 1000)
     tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name), end_id=1)
 
     @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1, max_size=6))
