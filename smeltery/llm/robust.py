@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.rows import broadcast_if_small
-from smeltery.operators.frames import named, pin
+from smeltery.operators.frames import pin
 
 _SHELLS_PER_DOUBLING = 16
 _GROUPS_PER_TASK = 10_000
@@ -58,9 +58,8 @@ def fit_minimum_covariance(members: DataFrame, dimensions: int, least_spread: fl
     be right for normal data, and has a standard deviation of at least ``least_spread`` in every direction.
     """
     cells = list(zip(*np.triu_indices(dimensions)))
-    medians = F.array(*(F.percentile_approx(F.col("vector")[axis], 0.5, 1000) for axis in range(dimensions)))
     sphere = F.lit([float(i == j) / least_spread for i, j in cells])
-    estimates = pin(members.groupBy("group").agg(*named(centre=medians, whitening=sphere, volume=F.lit(math.inf))))
+    estimates = pin(_medians(members, least_spread / 4).withColumns({"whitening": sphere, "volume": F.lit(math.inf)}))
     tasks = math.ceil(estimates.count() / _GROUPS_PER_TASK) or 1
 
     products = [*(f"vector[{axis}]" for axis in range(dimensions)), *(f"vector[{i}] * vector[{j}]" for i, j in cells)]
@@ -86,6 +85,15 @@ def fit_minimum_covariance(members: DataFrame, dimensions: int, least_spread: fl
     return estimates.select("group", "centre", "whitening")
 
 
+def _medians(members: DataFrame, step: float) -> DataFrame:
+    """Each group's ``centre`` of coordinate medians, from counts of the values rounded to ``step``."""
+    values = members.select("group", F.posexplode("vector").alias("axis", "value"))
+    counted = values.groupBy("group", "axis", (F.rint(F.col("value") / step) * step).alias("value")).count()
+    medians = counted.groupBy("group", "axis").agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "median")))
+    return medians.groupBy("group").agg(in_order["median"].alias("centre"))
+
+
 def _nearest_half(shells: np.ndarray, dimensions: int, least_spread: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Centre, whitening and log-determinant, from the count, sums and sums of products of each shell, inmost first."""
     counts, upper = shells[:, 0], np.triu_indices(dimensions)
