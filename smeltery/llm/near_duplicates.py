@@ -7,13 +7,15 @@ bucket are never listed, so the cost of a large group of copies follows its size
 1. Equal sets are collapsed into one representative.
 2. A table key can only be shared if both its halves are, so half-keys that occur once are dropped first.
 3. The most typical text of a bucket leads it. Each text tries its most frequent leader, which joins most groups.
-4. Buckets that still hold several components are searched in blocks, leaving out pairs inside the largest component.
-   Each text first tries its nearest partner in each block. If it had more, a second pass tries the rest.
+4. Buckets that still hold several components are cut into random blocks, in which each text tries its nearest partner.
+   That joins groups without a centre.
+5. Whatever is then outside its bucket's largest component is compared with all the rest, block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,14 +85,10 @@ def _components(sets: DataFrame, texts: DataFrame, banding: Banding) -> DataFram
     components = components_of(links)
     if (unsettled := pin(_unsettled(_labelled(suspects, components)))).isEmpty():
         return components
-    for most in (1, None):
-        candidates = pin(_possible_pairs(_tiles(_labelled(unsettled, components), sets), banding, most))
-        if candidates.isEmpty():
-            break
-        links = links.union(_confirmed(candidates, texts, banding))
+    for exhaustive in (False, True):
+        tiles = _tiles(_labelled(unsettled, components), sets, exhaustive)
+        links = links.union(_confirmed(_possible_pairs(tiles, banding, exhaustive), texts, banding))
         components = components_of(links)
-        if candidates.where("more").isEmpty():
-            break
     return components
 
 
@@ -140,51 +138,45 @@ def _unsettled(suspects: DataFrame) -> DataFrame:
     return _with_summary(entries, spanning).select("first", "node").distinct()
 
 
-def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``members`` of each pair of blocks that must be compared.
+def _tiles(unsettled: DataFrame, sets: DataFrame, exhaustive: bool) -> DataFrame:
+    """The ``members`` of each block, or if ``exhaustive``, of each pair of blocks that must be compared.
 
-    A bucket's strays, which are outside its largest component, fill the first blocks and meet every block. The blocks
-    of the largest component only meet those of the strays.
+    In that case a bucket's strays, which are outside its largest component, fill the first blocks and meet every block.
+    The blocks of the largest component only meet those of the strays.
     """
     sizes = unsettled.groupBy("first", "component").count()
     buckets = sizes.groupBy("first").agg(
-        F.max_by("component", "count").alias("largest"),
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
         F.ceil(F.max("count") / BLOCK_SIZE).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / BLOCK_SIZE).alias("stray_blocks"),
     )
     described = unsettled.join(sets.select("node", "n_shingles", "parity"), "node")
     members = _with_summary(described, buckets.where("stray_blocks > 0"))
+
     stray, strays, mains = F.col("component") != F.col("largest"), F.col("stray_blocks"), F.col("main_blocks")
-    block = F.when(stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), mains))
-    met = F.explode(F.sequence(F.lit(0).cast("long"), strays + F.when(stray, mains).otherwise(0) - 1))
+    draw = F.xxhash64("first", "node")
+    if exhaustive:
+        block = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
+        met = F.explode(F.sequence(F.lit(0).cast("long"), strays + F.when(stray, mains).otherwise(0) - 1))
+    else:
+        block = met = F.pmod(draw, strays + mains - 1)
     visits = members.withColumn("block", block).withColumn("met", met)
     listed = F.collect_list(F.struct("n_shingles", "node", "component", "block", "parity"))
     tiles = visits.groupBy("first", F.least("block", "met"), F.greatest("block", "met"))
     return tiles.agg(F.sort_array(listed).alias("members")).select("members")
 
 
-def _possible_pairs(tiles: DataFrame, banding: Banding, most: int | None) -> DataFrame:
-    """Each ``node`` with its ``most`` nearest possible partners per tile, and whether it had ``more``."""
+def _possible_pairs(tiles: DataFrame, banding: Banding, exhaustive: bool) -> DataFrame:
+    """Each ``node`` with the nearest ``other`` of each tile that it could be linked to, or with all of them."""
+
+    def partners(tile: pa.StructArray) -> Iterator[tuple[int, int]]:
+        sizes, nodes, components, blocks, parities = (field.to_numpy(zero_copy_only=False) for field in tile.flatten())
+        for one, others in banding.possible_partners(sizes, parities, components, blocks):
+            yield from ((nodes[one], other) for other in nodes[others if exhaustive else others[:1]])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for tile in batch["members"]:
-                sizes, nodes, components, blocks, parities = (
-                    field.to_numpy(zero_copy_only=False) for field in tile.values.flatten()
-                )
-                for one, partners in banding.possible_partners(sizes, parities, components, blocks):
-                    tried = nodes[partners[:most]].tolist()
-                    found += [(int(nodes[one]), other, len(tried) < len(partners)) for other in tried]
-                if len(found) >= _PAIRS_PER_BATCH:
-                    yield _as_pairs(found)
-                    found = []
-            yield _as_pairs(found)
-
-    pairs = tiles.mapInArrow(search, "node long, other long, more boolean")
-    return pairs.groupBy("node", "other").agg(F.bool_or("more").alias("more"))
-
-
-def _as_pairs(found: list[tuple[int, int, bool]]) -> pa.RecordBatch:
-    node, other, more = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.record_batch({"node": node, "other": other, "more": more != 0})
+        pairs = (pair for batch in batches for tile in batch["members"] for pair in partners(tile.values))
+        while found := list(islice(pairs, _PAIRS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(found).T), ["node", "other"])
+
+    return tiles.mapInArrow(search, "node long, other long").distinct()
