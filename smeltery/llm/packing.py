@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.rows import broadcast_if_small, long_array
 from smeltery.llm.tokens import Encoder
 from smeltery.llm.words import bounds_of, runs, slices
-from smeltery.operators.frames import named, pin
+from smeltery.operators.frames import estimated_bytes, named, pin
 from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges
 
 # Sources that are due fewer tokens per window share one queue. That avoids slivers and bounds the number of queues.
@@ -141,7 +141,7 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             yield pa.record_batch({name: part[name] for name in ("doc_id", "source", "source_key")} | added)
 
     texts = docs.select("doc_id", "source", F.xxhash64("source").alias("source_key"), "text")
-    stored_bytes = min(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), 2**56)
+    stored_bytes = min(estimated_bytes(docs), 2**56)
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(stored_bytes / _TASK_BYTES))
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, doc_tokens long, before long, ids binary"
     return texts.coalesce(tasks).mapInArrow(encode, schema).withColumn("task", F.spark_partition_id())
