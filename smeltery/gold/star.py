@@ -89,7 +89,7 @@ class Star(NamedTuple):
         rows = self.fact_sales
         for key, dimension in (("customer_key", self.dim_customers), ("product_key", self.dim_products)):
             # No surrogate key is negative, so lines without one match nothing and still don't meet in one task.
-            link = F.coalesce(key, -1 - F.spark_partition_id())
+            link = F.coalesce(key, -1 - F.pmod(F.hash("order_date", "sales_amount"), F.lit(2**20)))
             rows = rows.withColumn("_link", link).join(dimension.withColumnRenamed(key, "_link"), "_link", "left")
         return rows.drop("_link")
 

@@ -122,7 +122,7 @@ class Catalog:
             with_marker = table.columns().add(REMOVED, "boolean")
             self.spark.catalog.createTable(f"{private}_recent", f"{folder}/{table.recent}", "parquet", with_marker)
             queries.append(f"SELECT {columns} FROM {private}_recent WHERE NOT {REMOVED}")
-            overruled = f"LEFT ANTI JOIN {private}_recent USING ({table.recent_key})"
+            overruled = f"LEFT ANTI JOIN (SELECT * FROM {private}_recent WHERE {REMOVED}) USING ({table.recent_key})"
         options = {"basePath": folder} if table.partition_by else {}
         for index, pattern in enumerate(patterns):
             self.spark.catalog.createTable(f"{private}_{index}", pattern, "parquet", schema, **options)

@@ -58,7 +58,7 @@ class StoredTable:
     partition_by: str | None = None
     # Tells a table from an earlier one of the same name that was dropped.
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
-    # A small folder of newer rows, which overrule all rows in ``paths`` that have their value of ``recent_key``.
+    # A small folder of newer rows, and one marked ``REMOVED`` for each value of ``recent_key`` that they overrule.
     recent: str | None = None
     recent_key: str | None = None
 
@@ -114,7 +114,7 @@ class Snapshot:
             rows = rows.withColumn(FILE, _within_table("_metadata.file_path"))
         if table.recent and paths is None:
             recent = self.recent(name)
-            rows = rows.join(recent.select(table.recent_key), table.recent_key, "left_anti")
+            rows = rows.join(recent.where(REMOVED).select(table.recent_key), table.recent_key, "left_anti")
             rows = rows.unionByName(recent.where(~F.col(REMOVED)), allowMissingColumns=True)
         return rows.select(*columns)
 
