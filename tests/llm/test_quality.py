@@ -63,7 +63,7 @@ def test_texts_that_all_break_a_fixed_limit_need_no_estimate(spark):
     assert bag(verdicts) == bag([(0, True, False, None)] * 3)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, medium_dir):
+def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):
     verdicts = quality_verdicts(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
     outcomes = bag(verdicts.where("NOT base_failed").select("quality", "kept"))
     assert outcomes[0, True] == 0 < outcomes[0, False] and outcomes[1, False] < 0.01 * outcomes[1, True]
