@@ -26,8 +26,8 @@ DOUBTFUL = "doubtful"
 # again from the row. A line with quotes has none, and can't be the inside of a longer record.
 LINE_ORIGIN = schema_of(_source_file=TEXT, **{RANGE: BIGINT, PLACE: BIGINT}, _line_ending=TEXT)
 
-# Spark's parser takes a carriage return for a line end, and a leading NUL for a comment.
-_SPECIAL = r"\r\x00"
+# Spark's parser takes a carriage return or U+FFFF for a line end, and a leading NUL for a comment.
+_SPECIAL = r"\r\uFFFF\x00"
 _PLAIN_FIELD = {
     TEXT: rf'(?:"(?:[^"{_SPECIAL}]|""){{0,{TEXT_LIMIT}}}+"|[^,"{_SPECIAL}]{{0,{TEXT_LIMIT}}}+)',
     INT: r'(?:0|-?[1-9]\d{0,8}|"-?\d{1,9}")?',

@@ -7,10 +7,11 @@ import pytest
 from smeltery import Warehouse, publish_report, run_check
 from smeltery.cli import main
 from smeltery.plans.analyses import CHECKS, REPORTS
+from smeltery.plans.deliveries import load_deliveries
 from smeltery.session import in_parallel
 from smeltery.silver.rules import REPORTING_TIME
-from smeltery.sources.feeds import FEEDS, SALES, SALES_CHANGES
-from tests.support import assert_same, plain_result, record, write_tables
+from smeltery.sources.feeds import FEEDS, LANDING, SALES, SALES_CHANGES
+from tests.support import assert_same, plain_result, raw_frame, record, write_tables
 
 
 def test_from_csv_files_to_sql_results(spark, tmp_path, capsys, caplog):
@@ -39,7 +40,9 @@ def built(spark, small_dir, tmp_path_factory) -> Warehouse:
     root = str(tmp_path_factory.mktemp("built"))
     assert main([root, "adopt-bronze", small_dir]) == 0
     assert main([root, "refresh", "--load-time", REPORTING_TIME.isoformat()]) == 0
-    return Warehouse(spark, root)
+    warehouse = Warehouse(spark, root)
+    load_deliveries(warehouse, raw_frame(spark, LANDING, [(1, SALES.name, REPORTING_TIME, 1, "a header alone")]))
+    return warehouse
 
 
 def test_every_check_finds_something_in_the_sample(spark, built):

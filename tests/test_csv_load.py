@@ -16,7 +16,10 @@ from tests.awkward import csv_record
 from tests.support import bag, raw_frame, settings
 
 IN_A_LINE = [None, "", " ", " a ", "\t", "#", "\\", "\\N", "null", '"', '""', 'a"b', ",", '","', "\U0001f6b2", "\x01"]
-ACROSS_LINES = ["\n", "\r", "\r\n", "a\n\nb", 'a"\n"b', "a\nlooks,valid\nb", ",\n,", "\x00", "a\nK1,\r\nK2,US\nb"]
+ACROSS_LINES = [
+    *("\n", "\r", "\r\n", "\x00", "\uffff"),
+    *("a\n\nb", 'a"\n"b', "a\nlooks,valid\nb", ",\n,", "a\nK1,\r\nK2,US\nb"),
+]
 
 
 @pytest.fixture
