@@ -26,7 +26,8 @@ class Sparse:
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         sums = [np.bincount(self.rows, self.values * column[self.columns], self.shape[0]) for column in dense.T]
-        return np.stack(sums, axis=1)
+        # Each column stays contiguous, which makes sums across a few of them many times faster.
+        return np.array(sums).T
 
     def transposed(self) -> Sparse:
         return Sparse(self.columns, self.rows, self.values, self.shape[::-1])
@@ -71,6 +72,7 @@ def fit_logistic(features: Sparse, observed: np.ndarray, penalty: float, bias_pe
     ``observed[row, class]`` says how often that row was seen with that class. It may be a fraction, and a row of
     zeros takes no part.
     """
+    observed = np.asfortranarray(observed)
     by_feature, seen = features.transposed(), observed.sum(axis=1, keepdims=True)
     penalties = np.repeat([penalty, bias_penalty], [features.shape[1] * observed.shape[1], observed.shape[1]])
 

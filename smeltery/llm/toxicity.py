@@ -36,6 +36,10 @@ KINDS_OF_ABUSE = {
 _LONGEST_TERM = 48
 _STEM_LETTERS = 5
 
+# A term counts if it multiplies the odds of a category by this much. That leaves out the common words, which would
+# otherwise be most of the training matrix.
+_LEAST_LIFT = 3
+
 # A model uses a term if its link to the category has a G statistic of this much, which is p < 0.0001.
 _SIGNIFICANT = 15.1
 
@@ -146,8 +150,9 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], most: int) ->
     uses = listed.withColumn("term", F.explode("terms")).where(F.length("term").between(1, _LONGEST_TERM))
 
     def excess(index: int) -> Column:
-        seen, expected = F.sum(f"label_{index}"), F.count(f"label_{index}") * (rates[index] or 0.0)
-        return F.when(seen > F.greatest(expected, F.lit(1)), seen * F.log(seen / expected) - seen + expected)
+        seen, known, rate = F.sum(f"label_{index}"), F.count(f"label_{index}"), rates[index] or 0.0
+        expected, lifted = known * rate, seen * (1 - rate) > _LEAST_LIFT * (known - seen) * rate
+        return F.when(lifted & (seen > 1), seen * F.log(seen / expected) - seen + expected)
 
     ranked = uses.groupBy("term").agg(F.array_max(F.array(*map(excess, range(len(categories))))).alias("excess"))
     return [row["term"] for row in ranked.where("excess > 1").orderBy(F.desc("excess"), "term").take(most)]
