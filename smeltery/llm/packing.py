@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.rows import broadcast_if_small, long_array
 from smeltery.llm.tokens import Encoder
-from smeltery.llm.words import bounds_of, runs, slices
+from smeltery.llm.words import bounds_of, limit_batch_bytes, runs, slices
 from smeltery.operators.frames import estimated_bytes, named, pin
 from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges
 
@@ -137,9 +137,11 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             for row, source in enumerate(part["source_key"].to_pylist()):
                 before[row] = queued[source]
                 queued[source] += tokens[row]
+            pa.default_memory_pool().release_unused()
             added = {"doc_tokens": tokens, "before": before, "ids": ids}
             yield pa.record_batch({name: part[name] for name in ("doc_id", "source", "source_key")} | added)
 
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select("doc_id", "source", F.xxhash64("source").alias("source_key"), "text")
     stored_bytes = min(estimated_bytes(docs), 2**56)
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(stored_bytes / _TASK_BYTES))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "«»“”„‘’¿¡…–—"
 
@@ -30,6 +32,15 @@ def slices(*texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(ends)]))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is held several times over, and all of that lies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6000k")
+
+
 def over_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
     """A column that ``compute`` makes from slices of the text columns, in which nulls have become empty texts."""
 
@@ -37,6 +48,7 @@ def over_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Colum
         parts = ([column[rows].fill_null("") for column in columns] for rows in slices(*columns))
         return pa.concat_arrays([compute(*part) for part in parts])
 
+    limit_batch_bytes(SparkSession.active())
     # Unless told otherwise, the optimizer would run the function again for each filter on its result.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(*texts)
 
