@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.links import components_of
 from smeltery.llm.minhash import SIGNATURE_TYPE, Banding
-from smeltery.llm.rows import ROW, broadcast_if_small, packed, unpacked
+from smeltery.llm.rows import ROW, broadcast_if_small, packed, unpacked, with_both_ends
 from smeltery.llm.words import over_texts
 from smeltery.operators.frames import named, pin
 from smeltery.operators.joins import lookup_join
@@ -87,8 +87,9 @@ def _components(sets: DataFrame, texts: DataFrame, banding: Banding) -> DataFram
         return components
     for exhaustive in (False, True):
         tiles = _tiles(_labelled(unsettled, components), sets, exhaustive)
-        links = links.union(_confirmed(_possible_pairs(tiles, banding, exhaustive), texts, banding))
-        components = components_of(links)
+        if not (pairs := _possible_pairs(tiles, banding, exhaustive)).isEmpty():
+            links = links.union(_confirmed(pairs, texts, banding))
+            components = components_of(links)
     return components
 
 
@@ -120,10 +121,9 @@ def _leaders(entries: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
-    both = pairs.join(texts.toDF("other", "other_text").hint("merge"), "other").join(texts.hint("merge"), "node")
-    judged = both.select("node", "other", over_texts(banding.linked, "boolean", "text", "other_text").alias("linked"))
-    return pin(judged.where("linked").drop("linked"))
+    """The stored pairs of ``node`` and ``other`` whose full sets are similar enough."""
+    linked = over_texts(banding.linked, "boolean", "own", "theirs").alias("linked")
+    return pin(with_both_ends(pairs, texts).select("node", "other", linked).where("linked").drop("linked"))
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -179,4 +179,4 @@ def _possible_pairs(tiles: DataFrame, banding: Banding, exhaustive: bool) -> Dat
         while found := list(islice(pairs, _PAIRS_PER_BATCH)):
             yield pa.record_batch(list(np.array(found).T), ["node", "other"])
 
-    return tiles.mapInArrow(search, "node long, other long").distinct()
+    return pin(tiles.mapInArrow(search, "node long, other long").distinct())

@@ -7,11 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.frames import named
+from smeltery.operators.frames import named, pin
+from smeltery.operators.joins import lookup_join
 
 ROW = "row"
 
 BROADCAST_BYTES = 32 << 20
+PAIRS_PER_PIECE = 1024
 
 
 def packed(docs: DataFrame, **columns: Column | str) -> DataFrame:
@@ -31,6 +33,28 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int = 32) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored.hint("merge")
 
 
+def with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Stored pairs of ``node`` and ``other``, with the value of each as ``own`` and ``theirs``.
+
+    ``values`` has two columns, a node and its value. Pairs are tiny beside the values that they fetch, so adaptive
+    execution wouldn't notice a node that is in millions of them. The pairs of such a hub are dealt into pieces, and
+    each piece gets a copy of its value.
+    """
+    pairs, pieces = pairs.where("node != other"), F.coalesce("pieces", F.lit(1))
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+    counted = ends.groupBy("node").agg(F.ceil(F.count("*") / PAIRS_PER_PIECE).alias("pieces"))
+    hubs = broadcast_if_small(pin(counted.where("pieces > 1")))
+    for end in ("node", "other"):
+        pairs = lookup_join(pairs, hubs.toDF(end, "pieces"), [end])
+        pairs = pairs.withColumn(f"{end}_piece", F.pmod(F.xxhash64("node", "other"), pieces)).drop("pieces")
+
+    every_piece = F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))
+    copies = lookup_join(values.toDF("node", "value"), hubs, ["node"]).select("node", every_piece, "value")
+    for end, name in (("other", "theirs"), ("node", "own")):
+        pairs = pairs.join(copies.toDF(end, f"{end}_piece", name).hint("merge"), [end, f"{end}_piece"])
+    return pairs.select("node", "other", "own", "theirs")
+
+
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows, those with the lowest hashes of ``doc_id``. Only about twice as many leave their tasks."""
     draw = F.xxhash64("doc_id", F.lit("sample")) / 2.0**64 + 0.5

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.llm.rows import with_both_ends
 from smeltery.operators.components import connected_components
 from smeltery.operators.frames import named, pin
 from smeltery.operators.joins import lookup_join
@@ -164,6 +165,5 @@ def _pairs_across(entries: DataFrame, threshold: float) -> DataFrame:
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    own = sets.select("node", "signatures").hint("merge")
-    both = pairs.where("node != other").join(own.toDF("other", "theirs"), "other").join(own, "node")
-    return pin(both.where(matches(F.col("signatures"), F.col("theirs"), threshold)).select("node", "other"))
+    both = with_both_ends(pin(pairs), sets.select("node", "signatures"))
+    return pin(both.where(matches(F.col("own"), F.col("theirs"), threshold)).select("node", "other"))
