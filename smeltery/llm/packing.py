@@ -33,6 +33,9 @@ from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges
 # Sources that are due fewer tokens per window share one queue. That avoids slivers and bounds the number of queues.
 SMALLEST_QUANTUM = 4
 
+# Consecutive uses of a document are dealt over this many passes through its queue.
+PASSES = 16
+
 # Quanta are whole numbers of this fraction of a token, so that all tasks round alike.
 _UNIT = 1 << 16
 
@@ -40,6 +43,9 @@ _UNIT = 1 << 16
 _TASK_BYTES = 128 << 20
 _SLICE_BYTES = 3 << 20
 
+# Documents that are equal in these follow each other in their queue, and such batches queue in this order.
+_BATCH = ["epoch", "task", "source_key"]
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -87,20 +93,21 @@ def pack_documents(docs: DataFrame, weights: DataFrame | None = None, packing: P
 
     ``weights`` has ``source`` and ``weight``. By default a source weighs its tokens, so that the mix is the same from
     the first window to the last. A queue that runs out leaves its share to the others. Documents queue in the order
-    in which they are stored.
+    in which they are stored, except that consecutive rows with the same id, which is how ``mix_sources`` repeats a
+    document, each wait for the next pass through the queue. So a model doesn't read a text twice in a row.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), packing.tokenizer).read_text(encoding="utf-8")
     id_type, window = Encoder(definition, packing.end_id).id_type, packing.window
     encoded = pin(_encoded(docs, definition, packing.end_id))
-    batches = pin(encoded.groupBy("source_key", "task").agg(F.sum("doc_tokens").alias("tokens")))
+    batches = pin(encoded.groupBy(*_BATCH).agg(F.sum("doc_tokens").alias("tokens")))
     own_queues, rotation = _queues(batches, weights, window)
 
     queue = F.array_position(long_array(own_queues), F.col("source_key"))
-    ordered = sort_into_ranges(batches.withColumn("queue", queue), ascending("queue", "task", "source_key"))
+    ordered = sort_into_ranges(batches.withColumn("queue", queue), ascending("queue", *_BATCH))
     summed = scan_groups(ordered, ["queue"], running={"through": F.col("tokens")})
-    starts = pin(summed.selectExpr("source_key", "task", "queue", "through - tokens AS before_task"))
-    queued = encoded.join(broadcast_if_small(starts, row_bytes=48), ["source_key", "task"])
-    queued = queued.selectExpr("doc_id", "source", "doc_tokens", "ids", "queue", "before_task + before AS first")
+    starts = pin(summed.selectExpr(*_BATCH, "queue", "through - tokens AS before_batch"))
+    queued = encoded.join(broadcast_if_small(starts, row_bytes=56), _BATCH)
+    queued = queued.selectExpr("doc_id", "source", "doc_tokens", "ids", "queue", "before_batch + before AS first")
 
     def cut(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in inputs:
@@ -124,28 +131,29 @@ def assemble_windows(pieces: DataFrame, packing: Packing = Packing()) -> DataFra
 
 
 def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Each document's ids, its ``task``, and the tokens of its source that came ``before`` it in that task."""
+    """Each document's ids, its ``_BATCH``, and the tokens that came ``before`` it in that batch."""
 
     def encode(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, queued = Encoder(definition, end_id), Counter()
+        encoder, queued, last_id, epoch = Encoder(definition, end_id), Counter(), None, 0
         for part in (batch[rows] for batch in inputs for rows in slices(batch["text"], limit=_SLICE_BYTES)):
             ids = encoder(part["text"].fill_null(""))
             tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.id_type.itemsize
-            before = np.empty_like(tokens)
-            for row, source in enumerate(part["source_key"].to_pylist()):
-                before[row] = queued[source]
-                queued[source] += tokens[row]
+            epochs, before = np.empty_like(tokens), np.empty_like(tokens)
+            for row, (doc_id, source) in enumerate(zip(part["doc_id"].to_pylist(), part["source_key"].to_pylist())):
+                epoch = (epoch + 1) % PASSES if doc_id is not None and doc_id == last_id else 0
+                epochs[row], before[row], last_id = epoch, queued[source, epoch], doc_id
+                queued[source, epoch] += tokens[row]
             pa.default_memory_pool().release_unused()
-            added = {"doc_tokens": tokens, "before": before, "ids": ids}
+            added = {"doc_tokens": tokens, "epoch": epochs, "before": before, "ids": ids}
             yield pa.record_batch({name: part[name] for name in ("doc_id", "source", "source_key")} | added)
 
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select("doc_id", "source", F.xxhash64("source").alias("source_key"), "text")
     stored_bytes = min(estimated_bytes(docs), 2**56)
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(stored_bytes / _TASK_BYTES))
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, doc_tokens long, before long, ids binary"
+    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, doc_tokens long, epoch long, before long, ids binary"
     return texts.coalesce(tasks).mapInArrow(encode, schema).withColumn("task", F.spark_partition_id())
 
 

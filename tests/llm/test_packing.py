@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from smeltery.llm.packing import Packing, Rotation, assemble_windows, pack_documents
@@ -85,3 +86,12 @@ def test_each_window_has_the_target_mix_until_a_source_runs_out(spark):
     for number in range(last_with_all):
         assert windows[number] == pytest.approx({"a": 100 / 7, "b": 200 / 7, None: 400 / 7}, abs=2)
     assert windows[len(windows) - 2] == {"a": 100}
+
+
+def test_every_document_is_read_once_before_any_is_read_again(spark):
+    docs = frame(spark, [(number, prose(number, 10)) for number in range(30)])
+    repeated = docs.withColumn("use", F.explode(F.sequence(F.lit(0), F.col("doc_id") % 3)))
+    starts = pack_documents(repeated, packing=Packing(window=100)).where("start = 0").orderBy("sequence_id", "offset")
+    order = [piece.doc_id for piece in starts.collect()]
+    epochs = [sorted(order[:30]), sorted(order[30:50]), sorted(order[50:])]
+    assert epochs == [[number for number in range(30) if number % 3 >= epoch] for epoch in range(3)]
