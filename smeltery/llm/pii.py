@@ -110,9 +110,13 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
 
 def estimate_reliabilities(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The accuracy of each labeler for each kind, and the probability that each row of votes is about personal data."""
+    """The accuracy of each labeler for each kind, and the probability that each row of votes is about personal data.
+
+    Only candidates with several votes count towards the accuracies. A lone vote can't be checked against anything,
+    and counting it would make a labeler look the worse, the more personal data it alone finds.
+    """
     prior = np.array([PRIOR_ACCURACY[labeler] for labeler in LABELERS])
-    of_kind = (kinds == np.arange(len(KINDS))[:, None]) * counts
+    of_kind = (kinds == np.arange(len(KINDS))[:, None]) * counts * (np.count_nonzero(votes, axis=1) > 1)
     accuracy = np.tile(prior, (len(KINDS), 1))
     for _ in range(500):
         odds = PRIOR_SHARE / (1 - PRIOR_SHARE) * ((accuracy / (1 - accuracy))[kinds] ** votes).prod(axis=1)
