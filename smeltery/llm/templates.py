@@ -20,7 +20,7 @@ import operator
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 FUNCTIONS = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "length": len}
@@ -79,6 +79,15 @@ class Choice:
     otherwise: Node
 
 
+@dataclass(frozen=True)
+class Either:
+    """The first value if its truth is ``decisive``, else the second: true makes ``or``, and false makes ``and``."""
+
+    first: Node
+    second: Node
+    decisive: bool
+
+
 @dataclass(frozen=True)
 class Block:
     """Nodes whose values are written out one after the other."""
@@ -87,7 +96,7 @@ class Block:
     generated: bool = False
 
 
-Node = Constant | Field | Call | Choice | Block
+Node = Constant | Field | Call | Choice | Either | Block
 
 
 @dataclass
@@ -191,10 +200,8 @@ class _Parser:
                 return self._call(lambda *values: values, *items)
             case ast.IfExp(test, then, otherwise):
                 return Choice(*map(self._allowed, (test, then, otherwise)))
-            case ast.BoolOp(ast.And(), tests):
-                return reduce(lambda left, right: Choice(left, right, Constant(False)), map(self._allowed, tests))
-            case ast.BoolOp(ast.Or(), tests):
-                return reduce(lambda left, right: Choice(left, Constant(True), right), map(self._allowed, tests))
+            case ast.BoolOp(sign, values):
+                return reduce(partial(Either, decisive=isinstance(sign, ast.Or)), map(self._allowed, values))
         raise TemplateError(f"{ast.unparse(node)!r} isn't allowed here")
 
     def _call(self, function: Callable[..., Any], *arguments: ast.expr) -> Call:
@@ -235,6 +242,10 @@ def fold(node: Node) -> Node:
             if isinstance(test := fold(test), Constant):
                 return fold(then if test.value else otherwise)
             return Choice(test, fold(then), fold(otherwise))
+        case Either(first, second, decisive):
+            if isinstance(first := fold(first), Constant):
+                return first if bool(first.value) == decisive else fold(second)
+            return Either(first, fold(second), decisive)
         case Block(nodes, generated):
             joined: list[Node] = []
             for child in map(fold, nodes):
@@ -261,6 +272,9 @@ def _closure(node: Node) -> Callable[[Turn | None, Output], Any]:
         case Choice():
             test, then, otherwise = map(_closure, (node.test, node.then, node.otherwise))
             return lambda turn, output: then(turn, output) if test(turn, output) else otherwise(turn, output)
+        case Either(decisive=decisive):
+            first, second = map(_closure, (node.first, node.second))
+            return lambda turn, output: one if bool(one := first(turn, output)) == decisive else second(turn, output)
     steps, generated = tuple(map(_closure, node.nodes)), node.generated
 
     def write(turn: Turn | None, output: Output) -> None:

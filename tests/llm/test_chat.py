@@ -93,3 +93,9 @@ def test_every_turn_and_only_the_answers_are_read_back(spark, part_chars):
 
 def test_no_turns_give_no_rows(spark):
     assert digest_conversations(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
+
+
+def test_and_and_or_give_one_of_their_values():
+    inside = "{{ m.role or '' or 'user' }}:{{ m.text and m.text + '.' }};"
+    template = Template("{{ title or 'untitled' }} {% for m in messages %}" + inside + "{% endfor %}", {"title": ""})
+    assert template.render([("", "a"), ("tool", "")])[0] == "untitled user:a.;tool:;"
