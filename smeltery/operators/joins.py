@@ -57,9 +57,13 @@ def _broadcast_threshold(rows: DataFrame) -> int:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are under the session's broadcast threshold, both by Spark's estimate and by their number."""
+    """Whether the rows are under the session's broadcast threshold, both by Spark's estimate and by their number.
+
+    They are only counted if the estimate is small, and only up to the first row too many, so one task does it.
+    """
     threshold = _broadcast_threshold(rows)
-    return estimated_bytes(rows) <= threshold and rows.count() * _BROADCAST_ROW_BYTES <= threshold
+    most_rows = threshold // _BROADCAST_ROW_BYTES
+    return estimated_bytes(rows) <= threshold and rows.coalesce(1).limit(most_rows + 1).count() <= most_rows
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
