@@ -20,6 +20,9 @@ RANGE, PLACE = "_range", "_place"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _PLACE_IN_RANGE = 2**33 - 1
 
+# So few rows cost less in plain windows than the passing of summaries between their ranges.
+FEW_ROWS = 10_000
+
 
 def ascending(*names: str) -> list[Column]:
     """The warehouse's sort order: ascending by code point, nulls last."""
@@ -57,15 +60,19 @@ def scan_groups(
     running: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add running sums and the previous or following row's values within groups of any size.
 
     ``ranged`` is ordered within each group by ``RANGE``, then by ``PLACE``, as ``sort_into_ranges``
     leaves it. It is read twice. No task sees more than one range of a group. Without ``keys``, the
     whole table is one group. Values that are summed must not be null.
+
+    A known ``row_count`` of up to ``FEW_ROWS`` gives the same result from a shorter plan.
     """
+    few = row_count is not None and row_count <= FEW_ROWS
     pieces = ranged.withColumn("_piece", F.struct(*keys, RANGE))
-    inside = Window.partitionBy("_piece").orderBy(PLACE)
+    inside = Window.partitionBy(*keys).orderBy(RANGE, PLACE) if few else Window.partitionBy("_piece").orderBy(PLACE)
     across = Window.partitionBy(*keys).orderBy(RANGE)
     local, summary, carry, result = {}, {}, {}, {}
     for name, value in (running or {}).items():
@@ -81,6 +88,9 @@ def scan_groups(
             summary[name] = edge(wrapped, PLACE)
             carry[name] = neighbour(name).over(across)
             result[name] = F.coalesce(name, f"_carry.{name}")["value"]
+    if few:
+        neighbours = {name: F.col(name)["value"] for name in local if name not in (running or {})}
+        return ranged.withColumns(local).withColumns(neighbours)
 
     carries = (
         ranged.groupBy(*keys, RANGE)

@@ -94,7 +94,8 @@ def settle_lines(rows: DataFrame, doubtful: DataFrame, columns: Sequence[str]) -
     taken = rows.select(*named(source_file="_source_file", line=F.concat(text, "_line_ending")), RANGE, PLACE)
     taken, doubtful = taken.withColumn("taken", F.lit(True)), doubtful.withColumn("taken", F.lit(False))
     splits = pin(_survey(doubtful.unionByName(taken)))
-    found = splits.agg(*(F.sum(name).alias(name) for name in ("doubts", "odd_lines", "taken_headers"))).first()
+    sums = (F.sum(name).alias(name) for name in ("doubts", "odd_lines", "taken_headers"))
+    (found,) = splits.coalesce(1).agg(*sums, F.count_if(F.col(RANGE) == 0).alias("files")).collect()
     if not found.doubts and not found.taken_headers:
         return Settled()
 
@@ -102,8 +103,8 @@ def settle_lines(rows: DataFrame, doubtful: DataFrame, columns: Sequence[str]) -
     if found.taken_headers:
         false_rows = splits.where("taken_headers > 0").select((1 - F.col("shift")).alias(PLACE))
     if found.odd_lines > 1:
-        pairs = pin(_quote_pairs(lines))
-        placed, spans = _spans(lines, pairs)
+        pairs = pin(_quote_pairs(lines, found.odd_lines))
+        placed, spans = _spans(lines, pairs, found.doubts + found.files)
         if not (with_gaps := spans.where("lines <= last_line - first_line").alias("span")).isEmpty():
             overlap = F.expr("split.source_file = span.source_file AND first_line < to_line AND last_line > from_line")
             reread = _numbered(taken, pin(splits.alias("split").join(with_gaps, overlap, "left_semi")))
@@ -146,7 +147,7 @@ def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col(PLACE) + F.col("shift")).drop("shift")
 
 
-def _quote_pairs(lines: DataFrame) -> DataFrame:
+def _quote_pairs(lines: DataFrame, odd_lines: int) -> DataFrame:
     """Pair up the lines that have an odd number of quotes: one opens a quoted line break, the next closes it.
 
     Most of them can only do one or the other, and the pairing starts afresh at each such line. So a
@@ -160,13 +161,14 @@ def _quote_pairs(lines: DataFrame) -> DataFrame:
         ["source_file"],
         running={"run": (~(opens & closes)).cast("int")},
         following={"last_line": F.when(closes, F.col("line_no"))},
+        row_count=odd_lines,
     )
-    counted = scan_groups(runs, ["source_file", "run"], running={"nth": opens.cast("int")})
+    counted = scan_groups(runs, ["source_file", "run"], running={"nth": opens.cast("int")}, row_count=odd_lines)
     paired = counted.where("nth % 2 = 1 AND last_line IS NOT NULL")
     return paired.select("source_file", F.col("line_no").alias("first_line"), "last_line")
 
 
-def _spans(lines: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _spans(lines: DataFrame, pairs: DataFrame, line_count: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The lines with the ``first_line`` of the pair that they lie in, and those spans that no line of theirs breaks.
 
     That number is added where a pair opens and taken off where it closes, so a running sum carries it any distance.
@@ -174,7 +176,8 @@ def _spans(lines: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first, step = F.col("first_line"), F.zeroifnull("step")
     opening, closing = {"line_no": first, "step": first}, {"line_no": F.col("last_line"), "step": -first}
     ends = pairs.select("source_file", rows_of(opening, closing))
-    carried = scan_groups(lines.join(ends, ["source_file", "line_no"], "left"), ["source_file"], running={"open": step})
+    marked = lines.join(ends, ["source_file", "line_no"], "left")
+    carried = scan_groups(marked, ["source_file"], running={"open": step}, row_count=line_count)
     placed = pin(carried.withColumn("first_line", F.when(step < 0, -step).when(F.col("open") > 0, F.col("open"))))
     figures = named(
         lines=F.count("*"),

@@ -35,6 +35,12 @@ def csv_files(tmp_path):
     return write
 
 
+@pytest.fixture
+def as_if_many_lines(monkeypatch):
+    monkeypatch.setattr("smeltery.operators.ordering.FEW_ROWS", 0)
+
+
+@pytest.mark.usefixtures("as_if_many_lines")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize("values", [IN_A_LINE, IN_A_LINE + ACROSS_LINES], ids=["plain", "line breaks"])
 def test_every_value_survives_a_file_that_is_read_in_pieces(spark, warehouse, csv_files, values, line_end):
@@ -115,6 +121,7 @@ def test_malformed_records_are_set_aside_with_their_line(warehouse, csv_files):
     )
 
 
+@pytest.mark.usefixtures("as_if_many_lines")
 @pytest.mark.parametrize("stray", ['a,b"', '"a,b', 'a"a,b'])
 def test_a_stray_quote_spares_the_records_after_it(warehouse, csv_files, stray):
     rows = [("K1", "plain"), ("K2", "two\nlines"), ("K3", "plain"), ("K4", "two\nmore")]

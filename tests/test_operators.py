@@ -60,7 +60,8 @@ def test_a_mass_of_equal_rows_is_spread_over_ranges(spark):
     assert max(sizes.values()) <= 1500
 
 
-def test_scans_carry_sums_and_neighbours_across_ranges(stored, random):
+@pytest.mark.parametrize("row_count", [None, 400], ids=["any size", "known to be few"])
+def test_scans_carry_sums_and_neighbours_across_ranges(stored, random, row_count):
     rows = [(skewed_key(random), place, random.choice([1, 5, None])) for place in range(400)]
     expected = []
     for _, members in groupby(sorted(rows, key=nulls_last), key=lambda row: row[0]):
@@ -71,9 +72,8 @@ def test_scans_carry_sums_and_neighbours_across_ranges(stored, random):
 
     ranged = sort_into_ranges(stored(rows, "key int, place int, value int"), ascending("key", "place"))
     value = F.col("value")
-    scanned = scan_groups(
-        ranged, ["key"], running={"sum": F.zeroifnull(value)}, previous={"before": value}, following={"after": value}
-    )
+    neighbours = {"previous": {"before": value}, "following": {"after": value}}
+    scanned = scan_groups(ranged, ["key"], running={"sum": F.zeroifnull(value)}, **neighbours, row_count=row_count)
     assert bag(scanned.select("key", "place", "value", "sum", "before", "after")) == bag(expected)
 
 
