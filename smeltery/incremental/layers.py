@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,19 +14,35 @@ from smeltery.incremental.records import merge_records
 from smeltery.plans.bronze import bronze_table, prepare_bronze
 from smeltery.plans.freshness import backlog, mark_fresh
 from smeltery.plans.silver import rebuild_table
-from smeltery.session import in_parallel
+from smeltery.session import in_parallel, together
 from smeltery.silver.settings import Cleansing
-from smeltery.sources.feeds import Feed
+from smeltery.silver.tables import silver_quarantine_table, silver_table
+from smeltery.sources.feeds import CHANGE_LOGS, Feed
 from smeltery.sources.warehouse import Release
 
 log = logging.getLogger(__name__)
 
 
 def take_in(release: Release, feed: Feed, records: DataFrame, cleansing: Cleansing = Cleansing()) -> None:
-    """Add raw records to bronze, where every later refresh finds them, and bring their silver table up to date."""
+    """Add raw records to bronze, where every later refresh finds them, and bring their silver table up to date.
+
+    Unless silver has earlier rows to catch up with, both layers are written side by side from the ``records``.
+    """
     prepare_bronze(release, keep_rows=True)
-    release.append(bronze_table(feed), records)
-    top_up_silver(release, feed, cleansing.timed())
+    store, cleansing = partial(release.append, bronze_table(feed), records), cleansing.timed()
+    if _silver_is_current(release, feed):
+        together(release.spark, store, partial(merge_records, release, feed, records.to(feed.schema), cleansing))
+        mark_fresh(release, "silver", [feed])
+    else:
+        store()
+        top_up_silver(release, feed, cleansing)
+
+
+def _silver_is_current(release: Release, feed: Feed) -> bool:
+    """Whether silver has taken in all that bronze holds of a feed. So it has if both hold nothing yet."""
+    raw = (feed, CHANGE_LOGS[feed]) if feed in CHANGE_LOGS else (feed,)
+    tables = release.tables.keys() & {silver_table(feed), silver_quarantine_table(feed), *map(bronze_table, raw)}
+    return backlog(release, "silver", feed) == [] or not any(map(release.locations, tables))
 
 
 def top_up_silver(release: Release, feed: Feed, cleansing: Cleansing) -> None:
