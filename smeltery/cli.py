@@ -13,7 +13,14 @@ from smeltery.incremental.changes import apply_changes
 from smeltery.incremental.facts import refresh_fact_months
 from smeltery.plans.analyses import CHECKS, REPORTS, publish_report, run_check
 from smeltery.plans.audits import inventory
-from smeltery.plans.bronze import MalformedRecordError, MissingFeedError, adopt_bronze, find_feed, load_bronze
+from smeltery.plans.bronze import (
+    MalformedRecordError,
+    MissingFeedError,
+    SecondReaderError,
+    adopt_bronze,
+    find_feed,
+    load_bronze,
+)
 from smeltery.plans.build import build_warehouse, refresh, scheduled_refresh
 from smeltery.plans.freshness import is_fresh
 from smeltery.plans.gold import create_gold_views, load_gold
@@ -27,6 +34,9 @@ from smeltery.streaming.jobs import STREAMS, start_stream
 
 log = logging.getLogger(__name__)
 
+_BAD_DATA = MalformedRecordError, MissingFeedError, UnreadableValueError
+_WRONG_STATE = MissingTableError, ConflictError, SecondReaderError
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if the data or the warehouse's state made it fail."""
@@ -41,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = options.run(Warehouse(spark, options.root, options.prefix if in_catalog else None), options)
             if result is not None:
                 result.show(options.rows, truncate=False)
-    except (MalformedRecordError, MissingFeedError, UnreadableValueError, MissingTableError, ConflictError) as error:
+    except (*_BAD_DATA, *_WRONG_STATE) as error:
         log.error("%s", error)
         return 1
     return 0

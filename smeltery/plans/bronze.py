@@ -27,6 +27,12 @@ LANDING_QUARANTINE = "quarantine.landing_records"
 # The hidden columns that name the landing record behind a delivered row.
 RECORD_ORIGIN = schema_of(_file_id=BIGINT, _record_no=BIGINT)
 
+_LANDING_READER = "landing area read by"
+
+
+class SecondReaderError(RuntimeError):
+    """Another job already takes the landing area into bronze, so this one would load its records again."""
+
 
 class MissingFeedError(FileNotFoundError):
     """A folder of CSV feeds lacks one of them."""
@@ -65,12 +71,22 @@ def prepare_bronze(release: Release, keep_rows: bool) -> None:
     """
     release.warehouse.create_layers()
     if not keep_rows:
+        release.notes.pop(_LANDING_READER, None)
         release.drop(DELIVERED_FILES, LANDING_QUARANTINE)
         release.drop(*map(bronze_table, FEEDS), *map(bronze_quarantine_table, FEEDS))
     for feed in FEEDS:
         release.create_if_missing(bronze_table(feed), bronze_schema(feed))
 
 
+def claim_landing(release: Release, job: str) -> None:
+    """Reserve the landing area for one job, until bronze is rebuilt.
+
+    The stream judges single records and the scheduled run whole files, so neither can carry on from the other.
+    """
+    if (reader := release.notes.setdefault(_LANDING_READER, job)) != job:
+        raise SecondReaderError(f"{reader} already takes in the landing area, and {job} would load it twice")
+
+
 def load_bronze(
     warehouse: Warehouse, source: str | Mapping[str, str], *, append: bool = False, strict: bool = False
 ) -> None:

@@ -19,9 +19,13 @@ from smeltery import (
 from smeltery.gold.star import DIM_CUSTOMERS, FACT_SALES
 from smeltery.incremental.changes import apply_changes
 from smeltery.incremental.facts import refresh_fact_months
+from smeltery.incremental.layers import take_in
 from smeltery.plans.audits import silver_audit
+from smeltery.plans.bronze import SecondReaderError, bronze_table
+from smeltery.plans.deliveries import load_deliveries
 from smeltery.plans.freshness import is_fresh
-from smeltery.sources.feeds import CHANGE_LOGS, CUSTOMERS, LANDING, LOCATIONS, SALES, Feed
+from smeltery.silver.tables import silver_table
+from smeltery.sources.feeds import CHANGE_LOGS, CUSTOMERS, LANDING, LOCATIONS, SALES, Feed, read_feed
 from tests.support import bag, raw_frame, record, write_tables
 
 
@@ -88,6 +92,28 @@ def test_streamed_lines_outlast_a_month_refresh_and_a_full_one(built, tmp_path):
     assert orders(built) == ["B", "S"]
 
 
+def test_new_records_bring_along_the_raw_rows_that_silver_still_lacks(spark, warehouse, tmp_path):
+    adopt_bronze(warehouse, write_tables(tmp_path / "feeds", {SALES: [record(SALES, **line("A"))]}))
+    for order in "BC":
+        with warehouse.release() as release:
+            take_in(release, SALES, raw_frame(spark, SALES, [record(SALES, **line(order))]))
+    for table in (bronze_table(SALES), silver_table(SALES)):
+        assert bag(warehouse.read(table).select("sls_order_nm")) == bag([("A",), ("B",), ("C",)])
+
+
+def test_a_landing_area_is_not_loaded_by_both_its_stream_and_the_scheduled_run(spark, warehouse, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", {LANDING: [(1, LOCATIONS.name, dt.datetime(2025, 1, 1), 2, "K1,DE")]})
+    load_deliveries(warehouse, read_feed(spark, inbox, LANDING))
+    with pytest.raises(SecondReaderError, match="the scheduled run already"):
+        start_stream(warehouse, "landing", inbox)
+
+    adopt_bronze(warehouse, inbox)
+    start_stream(warehouse, "landing", inbox).awaitTermination()
+    with pytest.raises(SecondReaderError, match="the landing stream already"):
+        load_deliveries(warehouse, read_feed(spark, inbox, LANDING))
+    assert bag(warehouse.read(bronze_table(LOCATIONS))) == bag([("K1", "DE")])
+
+
 def test_a_new_customer_gets_the_next_key_and_rewrites_only_their_months(built):
     def january_files() -> list[str]:
         return [file for file in built.read(FACT_SALES).inputFiles() if "2024-01-01" in file]
