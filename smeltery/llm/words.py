@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -46,7 +46,10 @@ def over_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Colum
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = ([column[rows].fill_null("") for column in columns] for rows in slices(*columns))
-        return pa.concat_arrays([compute(*part) for part in parts])
+        result = pa.concat_arrays([compute(*part) for part in parts])
+        # Spark keeps idle workers for later stages, and they would hold on to their working memory.
+        pa.default_memory_pool().release_unused()
+        return result
 
     limit_batch_bytes(SparkSession.active())
     # Unless told otherwise, the optimizer would run the function again for each filter on its result.
