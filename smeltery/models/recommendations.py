@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.frames import named, pin
 from smeltery.operators.joins import lookup_join
-from smeltery.operators.ordering import scan_groups, sort_into_ranges, with_dense_key
+from smeltery.operators.ordering import with_dense_key
 
 # General popularity counts as much in a taste as this many of its own purchases.
 _SMOOTHING = 100.0
@@ -39,7 +39,8 @@ def recommend(
     # Someone who has bought n products can rule out no more than n, so n + length places are enough.
     depth = F.least(F.col("products") + length, F.lit(choice))
     tastes = _learn_tastes(bought, refinements).withColumn("depth", depth)
-    return _best_unbought(tastes, _rankings(bought, tastes, catalogue, page), bought, length, page)
+    placed = pin(bought.join(tastes, "customer_id", "left").select("customer_id", "product", "taste", "depth"))
+    return _best_unbought(tastes, _rankings(placed, tastes, catalogue, page), placed, length, page)
 
 
 def _learn_tastes(bought: DataFrame, refinements: int) -> DataFrame:
@@ -64,8 +65,8 @@ def _elect(tallies: DataFrame) -> DataFrame:
 
 
 def _purchases_by_taste(bought: DataFrame, tastes: DataFrame) -> DataFrame:
-    counts = named(times=F.sum("times"), buyers=F.count("*"), share=F.max("share"))
-    return bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(*counts)
+    counts = named(times=F.sum("times"), share=F.max("share"))
+    return pin(bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(*counts))
 
 
 def _product_tastes(purchases: DataFrame) -> DataFrame:
@@ -77,27 +78,33 @@ def _product_tastes(purchases: DataFrame) -> DataFrame:
     return pin(strongest.select("product", "claim.taste", "claim.weight"))
 
 
-def _rankings(bought: DataFrame, tastes: DataFrame, catalogue: DataFrame, page: int) -> DataFrame:
+def _rankings(placed: DataFrame, tastes: DataFrame, catalogue: DataFrame, page: int) -> DataFrame:
     """Each taste's products by ``rank``, as deep as any of its customers needs. Best sellers fill it up."""
     depths = tastes.groupBy("taste").agg(F.max("depth").alias("depth"))
     best_sellers = _pages(depths, page).repartition("taste", "page").select("taste", F.explode(_places(page)), F.lit(0))
-    candidates = _purchases_by_taste(bought, tastes).select("taste", "product", "buyers").union(best_sellers)
+    candidates = placed.select("taste", "product", F.lit(1).alias("buyers")).union(best_sellers)
     scores = (
-        lookup_join(candidates.groupBy("taste", "product").agg(F.sum("buyers").alias("buyers")), depths, ["taste"])
+        candidates.groupBy("taste", "product")
+        .agg(F.sum("buyers").alias("buyers"))
+        .join(catalogue, "product", "left")
+        .select("taste", "product", (F.col("buyers") + _SMOOTHING * F.col("share")).alias("score"))
+    )
+    # All rankings are numbered in one run, and a rank is the distance from the start of its own.
+    numbered = with_dense_key(scores, [F.asc("taste"), F.desc("score"), F.asc("product")], "place")
+    starts = pin(numbered.groupBy("taste").agg(F.min("place").alias("start")).join(depths, "taste"))
+    ranked = (
+        lookup_join(numbered, starts, ["taste"])
+        .withColumn("rank", F.col("place") - F.col("start") + 1)
+        .where(F.col("rank") <= F.col("depth"))
         .join(catalogue, "product", "left")
-        .withColumn("score", F.col("buyers") + _SMOOTHING * F.col("share"))
-        .select("taste", "product", "product_number", "score", "depth")
     )
-    ordered = sort_into_ranges(scores, [F.asc("taste"), F.desc("score"), F.asc("product")])
-    ranked = scan_groups(ordered, ["taste"], running={"rank": F.lit(1)}).where(F.col("rank") <= F.col("depth"))
     return pin(ranked.select("taste", "rank", "product", "product_number", "score"))
 
 
-def _best_unbought(tastes: DataFrame, rankings: DataFrame, bought: DataFrame, length: int, page: int) -> DataFrame:
+def _best_unbought(tastes: DataFrame, rankings: DataFrame, placed: DataFrame, length: int, page: int) -> DataFrame:
     """For each customer, the first ``length`` places of their taste's ranking that they haven't bought."""
     taken = (
-        bought.join(tastes, "customer_id")
-        .join(rankings, ["taste", "product"])
+        placed.join(rankings, ["taste", "product"])
         .where(F.col("rank") <= F.col("depth"))
         .groupBy("customer_id", F.floor((F.col("rank") - 1) / page).alias("page"))
         .agg(F.collect_list("rank").alias("taken"))

@@ -9,7 +9,7 @@ from smeltery.operators.frames import pin
 from smeltery.reports import buyers, daily, products, sketches, star
 from smeltery.session import together
 from smeltery.silver.rules import REPORTING_TIME, cleansed_layer
-from smeltery.sources.feeds import SALES
+from smeltery.sources.feeds import SALES, read_feed
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -51,7 +51,7 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales from subcategory to category to year to a grand total."""
-    return star.category_rollup(_wide(spark, data_dir))
+    return star.category_rollup(_wide(spark, data_dir), read_feed(spark, data_dir, SALES).count())
 
 
 def customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from smeltery.functions.dates import age_on, day_literal, month_of
 from smeltery.functions.numbers import total
 from smeltery.gold.star import Star
 from smeltery.operators.frames import named
-from smeltery.operators.joins import lookup_join
+from smeltery.operators.joins import ROWS_PER_TASK, lookup_join
 
 
 def _totals() -> list[Column]:
@@ -87,15 +88,35 @@ def monthly_sales_report(star: Star) -> DataFrame:
     )
 
 
-def category_rollup(wide: DataFrame) -> DataFrame:
-    """Sales by year, category and subcategory (``depth`` 3) and each subtotal up to the grand total (0)."""
+def category_rollup(wide: DataFrame, line_count: int | None = None) -> DataFrame:
+    """Sales by year, category and subcategory (``depth`` 3) and each subtotal up to the grand total (0).
+
+    An order counts where it first appears in a group, so the counts add up and no task keeps a set of orders.
+    ``line_count`` is roughly the number of rows, and sets the number of tasks. Without it, they are counted.
+    """
     levels = ["order_year", "category", "sub_category"]
-    counts = named(line_count=F.sum("lines"), order_count=F.count_distinct("order_number"))
+    line_count = wide.count() if line_count is None else line_count
+    tasks = max(wide.sparkSession.sparkContext.defaultParallelism, math.ceil(line_count / ROWS_PER_TASK))
+    # Lines are first summed per task that they come from, so even a huge order is spread.
+    lines = wide.withColumns({"order_year": F.year("order_date"), "_origin": F.spark_partition_id()})
+    pieces = _per_order(lines.repartition(tasks, "order_number", "_origin"), *levels, "_origin")
+
+    in_order, firsts = Window.partitionBy("order_number").orderBy(*levels), {}
+    for used in range(len(levels) + 1):
+        group = F.struct("order_number", *levels[:used])
+        firsts[f"first_at_{used}"] = F.isnotnull("order_number") & ~F.lag(group).over(in_order).eqNullSafe(group)
+    finest = (
+        pieces.repartition(tasks, "order_number")
+        .withColumns(firsts)
+        .groupBy(*levels)
+        .agg(F.sum("lines").alias("lines"), *_totals(), *(F.count_if(name).alias(name) for name in firsts))
+    )
+    counts = named(line_count=F.sum("lines"), order_counts=F.array(*map(F.sum, firsts)))
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     return (
-        _per_order(wide.withColumn("order_year", F.year("order_date")), *levels)
-        .rollup(*levels)
+        finest.rollup(*levels)
         .agg(depth, *counts, *_totals())
+        .withColumn("order_count", F.get("order_counts", "depth"))
         .select("depth", *levels, "line_count", "order_count", "quantity", "sales_amount")
     )
 
