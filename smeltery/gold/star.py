@@ -17,7 +17,7 @@ from smeltery.functions.dates import month_of
 from smeltery.functions.text import UNKNOWN
 from smeltery.operators.blocks import block_join
 from smeltery.operators.frames import named
-from smeltery.operators.joins import fanout_join
+from smeltery.operators.joins import fanout_join, lookup_join
 from smeltery.operators.ordering import ascending, with_dense_key
 from smeltery.session import together
 from smeltery.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Feed, Layer
@@ -202,6 +202,15 @@ def link_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     return lines.select(*named(**measures), *customers.columns, *products.columns)
 
 
+def repeated_customers(customers: DataFrame) -> DataFrame:
+    """The ``customer_id`` of each row that shares it. For jobs that show nothing of a customer, only these matter.
+
+    Any other line is linked once, whether it finds its customer or not.
+    """
+    repeated = customers.groupBy("customer_id").count().where(F.col("count") > 1)
+    return lookup_join(customers.select("customer_id"), repeated.select("customer_id"), ["customer_id"], "left_semi")
+
+
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with the surrogate keys of their customer and product, null where there is none."""
     keys = customers.select("customer_id", "customer_key"), products.select("product_number", "product_key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.gold.star import Star, build_star, customer_rows, link_sales, product_rows
+from smeltery.gold.star import Star, build_star, customer_rows, link_sales, product_rows, repeated_customers
 from smeltery.operators.frames import pin
 from smeltery.reports import buyers, daily, products, sketches, star
 from smeltery.session import together
@@ -51,7 +51,13 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales from subcategory to category to year to a grand total."""
-    return star.category_rollup(_wide(spark, data_dir), read_feed(spark, data_dir, SALES).count())
+    silver = cleansed_layer(spark, data_dir)
+    dimensions = together(
+        spark,
+        lambda: pin(repeated_customers(pin(customer_rows(silver).select("customer_id")))),
+        lambda: pin(product_rows(silver).select("product_number", "category", "sub_category")),
+    )
+    return star.category_rollup(link_sales(silver(SALES), *dimensions), read_feed(spark, data_dir, SALES).count())
 
 
 def customer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
