@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import UNKNOWN
 from smeltery.gold.star import Dimension
 from smeltery.operators.frames import named, pin, union_all
+from smeltery.operators.joins import ROWS_PER_TASK, has_hot_key
 from smeltery.operators.ordering import ascending, scan_groups, sort_into_ranges, with_dense_key
 from smeltery.session import together
 from smeltery.sources.feeds import BIGINT, TEXT, schema_of
@@ -16,39 +17,65 @@ from smeltery.sources.warehouse import Release
 KEY_REGISTER = "control.customer_keys"
 
 
-def refresh_keeping_keys(release: Release, dimension: Dimension) -> DataFrame:
+def refresh_keeping_keys(release: Release, dimension: Dimension, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Refresh a stored dimension. Returns the natural keys that gained or lost a row, named as in the sales.
 
     A row is known by its natural key and its place among the rows that share it. Known rows keep their surrogate keys
     whatever their values, also if they come back after an absence. New rows are numbered on from the highest key.
     """
     key, natural = dimension.key, dimension.natural_key
-    stored, rows = release.read(dimension.table).select(natural, key), dimension.rows(release.layer("silver"))
+    stored, unnumbered = release.read(dimension.table).select(natural, key), dimension.rows(release.layer("silver"))
     release.create_if_missing(dimension.retired_table, stored.schema)
     retired = release.read(dimension.retired_table)
     known = stored.withColumn("_stored", F.lit(True)).union(retired.withColumn("_stored", F.lit(False)))
 
-    def identified(side: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        counted = scan_groups(sort_into_ranges(side, ascending(natural, *order)), [natural], running={"_nth": F.lit(1)})
-        return counted.withColumn("_identity", F.struct(natural, "_nth"))
-
-    known, rows_now, (highest,) = together(
-        release.spark,
-        lambda: identified(known, (key,)).select("_identity", key, "_stored"),
-        lambda: identified(rows, dimension.order),
-        known.agg(F.max(key)).first,
-    )
-    matched = pin(rows_now.join(known, "_identity", "full"))
+    rows, (highest,) = together(release.spark, lambda: pin(unnumbered), known.agg(F.max(key)).first)
+    flooded = has_hot_key(rows.select(natural).union(known.select(natural)), natural, rows_per_task)
+    matched = pin((_match_in_ranges if flooded else _match_by_key)(dimension, rows, known))
     present = matched.where(F.isnotnull("_nth")).select(key, *rows.columns, "_nth")
     new = with_dense_key(present.where(F.isnull(key)).drop(key), ascending(*dimension.order, "_nth"), key, highest or 0)
-    gone = matched.where(F.isnull("_nth")).select(f"_identity.{natural}", key)
+    gone = matched.where(F.isnull("_nth")).select(natural, key)
     together(
         release.spark,
         lambda: release.replace(dimension.table, present.where(F.isnotnull(key)).union(new).drop("_nth")),
         lambda: release.replace(dimension.retired_table, gone),
     )
     moved = matched.where(F.isnotnull("_nth") != F.coalesce("_stored", F.lit(False)))
-    return pin(moved.select(F.col(f"_identity.{natural}").alias(dimension.sales_column)).distinct())
+    return pin(moved.select(F.col(natural).alias(dimension.sales_column)).distinct())
+
+
+def _match_by_key(dimension: Dimension, rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the ``_nth`` row of each natural key its nth ``known`` key. A key that is left over has no ``_nth``.
+
+    Both sides meet in one shuffle, which brings all rows of a natural key to one task.
+    """
+    key, natural, is_row = dimension.key, dimension.natural_key, F.col("_is_row")
+    both = union_all([rows, known], fill_missing=True).repartition(natural).withColumn("_is_row", F.isnull("_stored"))
+    side = Window.partitionBy(natural, is_row).orderBy(*ascending(key, *dimension.order))
+    pair = Window.partitionBy(natural, "_nth").orderBy(is_row.desc())
+    taken_over = {name: F.coalesce(name, F.lead(name).over(pair)) for name in (key, "_stored")}
+    return (
+        both.withColumn("_nth", F.row_number().over(side))
+        .withColumns(taken_over | {"_leads": F.lag(is_row).over(pair).isNull()})
+        .where("_leads")
+        .select(*rows.columns, F.when(is_row, F.col("_nth")).alias("_nth"), *taken_over)
+    )
+
+
+def _match_in_ranges(dimension: Dimension, rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Like ``_match_by_key``, for natural keys with any number of rows. It takes three shuffles."""
+    key, natural = dimension.key, dimension.natural_key
+
+    def identified(side: DataFrame, order: tuple[str, ...]) -> DataFrame:
+        counted = scan_groups(sort_into_ranges(side, ascending(natural, *order)), [natural], running={"_nth": F.lit(1)})
+        return counted.withColumn("_identity", F.struct(natural, "_nth"))
+
+    keys, rows_now = together(
+        rows.sparkSession,
+        lambda: identified(known, (key,)).select("_identity", key, "_stored"),
+        lambda: identified(rows, dimension.order),
+    )
+    return rows_now.join(keys, "_identity", "full").withColumn(natural, F.col("_identity")[natural]).drop("_identity")
 
 
 def _number_after(rows: DataFrame, numbered: DataFrame) -> DataFrame:

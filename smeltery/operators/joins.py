@@ -66,6 +66,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold and rows.coalesce(1).limit(most_rows + 1).count() <= most_rows
 
 
+def has_hot_key(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether, by a sample, some value of the key has more rows than one task should get. Null is a value."""
+    return not _pieces_of_hot_keys(rows, key, rows_per_task).isEmpty()
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     """Cut the lookup's hot keys into pieces, and let rows with such a key visit every piece.
 
