@@ -14,7 +14,7 @@ from smeltery.gold.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, ORDER_MO
 from smeltery.incremental.changes import apply_changes, order_months
 from smeltery.incremental.merge import find_rows, match_keys
 from smeltery.operators.frames import pin, union_all
-from smeltery.operators.joins import fits_broadcast
+from smeltery.operators.joins import broadcast_row_limit, fits_broadcast, lookup_join
 from smeltery.plans.freshness import backlog, mark_fresh, set_stale_months, stale_months
 from smeltery.silver.settings import Cleansing
 from smeltery.silver.tables import silver_table
@@ -72,9 +72,14 @@ def _withdraw_orders(release: Release, orders: DataFrame) -> set[dt.date | None]
     found, files = find_rows(release, FACT_SALES, orders.columns, orders, hidden=True), defaultdict(list)
     for month, file in found.select(ORDER_MONTH, FILE).distinct().collect():
         files[month].append(file)
+    orders_in = dict(orders.groupBy(month_of("order_date")).count().collect())
 
     def staying(month: dt.date | None, facts: DataFrame) -> DataFrame:
-        return match_keys(facts, orders.columns, orders.where(in_months(F.col("order_date"), [month])), "left_anti")
+        withdrawn = orders.where(in_months(F.col("order_date"), [month]))
+        # Spark plans one month's orders with the size of all of them.
+        if orders_in[month] <= broadcast_row_limit(orders):
+            return lookup_join(facts, F.broadcast(withdrawn), orders.columns, "left_anti")
+        return match_keys(facts, orders.columns, withdrawn, "left_anti")
 
     release.rewrite_files(FACT_SALES, files, staying)
     return set(files)

@@ -56,13 +56,16 @@ def broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def broadcast_row_limit(rows: DataFrame) -> int:
+    return broadcast_threshold(rows) // _BROADCAST_ROW_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under the session's broadcast threshold, both by Spark's estimate and by their number.
 
     They are only counted if the estimate is small, and only up to the first row too many, so one task does it.
     """
-    threshold = broadcast_threshold(rows)
-    most_rows = threshold // _BROADCAST_ROW_BYTES
+    threshold, most_rows = broadcast_threshold(rows), broadcast_row_limit(rows)
     return estimated_bytes(rows) <= threshold and rows.coalesce(1).limit(most_rows + 1).count() <= most_rows
 
 
