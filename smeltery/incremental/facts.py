@@ -33,12 +33,15 @@ def in_months(date: Column, months: Collection[dt.date | None]) -> Column:
     return chosen | date.isNull() if None in months else chosen & date.isNotNull()
 
 
-def top_up_facts(release: Release, relinked: Iterable[DataFrame] = ()) -> list[dt.date | None]:
+def top_up_facts(
+    release: Release, relinked: Iterable[DataFrame] = (), changed: Collection[DataFrame] = ()
+) -> list[dt.date | None]:
     """Bring the stored fact in line with the silver sales and the stored dimensions. Returns the months rebuilt.
 
     Those are the months in which a line was changed, or has one of the ``relinked`` keys: each frame has one column,
     named as in the sales. New lines of other months are appended, and all other files stay. In a large fact, a
-    relinked key has only its own orders joined again. If the sales were reloaded as a whole, so is the fact.
+    relinked key has only its own orders joined again, and so have the ``changed`` lines, if all of them are given.
+    If the sales were reloaded as a whole, so is the fact.
     """
 
     def facts(lines: DataFrame) -> DataFrame:
@@ -52,11 +55,15 @@ def top_up_facts(release: Release, relinked: Iterable[DataFrame] = ()) -> list[d
         earlier = release.read(sales, set(release.tables[sales].paths) - set(appended))
         affected = [match_keys(earlier, keys.columns, keys.dropna()) for keys in relinked]
         whole, partly, missing = stale_months(release), set(), release.read(sales, appended)
-        if not affected or fits_broadcast(earlier):
+        if not (affected or changed) or fits_broadcast(earlier):
             whole |= order_months(affected)
         else:
-            orders = pin(union_all(affected).where(~in_months(F.col("sls_order_dt"), whole)).select(*_ORDER).distinct())
-            if partly := _withdraw_orders(release, orders.withColumnsRenamed(_ORDER)):
+            if changed:
+                whole, partly = set(), whole
+            orders = union_all(lines.select(*_ORDER) for lines in (*affected, *changed))
+            orders = pin(orders.where(~in_months(F.col("sls_order_dt"), whole)).distinct())
+            partly |= _withdraw_orders(release, orders.withColumnsRenamed(_ORDER))
+            if partly:
                 missing = missing.union(pin(match_keys(earlier, list(_ORDER), orders)))
         if (months := whole | partly) or appended:
             rebuilt = in_months(F.col("sls_order_dt"), whole)
@@ -92,5 +99,6 @@ def refresh_fact_months(
 
     Returns those months. An emptied month is cleared, and the files of all other months stay.
     """
-    apply_changes(release, SALES, changes, cleansing)
-    return top_up_facts(release)
+    was_current = backlog(release, "gold", SALES) == [] and not stale_months(release)
+    difference = apply_changes(release, SALES, changes, cleansing)
+    return top_up_facts(release, changed=difference if was_current else ())
