@@ -32,8 +32,6 @@ _DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Where every partition of a dimension turns out to be this small, the sales are joined without being sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Kept and rejected rows are then written side by side, without being sorted apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 # On one machine, small files are worth splitting and listing folders needs no Spark job.
 _LOCAL_DEFAULTS = {
@@ -61,6 +59,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task fill two partition folders side by side. Otherwise it sorts all its rows first, and spills them.
+
+    A limit that the session has set holds. The change is never undone, since a write that another thread has
+    already planned without a sort would then fail.
+    """
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(open_files, None) is None:
+        # Spark goes back to sorting as soon as the limit is reached, so two files take a limit of three.
+        spark.conf.set(open_files, "3")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.frames import empty
-from smeltery.session import in_parallel, scratch_path, scratch_scope
+from smeltery.session import allow_unsorted_writes, in_parallel, scratch_path, scratch_scope
 from smeltery.sources.catalog import LAYERS, REMOVED, Catalog
 from smeltery.sources.feeds import Layer
 from smeltery.sources.folders import Folder
@@ -201,11 +201,12 @@ class Release(Snapshot):
     def append_sifted(self, name: str, rows: DataFrame, aside: str) -> DataFrame:
         """Add to an unpartitioned table the rows whose struct ``aside`` is null, and return its fields for the rest.
 
-        One pass writes both kinds, each to a subfolder of its own, so nothing is read or parsed twice.
+        One pass writes both kinds, each to a subfolder of its own, so nothing is sorted, or read or parsed twice.
         """
         table, load = self.tables[name], self._new_load()
         folder, only_aside = f"{self.folder_of(name)}/{load}", rows.select(aside).schema
         rows = rows.to(_written_columns(table, rows).add(only_aside[aside]))
+        allow_unsorted_writes(rows.sparkSession)
         _store(rows.withColumn("kept", F.isnull(aside)), folder, "kept")
         written = self._children(name, load)
         if "kept=true" in written:
