@@ -38,12 +38,18 @@ def recommend(
 
     # Someone who has bought n products can rule out no more than n, so n + length places are enough.
     depth = F.least(F.col("products") + length, F.lit(choice))
-    tastes = _learn_tastes(bought, refinements).withColumn("depth", depth)
+    tastes = _learn_tastes(bought, catalogue, refinements).withColumn("depth", depth)
     placed = pin(bought.join(tastes, "customer_id", "left").select("customer_id", "product", "taste", "depth"))
-    return _best_unbought(tastes, _rankings(placed, tastes, catalogue, page), placed, length, page)
+    rankings = _rankings(placed, tastes, catalogue, page)
 
+    one_page = F.col("depth") <= page
+    offers = _best_of_first_page(rankings.where(F.col("rank") <= page), placed.where(one_page), length)
+    heavy_buyers = pin(tastes.where(~one_page))
+    deep_rankings = lookup_join(rankings, heavy_buyers.select("taste").distinct(), ["taste"], "left_semi")
+    return offers.unionByName(_best_unbought(heavy_buyers, deep_rankings, placed.where(~one_page), length, page))
 
-def _learn_tastes(bought: DataFrame, refinements: int) -> DataFrame:
+
+def _learn_tastes(bought: DataFrame, catalogue: DataFrame, refinements: int) -> DataFrame:
     """Each customer's ``taste``, and the number of ``products`` that they have bought.
 
     At first it is their most telling product: bought often, and neither common nor rare. In each
@@ -53,7 +59,7 @@ def _learn_tastes(bought: DataFrame, refinements: int) -> DataFrame:
     tastes = _elect(bought.select("customer_id", *named(taste="product", vote=telling, products=F.lit(1))))
     tally = named(vote=F.sum(F.col("times") * F.col("weight")), products=F.count("*"))
     for _ in range(refinements):
-        votes = bought.join(_product_tastes(_purchases_by_taste(bought, tastes)), "product", "left")
+        votes = bought.join(_product_tastes(_purchases_by_taste(bought, tastes), catalogue), "product", "left")
         tastes = _elect(votes.groupBy("customer_id", "taste").agg(*tally))
     return tastes
 
@@ -65,16 +71,17 @@ def _elect(tallies: DataFrame) -> DataFrame:
 
 
 def _purchases_by_taste(bought: DataFrame, tastes: DataFrame) -> DataFrame:
-    counts = named(times=F.sum("times"), share=F.max("share"))
-    return pin(bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(*counts))
+    times = F.sum("times").alias("times")
+    return pin(bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(times))
 
 
-def _product_tastes(purchases: DataFrame) -> DataFrame:
+def _product_tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each product, the taste that buys it most beyond expectation, and how strongly it points there."""
     sizes = purchases.groupBy("taste").agg(F.sum("times").alias("size"))
     expected = F.col("size") * F.col("share")
     claim = F.struct(F.col("times") - expected, "taste", F.log(F.col("times") / expected).alias("weight"))
-    strongest = lookup_join(purchases, sizes, ["taste"]).groupBy("product").agg(F.max(claim).alias("claim"))
+    claims = lookup_join(lookup_join(purchases, sizes, ["taste"]), catalogue.select("product", "share"), ["product"])
+    strongest = claims.groupBy("product").agg(F.max(claim).alias("claim"))
     return pin(strongest.select("product", "claim.taste", "claim.weight"))
 
 
@@ -101,6 +108,22 @@ def _rankings(placed: DataFrame, tastes: DataFrame, catalogue: DataFrame, page:
     return pin(ranked.select("taste", "rank", "product", "product_number", "score"))
 
 
+def _best_of_first_page(rankings: DataFrame, placed: DataFrame, length: int) -> DataFrame:
+    """Like ``_best_unbought``, for customers whose purchases and offers all fit into one page.
+
+    A customer meets their taste's page as a single row, so neither single purchases nor the offers are shuffled.
+    """
+    baskets = placed.groupBy("customer_id", "taste", "depth").agg(F.collect_list("product").alias("basket"))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "product", "product_number", "score")))
+    lists = named(products=entries["product"], numbers=entries["product_number"], scores=entries["score"])
+    unbought = F.array_except(F.slice("products", 1, F.col("depth").cast("int")), "basket")
+    offers = lookup_join(baskets, rankings.groupBy("taste").agg(*lists), ["taste"])
+    offers = offers.select("*", F.posexplode(F.slice(unbought, 1, length)).alias("index", "product"))
+    place = (F.array_position("products", F.col("product")) - 1).cast("int")
+    shown = named(product_number=F.get("numbers", place), score=F.get("scores", place))
+    return offers.select("customer_id", (F.col("index") + 1).alias("list_position"), *shown)
+
+
 def _best_unbought(tastes: DataFrame, rankings: DataFrame, placed: DataFrame, length: int, page: int) -> DataFrame:
     """For each customer, the first ``length`` places of their taste's ranking that they haven't bought."""
     taken = (

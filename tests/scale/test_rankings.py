@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 
+from smeltery.models import recommendations
 from smeltery.models.recommendations import recommend
 from tests.support import bag
 
@@ -13,3 +14,22 @@ def test_rankings_are_sorted_without_their_product_numbers(spark, plans):
     assert "product_number" not in ranked
     expected = [(1, "C"), (2, "B"), (2, "C"), (3, "A"), (3, "B")]
     assert bag(offers.select("customer_id", "product_number")) == bag(expected)
+
+
+def test_only_heavy_buyers_have_their_purchases_joined_one_by_one(spark, nothing_fits, monkeypatch):
+    joined, join = set(), recommendations._best_unbought
+
+    def note_and_join(tastes, rankings, placed, *sizes):
+        joined.update(purchase.customer_id for purchase in placed.collect())
+        return join(tastes, rankings, placed, *sizes)
+
+    monkeypatch.setattr(recommendations, "_best_unbought", note_and_join)
+    baskets = {1: "AAB", 2: "A", 3: "CDE", 4: "ABCDEF", 5: "G", 6: "ABCDEFG", None: "B"}
+    lines = [(customer, product) for customer, basket in baskets.items() for product in basket]
+    sales = spark.createDataFrame(lines, "sls_cust_id long, sls_prd_key string").coalesce(1)
+    products = sales.selectExpr("sls_prd_key AS product_number")
+    offers = recommend(sales, products, length=2, page=4).collect()
+    assert joined == {3, 4, 6}
+    assert sorted(offer.customer_id for offer in offers) == [1, 1, 2, 2, 3, 3, 4, 5, 5]
+    assert not any(offer.product_number in baskets[offer.customer_id] for offer in offers)
+    assert bag(offers) == bag(recommend(sales, products, length=2, page=1))
