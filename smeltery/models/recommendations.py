@@ -26,7 +26,7 @@ def recommend(
 ) -> DataFrame:
     """For each buyer in the silver order lines, the ``length`` best of the ``products`` that they haven't bought."""
     lines = sales.select(*named(customer_id="sls_cust_id", product_number="sls_prd_key")).dropna()
-    purchases = pin(lines.groupBy(lines.columns).agg(F.count("*").alias("times")))
+    purchases = pin(lines.groupBy(lines.columns).agg(F.count("*").alias("times")), tight=True)
     sold = purchases.groupBy("product_number").agg(*named(all_buyers=F.count("*"), all_times=F.sum("times")))
     # From here on a product is its place among the best sellers, and a taste is named after a product.
     order = [F.desc("all_times"), F.asc("product_number")]
@@ -34,12 +34,13 @@ def recommend(
     choice, volume = catalogue.agg(F.count("*"), F.sum("all_times")).first()
     catalogue = catalogue.withColumn("share", F.col("all_times") / (volume or 1))
     bought = purchases.join(catalogue, "product_number")
-    bought = pin(bought.select("customer_id", "product", "times", "share", "all_buyers"))
+    bought = pin(bought.select("customer_id", "product", "times", "share", "all_buyers"), tight=True)
 
     # Someone who has bought n products can rule out no more than n, so n + length places are enough.
     depth = F.least(F.col("products") + length, F.lit(choice))
     tastes = _learn_tastes(bought, catalogue, refinements).withColumn("depth", depth)
-    placed = pin(bought.join(tastes, "customer_id", "left").select("customer_id", "product", "taste", "depth"))
+    placed = bought.join(tastes, "customer_id", "left")
+    placed = pin(placed.select("customer_id", "product", "taste", "depth"), tight=True)
     rankings = _rankings(placed, tastes, catalogue, page)
 
     one_page = F.col("depth") <= page
@@ -72,7 +73,7 @@ def _elect(tallies: DataFrame) -> DataFrame:
 
 def _purchases_by_taste(bought: DataFrame, tastes: DataFrame) -> DataFrame:
     times = F.sum("times").alias("times")
-    return pin(bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(times))
+    return pin(bought.join(tastes, "customer_id", "left").groupBy("taste", "product").agg(times), tight=True)
 
 
 def _product_tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:

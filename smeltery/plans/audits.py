@@ -9,6 +9,7 @@ from smeltery.bronze.deliveries import FILE_KEY
 from smeltery.functions.numbers import total
 from smeltery.gold.star import DIMENSIONS, FACT_SALES, ORDER_MONTH
 from smeltery.operators.frames import named, one_row, union_all
+from smeltery.operators.joins import fits_broadcast
 from smeltery.plans.bronze import DELIVERED_FILES, bronze_quarantine_table, bronze_table
 from smeltery.silver.rules import LOADED_AT
 from smeltery.silver.tables import silver_quarantine_table, silver_table
@@ -112,13 +113,30 @@ def gold_audit(snapshot: Snapshot) -> DataFrame:
     unlinked = {f"lines_without_{name}": F.isnull(f"{name}_key").cast("int") for name in ("customer", "product")}
     parts = [facts.select(ORDER_MONTH, "sales_amount", "quantity", *named(line_count=F.lit(1), **unlinked))]
     for dimension in DIMENSIONS:
-        used = facts.select(ORDER_MONTH, dimension.key).distinct()
-        found = used.join(snapshot.read(dimension.table), dimension.key, "left_semi")
+        found = _months_of_known_keys(facts, snapshot.read(dimension.table), dimension.key)
         parts.append(found.select(ORDER_MONTH, F.lit(1).alias(dimension.name)))
     figures = ("line_count", "sales_amount", "quantity", *(dimension.name for dimension in DIMENSIONS), *unlinked)
     return union_all(parts, fill_missing=True).groupBy(ORDER_MONTH).agg(*(total(name).alias(name) for name in figures))
 
 
+def _months_of_known_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Each ``ORDER_MONTH`` once for every key of the dimension that its facts use.
+
+    A key travels to a large dimension with 64 months at a time, in bits. Undated facts have a null ``_first`` month.
+    """
+    known = dimension.select(key)
+    if fits_broadcast(known):
+        return facts.select(ORDER_MONTH, key).distinct().join(known, key, "left_semi").select(ORDER_MONTH)
+    month = F.year(ORDER_MONTH) * 12 + F.month(ORDER_MONTH) - 1
+    lines = facts.select(key, *named(_first=month - F.pmod(month, 64), _bit=F.coalesce(F.pmod(month, 64), F.lit(0))))
+    used = lines.groupBy(key, "_first").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    # Going by the size of the files, Spark would broadcast millions of keys. It would do a semi join before grouping.
+    found = used.join(known.distinct().hint("merge"), key).withColumn("_bit", F.explode(F.lit(list(range(64)))))
+    month = F.col("_first") + F.col("_bit")
+    first_day = F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, 12) + 1, F.lit(1))
+    return found.where(F.getbit("_bits", "_bit") == 1).select(first_day.alias(ORDER_MONTH))
+
+
 def inventory(snapshot: Snapshot) -> DataFrame:
     """Every published table with its rows, and the number and size of the files that hold them."""
     if not snapshot.tables:
